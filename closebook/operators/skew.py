@@ -1,0 +1,23 @@
+"""Joining rows with a hot key to a lookup that was itself grouped by that key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 16
+
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], salts: int = SALTS
+) -> DataFrame:
+    """Left-join on ``key``, with the rows of each key spread over several partitions.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
+    lookup that is already grouped by the key does not. Salting spreads a hot key at once and gives
+    the lookup a shuffle of its own, so Spark can split whatever is still too large. The salt is a
+    hash of the ``spread_by`` columns, so a retried task sends each row to the same place.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -1,0 +1,68 @@
+"""Writing raw tables as JSON bundles."""
+
+import json
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from closebook.operators.merge import union_all
+from closebook.sources.schemas import RAW_TABLES, Table
+
+MAX_RECORDS = 20_000
+
+# A document is also closed at this many characters, so long texts cannot make it unreadable.
+MAX_CHARACTERS = 16 * 2**20
+
+
+def write_json_bundles(
+    tables: Mapping[Table, DataFrame], path: str, max_records: int = MAX_RECORDS
+) -> None:
+    """Write every row once, into files of one bundle each, in a folder that must not exist yet.
+
+    Each task packs its own rows into documents as they stream by, so nothing is shuffled.
+    """
+    documents = union_all(_documents(rows, table, max_records) for table, rows in tables.items())
+    documents.write.option("maxRecordsPerFile", 1).text(str(path))
+
+
+def _documents(rows: DataFrame, table: Table, max_records: int) -> DataFrame:
+    head, tail = _text_around(table)
+
+    # Nested, so that it travels to the executors by value and they need no copy of this package.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def document(records: list[str]) -> pa.RecordBatch:
+            return pa.record_batch({"value": [head + ",".join(records) + tail]})
+
+        pending, characters = [], 0
+        for batch in batches:
+            for record in batch.column(0).to_pylist():
+                pending.append(record)
+                characters += len(record)
+                if len(pending) >= max_records or characters >= MAX_CHARACTERS:
+                    yield document(pending)
+                    pending, characters = [], 0
+        if pending:
+            yield document(pending)
+
+    # As text, a timestamp is 'yyyy-MM-dd HH:mm:ss' and gains a fraction only if it has one.
+    fields = [
+        F.col(field.name).cast("string").alias(field.name)
+        if field.type == "timestamp_ntz"
+        else field.name
+        for field in table.fields
+    ]
+    records = rows.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
+    return records.mapInArrow(pack, "value string")
+
+
+def _text_around(filled: Table) -> tuple[str, str]:
+    """A bundle's text before and after the records of one table, all other sections empty."""
+    document: dict = {}
+    for table in RAW_TABLES:
+        parent, _, name = table.section.rpartition(".")
+        holder = document.setdefault(parent, {}) if parent else document
+        holder[name] = [None] if table == filled else []
+    head, _, tail = json.dumps(document).partition("null")
+    return head, tail
