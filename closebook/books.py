@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, cached_property, partial
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,25 +13,32 @@ from closebook.operators.staging import stage
 from closebook.operators.weighted import shared_accounts, weigh_lines
 from closebook.sources import schemas
 from closebook.sources.schemas import Table
-from closebook.sources.tables import scan_source
+from closebook.sources.tables import Source
+
+MART_TABLE = "pnl_monthly"
 
 
 class Books:
     """The models over one set of raw tables, as lazy DataFrames.
 
     A table is opened when a model first needs it, and nothing is computed or cached here.
+    Where a mart has been stored, reports read that one instead of going back to the ledger.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(
+        self, open_table: Callable[[Table], DataFrame], stored_mart: DataFrame | None = None
+    ):
         self.raw = cache(open_table)
+        self.stored_mart = stored_mart
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Books:
-        """The books of a source; see :mod:`closebook.sources.tables` for its kinds."""
-        return cls(partial(scan_source, spark, source))
+        """The books of a source; see :class:`~closebook.sources.tables.Source` for its kinds."""
+        tables = Source(spark, source)
+        return cls(tables.scan, tables.committed(MART_TABLE))
 
     def replacing(self, table: Table, rows: DataFrame) -> Books:
-        """The same books with other raw rows in one table."""
+        """The same books with other raw rows in one table, and so without a stored mart."""
         return Books(lambda wanted: rows if wanted == table else self.raw(wanted))
 
     def staged(self, table: Table) -> DataFrame:
@@ -73,8 +80,8 @@ class Books:
 
     @cached_property
     def mart(self) -> DataFrame:
-        """The monthly profit-and-loss mart."""
-        return pnl_monthly(self.lines)
+        """The monthly profit-and-loss mart, as stored or else built from the lines."""
+        return pnl_monthly(self.lines) if self.stored_mart is None else self.stored_mart
 
     @cached_property
     def weighted_lines(self) -> DataFrame:
@@ -87,3 +94,8 @@ class Books:
     def weighted_pnl_lines(self) -> DataFrame:
         """The weighted lines behind the mart. They add up to it without its wide shuffle."""
         return pnl_lines(self.weighted_lines)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The cheapest rows with the mart's measures, five dimension codes and month."""
+        return self.weighted_pnl_lines if self.stored_mart is None else self.stored_mart

@@ -1,6 +1,6 @@
 """Calendar periods. The session time zone plays no role in any of them."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,6 @@ def posting_lag_days() -> Column:
     return F.datediff(F.col("posted_at").cast("date"), "ledger_date")
 
 
-def wall_clock(moment: datetime | None) -> Column:
+def wall_clock(moment: date | None) -> Column:
     """A literal timestamp without a zone, to compare with ``posted_at`` or ``received_at``."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")

@@ -1,6 +1,6 @@
 """The risk that a journal ends in error."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -14,7 +14,7 @@ from closebook.functions.periods import wall_clock
 from closebook.learning.patterns import as_categories, count_patterns
 from closebook.sources.scratch import materialize
 
-DEFAULT_CUTOFF = datetime(2025, 1, 1)
+DEFAULT_CUTOFF = date(2025, 1, 1)
 
 CATEGORIES = {
     "source": "source_system",
@@ -51,7 +51,7 @@ def journal_features(journals: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def journal_error_model(
-    journals: DataFrame, ledger: DataFrame, cutoff: datetime = DEFAULT_CUTOFF
+    journals: DataFrame, ledger: DataFrame, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Fit a logistic regression on the journals before ``cutoff``, and score all later ones."""
     features = materialize(journal_features(journals, ledger))
@@ -84,7 +84,7 @@ def journal_error_model(
 
 
 def run_journal_error_model(
-    spark: SparkSession, source: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, source: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The probability of an error for each recent journal, learned from the earlier ones."""
     books = Books.read(spark, source)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.books import Books
+from closebook.books import MART_TABLE, Books
+from closebook.operators.lines import Quote, convert_to_eur
 from closebook.operators.mart import pnl_monthly
 from closebook.operators.merge import union_all
 from closebook.plans.load import load_onto_stored_tables
@@ -14,9 +15,9 @@ from closebook.quality import suite
 from closebook.quality.suite import LINES, MART, Check, quality_report, signal_failures
 from closebook.sources import schemas
 from closebook.sources.scratch import materialize
+from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 
-MART_TABLE = "pnl_monthly"
 REPORT_TABLE = "quality_report"
 RESULTS_TABLE = "build_results"
 
@@ -81,25 +82,26 @@ def build_results(report: DataFrame) -> DataFrame:
     )
 
 
-def run_pnl_monthly(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def run_pnl_monthly(
+    spark: SparkSession, source: str, target: str | None = None, quote: Quote = "multiplier"
+) -> DataFrame:
     """Rebuild and store the monthly mart, unchecked, and return it."""
     warehouse = Warehouse(spark, target)
-    mart = store_mart(warehouse, Books.read(spark, source).mart)
+    lines = convert_to_eur(Books.read(spark, source).lines, quote)
+    mart = store_mart(warehouse, pnl_monthly(lines))
     warehouse.commit()
     return mart
 
 
-def run_quality_report(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
+def run_quality_report(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """Run every standard check and change nothing.
 
-    With a ``target``, the mart stored there is checked instead of a fresh one. Failures are logged
-    and marked in the result; with ``strict`` they raise ``ChecksFailed`` once all checks have run.
+    The mart that is checked is the source's stored one, if it has one. Failures are logged and
+    marked in the result; with ``strict`` they raise ``ChecksFailed`` once all checks have run.
     """
     books = Books.read(spark, source)
     lines = materialize(books.lines)
-    mart = Warehouse(spark, target).read(MART_TABLE) if target else materialize(pnl_monthly(lines))
+    mart = materialize(pnl_monthly(lines)) if books.stored_mart is None else books.stored_mart
     report = materialize(quality_report({**raw_models(books), LINES: lines, MART: mart}))
     signal_failures(report, strict)
     return report
@@ -129,7 +131,7 @@ def run_bundles_to_pnl(
     withhold the mart; with ``strict`` they raise ``ChecksFailed`` after it is stored.
     """
     warehouse = Warehouse(spark, target)
-    load_onto_stored_tables(warehouse, Books.read(spark, source))
+    load_onto_stored_tables(warehouse, Source(spark, source))
     books = Books.read(spark, warehouse.location)
     lines = materialize(books.lines)
     mart = store_mart(warehouse, pnl_monthly(lines))

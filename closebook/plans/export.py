@@ -36,6 +36,6 @@ def run_export_json_bundles(
     books, folder = Books.read(spark, source), target or new_location(spark)
     tables = {table: books.raw(table) for table in RAW_TABLES}
     write_json_bundles(tables, folder, max_records)
-    bundles = read_bundle_files(spark, folder)
+    bundles = read_bundle_files(spark.read, folder)
     confirm_export(tables, bundles)
     return delivered_records(bundles, LEDGER).select(*LEDGER.columns)

@@ -11,7 +11,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.books import Books
 from closebook.functions.periods import wall_clock
 from closebook.operators.merge import dedupe_first_wins, union_all, unseen_keys
 from closebook.plans.raw_tables import append_new_keys, copy_absent_tables, for_each_table
@@ -24,7 +23,7 @@ from closebook.sources.bundles import (
 )
 from closebook.sources.schemas import BUNDLES, LEDGER, RAW_TABLES, Table
 from closebook.sources.scratch import materialize
-from closebook.sources.tables import scan_source
+from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -100,23 +99,23 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_onto_stored_tables(warehouse: Warehouse, books: Books) -> None:
-    """Load the books' deliveries on top of their stored tables, which are copied the first time."""
-    copy_absent_tables(warehouse, books)
-    load_deliveries(warehouse, books.raw(BUNDLES))
+def load_onto_stored_tables(warehouse: Warehouse, source: Source) -> None:
+    """Load a source's deliveries on top of its stored tables, which are copied the first time."""
+    copy_absent_tables(warehouse, source)
+    load_deliveries(warehouse, source.scan(BUNDLES))
 
 
 def run_load_bundles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load deliveries into raw tables that start empty, and count the records per table."""
     warehouse = Warehouse(spark, target)
-    load_deliveries(warehouse, scan_source(spark, source, BUNDLES))
+    load_deliveries(warehouse, Source(spark, source).scan(BUNDLES))
     return load_summary(warehouse)
 
 
 def run_load_new_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add the deliveries' new keys to the stored raw tables, and return the ledger."""
     warehouse = Warehouse(spark, target)
-    load_onto_stored_tables(warehouse, Books.read(spark, source))
+    load_onto_stored_tables(warehouse, Source(spark, source))
     return warehouse.read(LEDGER.name)
 
 
@@ -128,7 +127,7 @@ def run_resume_bundle_load(
     The first sitting ends with the bundles received at ``pause_at``, by default the middle of the
     backlog. The second knows nothing but what is stored, like any restart.
     """
-    bundles = scan_source(spark, source, BUNDLES)
+    bundles = Source(spark, source).scan(BUNDLES)
     if pause_at is None:
         pause_at = bundles.agg(F.percentile_approx("received_at", 0.5)).first()[0]
     first = Warehouse(spark, target)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.books import Books
 from closebook.functions.codes import code_slots
 from closebook.operators.dimensions import distinct_dimension_keys, enrich_territories
 from closebook.operators.history import version_history
-from closebook.operators.merge import dedupe_last_wins, union_all, unseen_rows
+from closebook.operators.merge import dedupe_last_wins, drop_empty_rows, union_all, unseen_rows
 from closebook.plans.raw_tables import (
     append_new_keys,
     as_stored,
@@ -27,6 +26,7 @@ from closebook.sources.schemas import (
     Table,
 )
 from closebook.sources.scratch import materialize
+from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 
 CRM_HISTORY = "crm_customer_history"
@@ -38,7 +38,8 @@ def upsert_journal_entries(warehouse: Warehouse, bundles: DataFrame) -> DataFram
     Returns the table afterwards, with the ``merge_action`` of this run for each row.
     """
     key = JOURNALS.key
-    latest = dedupe_last_wins(delivered_records(bundles, JOURNALS), key, ARRIVAL_ORDER)
+    delivered = delivered_records(bundles, JOURNALS).dropna(subset=[key])
+    latest = dedupe_last_wins(delivered, key, ARRIVAL_ORDER)
     header = F.struct(*JOURNALS.columns)
     stored = warehouse.read(JOURNALS.name).select(key, header.alias("stored"))
     changes = materialize(
@@ -70,7 +71,7 @@ def reload_fx_rates(warehouse: Warehouse, bundles: DataFrame) -> DataFrame:
     """
     columns = FX_RATES.columns
     before = warehouse.read(FX_RATES.name)
-    delivered = delivered_records(bundles, FX_RATES).groupBy(*columns)
+    delivered = drop_empty_rows(delivered_records(bundles, FX_RATES), columns).groupBy(*columns)
     distinct = delivered.agg(F.min_by("bundle_id", F.struct(*ARRIVAL_ORDER)).alias("bundle_id"))
     append_new_keys(warehouse, FX_RATES, unseen_rows(distinct, before, columns))
     after = warehouse.read(FX_RATES.name)
@@ -108,9 +109,9 @@ def run_upsert_journal_entries(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Apply delivered journal headers to the stored ones, status changes included."""
-    books, warehouse = Books.read(spark, source), Warehouse(spark, target)
-    copy_absent_tables(warehouse, books, [JOURNALS])
-    merged = upsert_journal_entries(warehouse, books.raw(BUNDLES))
+    tables, warehouse = Source(spark, source), Warehouse(spark, target)
+    copy_absent_tables(warehouse, tables, [JOURNALS])
+    merged = upsert_journal_entries(warehouse, tables.scan(BUNDLES))
     warehouse.commit()
     return merged
 
@@ -119,8 +120,8 @@ def run_crm_customer_history(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Store every version of every CRM customer, with the period in which it held."""
-    books, warehouse = Books.read(spark, source), Warehouse(spark, target)
-    history = crm_customer_history(books.raw(CRM_CUSTOMERS), books.raw(BUNDLES))
+    tables, warehouse = Source(spark, source), Warehouse(spark, target)
+    history = crm_customer_history(tables.scan(CRM_CUSTOMERS), tables.scan(BUNDLES))
     stored = warehouse.replace(CRM_HISTORY, history)
     warehouse.commit()
     return stored
@@ -128,9 +129,9 @@ def run_crm_customer_history(
 
 def run_reload_fx_rates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add delivered exchange rates in a way that is safe to repeat."""
-    books, warehouse = Books.read(spark, source), Warehouse(spark, target)
-    copy_absent_tables(warehouse, books, [FX_RATES])
-    counts = reload_fx_rates(warehouse, books.raw(BUNDLES))
+    tables, warehouse = Source(spark, source), Warehouse(spark, target)
+    copy_absent_tables(warehouse, tables, [FX_RATES])
+    counts = reload_fx_rates(warehouse, tables.scan(BUNDLES))
     warehouse.commit()
     return counts
 
@@ -139,20 +140,20 @@ def run_fill_dimensions_from_ledger(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Extend the five code tables by the codes that the ledger uses and they lack."""
-    books, warehouse = Books.read(spark, source), Warehouse(spark, target)
-    copy_absent_tables(warehouse, books, CODE_TABLES)
-    codes = fill_dimensions_from_ledger(warehouse, books.raw(LEDGER))
+    tables, warehouse = Source(spark, source), Warehouse(spark, target)
+    copy_absent_tables(warehouse, tables, CODE_TABLES)
+    codes = fill_dimensions_from_ledger(warehouse, tables.scan(LEDGER))
     warehouse.commit()
     return codes
 
 
 def run_distinct_dimension_keys(spark: SparkSession, source: str) -> DataFrame:
     """The dimension codes that occur in the ledger, and how often."""
-    ledger = Books.read(spark, source).raw(LEDGER)
+    ledger = Source(spark, source).scan(LEDGER)
     return distinct_dimension_keys(ledger, [table.key for table in CODE_TABLES])
 
 
 def run_enrich_territories(spark: SparkSession, source: str) -> DataFrame:
     """A territory dimension that covers exactly the codes in the ledger."""
-    books = Books.read(spark, source)
-    return enrich_territories(books.raw(LEDGER), books.raw(TERRITORIES))
+    tables = Source(spark, source)
+    return enrich_territories(tables.scan(LEDGER), tables.scan(TERRITORIES))

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.books import Books
+from closebook.books import MART_TABLE, Books
 from closebook.operators.lines import POSTED, attach_fx_rate, convert_to_eur, match_crm_customer
 from closebook.operators.mart import EXPENSE, REVENUE, pnl_monthly
 from closebook.operators.screening import attach_sole_rate, flag_unknown_keys
 from closebook.operators.skew import salted_lookup
 from closebook.operators.staging import BUSINESS_NAMES
 from closebook.operators.weighted import shared_accounts
-from closebook.plans.build import MART_TABLE, REPORT_TABLE, store_mart
+from closebook.plans.build import REPORT_TABLE, store_mart
 from closebook.quality.checks import check_no_fanout
 from closebook.quality.suite import LINES, MART, MART_CHECKS, Check, quality_report, signal_failures
 from closebook.sources.schemas import ACCOUNTS, CODE_TABLES, CRM_CUSTOMERS, JOURNALS, LEDGER

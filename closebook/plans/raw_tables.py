@@ -6,10 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.books import Books
 from closebook.operators.merge import unseen_keys
 from closebook.sources.schemas import RAW_TABLES, Field, Table
-from closebook.sources.tables import conform_schema
+from closebook.sources.tables import Source, conform_schema
 from closebook.sources.warehouse import Warehouse
 
 _ORIGIN = Field("bundle_id", "bigint")
@@ -30,14 +29,16 @@ def as_stored(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def copy_absent_tables(
-    warehouse: Warehouse, books: Books, tables: Sequence[Table] = RAW_TABLES
+    warehouse: Warehouse, source: Source, tables: Sequence[Table] = RAW_TABLES
 ) -> None:
-    """Start each table that the warehouse does not have yet as a copy of the books' own."""
-    for_each_table(
-        warehouse.spark,
-        [table for table in tables if table.name not in warehouse],
-        lambda table: warehouse.append(table.name, as_stored(books.raw(table), table)),
-    )
+    """Start each table that the warehouse lacks as a copy of the source's, or empty without one."""
+
+    def copy(table: Table) -> DataFrame:
+        rows = warehouse.spark.range(0).select() if source.only_deliveries else source.scan(table)
+        return warehouse.append(table.name, as_stored(rows, table))
+
+    absent = [table for table in tables if table.name not in warehouse]
+    for_each_table(warehouse.spark, absent, copy)
 
 
 def append_new_keys(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

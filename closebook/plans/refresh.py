@@ -5,11 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.books import Books
+from closebook.books import MART_TABLE, Books
 from closebook.functions.periods import month_of, wall_clock
 from closebook.operators.lines import classify_accounts, pnl_lines, posted_lines
 from closebook.operators.mart import pnl_by
-from closebook.plans.build import MART_TABLE, store_mart
+from closebook.plans.build import store_mart
 from closebook.sources.schemas import JOURNALS, LEDGER
 from closebook.sources.warehouse import Warehouse
 

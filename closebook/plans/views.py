@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.books import Books
+from closebook.books import MART_TABLE, Books
 from closebook.functions.codes import code_slots
 from closebook.operators.dimensions import STAR_ATTRIBUTES, pnl_star_view
 from closebook.operators.lines import pnl_lines
@@ -57,6 +57,15 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def answer_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a SQL query over the staging views, the line-level fact and the mart."""
+    books = Books.read(spark, source)
+    publish_staging_views(books)
+    materialize_view(books.lines, LINES_VIEW)
+    materialize_view(books.mart, MART_TABLE)
+    return spark.sql(statement)
+
+
 def run_publish_staging_views(spark: SparkSession, source: str) -> DataFrame:
     """Publish the staging views for SQL, and profile each of their columns."""
     return profile_columns(publish_staging_views(Books.read(spark, source)))

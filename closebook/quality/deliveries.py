@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.sources.bundles import delivered_records, split_sections, with_violations
 from closebook.sources.schemas import BUNDLES, LEDGER, RAW_TABLES
-from closebook.sources.tables import scan_source
+from closebook.sources.tables import Source
 
 
 def bundle_section_counts(bundles: DataFrame) -> DataFrame:
@@ -83,26 +83,25 @@ def ignored_ledger_corrections(bundles: DataFrame, ledger: DataFrame) -> DataFra
 
 def run_bundle_section_counts(spark: SparkSession, source: str) -> DataFrame:
     """The state and size of every section of every delivery."""
-    return bundle_section_counts(scan_source(spark, source, BUNDLES))
+    return bundle_section_counts(Source(spark, source).scan(BUNDLES))
 
 
 def run_read_bundle_ledger(spark: SparkSession, source: str) -> DataFrame:
     """All delivered ledger records as typed rows, each with its bundle and place."""
-    return delivered_records(scan_source(spark, source, BUNDLES), LEDGER).drop("received_at")
+    return delivered_records(Source(spark, source).scan(BUNDLES), LEDGER).drop("received_at")
 
 
 def run_bundle_constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     """The delivered values that get their bundle refused."""
-    return bundle_constraint_violations(scan_source(spark, source, BUNDLES))
+    return bundle_constraint_violations(Source(spark, source).scan(BUNDLES))
 
 
 def run_bundle_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     """Where the senders' fields no longer match the declared columns, and since when."""
-    return bundle_schema_drift(scan_source(spark, source, BUNDLES))
+    return bundle_schema_drift(Source(spark, source).scan(BUNDLES))
 
 
 def run_ignored_ledger_corrections(spark: SparkSession, source: str) -> DataFrame:
     """Delivered changes to stored ledger rows, which loading does not apply."""
-    return ignored_ledger_corrections(
-        scan_source(spark, source, BUNDLES), scan_source(spark, source, LEDGER)
-    )
+    tables = Source(spark, source)
+    return ignored_ledger_corrections(tables.scan(BUNDLES), tables.scan(LEDGER))

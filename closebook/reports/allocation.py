@@ -173,5 +173,5 @@ def run_intercompany_elimination(spark: SparkSession, source: str) -> DataFrame:
     """Each group's monthly result with recharges between its entities taken out."""
     books = Books.read(spark, source)
     return intercompany_elimination(
-        books.weighted_pnl_lines, books.staged(IX_CODES), books.staged(CONSOLIDATION_GROUPS)
+        books.facts, books.staged(IX_CODES), books.staged(CONSOLIDATION_GROUPS)
     )

@@ -151,7 +151,7 @@ def run_manual_adjustment_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def run_territory_cost_structure(spark: SparkSession, source: str) -> DataFrame:
     """The business units behind each territory's margin."""
-    return territory_cost_structure(Books.read(spark, source).weighted_pnl_lines)
+    return territory_cost_structure(Books.read(spark, source).facts)
 
 
 def run_largest_expense_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -161,4 +161,4 @@ def run_largest_expense_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def run_margin_mix_bridge(spark: SparkSession, source: str) -> DataFrame:
     """Monthly margin changes as mix and rate effects of the entities."""
-    return margin_mix_bridge(Books.read(spark, source).weighted_pnl_lines)
+    return margin_mix_bridge(Books.read(spark, source).facts)

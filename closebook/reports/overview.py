@@ -55,7 +55,7 @@ def run_grain_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def run_pnl_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, expense and margin for each month."""
-    return pnl_monthly_trend(Books.read(spark, source).weighted_pnl_lines)
+    return pnl_monthly_trend(Books.read(spark, source).facts)
 
 
 def run_period_completeness(spark: SparkSession, source: str) -> DataFrame:

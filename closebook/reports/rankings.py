@@ -60,22 +60,22 @@ def pnl_entity_territory_pivot(
 
 def run_pnl_by_entity(spark: SparkSession, source: str) -> DataFrame:
     """Legal entities in order of net result."""
-    return rank_by(Books.read(spark, source).weighted_pnl_lines, "entity_id")
+    return rank_by(Books.read(spark, source).facts, "entity_id")
 
 
 def run_pnl_by_territory(spark: SparkSession, source: str) -> DataFrame:
     """Territories in order of net result."""
-    return rank_by(Books.read(spark, source).weighted_pnl_lines, "territory_id")
+    return rank_by(Books.read(spark, source).facts, "territory_id")
 
 
 def run_pnl_by_consolidation_group(spark: SparkSession, source: str) -> DataFrame:
     """Consolidation groups in order of net result, before any elimination."""
-    return rank_by(Books.read(spark, source).weighted_pnl_lines, "consolidation_group_id")
+    return rank_by(Books.read(spark, source).facts, "consolidation_group_id")
 
 
 def run_pnl_by_business_unit(spark: SparkSession, source: str) -> DataFrame:
     """Business units in order of net result, with their expense ratios."""
-    return pnl_by_business_unit(Books.read(spark, source).weighted_pnl_lines)
+    return pnl_by_business_unit(Books.read(spark, source).facts)
 
 
 def run_pnl_by_ix_code(spark: SparkSession, source: str) -> DataFrame:
@@ -85,4 +85,4 @@ def run_pnl_by_ix_code(spark: SparkSession, source: str) -> DataFrame:
 
 def run_pnl_entity_territory_pivot(spark: SparkSession, source: str) -> DataFrame:
     """Net result in a grid of entities and territories."""
-    return pnl_entity_territory_pivot(Books.read(spark, source).weighted_pnl_lines)
+    return pnl_entity_territory_pivot(Books.read(spark, source).facts)

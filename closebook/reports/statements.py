@@ -96,7 +96,7 @@ def balance_sheet_activity(weighted: DataFrame) -> DataFrame:
 def run_consolidated_pnl_rollup(spark: SparkSession, source: str) -> DataFrame:
     """The monthly statement, from the grand total down to group, entity and region."""
     books = Books.read(spark, source)
-    return consolidated_pnl_rollup(books.weighted_pnl_lines, books.staged(TERRITORIES))
+    return consolidated_pnl_rollup(books.facts, books.staged(TERRITORIES))
 
 
 def run_pnl_statement_ytd(spark: SparkSession, source: str) -> DataFrame:
@@ -106,7 +106,7 @@ def run_pnl_statement_ytd(spark: SparkSession, source: str) -> DataFrame:
 
 def run_pnl_period_variance(spark: SparkSession, source: str) -> DataFrame:
     """Month-on-month and year-on-year change of net per entity and territory."""
-    return pnl_period_variance(Books.read(spark, source).weighted_pnl_lines)
+    return pnl_period_variance(Books.read(spark, source).facts)
 
 
 def run_balance_sheet_activity(spark: SparkSession, source: str) -> DataFrame:

@@ -7,8 +7,9 @@ can be reported with its place. Nothing here shuffles or leaves the JVM.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from closebook.sources.schemas import RAW_TABLES, Field, Table
 
@@ -28,12 +29,12 @@ _FORMS = {
 }
 
 
-def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files of one document each, as a table of bundles.
+def read_bundle_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Files of one document each, as a table or stream of bundles.
 
     A file's id is the hash of its path, and it counts as received when it was last modified.
     """
-    return spark.read.text(str(path), wholetext=True).selectExpr(
+    return reader.text(str(path), wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS bundle_id",
         "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
         "value AS body",

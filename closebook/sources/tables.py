@@ -1,12 +1,4 @@
-"""Reading raw tables by name, always against their declared schemas.
-
-A source is one of these:
-
-* a folder with a Parquet file or folder per table, named ``<table>.parquet``;
-* the target of a load job, which is a :class:`~closebook.sources.warehouse.Warehouse`;
-* ``catalog:<namespace>``, for tables in Spark's catalog. A JDBC catalog reaches a database;
-* ``json:<path>``, for deliveries that lie in files of one bundle each. It has no other table.
-"""
+"""Reading raw tables by name, always against their declared schemas."""
 
 from collections.abc import Sequence
 
@@ -22,37 +14,60 @@ JSON_PREFIX = "json:"
 
 def conform_schema(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Keep the declared columns, in order and typed. Absent ones are null, others are dropped."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"cast({field.name if field.name in present else 'NULL'} AS {field.type}) AS {field.name}"
-            for field in fields
-        )
-    )
-
-
-def scan_source(spark: SparkSession, source: str, table: Table) -> DataFrame:
-    """Read one declared table of a source."""
-    source = str(source)
-    if source.startswith(CATALOG_PREFIX):
-        namespace = source.removeprefix(CATALOG_PREFIX)
-        return conform_schema(spark.table(f"{namespace}.{table.name}"), table.fields)
-    if source.startswith(JSON_PREFIX):
+    columns = []
+    for field in fields:
+        value = field.name if field.name in rows.columns else "NULL"
+        columns.append(f"cast({value} AS {field.type}) AS {field.name}")
+    return rows.selectExpr(*columns)
+
+
+class Source:
+    """Where a job's input lies. The location is one of these:
+
+    * a folder with a Parquet file or folder per table, named ``<table>.parquet``;
+    * the target of a load job, of which all tables are read as of the same commit;
+    * ``catalog:<namespace>``, for tables in Spark's catalog, which may also front a database;
+    * ``json:<path>``, for deliveries in files of one bundle each. It has no other table.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = str(location).rstrip("/")
+        self.only_deliveries = self.location.startswith(JSON_PREFIX)
+        self._is_catalog = self.location.startswith(CATALOG_PREFIX)
+        is_folder = not (self.only_deliveries or self._is_catalog)
+        self._warehouse = Warehouse(spark, self.location) if is_folder else None
+
+    def committed(self, name: str) -> DataFrame | None:
+        """The table of this name, if a job has committed one at this location."""
+        if self._warehouse is None or name not in self._warehouse:
+            return None
+        return self._warehouse.read(name)
+
+    def scan(self, table: Table) -> DataFrame:
+        """Read one declared table."""
+        if self._is_catalog:
+            namespace = self.location.removeprefix(CATALOG_PREFIX)
+            return conform_schema(self.spark.table(f"{namespace}.{table.name}"), table.fields)
+        if self.only_deliveries:
+            return read_bundle_files(self.spark.read, self._delivery_files(table))
+        if (loaded := self.committed(table.name)) is not None:
+            return loaded.selectExpr(*table.columns)
+        return self.spark.read.schema(table.schema).parquet(f"{self.location}/{table.name}.parquet")
+
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """Follow the files that land in one table. The location must be a folder of files."""
+        reader = self.spark.readStream
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.only_deliveries:
+            return read_bundle_files(reader, self._delivery_files(table))
+        if self._is_catalog or table.name in self._warehouse:
+            raise ValueError(f"{self.location} is not a folder in which files land")
+        # Written as a pattern, the path may name a single file as well as a folder.
+        return reader.schema(table.schema).parquet(f"{self.location}/{{{table.name}.parquet}}")
+
+    def _delivery_files(self, table: Table) -> str:
         if table != BUNDLES:
-            raise ValueError(f"{source} holds deliveries only; load them to get {table.name}")
-        return read_bundle_files(spark, source.removeprefix(JSON_PREFIX))
-    warehouse = Warehouse(spark, source)
-    if table.name in warehouse:
-        return warehouse.read(table.name).select(*table.columns)
-    return spark.read.schema(table.schema).parquet(f"{source}/{table.name}.parquet")
-
-
-def stream_source(
-    spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow the Parquet files that land in one table of a source folder."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Written as a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{source}/{{{table.name}.parquet}}")
+            raise ValueError(f"{self.location} holds deliveries only; load them to get {table.name}")
+        return self.location.removeprefix(JSON_PREFIX)

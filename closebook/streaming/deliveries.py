@@ -21,9 +21,9 @@ from closebook.sources.bundles import (
 )
 from closebook.sources.schemas import BUNDLES, JOURNALS, LEDGER
 from closebook.sources.scratch import materialize
-from closebook.sources.tables import stream_source
+from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.runner import Pace, apply_stream
+from closebook.streaming.runner import apply_stream
 
 INGESTED_LEDGER = "ingested_ledger"
 REFUSED_BUNDLES = "refused_bundles"
@@ -95,22 +95,30 @@ def restate_totals(headers: DataFrame, warehouse: Warehouse, books: Books) -> No
 
 
 def run_stream_bundle_ingest(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Build a ledger from deliveries as they land, each line id once."""
-    bundles = stream_source(spark, source, BUNDLES, pace.files_per_batch)
-    warehouse = apply_stream("bundle_ingest", bundles, target, ingest_bundles, pace)
+    bundles = Source(spark, source).stream(BUNDLES, files_per_batch)
+    warehouse = apply_stream("bundle_ingest", bundles, target, ingest_bundles, every)
     return warehouse.read(INGESTED_LEDGER).select(*LEDGER.columns, "bundle_id")
 
 
 def run_stream_status_restatement(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep monthly totals in step with journals that deliveries post or withdraw."""
 
     def restate(headers: DataFrame, warehouse: Warehouse) -> None:
         restate_totals(headers, warehouse, Books.read(headers.sparkSession, source))
 
-    bundles = stream_source(spark, source, BUNDLES, pace.files_per_batch)
+    bundles = Source(spark, source).stream(BUNDLES, files_per_batch)
     headers = delivered_records(bundles, JOURNALS).select(JOURNALS.key, "status", *ARRIVAL_ORDER)
-    return apply_stream("status_restatement", headers, target, restate, pace).read(RESTATED_TOTALS)
+    return apply_stream("status_restatement", headers, target, restate, every).read(RESTATED_TOTALS)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from closebook.quality.suite import JOURNAL_STATUSES
 from closebook.sources.schemas import JOURNALS
-from closebook.sources.tables import stream_source
+from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.runner import Pace, apply_stream
+from closebook.streaming.runner import apply_stream
 
 JOURNAL_ACTIVITY = "journal_activity"
 WINDOW_DAYS = 7
@@ -46,7 +46,11 @@ def sliding_activity(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
 
 
 def run_stream_journal_activity(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each source system's journal volume and error rate per sliding week current.
 
@@ -57,6 +61,6 @@ def run_stream_journal_activity(
     def publish(daily: DataFrame, warehouse: Warehouse) -> None:
         warehouse.replace(JOURNAL_ACTIVITY, sliding_activity(daily))
 
-    daily = daily_journal_counts(stream_source(spark, source, JOURNALS, pace.files_per_batch))
-    warehouse = apply_stream("journal_activity", daily, target, publish, pace, "complete")
+    daily = daily_journal_counts(Source(spark, source).stream(JOURNALS, files_per_batch))
+    warehouse = apply_stream("journal_activity", daily, target, publish, every, "complete")
     return warehouse.read(JOURNAL_ACTIVITY)

@@ -11,9 +11,9 @@ from closebook.operators.screening import any_unknown, attach_sole_rate, flag_un
 from closebook.quality.suite import REQUIRED_LEDGER_COLUMNS
 from closebook.sources.schemas import ACCOUNTS, CODE_TABLES, JOURNALS, LEDGER, LEDGER_PARENTS
 from closebook.sources.scratch import materialize
-from closebook.sources.tables import stream_source
+from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.runner import Pace, apply_stream
+from closebook.streaming.runner import apply_stream
 
 RUNNING_TOTALS = "running_monthly_totals"
 CLEAN_ROWS = "clean_ledger"
@@ -77,7 +77,11 @@ def release_posted_lines(lines: DataFrame, headers: DataFrame, warehouse: Wareho
 
 
 def run_stream_pnl_monthly(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep totals per entity, territory and month current as ledger rows land."""
 
@@ -85,12 +89,16 @@ def run_stream_pnl_monthly(
         books = Books.read(rows.sparkSession, source).replacing(LEDGER, rows)
         add_to_totals(books.weighted_pnl_lines, warehouse)
 
-    ledger = stream_source(spark, source, LEDGER, pace.files_per_batch)
-    return apply_stream("pnl_monthly", ledger, target, add, pace).read(RUNNING_TOTALS)
+    ledger = Source(spark, source).stream(LEDGER, files_per_batch)
+    return apply_stream("pnl_monthly", ledger, target, add, every).read(RUNNING_TOTALS)
 
 
 def run_stream_ledger_quality(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Sort ledger rows into clean and faulty ones as they land, and return the faults."""
 
@@ -98,19 +106,23 @@ def run_stream_ledger_quality(
         books = Books.read(rows.sparkSession, source).replacing(LEDGER, rows)
         route_by_faults(flag_faults(books), warehouse)
 
-    ledger = stream_source(spark, source, LEDGER, pace.files_per_batch)
-    warehouse = apply_stream("ledger_quality", ledger, target, route, pace)
+    ledger = Source(spark, source).stream(LEDGER, files_per_batch)
+    warehouse = apply_stream("ledger_quality", ledger, target, route, every)
     return warehouse.read(QUARANTINED_ROWS).selectExpr("id AS ledger_id", *FAULTS)
 
 
 def run_stream_posted_lines(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Pass on each ledger row once both it and its posted header have landed, in either order."""
-    lines = stream_source(spark, source, LEDGER, pace.files_per_batch).selectExpr(
+    lines = Source(spark, source).stream(LEDGER, files_per_batch).selectExpr(
         "struct(id AS ledger_id, journal_id, date AS ledger_date, currency, amount) AS line"
     )
-    headers = stream_source(spark, source, JOURNALS, pace.files_per_batch).selectExpr(
+    headers = Source(spark, source).stream(JOURNALS, files_per_batch).selectExpr(
         f"struct(journal_id, status <=> '{POSTED}' AS is_posted, posted_at) AS header"
     )
 
@@ -122,4 +134,4 @@ def run_stream_posted_lines(
         )
 
     arrivals = lines.unionByName(headers, allowMissingColumns=True)
-    return apply_stream("posted_lines", arrivals, target, release, pace).read(RELEASED_LINES)
+    return apply_stream("posted_lines", arrivals, target, release, every).read(RELEASED_LINES)

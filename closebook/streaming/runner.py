@@ -8,36 +8,24 @@ can split a hot key, and what must be remembered lies in tables that analysts ca
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from closebook.sources.warehouse import Warehouse, empty_frame
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream runs.
-
-    By default it takes everything that has landed and returns. With ``every``, such as
-    '5 minutes', it keeps running. ``files_per_batch`` bounds the work between two commits.
-    """
-
-    every: str | None = None
-    files_per_batch: int | None = None
-
-
 def apply_stream(
     name: str,
     stream: DataFrame,
     target: str | None,
     apply_batch: Callable[[DataFrame, Warehouse], None],
-    pace: Pace,
+    every: str | None = None,
     output_mode: str = "append",
 ) -> Warehouse:
     """Run ``apply_batch`` on every new micro-batch, and return the warehouse when the stream ends.
 
-    ``name`` identifies the stream's checkpoint and progress within the target.
+    ``name`` identifies the stream's checkpoint and progress within the target. The stream ends
+    when it has taken all that had landed, unless ``every``, such as '5 minutes', keeps it running.
     """
     spark = stream.sparkSession
     location = Warehouse(spark, target).location
@@ -53,7 +41,7 @@ def apply_stream(
         warehouse.marks[mark] = number
         warehouse.commit()
 
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
