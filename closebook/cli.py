@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.jobs import Job, all_jobs
 from closebook.operators.lines import Quote
 from closebook.plans.views import answer_sql
-from closebook.quality.suite import ChecksFailed
+from closebook.quality.report import ChecksFailed
 from closebook.session import create_session
 
 EXIT_CHECKS_FAILED = 1
@@ -27,6 +27,7 @@ _OPTIONS = {
     "since": {"type": datetime.fromisoformat, "help": "take in journals posted from then on"},
     "pause_at": {"type": datetime.fromisoformat, "help": "commit once after this arrival time"},
     "cutoff": {"type": date.fromisoformat, "help": "learn from what lies before this day"},
+    "start": {"type": date.fromisoformat, "help": "a day in the first month to forecast"},
     "max_records": {"type": int, "help": "most records in one file"},
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "files_per_batch": {"type": int, "help": "most files between two commits"},
@@ -37,8 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closebook", description="Run a general-ledger job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in {**all_jobs(), "sql": answer_sql}.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         _add_job_options(command, job)
         command.add_argument("--output", help="write the result to this new folder")

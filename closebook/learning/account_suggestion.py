@@ -43,7 +43,8 @@ def account_code_suggestion(
     training = count_patterns(rows.where("is_example"), [*CLUES, "known_account"])
     questions = rows.where("NOT is_example")
     if training.isEmpty():
-        return questions.selectExpr("ledger_id", "known_account", "string(NULL) AS suggested_account")
+        no_suggestion = "string(NULL) AS suggested_account"
+        return questions.selectExpr("ledger_id", "known_account", no_suggestion)
 
     indexer = StringIndexer(
         inputCol="known_account", outputCol="label", stringOrderType="alphabetAsc"
@@ -52,7 +53,9 @@ def account_code_suggestion(
         stages=[
             FeatureHasher(inputCols=list(CLUES), outputCol="features", numFeatures=_HASH_BUCKETS),
             NaiveBayes(weightCol="weight", smoothing=_SMOOTHING, probabilityCol=""),
-            IndexToString(inputCol="prediction", outputCol="suggested_account", labels=indexer.labels),
+            IndexToString(
+                inputCol="prediction", outputCol="suggested_account", labels=indexer.labels
+            ),
         ]
     ).fit(indexer.transform(training))
     return classifier.transform(questions).select("ledger_id", "known_account", "suggested_account")

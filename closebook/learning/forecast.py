@@ -24,6 +24,9 @@ HORIZON_MONTHS = 6
 # With fewer months than this, growth cannot be told from season and the shape is taken as flat.
 _MIN_MONTHS_FOR_SHAPE = 18
 
+# An entity's level is its median over this many recent months, with the shape divided out.
+_LEVEL_MONTHS = 18
+
 _REWEIGHTINGS = 10
 
 
@@ -56,11 +59,12 @@ def revenue_forecast(
     ``baseline_eur``, the mean of the last twelve months, is the figure to beat.
     """
     first_month = F.lit(start.replace(day=1))
+    months_from_start = month_number("pnl_month") - month_number(first_month)
     monthly = materialize(
         weighted.where(is_type(REVENUE) & F.isnotnull("entity_id"))
         .where(F.col("ledger_date") >= F.add_months(first_month, -history))
         .where(F.col("ledger_date") < F.add_months(first_month, horizon))
-        .groupBy("entity_id", (month_number("pnl_month") - month_number(first_month)).alias("month"))
+        .groupBy("entity_id", months_from_start.alias("month"))
         .agg(total("revenue_eur").alias("revenue"))
     )
     overall = monthly.where("month < 0").groupBy("month").agg(total("revenue").alias("revenue"))
@@ -79,8 +83,9 @@ def revenue_forecast(
             "coalesce(try_element_at(revenues, month), 0) AS revenue",
         )
     )
+    is_recent = f"month BETWEEN -{_LEVEL_MONTHS} AND -1"
     entities = series.groupBy("entity_id").agg(
-        F.expr("greatest(median(revenue / shape) FILTER (WHERE month BETWEEN -18 AND -1), 0) AS level"),
+        F.expr(f"greatest(median(revenue / shape) FILTER (WHERE {is_recent}), 0) AS level"),
         (total(F.expr("if(month BETWEEN -12 AND -1, revenue, 0)")) / 12).alias("baseline_eur"),
         F.expr("collect_list(struct(month, shape, revenue)) FILTER (WHERE month >= 0) AS ahead"),
     )
@@ -93,6 +98,8 @@ def revenue_forecast(
     )
 
 
-def run_revenue_forecast(spark: SparkSession, source: str, start: date = DEFAULT_START) -> DataFrame:
+def run_revenue_forecast(
+    spark: SparkSession, source: str, start: date = DEFAULT_START
+) -> DataFrame:
     """Six months of forecast revenue per entity, with a baseline and the actual figures."""
     return revenue_forecast(Books.read(spark, source).weighted_pnl_lines, start)

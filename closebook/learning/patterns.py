@@ -24,4 +24,4 @@ def count_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def as_categories(expressions: dict[str, str]) -> list[str]:
     """SQL that names each expression and makes it text, with null as a category of its own."""
-    return [f"coalesce('=' || string({value}), '') AS {name}" for name, value in expressions.items()]
+    return [f"coalesce('=' || string({sql}), '') AS {name}" for name, sql in expressions.items()]

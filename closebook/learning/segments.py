@@ -22,7 +22,8 @@ def customer_segments(weighted: DataFrame, segments: int = 5, seed: int = 1) ->
     Segments are numbered from 1 by falling revenue.
     """
     months = F.count_distinct("pnl_month").alias("active_months")
-    totals = pnl_by(weighted.where("customer_account_id IS NOT NULL"), ["customer_account_id"], months)
+    with_customer = weighted.where("customer_account_id IS NOT NULL")
+    totals = pnl_by(with_customer, ["customer_account_id"], months)
     customers = materialize(totals.select("customer_account_id", *MEASURES))
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(1))

@@ -3,8 +3,15 @@
 In each step every node moves to the neighbour with the smallest hash, itself included, and links
 inside one such group disappear. The graph shrinks by a constant share per step, however long its
 chains are. See Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+
+A task counts as neighbours all nodes that the links in its own hands connect. That saves the many
+last steps, in which few links are left.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +45,25 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
-    target = f"if(xxhash64({seed}, node) < xxhash64({seed}, other), node, other) AS target"
-    offers = links.selectExpr(target, "explode(array(node, other)) AS node")
+    # Nested, so that it travels to the executors by value and they need no copy of this package.
+    def offer_targets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = np.concatenate([batch["node"], batch["other"]])
+            hashes = np.concatenate([batch["node_hash"], batch["other_hash"]])
+            nodes = pd.Index(ends[np.argsort(hashes)]).unique()
+            one, other = np.split(nodes.get_indexer(ends), 2)
+            root = np.arange(len(nodes))
+            while (root[one] != root[other]).any():
+                lower, higher = np.sort([root[one], root[other]], axis=0)
+                np.minimum.at(root, higher, lower)
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "target": nodes[root]})
+
+    hashed = links.selectExpr(
+        "*", f"xxhash64({seed}, node) AS node_hash", f"xxhash64({seed}, other) AS other_hash"
+    )
+    offers = hashed.mapInPandas(offer_targets, "node bigint, target bigint")
     best = F.expr(f"min_by(target, xxhash64({seed}, target)) AS target")
     return materialize(offers.groupBy("node").agg(best))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import code_slots
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.staging import staged_key
 from closebook.sources import schemas
 from closebook.sources.schemas import Table
@@ -36,7 +37,10 @@ def pnl_star_view(mart: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Dat
     star = mart
     # Customers come first: theirs is the one join that shuffles, and the rows are still narrow.
     for table, columns in reversed(STAR_ATTRIBUTES.items()):
-        star = attach_dimension(star, dimensions[table], staged_key(table), columns)
+        dimension = dimensions[table]
+        if table in schemas.LOOKUP_TABLES:
+            dimension = broadcast_if_small(dimension)
+        star = attach_dimension(star, dimension, staged_key(table), columns)
     attributes = [column for columns in STAR_ATTRIBUTES.values() for column in columns]
     return star.selectExpr(*mart.columns, *attributes)
 
@@ -59,7 +63,7 @@ def distinct_dimension_keys(ledger: DataFrame, columns: Sequence[str]) -> DataFr
 
 
 def enrich_territories(ledger: DataFrame, territories: DataFrame) -> DataFrame:
-    """A row for each territory that the raw ledger uses, 'UNKNOWN' filling what the lookup lacks."""
+    """A row for each territory in the raw ledger, with 'UNKNOWN' for what the lookup lacks."""
     used = ledger.select("territory").dropna().distinct()
     return used.join(territories, "territory", "left").select(
         "territory",

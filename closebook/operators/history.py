@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.operators.ordered import cut_into_slices
+from closebook.sources.scratch import materialize
 
 
 def version_history(
@@ -18,10 +18,13 @@ def version_history(
     they are compared within consecutive slices, and then only the seams are looked at.
     """
     states = observations.select(key, *order, F.struct(*tracked).alias("state"))
+    # Spark picks the slices' boundaries from a sample. Storing them makes every reader agree.
+    sliced = materialize(
+        states.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id())
+    )
     within = Window.partitionBy(key, "slice").orderBy(*order)
     changes = (
-        cut_into_slices(states, [key, *order])
-        .withColumn("repeats", F.col("state").eqNullSafe(F.lag("state").over(within)))
+        sliced.withColumn("repeats", F.col("state").eqNullSafe(F.lag("state").over(within)))
         .where("NOT repeats")
         .withColumns({"place": F.row_number().over(within), "next_time": F.lead(time).over(within)})
     )

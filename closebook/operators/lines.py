@@ -3,9 +3,9 @@
 The lookups are left joins on purpose. A missing rate or account leaves nulls for the checks to
 find, and a repeated rate or customer repeats the line; neither is papered over here.
 
-No join carries a hint. Spark broadcasts a side that it has measured to be small and shuffles
-otherwise. Each right side is a plain scan, the shape in which adaptive execution can split the
-partition of a very busy journal or customer.
+Rates and accounts are broadcast after a check of their size. Journals and customers grow with the
+ledger, so their joins carry no hint. Their side is kept a plain scan, the shape in which adaptive
+execution splits the partition of a very busy journal or customer over many tasks.
 """
 
 from typing import Literal
@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.staging import DIMENSION_IDS
 
 POSTED = "posted"
@@ -51,7 +52,7 @@ def attach_fx_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
     matches = F.expr(
         "transaction_currency = currency AND trunc(ledger_date, 'month') = fx_month_date"
     )
-    lookup = rates.select("currency", "fx_month_date", "rate_to_eur")
+    lookup = broadcast_if_small(rates.select("currency", "fx_month_date", "rate_to_eur"))
     return lines.join(lookup, matches, "left").drop("currency", "fx_month_date")
 
 
@@ -70,7 +71,7 @@ def classify_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     lookup = accounts.selectExpr(
         "account_id AS gl_account_id", "account_type", "reporting_group", "is_pl_account"
     )
-    return lines.join(lookup, "gl_account_id", "left")
+    return lines.join(broadcast_if_small(lookup), "gl_account_id", "left")
 
 
 def match_crm_customer(lines: DataFrame, crm: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ EXPENSE = "Expense"
 MART_GRAIN = (*DIMENSION_IDS.values(), "salesforce_customer_id", "pnl_month")
 MART_COLUMNS = (*MART_GRAIN, "revenue_eur", "expense_eur", "net_eur", "ledger_line_count")
 
+# The columns of the line-level fact that the mart is built from.
+MART_INPUTS = (*MART_GRAIN[:-1], "ledger_date", "account_type", "is_pl_account", "amount_eur")
+
 
 def is_type(*account_types: str) -> Column:
     """Whether a line's account has exactly one of these types."""

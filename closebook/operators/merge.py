@@ -1,11 +1,13 @@
 """Deciding which incoming rows a keyed table takes."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import narrowed_to
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -27,7 +29,7 @@ def dedupe_last_wins(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
     return _pick_per_key(rows, key, order, F.max_by)
 
 
-def _pick_per_key(rows: DataFrame, key: str, order: Sequence[str], pick) -> DataFrame:
+def _pick_per_key(rows: DataFrame, key: str, order: Sequence[str], pick: Callable) -> DataFrame:
     # An aggregate, unlike a window, reduces the copies of a hot key before the shuffle.
     others = F.struct(*(column for column in rows.columns if column != key))
     picked = rows.groupBy(key).agg(pick(others, F.struct(*order)).alias("_row"))
@@ -36,7 +38,7 @@ def _pick_per_key(rows: DataFrame, key: str, order: Sequence[str], pick) -> Data
 
 def unseen_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The incoming rows whose key is not stored yet."""
-    return incoming.join(stored.select(key), key, "left_anti")
+    return incoming.join(narrowed_to(stored.select(key), incoming, key), key, "left_anti")
 
 
 def unseen_rows(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:

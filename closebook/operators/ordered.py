@@ -1,25 +1,32 @@
 """Running totals over rows that are too many for one task.
 
-A window without a partition sorts everything in a single task. Here the rows are cut into
-consecutive slices instead. Each slice is summed by itself and starts from the total of the slices
-before it, so only one row per slice ever meets in one place.
+A window without a partition sorts everything in a single task. Here the rows are sorted across the
+cluster and cut into short slices instead. Each slice is summed by itself and starts from the total
+of the slices before it. Only one row per sorted partition ever meets in one place.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.sources.scratch import materialize
 
+# A slice holds at most two to the power of this many rows.
+SLICE_BITS = 8
+
+# A row id holds its partition's number above this many bits, and its place in the partition below.
+_PLACE_BITS = 33
+
 
 def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``slice``, which rises with ``order`` and divides the rows about evenly.
+    """Add ``slice``, a number that rises with ``order`` and that few consecutive rows share.
 
-    Spark picks the boundaries from a sample, so the result is stored to make every reader see the
-    same ones.
+    Spark picks the partitions' boundaries from a sample, so the result is stored to make every
+    reader see the same slices.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    slice_number = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+    return materialize(rows.orderBy(*order).withColumn("slice", slice_number))
 
 
 def with_running_total(
@@ -35,25 +42,47 @@ def with_running_total(
     the running totals ``slice_start`` and ``slice_end``.
     """
     sliced = cut_into_slices(rows, order)
-    so_far = Window.orderBy("slice")
+    slices = _slice_offsets(sliced, amount)
+    if wanted_slices is not None:
+        slices = slices.where(wanted_slices)
+    within = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Stored, so that Spark sees when the wanted slices are few and picks their rows in the scan.
+    return sliced.join(materialize(slices), "slice").select(
+        *rows.columns,
+        (F.col("rows_before") + F.row_number().over(within)).alias("position"),
+        (F.col("slice_start") + F.sum(amount).over(within)).alias("running_total"),
+        "grand_total",
+    )
+
+
+def _slice_offsets(sliced: DataFrame, amount: str) -> DataFrame:
+    """What lies before each slice: the earlier partitions, then the earlier slices of its own."""
+
+    def before(column: str, window: WindowSpec) -> Column:
+        return F.sum(column).over(window) - F.col(column)
+
     slices = (
         sliced.groupBy("slice")
         .agg(F.count("*").alias("size"), F.sum(amount).alias("amount"))
+        .withColumn("part", F.shiftright("slice", _PLACE_BITS - SLICE_BITS))
+    )
+    across_parts = Window.orderBy("part")
+    parts = (
+        slices.groupBy("part")
+        .agg(F.sum("size").alias("size"), F.sum("amount").alias("amount"))
         .select(
-            "slice",
-            (F.sum("size").over(so_far) - F.col("size")).alias("rows_before"),
-            (F.sum("amount").over(so_far) - F.col("amount")).alias("slice_start"),
-            F.sum("amount").over(so_far).alias("slice_end"),
+            "part",
+            before("size", across_parts).alias("rows_before_part"),
+            before("amount", across_parts).alias("part_start"),
             F.sum("amount").over(Window.partitionBy()).alias("grand_total"),
         )
     )
-    if wanted_slices is not None:
-        slices = slices.where(wanted_slices)
-    within = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # The broadcast holds at most one row per shuffle partition.
-    return sliced.join(F.broadcast(slices), "slice").select(
-        *rows.columns,
-        (F.col("rows_before") + F.row_number().over(within)).alias("position"),
-        (F.col("slice_start") + F.sum(amount).over(within)).alias("running_total"),
+    in_part = Window.partitionBy("part").orderBy("slice")
+    start = F.col("part_start") + before("amount", in_part)
+    return slices.join(parts, "part").select(
+        "slice",
+        (F.col("rows_before_part") + before("size", in_part)).alias("rows_before"),
+        start.alias("slice_start"),
+        (start + F.col("amount")).alias("slice_end"),
         "grand_total",
     )

@@ -5,8 +5,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.weighted import monthly_rates
-from closebook.sources.schemas import Table
+from closebook.sources.schemas import LOOKUP_TABLES, Table
 
 
 def flag_unknown_keys(ledger: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
@@ -14,6 +15,8 @@ def flag_unknown_keys(ledger: DataFrame, parents: Mapping[Table, DataFrame]) ->
     flagged = ledger
     for table, rows in parents.items():
         keys = rows.selectExpr(f"{table.key} AS known_{table.key}")
+        if table in LOOKUP_TABLES:
+            keys = broadcast_if_small(keys)
         flagged = flagged.join(keys, F.expr(f"{table.key} = known_{table.key}"), "left")
     flags = [
         f"{key} IS NOT NULL AND known_{key} IS NULL AS unknown_{key}"
@@ -29,6 +32,6 @@ def any_unknown(tables: Iterable[Table]) -> str:
 
 def attach_sole_rate(ledger: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``sole_rate``, which is null unless exactly one staged rate row matches."""
-    sole = monthly_rates(rates).where("rate_rows = 1")
+    sole = broadcast_if_small(monthly_rates(rates).where("rate_rows = 1"))
     matches = F.expr("currency = transaction_currency AND trunc(date, 'month') = pnl_month")
     return ledger.join(sole, matches, "left").selectExpr(*ledger.columns, "rate_sum AS sole_rate")

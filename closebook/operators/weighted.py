@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import month_of
+from closebook.operators.joins import broadcast_if_small, salted_lookup
 from closebook.operators.mart import with_measures
-from closebook.operators.skew import salted_lookup
 
 RATE_KEY = ["transaction_currency", "pnl_month"]
 
@@ -43,7 +43,7 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
 def attach_monthly_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``pnl_month`` and the summary of its rates to staged ledger rows, never repeating one."""
     dated = rows.withColumn("pnl_month", month_of("ledger_date"))
-    return dated.join(monthly_rates(rates), RATE_KEY, "left")
+    return dated.join(broadcast_if_small(monthly_rates(rates)), RATE_KEY, "left")
 
 
 def crm_record_counts(crm: DataFrame) -> DataFrame:

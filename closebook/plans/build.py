@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from closebook.books import MART_TABLE, Books
 from closebook.operators.lines import Quote, convert_to_eur
-from closebook.operators.mart import pnl_monthly
+from closebook.operators.mart import MART_INPUTS, pnl_monthly
 from closebook.operators.merge import union_all
 from closebook.plans.load import load_onto_stored_tables
 from closebook.plans.views import LINES_VIEW, materialize_view, publish_staging_views
 from closebook.quality import suite
-from closebook.quality.suite import LINES, MART, Check, quality_report, signal_failures
+from closebook.quality.report import Check, quality_report, signal_failures
+from closebook.quality.suite import LINES, MART, STANDARD_CHECKS
 from closebook.sources import schemas
 from closebook.sources.scratch import materialize
 from closebook.sources.tables import Source
@@ -41,6 +42,12 @@ def raw_models(books: Books) -> dict[str, DataFrame]:
     return {table.name: books.raw(table) for table in schemas.RAW_TABLES}
 
 
+def lines_to_check(books: Books) -> DataFrame:
+    """Build the line-level fact once, keeping the columns that its checks and the mart read."""
+    columns = dict.fromkeys(["ledger_id", *suite.REQUIRED_LINE_COLUMNS, *MART_INPUTS])
+    return materialize(books.lines.selectExpr(*columns))
+
+
 def gated_build(books: Books, warehouse: Warehouse) -> DataFrame:
     """Build each layer only if what it reads has passed, and return the checks that ran.
 
@@ -55,7 +62,8 @@ def gated_build(books: Books, warehouse: Warehouse) -> DataFrame:
 
     publish_staging_views(books)
     if failed_models(suite.TABLE_CHECKS).isdisjoint(table.name for table in LINE_INPUTS):
-        models[LINES] = materialize(materialize_view(books.lines, LINES_VIEW))
+        materialize_view(books.lines, LINES_VIEW)
+        models[LINES] = lines_to_check(books)
         if not failed_models(suite.LINE_CHECKS):
             models[MART] = store_mart(warehouse, pnl_monthly(models[LINES]))
             if failed_models(suite.MART_CHECKS):
@@ -100,9 +108,10 @@ def run_quality_report(spark: SparkSession, source: str, strict: bool = False) -
     marked in the result; with ``strict`` they raise ``ChecksFailed`` once all checks have run.
     """
     books = Books.read(spark, source)
-    lines = materialize(books.lines)
+    lines = lines_to_check(books)
     mart = materialize(pnl_monthly(lines)) if books.stored_mart is None else books.stored_mart
-    report = materialize(quality_report({**raw_models(books), LINES: lines, MART: mart}))
+    models = {**raw_models(books), LINES: lines, MART: mart}
+    report = materialize(quality_report(models, STANDARD_CHECKS))
     signal_failures(report, strict)
     return report
 
@@ -133,10 +142,10 @@ def run_bundles_to_pnl(
     warehouse = Warehouse(spark, target)
     load_onto_stored_tables(warehouse, Source(spark, source))
     books = Books.read(spark, warehouse.location)
-    lines = materialize(books.lines)
+    lines = lines_to_check(books)
     mart = store_mart(warehouse, pnl_monthly(lines))
     models = {**raw_models(books), LINES: lines, MART: mart}
-    report = warehouse.replace(REPORT_TABLE, quality_report(models))
+    report = warehouse.replace(REPORT_TABLE, quality_report(models, STANDARD_CHECKS))
     warehouse.commit()
     signal_failures(report, strict)
     return mart

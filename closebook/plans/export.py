@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.books import Books
 from closebook.operators.merge import union_all
 from closebook.quality.deliveries import bundle_section_counts
-from closebook.sources.bundle_writer import MAX_RECORDS, write_json_bundles
-from closebook.sources.bundles import delivered_records, read_bundle_files
+from closebook.sources.bundle_files import MAX_RECORDS, read_json_bundle, write_json_bundles
+from closebook.sources.bundles import read_bundle_files
 from closebook.sources.schemas import LEDGER, RAW_TABLES, Table
 from closebook.sources.scratch import new_location
 
@@ -36,6 +36,5 @@ def run_export_json_bundles(
     books, folder = Books.read(spark, source), target or new_location(spark)
     tables = {table: books.raw(table) for table in RAW_TABLES}
     write_json_bundles(tables, folder, max_records)
-    bundles = read_bundle_files(spark.read, folder)
-    confirm_export(tables, bundles)
-    return delivered_records(bundles, LEDGER).select(*LEDGER.columns)
+    confirm_export(tables, read_bundle_files(spark.read, folder))
+    return read_json_bundle(spark, folder, LEDGER)

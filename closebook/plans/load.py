@@ -22,7 +22,7 @@ from closebook.sources.bundles import (
     section_records,
 )
 from closebook.sources.schemas import BUNDLES, LEDGER, RAW_TABLES, Table
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialized
 from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 
@@ -38,22 +38,29 @@ def load_deliveries(warehouse: Warehouse, bundles: DataFrame) -> None:
         if bundles.isEmpty():
             return
     # Bodies are parsed once. Each table then reads only its own column of the result.
-    screened = materialize(screen_bundles(bundles))
-    accepted = screened.where(F.col("outcome") == LOADED)
-
-    def insert(table: Table) -> DataFrame:
-        records = section_records(accepted, table)
-        if table.key:
-            records = dedupe_first_wins(records, table.key, ARRIVAL_ORDER)
-        return append_new_keys(warehouse, table, records).select("bundle_id")
-
-    inserted = union_all(for_each_table(warehouse.spark, RAW_TABLES, insert).values())
-    entries = warehouse.append(LOAD_LOG, _log_entries(screened, inserted))
+    with materialized(screen_bundles(bundles)) as screened:
+        inserted = _insert_records(warehouse, screened.where(F.col("outcome") == LOADED))
+        entries = warehouse.append(LOAD_LOG, _log_entries(screened, inserted))
     warehouse.commit()
     if refused := refused_bundles(entries).count():
         logger.warning("Refused %d bundles; see %s at %s", refused, LOAD_LOG, warehouse.location)
 
 
+def first_records(accepted: DataFrame, table: Table) -> DataFrame:
+    """A table's first record of each key in the accepted bundles, or all if it has no key."""
+    records = section_records(accepted, table)
+    return dedupe_first_wins(records, table.key, ARRIVAL_ORDER) if table.key else records
+
+
+def _insert_records(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
+    """Insert into all raw tables, and return the ``bundle_id`` of each new row."""
+
+    def insert(table: Table) -> DataFrame:
+        return append_new_keys(warehouse, table, first_records(accepted, table)).select("bundle_id")
+
+    return union_all(for_each_table(warehouse.spark, RAW_TABLES, insert))
+
+
 def _log_entries(screened: DataFrame, inserted: DataFrame) -> DataFrame:
     sections = ", ".join(
         f"""struct('{table.name}' AS table_name,
@@ -77,7 +84,8 @@ def refused_bundles(log: DataFrame) -> DataFrame:
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """Per table, the records of all accepted bundles so far and what became of them."""
-    offered = warehouse.read(LOAD_LOG).where(F.col("outcome") == LOADED).select(F.inline("sections"))
+    accepted = warehouse.read(LOAD_LOG).where(F.col("outcome") == LOADED)
+    offered = accepted.select(F.inline("sections"))
     inserted = union_all(
         warehouse.read(table.name).selectExpr(
             f"'{table.name}' AS table_name", "count(bundle_id) AS inserted"

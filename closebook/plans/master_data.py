@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebook.functions.codes import code_slots
 from closebook.operators.dimensions import distinct_dimension_keys, enrich_territories
 from closebook.operators.history import version_history
+from closebook.operators.joins import narrowed_to
 from closebook.operators.merge import dedupe_last_wins, drop_empty_rows, union_all, unseen_rows
 from closebook.plans.raw_tables import (
     append_new_keys,
@@ -43,7 +44,7 @@ def upsert_journal_entries(warehouse: Warehouse, bundles: DataFrame) -> DataFram
     header = F.struct(*JOURNALS.columns)
     stored = warehouse.read(JOURNALS.name).select(key, header.alias("stored"))
     changes = materialize(
-        latest.join(stored, key, "left")
+        latest.join(narrowed_to(stored, latest, key), key, "left")
         .where(~header.eqNullSafe(F.col("stored")))
         .withColumn("merge_action", F.expr("if(stored IS NULL, 'inserted', 'updated')"))
         .drop("stored")
@@ -75,9 +76,9 @@ def reload_fx_rates(warehouse: Warehouse, bundles: DataFrame) -> DataFrame:
     distinct = delivered.agg(F.min_by("bundle_id", F.struct(*ARRIVAL_ORDER)).alias("bundle_id"))
     append_new_keys(warehouse, FX_RATES, unseen_rows(distinct, before, columns))
     after = warehouse.read(FX_RATES.name)
-    both = before.withColumn("after", F.lit(False)).unionByName(after.withColumn("after", F.lit(True)))
+    both = union_all([before.selectExpr("*", "true AS old"), after.selectExpr("*", "false AS old")])
     return both.groupBy(*columns).agg(
-        F.expr("count_if(NOT after) AS rows_before"), F.expr("count_if(after) AS rows_after")
+        F.expr("count_if(old) AS rows_before"), F.expr("count_if(NOT old) AS rows_after")
     )
 
 
@@ -97,11 +98,14 @@ def fill_dimensions_from_ledger(warehouse: Warehouse, ledger: DataFrame) -> Data
             f"'{table.key}' AS dimension", *code_slots(stored, table.key), "is_new"
         )
 
-    rows = union_all(for_each_table(warehouse.spark, CODE_TABLES, extend).values())
+    rows = union_all(for_each_table(warehouse.spark, CODE_TABLES, extend))
     return (
         rows.unionByName(used, allowMissingColumns=True)
         .groupBy("dimension", "code", F.col("number").alias("ix_code"))
-        .agg(F.expr("bool_or(is_new) AS is_new"), F.expr("ifnull(sum(ledger_rows), 0) AS ledger_rows"))
+        .agg(
+            F.expr("bool_or(is_new) AS is_new"),
+            F.expr("coalesce(sum(ledger_rows), 0) AS ledger_rows"),
+        )
     )
 
 

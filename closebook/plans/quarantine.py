@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.books import MART_TABLE, Books
+from closebook.operators.joins import broadcast_if_small, salted_lookup
 from closebook.operators.lines import POSTED, attach_fx_rate, convert_to_eur, match_crm_customer
 from closebook.operators.mart import EXPENSE, REVENUE, pnl_monthly
 from closebook.operators.screening import attach_sole_rate, flag_unknown_keys
-from closebook.operators.skew import salted_lookup
 from closebook.operators.staging import BUSINESS_NAMES
 from closebook.operators.weighted import shared_accounts
 from closebook.plans.build import REPORT_TABLE, store_mart
 from closebook.quality.checks import check_no_fanout
-from closebook.quality.suite import LINES, MART, MART_CHECKS, Check, quality_report, signal_failures
+from closebook.quality.report import QueryCheck, quality_report, signal_failures
+from closebook.quality.suite import LINES, MART, MART_CHECKS
 from closebook.sources.schemas import ACCOUNTS, CODE_TABLES, CRM_CUSTOMERS, JOURNALS, LEDGER
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
@@ -41,17 +42,17 @@ def screen_postings(books: Books) -> DataFrame:
         books.raw(LEDGER)
         .join(headers, JOURNALS.key, "left_semi")
         .transform(salted_lookup, shared, "account_number", spread_by=["date", "amount"])
-        .join(books.raw(ACCOUNTS), ACCOUNTS.key, "left")
+        .join(broadcast_if_small(books.raw(ACCOUNTS)), ACCOUNTS.key, "left")
         .transform(flag_unknown_keys, {table: books.raw(table) for table in CODE_TABLES})
         .transform(attach_sole_rate, books.rates)
     )
-    found = ", ".join(f"if({test}, '{reason}', NULL)" for reason, test in REASONS.items())
+    found = ", ".join(f"if({test}, '{reason}', '')" for reason, test in REASONS.items())
     return rows.selectExpr(
         *LEDGER.columns,
         "account_type",
         "is_pl_account",
         "sole_rate",
-        f"array_compact(array({found})) AS reasons",
+        f"array_remove(array({found}), '') AS reasons",
     )
 
 
@@ -61,12 +62,16 @@ def quarantined_pnl_build(books: Books, warehouse: Warehouse) -> DataFrame:
     The mart goes through the ordinary lookups. Its line count and total are then compared with
     the screened rows, which never went through them.
     """
-    screened = materialize(screen_postings(books))
-    set_aside = screened.where("size(reasons) > 0")
+    is_faulty = F.size("reasons") > 0
+    # The two ids are most of a row's bytes, and only the quarantine needs them.
+    ids = {name: F.when(is_faulty, F.col(name)) for name in (LEDGER.key, JOURNALS.key)}
+    screened = materialize(
+        screen_postings(books).withColumns(ids).where(is_faulty | F.col("is_pl_account"))
+    )
+    set_aside = screened.where(is_faulty)
     warehouse.replace(QUARANTINE_TABLE, set_aside.select(*LEDGER.columns, "reasons"))
 
-    sound = screened.where("size(reasons) = 0 AND is_pl_account")
-    sound = sound.withColumnsRenamed(BUSINESS_NAMES[LEDGER])
+    sound = screened.where(~is_faulty).withColumnsRenamed(BUSINESS_NAMES[LEDGER])
     lines = convert_to_eur(attach_fx_rate(match_crm_customer(sound, books.crm), books.rates))
     mart = store_mart(warehouse, pnl_monthly(lines))
 
@@ -76,7 +81,7 @@ def quarantined_pnl_build(books: Books, warehouse: Warehouse) -> DataFrame:
         MART: mart,
     }
     fanout = check_no_fanout(sound, mart, "ledger_line_count").where("NOT passed")
-    suite = [*MART_CHECKS, Check(MART, "no_fanout", violations=lambda _: fanout)]
+    suite = [*MART_CHECKS, QueryCheck(MART, "no_fanout", lambda _: fanout)]
     return warehouse.replace(REPORT_TABLE, quality_report(models, suite))
 
 

@@ -16,11 +16,11 @@ _ORIGIN = Field("bundle_id", "bigint")
 
 def for_each_table(
     spark: SparkSession, tables: Sequence[Table], write: Callable[[Table], DataFrame]
-) -> dict[Table, DataFrame]:
+) -> list[DataFrame]:
     """Run one write per table side by side, so that small tables do not wait for large ones."""
     with ThreadPoolExecutor(len(RAW_TABLES)) as pool:
-        jobs = {table: pool.submit(inheritable_thread_target(spark)(write), table) for table in tables}
-    return {table: job.result() for table, job in jobs.items()}
+        jobs = [pool.submit(inheritable_thread_target(spark)(write), table) for table in tables]
+    return [job.result() for job in jobs]
 
 
 def as_stored(rows: DataFrame, table: Table) -> DataFrame:

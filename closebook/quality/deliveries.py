@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import narrowed_to
 from closebook.sources.bundles import delivered_records, split_sections, with_violations
 from closebook.sources.schemas import BUNDLES, LEDGER, RAW_TABLES
+from closebook.sources.scratch import materialize
 from closebook.sources.tables import Source
 
 
@@ -65,10 +67,10 @@ def ignored_ledger_corrections(bundles: DataFrame, ledger: DataFrame) -> DataFra
         f"if(sent.{column} <=> stored.{column}, NULL, '{column}')"
         for column in sorted(LEDGER.value_columns)
     )
+    sent = materialize(delivered_records(bundles, LEDGER))
     return (
-        delivered_records(bundles, LEDGER)
-        .alias("sent")
-        .join(ledger.alias("stored"), "id")
+        sent.alias("sent")
+        .join(narrowed_to(ledger, sent, LEDGER.key).alias("stored"), LEDGER.key)
         .selectExpr(
             "bundle_id",
             "record_index",

@@ -10,27 +10,18 @@ from closebook.functions.codes import code_slots
 from closebook.operators.merge import union_all
 from closebook.operators.screening import any_unknown, flag_unknown_keys
 from closebook.quality import checks, suite
-from closebook.sources.schemas import (
-    ACCOUNTS,
-    CRM_CUSTOMERS,
-    JOURNALS,
-    LEDGER,
-    LEDGER_PARENTS,
-    RAW_TABLES,
-    Table,
-)
+from closebook.sources.schemas import ACCOUNTS, JOURNALS, LEDGER, LEDGER_PARENTS, Table
 
 
 def repeated_values(books: Books) -> DataFrame:
     """Every value that occurs more than once in a column that should identify a row."""
-    identifying = [(table, table.key) for table in RAW_TABLES if table.key]
     values = union_all(
         books.raw(table).selectExpr(
             f"'{table.name}' AS model",
             f"'{column}' AS column_name",
             f"{_as_plain_text(table, column)} AS repeated_value",
         )
-        for table, column in [*identifying, (CRM_CUSTOMERS, "account_number")]
+        for table, column in suite.IDENTIFYING_COLUMNS
     )
     lines = books.lines.selectExpr(
         f"'{suite.LINES}' AS model", "'ledger_id' AS column_name", "ledger_id AS repeated_value"

@@ -1,42 +1,48 @@
-"""The standard checks over raw tables, line-level fact and mart, and the report of their results.
+"""The 74 standard checks over the raw tables, the line-level fact and the mart."""
 
-Run one by one, the checks would take a job each. Here the null checks of a model share one pass,
-all uniqueness checks share one shuffle, and all relationship checks share one join, which sees
-each distinct value once however many rows carry it.
-"""
-
-import logging
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from closebook.functions.codes import code_slots
 from closebook.operators.lines import posted_lines
 from closebook.operators.mart import MART_COLUMNS
-from closebook.operators.merge import union_all, unseen_rows
 from closebook.operators.staging import stage, staged_key
 from closebook.quality import checks
-from closebook.sources import schemas
-from closebook.sources.schemas import Table
-
-logger = logging.getLogger(__name__)
+from closebook.quality.report import (
+    Models,
+    QueryCheck,
+    accepted_values,
+    not_null,
+    relationship,
+    unique,
+)
+from closebook.sources.schemas import (
+    ACCOUNTS,
+    CODE_TABLES,
+    CRM_CUSTOMERS,
+    FX_RATES,
+    JOURNALS,
+    LEDGER,
+    LEDGER_PARENTS,
+    RAW_TABLES,
+    Table,
+)
 
-# Frames by model name: each raw table under its own, and the two facts under these.
-Models = Mapping[str, DataFrame]
+# The model names of the line-level fact and the mart.
 LINES = "lines"
 MART = "mart"
 
 JOURNAL_STATUSES = ("posted", "unposted", "error")
 ACCOUNT_TYPES = ("Revenue", "Expense", "Asset", "Liability")
 
+# The columns that identify a row. Lines are joined to the CRM by account number, so that is one.
+IDENTIFYING_COLUMNS = (
+    *((table, table.key) for table in RAW_TABLES if table.key),
+    (CRM_CUSTOMERS, "account_number"),
+)
+
 # Overheads have no customer, and an unset flag simply means no.
 REQUIRED_LEDGER_COLUMNS = tuple(
     column
-    for column in schemas.LEDGER.value_columns
+    for column in LEDGER.value_columns
     if column not in ("account_number", "is_adjustment_entry", "is_manual")
 )
 REQUIRED_LINE_COLUMNS = (
@@ -50,59 +56,17 @@ REQUIRED_LINE_COLUMNS = (
 _CRM_ID = "salesforce_customer_id"
 
 
-class ChecksFailed(RuntimeError):
-    """Some checks found failures. ``report`` holds the results of all that ran."""
-
-    def __init__(self, message: str, report: DataFrame):
-        super().__init__(message)
-        self.report = report
-
-
-@dataclass(frozen=True)
-class Check:
-    """One check of one model.
-
-    'not_null', 'unique' and 'relationships' (to ``parent``) are built in. Any other check brings
-    ``violations``, a function of the models whose every row counts as one failure.
-    """
-
-    model: str
-    name: str
-    column: str | None = None
-    parent: Table | None = None
-    violations: Callable[[Models], DataFrame] | None = None
-
-
-def _key(model: str, column: str) -> list[Check]:
-    return [Check(model, "unique", column), Check(model, "not_null", column)]
-
-
-def _not_null(model: str, columns: Sequence[str]) -> list[Check]:
-    return [Check(model, "not_null", column) for column in columns]
-
-
-def _refers(model: str, column: str, parent: Table) -> Check:
-    return Check(model, "relationships", column, parent)
-
-
-def _accepted(model: str, column: str, allowed: Sequence[str]) -> Check:
-    def other_values(models: Models) -> DataFrame:
-        rows = checks.check_accepted_values(models[model], column, allowed)
-        return rows.select(column).distinct()
-
-    return Check(model, "accepted_values", column, violations=other_values)
-
-
-def _staged(models: Models, table: Table) -> DataFrame:
+def staged_model(models: Models, table: Table) -> DataFrame:
+    """The staging view of one of the raw tables being checked."""
     return stage(models[table.name], table)
 
 
 def _repeated_rates(models: Models) -> DataFrame:
-    return checks.check_fx_rate_unique(_staged(models, schemas.FX_RATES))
+    return checks.check_fx_rate_unique(staged_model(models, FX_RATES))
 
 
 def _fanout(models: Models) -> DataFrame:
-    posted = posted_lines(_staged(models, schemas.LEDGER), _staged(models, schemas.JOURNALS))
+    posted = posted_lines(staged_model(models, LEDGER), staged_model(models, JOURNALS))
     return checks.check_no_fanout(posted, models[LINES]).where("NOT passed")
 
 
@@ -111,111 +75,27 @@ def _unreconciled(models: Models) -> DataFrame:
 
 
 TABLE_CHECKS = (
-    *(check for table in schemas.RAW_TABLES if table.key for check in _key(table.name, table.key)),
-    *_key(schemas.CRM_CUSTOMERS.name, "account_number"),
-    *_not_null(schemas.FX_RATES.name, schemas.FX_RATES.columns),
-    Check(schemas.FX_RATES.name, "unique_rate", violations=_repeated_rates),
-    *_not_null(schemas.ACCOUNTS.name, ["is_pl_account"]),
-    _accepted(schemas.ACCOUNTS.name, "account_type", ACCOUNT_TYPES),
-    *_not_null(schemas.JOURNALS.name, ["status"]),
-    _accepted(schemas.JOURNALS.name, "status", JOURNAL_STATUSES),
-    *_not_null(schemas.LEDGER.name, REQUIRED_LEDGER_COLUMNS),
-    *(_refers(schemas.LEDGER.name, table.key, table) for table in schemas.LEDGER_PARENTS),
+    *(unique(table.name, column) for table, column in IDENTIFYING_COLUMNS),
+    *(not_null(table.name, column) for table, column in IDENTIFYING_COLUMNS),
+    *(not_null(FX_RATES.name, column) for column in FX_RATES.columns),
+    QueryCheck(FX_RATES.name, "unique_rate", _repeated_rates),
+    not_null(ACCOUNTS.name, "is_pl_account"),
+    accepted_values(ACCOUNTS.name, "account_type", ACCOUNT_TYPES),
+    not_null(JOURNALS.name, "status"),
+    accepted_values(JOURNALS.name, "status", JOURNAL_STATUSES),
+    *(not_null(LEDGER.name, column) for column in REQUIRED_LEDGER_COLUMNS),
+    *(relationship(LEDGER.name, table.key, table) for table in LEDGER_PARENTS),
 )
 LINE_CHECKS = (
-    *_key(LINES, "ledger_id"),
-    *_not_null(LINES, REQUIRED_LINE_COLUMNS),
-    _refers(LINES, _CRM_ID, schemas.CRM_CUSTOMERS),
-    Check(LINES, "no_fanout", violations=_fanout),
+    unique(LINES, "ledger_id"),
+    *(not_null(LINES, column) for column in ("ledger_id", *REQUIRED_LINE_COLUMNS)),
+    relationship(LINES, _CRM_ID, CRM_CUSTOMERS),
+    QueryCheck(LINES, "no_fanout", _fanout),
 )
 MART_CHECKS = (
-    *_not_null(MART, [column for column in MART_COLUMNS if column != _CRM_ID]),
-    *(_refers(MART, staged_key(table), table) for table in schemas.CODE_TABLES),
-    _refers(MART, _CRM_ID, schemas.CRM_CUSTOMERS),
-    Check(MART, "reconciles", violations=_unreconciled),
+    *(not_null(MART, column) for column in MART_COLUMNS if column != _CRM_ID),
+    *(relationship(MART, staged_key(table), table) for table in CODE_TABLES),
+    relationship(MART, _CRM_ID, CRM_CUSTOMERS),
+    QueryCheck(MART, "reconciles", _unreconciled),
 )
 STANDARD_CHECKS = (*TABLE_CHECKS, *LINE_CHECKS, *MART_CHECKS)
-
-
-def quality_report(models: Models, suite: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
-    """One row per check, with its number of ``failures`` and whether it ``passed``."""
-    kinds: dict[str, dict[int, Check]] = defaultdict(dict)
-    for number, check in enumerate(suite):
-        kinds["custom" if check.violations else check.name][number] = check
-    counts = union_all(
-        frame for kind, numbered in kinds.items() for frame in _COUNTERS[kind](models, numbered)
-    )
-    labels = pa.table(
-        {
-            "check_id": range(len(suite)),
-            "model": [check.model for check in suite],
-            "check_name": [check.name for check in suite],
-            "column_name": pa.array([check.column for check in suite], pa.string()),
-        }
-    )
-    totals = counts.groupBy("check_id").agg(F.sum("failures").alias("found"))
-    return (
-        counts.sparkSession.createDataFrame(labels)
-        .join(totals, "check_id", "left")
-        .selectExpr("model", "check_name", "column_name", "coalesce(found, 0) AS failures")
-        .withColumn("passed", F.expr("failures = 0"))
-    )
-
-
-def signal_failures(report: DataFrame, strict: bool) -> None:
-    """Log the failed checks of a stored report, or raise :class:`ChecksFailed` if ``strict``."""
-    failed = report.where("NOT passed").selectExpr("concat_ws(' ', model, check_name, column_name)")
-    names = sorted(name for (name,) in failed.collect())
-    if not names:
-        return
-    message = f"{len(names)} checks failed: {'; '.join(names)}"
-    if strict:
-        raise ChecksFailed(message, report)
-    logger.warning(message)
-
-
-def _count_nulls(models: Models, numbered: Mapping[int, Check]) -> Iterator[DataFrame]:
-    per_model = defaultdict(list)
-    for number, check in numbered.items():
-        per_model[check.model].append(f"{number}, count_if({check.column} IS NULL)")
-    for model, counts in per_model.items():
-        totals = models[model].selectExpr(f"map({', '.join(counts)}) AS counts")
-        yield totals.selectExpr("explode(counts) AS (check_id, failures)")
-
-
-def _values(rows: DataFrame, column: str, number: int) -> DataFrame:
-    present = rows.where(f"{column} IS NOT NULL")
-    return present.selectExpr(f"{number} AS check_id", *code_slots(rows, column))
-
-
-def _checked_values(models: Models, numbered: Mapping[int, Check]) -> DataFrame:
-    return union_all(
-        _values(models[check.model], check.column, number) for number, check in numbered.items()
-    )
-
-
-def _count_repeats(models: Models, numbered: Mapping[int, Check]) -> Iterator[DataFrame]:
-    values = _checked_values(models, numbered)
-    yield checks.repeated_keys(values, values.columns).selectExpr("check_id", "1 AS failures")
-
-
-def _count_orphans(models: Models, numbered: Mapping[int, Check]) -> Iterator[DataFrame]:
-    keys = union_all(
-        _values(models[check.parent.name], check.parent.key, number)
-        for number, check in numbered.items()
-    )
-    used = _checked_values(models, numbered).groupBy(*keys.columns).count()
-    yield unseen_rows(used, keys, keys.columns).selectExpr("check_id", "count AS failures")
-
-
-def _count_violations(models: Models, numbered: Mapping[int, Check]) -> Iterator[DataFrame]:
-    for number, check in numbered.items():
-        yield check.violations(models).selectExpr(f"{number} AS check_id", "1 AS failures")
-
-
-_COUNTERS = {
-    "not_null": _count_nulls,
-    "unique": _count_repeats,
-    "relationships": _count_orphans,
-    "custom": _count_violations,
-}

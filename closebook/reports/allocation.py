@@ -21,14 +21,12 @@ def customer_overhead_allocation(weighted: DataFrame) -> DataFrame:
     revenue, it stays unallocated.
     """
     # Both steps are stored: the cells are read twice, and the pools' true size allows a broadcast.
-    cells = materialize(
-        pnl_by(weighted, ["entity_id", "pnl_month", "customer_account_id"]).drop("net_eur")
-    ).withColumns(
+    cells = materialize(pnl_by(weighted, ["entity_id", "pnl_month", "customer_account_id"]))
+    takes_share = f"customer_account_id IS NOT NULL AND revenue_eur >= {HALF_CENT}"
+    cells = cells.withColumns(
         {
             "pool": F.struct("entity_id", "pnl_month"),
-            "basis": F.expr(
-                f"if(customer_account_id IS NOT NULL AND revenue_eur >= {HALF_CENT}, revenue_eur, 0)"
-            ),
+            "basis": F.expr(f"if({takes_share}, revenue_eur, 0)"),
         }
     )
     overhead = total(F.expr("if(customer_account_id IS NULL, expense_eur, 0)"))

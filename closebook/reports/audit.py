@@ -6,34 +6,37 @@ from pyspark.sql import functions as F
 from closebook.books import Books
 from closebook.functions.money import in_billionths
 from closebook.operators.dimensions import attach_dimension
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.lines import classify_accounts, pnl_lines, posted_lines
 from closebook.operators.mart import ledger_lines, pnl_by
 from closebook.operators.medians import exact_medians
 from closebook.operators.ordered import with_running_total
 from closebook.operators.weighted import crm_record_counts, weigh_lines
-from closebook.sources.schemas import ENTITIES, IX_CODES
+from closebook.sources.schemas import ENTITIES, IX_CODES, LEDGER
 from closebook.sources.scratch import materialize
 
 SAMPLE_POINTS = 500
 
+# Raw ledger rows that agree in all of these columns describe the same transaction.
+TRANSACTION = ("account_number", "account_code", "entity_code", "date", "currency", "amount")
 
-def duplicate_postings(posted: DataFrame) -> DataFrame:
-    """Sets of posted rows that agree in customer, account, entity, date, currency and amount."""
-    transaction = [
-        F.col("customer_account_id").alias("account_number"),
-        F.col("gl_account_id").alias("account_code"),
-        F.col("entity_id").alias("entity_code"),
-        F.col("ledger_date").alias("date"),
-        F.col("transaction_currency").alias("currency"),
-        F.col("amount_original_currency").alias("amount"),
-    ]
+
+def duplicate_postings(ledger: DataFrame, journals: DataFrame) -> DataFrame:
+    """Sets of posted raw ledger rows that describe the same transaction.
+
+    Nearly every row is alone. So the first pass shuffles nothing but a hash of each, and only the
+    rows whose hash repeats are joined to their journals and compared in full.
+    """
+    booked = ledger.where("date IS NOT NULL AND amount != 0")
+    hashed = booked.withColumn("fingerprint", F.xxhash64(*TRANSACTION))
+    repeated = materialize(hashed.groupBy("fingerprint").count().where("count > 1").drop("count"))
     return (
-        posted.where("ledger_date IS NOT NULL AND amount_original_currency != 0")
-        .groupBy(*transaction)
+        posted_lines(hashed.join(repeated, "fingerprint", "left_semi"), journals)
+        .groupBy(*TRANSACTION)
         .agg(
             F.count("*").alias("ledger_rows"),
             F.count_distinct("journal_id").alias("journal_count"),
-            F.min("ledger_id").alias("first_ledger_id"),
+            F.min("id").alias("first_ledger_id"),
         )
         .where("ledger_rows > 1")
         .withColumn("excess_amount", F.expr("amount * (ledger_rows - 1)"))
@@ -47,10 +50,11 @@ def retired_master_data_usage(books: Books) -> DataFrame:
     """
     rows = posted_lines(pnl_lines(classify_accounts(books.ledger, books.accounts)), books.journals)
     notable = crm_record_counts(books.crm).where("crm_records > 1 OR deleted_crm_records > 0")
-    lines = weigh_lines(rows, books.rates, notable)
-    lines = attach_dimension(lines, books.staged(ENTITIES), "entity_id", ["entity_created_date"])
-    lines = attach_dimension(
-        lines, books.staged(IX_CODES), "ix_code_id", ["is_active", "ix_code_created_date"]
+    entities, ix_codes = (broadcast_if_small(books.staged(table)) for table in (ENTITIES, IX_CODES))
+    lines = (
+        weigh_lines(rows, books.rates, notable)
+        .transform(attach_dimension, entities, "entity_id", ["entity_created_date"])
+        .transform(attach_dimension, ix_codes, "ix_code_id", ["is_active", "ix_code_created_date"])
     )
     # ``copies`` is how many of the row's CRM repeats have the issue.
     issues = lines.selectExpr(
@@ -89,7 +93,8 @@ def amount_outliers(posted: DataFrame, min_rows: int = 20, max_score: float = 20
     )
     medians = exact_medians(amounts, keys, F.col("amount"), "median_amount")
     centred = amounts.join(medians.where(F.col("group_size") >= min_rows).drop("group_size"), keys)
-    spreads = exact_medians(centred, keys, F.expr("abs(amount - median_amount)"), "median_deviation")
+    deviation = F.expr("abs(amount - median_amount)")
+    spreads = exact_medians(centred, keys, deviation, "median_deviation")
     return (
         centred.join(spreads, keys)
         .withColumn("score", F.expr("try_divide(amount - median_amount, median_deviation)"))
@@ -134,7 +139,8 @@ def monetary_unit_sample(weighted: DataFrame, points: int = SAMPLE_POINTS) -> Da
 
 def run_duplicate_postings(spark: SparkSession, source: str) -> DataFrame:
     """Transactions that were posted again under a new line id."""
-    return duplicate_postings(Books.read(spark, source).posted)
+    books = Books.read(spark, source)
+    return duplicate_postings(books.raw(LEDGER), books.journals)
 
 
 def run_retired_master_data_usage(spark: SparkSession, source: str) -> DataFrame:

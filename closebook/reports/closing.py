@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebook.books import Books
 from closebook.functions.money import exact_sum, total
 from closebook.functions.periods import posting_lag_days
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.lines import POSTED, pnl_lines
 from closebook.operators.mart import EXPENSE, REVENUE, is_type, ledger_lines, net, pnl_by
 from closebook.operators.weighted import shared_accounts, weigh_lines
@@ -23,7 +24,8 @@ def weigh_whole_ledger(books: Books) -> DataFrame:
         "account_id AS gl_account_id", "account_type", "is_pl_account", "true AS has_account"
     )
     headers = books.journals.selectExpr("journal_id", "journal_status", "true AS has_journal")
-    rows = books.ledger.join(accounts, "gl_account_id", "left").join(headers, "journal_id", "left")
+    classified = books.ledger.join(broadcast_if_small(accounts), "gl_account_id", "left")
+    rows = classified.join(headers, "journal_id", "left")
     return weigh_lines(rows, books.rates, shared_accounts(books.crm))
 
 
@@ -68,7 +70,7 @@ def ledger_to_mart_bridge(whole_ledger: DataFrame) -> DataFrame:
 
 
 def late_posting_restatement(weighted: DataFrame, closing_day: int = CLOSING_DAY) -> DataFrame:
-    """Each entity's monthly net as it stood at the close, and what was posted into it afterwards."""
+    """Each entity's monthly net as it stood at the close, and what was posted into it later."""
     first_late_day = F.date_add(F.add_months("pnl_month", 1), closing_day)
     late = F.coalesce(F.col("posted_at").cast("date") >= first_late_day, F.lit(False))
     return (

@@ -26,7 +26,7 @@ def _exposure(posted: DataFrame) -> DataFrame:
 
 
 def fx_rate_gaps(posted: DataFrame, rates: DataFrame) -> DataFrame:
-    """The currencies and months that have posted rows but no rate, valued at the last rate known."""
+    """The currencies and months with posted rows but no rate, valued at the last rate known."""
     known = monthly_rates(rates).where("pnl_month IS NOT NULL AND known_rates > 0")
     so_far = Window.partitionBy("transaction_currency").orderBy("pnl_month")
     quote = F.expr("if(known_rates > 0, struct(pnl_month, mean_rate), NULL)")

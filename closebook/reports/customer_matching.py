@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from closebook.books import Books
 from closebook.functions.money import total
 from closebook.operators.components import connected_components
+from closebook.operators.joins import salted_lookup
 from closebook.operators.lines import attach_fx_rate, match_crm_customer
 from closebook.operators.merge import union_all
-from closebook.operators.skew import salted_lookup
 from closebook.sources.bundles import section_records, split_sections
 from closebook.sources.schemas import BUNDLES, CRM_CUSTOMERS, ERP_CUSTOMERS
 from closebook.sources.scratch import materialize

@@ -10,7 +10,7 @@ from closebook.operators.mart import REVENUE, is_type, pnl_by
 from closebook.operators.ordered import with_running_total
 from closebook.reports.rankings import by_net, with_net_rank
 
-# A customer is in the first class whose percentage of revenue the larger customers have not reached.
+# A customer is in the first class whose percentage of revenue the larger ones have not reached.
 ABC_PERCENTAGES = {"A": 80, "B": 95}
 
 

@@ -1,11 +1,12 @@
-"""Writing raw tables as JSON bundles."""
+"""Writing raw tables as JSON bundles, and reading sound bundles straight back into tables."""
 
 import json
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from closebook.operators.merge import union_all
 from closebook.sources.schemas import RAW_TABLES, Table
@@ -27,6 +28,20 @@ def write_json_bundles(
     documents.write.option("maxRecordsPerFile", 1).text(str(path))
 
 
+def read_json_bundle(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """All of one table's records in files that are known to be sound, such as an export.
+
+    A value of the wrong type or a missing section fails the job. Deliveries, which must be judged
+    one by one, are read by :mod:`closebook.sources.bundles` instead.
+    """
+    schema = ArrayType(StructType.fromDDL(table.schema))
+    for member in reversed(table.section.split(".")):
+        schema = StructType().add(member, schema)
+    documents = spark.read.json(str(path), schema, multiLine=True, mode="FAILFAST")
+    missing = F.raise_error(f"A bundle has no array at {table.section}")
+    return documents.select(F.inline(F.coalesce(table.section, missing)))
+
+
 def _documents(rows: DataFrame, table: Table, max_records: int) -> DataFrame:
     head, tail = _text_around(table)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from closebook.sources.constraints import constraint_rules, first_violation
 from closebook.sources.schemas import RAW_TABLES, Field, Table
 
 # Records count in this order wherever an earlier or a later one wins.
@@ -18,8 +19,6 @@ ARRIVAL_ORDER = ("received_at", "bundle_id", "record_index")
 
 LOADED = "loaded"
 
-_UUID = "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-_UUID_LENGTH = 36
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The text forms of the types for which a plain cast would accept too much.
@@ -78,7 +77,7 @@ def section_records(sections: DataFrame, table: Table) -> DataFrame:
 
     Absent and unreadable values are null, and UUIDs are put in lower case.
     """
-    # With the inner form, Spark would derive a filter on the array and parse each body again for it.
+    # With the inner form, Spark would derive a filter on the array and parse each body twice.
     records = sections.selectExpr(
         "bundle_id", "received_at", f"posexplode_outer({table.name}) AS (record_index, record)"
     )
@@ -154,13 +153,9 @@ def _typed(field: Field) -> str:
 def _rules(table: Table, field: Field) -> dict[str, str]:
     """The violations that a field of ``record`` can have, in order, with their SQL conditions."""
     text = f"record.{field.name}"
-    rules = {}
-    if field.name == table.key:
-        rules["null_key"] = f"{text} IS NULL AND NOT {is_empty_record(table)}"
-    if field.is_uuid:
-        rules["bad_uuid"] = f"length({text}) != {_UUID_LENGTH} OR {text} NOT RLIKE '{_UUID}'"
-    if field.max_length:
-        rules["too_long"] = f"length({text}) > {field.max_length}"
+    rules = constraint_rules(table, field, text)
+    if "null_key" in rules:
+        rules["null_key"] += f" AND NOT {is_empty_record(table)}"
     if field.type != "string":
         rules["bad_type"] = f"{text} IS NOT NULL AND {_typed(field)} IS NULL"
     return rules
@@ -168,13 +163,11 @@ def _rules(table: Table, field: Field) -> dict[str, str]:
 
 def _violations(table: Table) -> str:
     """SQL for the array of violations in one section, empty if the section is missing."""
-    findings = []
-    for field in table.fields:
-        cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _rules(table, field).items())
-        if cases:
-            findings.append(
-                f"""struct('{table.name}' AS table_name, place AS record_index,
-                           '{field.name}' AS column_name, CASE {cases} END AS violation)"""
-            )
+    findings = [
+        f"""struct('{table.name}' AS table_name, place AS record_index,
+                   '{field.name}' AS column_name, {first_violation(rules)} AS violation)"""
+        for field in table.fields
+        if (rules := _rules(table, field))
+    ]
     in_record = f"filter(array({', '.join(findings)}), finding -> finding.violation IS NOT NULL)"
     return f"coalesce(flatten(transform({table.name}, (record, place) -> {in_record})), array())"

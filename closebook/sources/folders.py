@@ -9,6 +9,7 @@ class Folder:
     """A folder on HDFS, an object store or the local disk, seen through Hadoop's client."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.location = location
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._make_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -40,9 +41,15 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a uniquely named folder in this one, which is removed when the application ends."""
-        made = self._make_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return made.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent``. It goes when the application ends, or before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/closebook-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -189,6 +189,9 @@ CODE_TABLES = (ENTITIES, TERRITORIES, BUSINESS_UNITS, CONSOLIDATION_GROUPS, IX_C
 # The ledger refers to each of these by a column that is named like the table's key.
 LEDGER_PARENTS = (JOURNALS, ACCOUNTS, *CODE_TABLES)
 
+# These keep their size however long the ledger gets.
+LOOKUP_TABLES = (FX_RATES, ACCOUNTS, *CODE_TABLES)
+
 RAW_TABLES = (LEDGER, JOURNALS, FX_RATES, ACCOUNTS, CRM_CUSTOMERS, ERP_CUSTOMERS, *CODE_TABLES)
 
 BUNDLES = Table(

@@ -1,11 +1,12 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.sources.folders import Folder
+from closebook.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,8 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession) -> str:
-    """An unused location for a job that was given no target."""
-    return f"{shared_folder(spark)}/closebook-target-{uuid.uuid4().hex}"
+    """An unused location that lasts as long as the application, for a job without a target."""
+    return f"{TemporaryFolder(spark, shared_folder(spark)).location}/data"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,7 +34,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage, lets each
     reader prune columns, and shows Spark the true size when it chooses how to join.
     """
+    return _store(rows, new_location(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for one block only, so that a long stream leaves nothing behind."""
     spark = rows.sparkSession
-    folder = Folder(spark, shared_folder(spark)).new_temporary_folder("closebook-step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        yield _store(rows, f"{folder.location}/data")
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -2,15 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from closebook.sources.bundles import read_bundle_files
+from closebook.sources.folders import Folder
 from closebook.sources.schemas import BUNDLES, Field, Table
 from closebook.sources.warehouse import Warehouse
 
 CATALOG_PREFIX = "catalog:"
 JSON_PREFIX = "json:"
 
+# The formats in which a folder may hold a table, in order of preference, with their read options.
+# CSV is read as databases export it: an empty field is null, and a quoted one is the empty text.
+FILE_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": True,
+        "enforceSchema": False,
+        "multiLine": True,
+        "escape": '"',
+        "nullValue": r"\N",
+    },
+}
+
 
 def conform_schema(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Keep the declared columns, in order and typed. Absent ones are null, others are dropped."""
@@ -24,7 +42,8 @@ def conform_schema(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 class Source:
     """Where a job's input lies. The location is one of these:
 
-    * a folder with a Parquet file or folder per table, named ``<table>.parquet``;
+    * a folder with a file or folder per table, named ``<table>.parquet`` or after another of the
+      :data:`FILE_FORMATS`;
     * the target of a load job, of which all tables are read as of the same commit;
     * ``catalog:<namespace>``, for tables in Spark's catalog, which may also front a database;
     * ``json:<path>``, for deliveries in files of one bundle each. It has no other table.
@@ -36,6 +55,7 @@ class Source:
         self.only_deliveries = self.location.startswith(JSON_PREFIX)
         self._is_catalog = self.location.startswith(CATALOG_PREFIX)
         is_folder = not (self.only_deliveries or self._is_catalog)
+        self._folder = Folder(spark, self.location) if is_folder else None
         self._warehouse = Warehouse(spark, self.location) if is_folder else None
 
     def committed(self, name: str) -> DataFrame | None:
@@ -53,7 +73,7 @@ class Source:
             return read_bundle_files(self.spark.read, self._delivery_files(table))
         if (loaded := self.committed(table.name)) is not None:
             return loaded.selectExpr(*table.columns)
-        return self.spark.read.schema(table.schema).parquet(f"{self.location}/{table.name}.parquet")
+        return self._read_files(self.spark.read, table)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Follow the files that land in one table. The location must be a folder of files."""
@@ -64,10 +84,24 @@ class Source:
             return read_bundle_files(reader, self._delivery_files(table))
         if self._is_catalog or table.name in self._warehouse:
             raise ValueError(f"{self.location} is not a folder in which files land")
-        # Written as a pattern, the path may name a single file as well as a folder.
-        return reader.schema(table.schema).parquet(f"{self.location}/{{{table.name}.parquet}}")
+        return self._read_files(reader, table)
+
+    def _read_files(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
+        found = (suffix for suffix in FILE_FORMATS if f"{table.name}.{suffix}" in self._folder)
+        if (suffix := next(found, None)) is None:
+            raise FileNotFoundError(f"No table {table.name} in {self.location}")
+        name = f"{table.name}.{suffix}"
+        if isinstance(reader, DataStreamReader):
+            # A stream takes a single file, as well as a folder, only if it is named by a pattern.
+            name = "{" + name + "}"
+        reader = reader.format(suffix).options(**FILE_FORMATS[suffix])
+        if suffix != "csv":
+            return reader.schema(table.schema).load(f"{self.location}/{name}")
+        # A cast knows more spellings than the CSV reader does, such as 't' for true.
+        as_text = ", ".join(f"{column} string" for column in table.columns)
+        return conform_schema(reader.schema(as_text).load(f"{self.location}/{name}"), table.fields)
 
     def _delivery_files(self, table: Table) -> str:
         if table != BUNDLES:
-            raise ValueError(f"{self.location} holds deliveries only; load them to get {table.name}")
+            raise ValueError(f"{self.location} holds deliveries; load them to get {table.name}")
         return self.location.removeprefix(JSON_PREFIX)

@@ -113,9 +113,11 @@ class Warehouse:
         while not is_missing(beyond):
             beyond *= 2
         self.version = bisect_left(range(1, beyond), True, key=is_missing)
-        last = json.loads(self._commits.read_text(_commit_name(self.version)) if self.version else "{}")
-        self.marks: dict[str, Any] = last.get("marks", {})
-        self._tables: dict[str, dict] = last.get("tables", {})
+        state = {"marks": {}, "tables": {}}
+        if self.version:
+            state = json.loads(self._commits.read_text(_commit_name(self.version)))
+        self.marks: dict[str, Any] = state["marks"]
+        self._tables: dict[str, dict] = state["tables"]
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         folder = f"{_WRITE}={uuid.uuid4().hex}"

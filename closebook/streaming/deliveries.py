@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.books import Books
+from closebook.operators.joins import narrowed_to
 from closebook.operators.lines import POSTED, classify_accounts, pnl_lines
 from closebook.operators.mart import ledger_lines, pnl_by
 from closebook.operators.merge import dedupe_first_wins, dedupe_last_wins
@@ -20,7 +21,7 @@ from closebook.sources.bundles import (
     section_records,
 )
 from closebook.sources.schemas import BUNDLES, JOURNALS, LEDGER
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialized
 from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import apply_stream
@@ -33,27 +34,32 @@ RESTATED_TOTALS = "restated_monthly_totals"
 
 def ingest_bundles(bundles: DataFrame, warehouse: Warehouse) -> None:
     """Quarantine the refused bundles, body and all, and keep the first record of each line id."""
-    screened = materialize(
-        screen_bundles(bundles, keep_body=True).selectExpr(
-            "bundle_id",
-            "received_at",
-            "outcome",
-            "reason",
-            f"if(outcome = '{LOADED}', NULL, body) AS body",
-            LEDGER.name,
-        )
-    )
     is_accepted = F.col("outcome") == LOADED
-    warehouse.append(REFUSED_BUNDLES, screened.where(~is_accepted).drop(LEDGER.name))
+    judged = screen_bundles(bundles, keep_body=True).select(
+        "bundle_id",
+        "received_at",
+        "outcome",
+        "reason",
+        F.when(~is_accepted, F.col("body")).alias("body"),
+        LEDGER.name,
+    )
+    with materialized(judged) as screened:
+        warehouse.append(REFUSED_BUNDLES, screened.where(~is_accepted).drop(LEDGER.name))
+        _keep_earliest(section_records(screened.where(is_accepted), LEDGER), warehouse)
 
-    records = section_records(screened.where(is_accepted), LEDGER)
-    first = dedupe_first_wins(records, LEDGER.key, ARRIVAL_ORDER)
-    if INGESTED_LEDGER in warehouse:
-        arrival = F.struct(*ARRIVAL_ORDER)
-        held = warehouse.read(INGESTED_LEDGER).select(LEDGER.key, arrival.alias("held"))
-        earlier = first.join(held, LEDGER.key, "left").where(F.isnull("held") | (arrival < held.held))
-        first = materialize(earlier.select(*records.columns))
-    warehouse.upsert(INGESTED_LEDGER, first, LEDGER.key)
+
+def _keep_earliest(records: DataFrame, warehouse: Warehouse) -> None:
+    """Add new line ids, and replace a stored line only by a record that was received before it."""
+    key, arrival = LEDGER.key, F.struct(*ARRIVAL_ORDER)
+    first = dedupe_first_wins(records, key, ARRIVAL_ORDER)
+    if INGESTED_LEDGER not in warehouse:
+        warehouse.append(INGESTED_LEDGER, first)
+        return
+    held = warehouse.read(INGESTED_LEDGER).select(key, arrival.alias("held"))
+    compared = first.join(narrowed_to(held, first, key), key, "left")
+    earlier = compared.where(F.isnull("held") | (arrival < F.col("held"))).select(*first.columns)
+    with materialized(earlier) as winners:
+        warehouse.upsert(INGESTED_LEDGER, winners, key)
 
 
 def restate_totals(headers: DataFrame, warehouse: Warehouse, books: Books) -> None:
@@ -62,28 +68,42 @@ def restate_totals(headers: DataFrame, warehouse: Warehouse, books: Books) -> No
     The whole ledger is summed once, for the first batch. After that only the lines of journals
     that become or cease to be posted are converted, and added or taken away.
     """
+    key = JOURNALS.key
+    with (
+        materialized(dedupe_last_wins(headers.dropna(subset=[key]), key, ARRIVAL_ORDER)) as latest,
+        materialized(_status_changes(latest, warehouse, books.journals)) as changes,
+    ):
+        warehouse.upsert(DELIVERED_STATUSES, changes.drop("direction"), key)
+        _move_totals(changes.where("direction != 0").select(key, "direction"), warehouse, books)
+
+
+def _status_changes(latest: DataFrame, warehouse: Warehouse, journals: DataFrame) -> DataFrame:
+    """The headers that are later than any held, each with its ``direction``.
+
+    That is 1 if it posts its journal, -1 if it withdraws it, and 0 if it does neither.
+    """
     key, arrival = JOURNALS.key, F.struct(*ARRIVAL_ORDER)
-    latest = dedupe_last_wins(headers.dropna(subset=[key]), key, ARRIVAL_ORDER)
     held = warehouse.read_or_empty(DELIVERED_STATUSES, like=latest).select(
         key, arrival.alias("held"), F.col("status").alias("held_status")
     )
     was_posted = f"if(held IS NULL, journal_status, held_status) <=> '{POSTED}'"
-    changes = materialize(
-        latest.join(held, key, "left")
+    return (
+        latest.join(narrowed_to(held, latest, key), key, "left")
         .where(F.isnull("held") | (arrival > F.col("held")))
-        .join(books.journals.select(key, "journal_status"), key, "left")
+        .join(narrowed_to(journals.select(key, "journal_status"), latest, key), key, "left")
         .selectExpr(*latest.columns, f"int(status <=> '{POSTED}') - int({was_posted}) AS direction")
     )
-    warehouse.upsert(DELIVERED_STATUSES, changes.drop("direction"), key)
 
-    flipped = changes.where("direction != 0").select(key, "direction")
-    rows = pnl_lines(classify_accounts(books.ledger, books.accounts)).join(flipped, key)
+
+def _move_totals(flipped: DataFrame, warehouse: Warehouse, books: Books) -> None:
+    rows = pnl_lines(classify_accounts(books.ledger, books.accounts)).join(flipped, JOURNALS.key)
     measures = ("revenue_eur", "expense_eur", "ledger_line_count")
     movements = weigh_lines(rows, books.rates, shared_accounts(books.crm)).selectExpr(
         "pnl_month", *(f"direction * {name} AS {name}" for name in measures)
     )
     if RESTATED_TOTALS in warehouse:
-        opening = warehouse.read(RESTATED_TOTALS).withColumnRenamed("ledger_lines", measures[-1])
+        stored = warehouse.read(RESTATED_TOTALS)
+        opening = stored.withColumnRenamed("ledger_lines", "ledger_line_count")
     else:
         opening = books.weighted_pnl_lines
     facts = opening.select(*movements.columns).unionByName(movements)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.functions.periods import posting_lag_days
+from closebook.operators.joins import narrowed_to
 from closebook.operators.lines import POSTED
 from closebook.operators.mart import pnl_by
 from closebook.operators.screening import any_unknown, attach_sole_rate, flag_unknown_keys
 from closebook.quality.suite import REQUIRED_LEDGER_COLUMNS
 from closebook.sources.schemas import ACCOUNTS, CODE_TABLES, JOURNALS, LEDGER, LEDGER_PARENTS
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialized
 from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import apply_stream
@@ -47,16 +48,18 @@ def add_to_totals(facts: DataFrame, warehouse: Warehouse) -> None:
 
 def flag_faults(books: Books) -> DataFrame:
     """Every raw ledger row once, with a flag that is never null for each of :data:`FAULTS`."""
-    rows = flag_unknown_keys(books.raw(LEDGER), {table: books.raw(table) for table in LEDGER_PARENTS})
+    parents = {table: books.raw(table) for table in LEDGER_PARENTS}
+    rows = flag_unknown_keys(books.raw(LEDGER), parents)
     flags = [f"({test}) AS {name}" for name, test in FAULTS.items()]
     return attach_sole_rate(rows, books.rates).selectExpr(*LEDGER.columns, *flags)
 
 
 def route_by_faults(flagged: DataFrame, warehouse: Warehouse) -> None:
     """Append each flagged row to either the clean table or the quarantine."""
-    flagged, is_faulty = materialize(flagged), F.expr(" OR ".join(FAULTS))
-    warehouse.append(CLEAN_ROWS, flagged.where(~is_faulty).drop(*FAULTS))
-    warehouse.append(QUARANTINED_ROWS, flagged.where(is_faulty))
+    is_faulty = F.expr(" OR ".join(FAULTS))
+    with materialized(flagged) as rows:
+        warehouse.append(CLEAN_ROWS, rows.where(~is_faulty).drop(*FAULTS))
+        warehouse.append(QUARANTINED_ROWS, rows.where(is_faulty))
 
 
 def release_posted_lines(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> None:
@@ -67,13 +70,14 @@ def release_posted_lines(lines: DataFrame, headers: DataFrame, warehouse: Wareho
     """
     warehouse.append(SEEN_HEADERS, headers)
     pending = warehouse.read_or_empty(WAITING_LINES, like=lines).unionByName(lines)
-    matched = materialize(pending.join(warehouse.read(SEEN_HEADERS), "journal_id", "left"))
-    released = matched.where("is_posted").select(
-        *lines.columns, "posted_at", posting_lag_days().alias("lag_days")
-    )
-    warehouse.append(RELEASED_LINES, released)
-    waiting = matched.where("is_posted IS NULL AND journal_id IS NOT NULL")
-    warehouse.replace(WAITING_LINES, waiting.select(*lines.columns))
+    seen = narrowed_to(warehouse.read(SEEN_HEADERS), pending, "journal_id")
+    with materialized(pending.join(seen, "journal_id", "left")) as matched:
+        released = matched.where("is_posted").select(
+            *lines.columns, "posted_at", posting_lag_days().alias("lag_days")
+        )
+        warehouse.append(RELEASED_LINES, released)
+        waiting = matched.where("is_posted IS NULL AND journal_id IS NOT NULL")
+        warehouse.replace(WAITING_LINES, waiting.select(*lines.columns))
 
 
 def run_stream_pnl_monthly(

@@ -74,7 +74,8 @@ def violation(value: object, column: Field, table: Table) -> str | None:
         return "null_key" if column.name == table.key else None
     if column.is_uuid:
         shape = [len(part) for part in value.split("-")]
-        return None if shape == [8, 4, 4, 4, 12] and re.fullmatch("(?i)[-0-9a-f]+", value) else "bad_uuid"
+        is_hexadecimal = re.fullmatch("(?i)[-0-9a-f]+", value)
+        return None if shape == [8, 4, 4, 4, 12] and is_hexadecimal else "bad_uuid"
     if column.max_length and len(value) > column.max_length:
         return "too_long"
     return "bad_type" if typed(value, column) is None else None

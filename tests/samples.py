@@ -125,7 +125,7 @@ def clean_tables() -> Tables:
 
 
 def document(**sections: object) -> dict:
-    """A bundle's JSON object, with the given content under each table name and empty arrays else."""
+    """A bundle's JSON object, with the given sections by table name and the others empty."""
     body: dict = {}
     for table in RAW_TABLES:
         *parents, name = table.section.split(".")
@@ -161,19 +161,32 @@ def awkward_tables(seed: int = 7, size: int = 1500) -> Tables:
             ("9001", None, "", None, None),
         ),
         "entity_codes": rows(
-            "entity_codes", ("E1", "Old", date(2020, 1, 1)), ("E2", "New", date(2024, 6, 15)), ("E9",)
+            "entity_codes",
+            ("E1", "Old", date(2020, 1, 1)),
+            ("E2", "New", date(2024, 6, 15)),
+            ("E9",),
         ),
         "territories": rows(
-            "territories", ("CZ", "", "EMEA", "EU"), ("US", None, "AMER"), ("NA", "Namibia", None, "x")
+            "territories",
+            ("CZ", "", "EMEA", "EU"),
+            ("US", None, "AMER"),
+            ("NA", "Namibia", None, "x"),
         ),
         "business_units": rows(
-            "business_units", ("U1", "", "Sales"), ("U2", "", "Service"), ("U3", "", "Admin"), ("U4",)
+            "business_units",
+            ("U1", "", "Sales"),
+            ("U2", "", "Service"),
+            ("U3", "", "Admin"),
+            ("U4",),
         ),
         "consolidation_groups": rows(
             "consolidation_groups", ("G1", "", "Internal", "E1"), ("G2", "", "External", "E0")
         ),
         "ix_codes": rows(
-            "ix_codes", (1.0, "", "Service", True, date(2024, 3, 1)), (1.74, "", None, False), (5.0,)
+            "ix_codes",
+            (1.0, "", "Service", True, date(2024, 3, 1)),
+            (1.74, "", None, False),
+            (5.0,),
         ),
         "fx_rates": [pick.row(TABLES["fx_rates"]) for _ in range(150)],
     }
@@ -245,7 +258,8 @@ def _awkward_bundles(pick: _Picker, tables: Tables) -> list[dict]:
 
     def record(name: str) -> dict:
         stored = tables[name]
-        number = chance.choice([0, 1, chance.randrange(len(stored)), len(stored) + chance.randrange(9)])
+        old, new = chance.randrange(len(stored)), len(stored) + chance.randrange(9)
+        number = chance.choice([0, 1, old, new])
         resent = number < len(stored) and chance.random() < 0.4
         fields = list((stored[number] if resent else pick.row(TABLES[name], number)).items())
         chance.shuffle(fields)
@@ -257,7 +271,8 @@ def _awkward_bundles(pick: _Picker, tables: Tables) -> list[dict]:
     def sound(**more: list) -> dict:
         names = ["ledger", "journal_entries", "salesforce_customers", ERP, "fx_rates"]
         sections = {name: [record(name) for _ in range(chance.randrange(5))] for name in names}
-        sections["ledger"].insert(0, chance.choice([{}, {"id": None, "memo": "x"}, record("ledger")]))
+        opening = chance.choice([{}, {"id": None, "memo": "x"}, record("ledger")])
+        sections["ledger"].insert(0, opening)
         sections["ix_codes"] = [{"ix_code": chance.choice([1, 1.0, 8, 8.0, 1.7400001])}]
         sections["accounts"] = [{"account_code": "4000 ", "account_type": "Revenue"}]
         return document(**sections | {name: sections.get(name, []) + more[name] for name in more})
@@ -266,7 +281,8 @@ def _awkward_bundles(pick: _Picker, tables: Tables) -> list[dict]:
         return json.dumps(sound(), default=str)
 
     bodies: list = [sound() for _ in range(30)]
-    bodies += [bodies[0], "\n " + json.dumps(sound(), default=str, indent=2, ensure_ascii=False) + "\n"]
+    indented = json.dumps(sound(), default=str, indent=2, ensure_ascii=False)
+    bodies += [bodies[0], f"\n {indented}\n"]
     bodies += ["", " ", "null", '"{}"', "[]", f"[{text()}]", text()[:-1], text()[:200]]
     bodies += [text() + "\n" + text(), text() + "]", text() + ", 1", text() + ",", "{'a': 1}", "{}"]
     bodies += [
