@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.books import Books
 from closebook.learning.patterns import as_categories, count_patterns
+from closebook.operators.joins import broadcast_if_small
 
 DEFAULT_CUTOFF = date(2025, 7, 1)
 
@@ -34,7 +35,7 @@ def account_code_suggestion(
     ``known_account`` is null where a suggestion is needed. Elsewhere it shows how good they are.
     """
     chart = accounts.selectExpr("account_id AS gl_account_id", "account_id AS known_account")
-    rows = ledger.join(chart, "gl_account_id", "left").selectExpr(
+    rows = ledger.join(broadcast_if_small(chart), "gl_account_id", "left").selectExpr(
         "ledger_id",
         "known_account",
         f"(known_account IS NOT NULL AND ledger_date < DATE '{cutoff}') IS TRUE AS is_example",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.functions.periods import posting_lag_days
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.lines import classify_accounts
 from closebook.operators.weighted import attach_monthly_rates
 from closebook.sources.scratch import materialize
@@ -67,8 +68,8 @@ def ledger_anomaly_scores(described: DataFrame) -> DataFrame:
         .count()
     )
     commonest = F.max("count").over(Window.partitionBy("context"))
-    # Stored, so that Spark sees how small the model is and can broadcast it.
-    model = materialize(counts.select("value", F.log2(commonest / F.col("count")).alias("bits")))
+    surprise = F.log2(commonest / F.col("count"))
+    model = broadcast_if_small(materialize(counts.select("value", surprise.alias("bits"))))
 
     for name in TRAITS:
         rows = rows.join(model.toDF(name, f"{name}_bits"), name, "left")

@@ -1,4 +1,4 @@
-"""Deriving dimensions from the ledger, and joining them to the mart."""
+"""Deriving dimensions, and joining them to the mart."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.codes import code_slots
 from closebook.operators.joins import broadcast_if_small
+from closebook.operators.merge import dedupe_first_wins
 from closebook.operators.staging import staged_key
 from closebook.sources import schemas
 from closebook.sources.schemas import Table
@@ -71,3 +72,23 @@ def enrich_territories(ledger: DataFrame, territories: DataFrame) -> DataFrame:
         F.coalesce("region", F.lit(UNKNOWN)).alias("region"),
         F.coalesce("country_group", F.lit(UNKNOWN)).alias("country_group"),
     )
+
+
+def customer_dimension(crm: DataFrame, erp: DataFrame) -> DataFrame:
+    """One row per account number in either system, so that joining it never repeats a line.
+
+    Of several CRM records, one that is not deleted is preferred, and then the smallest id. Of
+    several ERP records it is the smallest id. The country is the CRM's, or else the ERP's.
+    """
+    key = "customer_account_id"
+    numbered = crm.dropna(subset=[key]).fillna({"is_deleted": False})
+    in_crm = dedupe_first_wins(numbered, key, ["is_deleted", "salesforce_customer_id"])
+    in_erp = dedupe_first_wins(erp.dropna(subset=[key]), key, ["business_central_customer_id"])
+    return in_crm.join(in_erp, key, "full").select(
+        key,
+        "salesforce_customer_id",
+        "business_central_customer_id",
+        "customer_name",
+        F.coalesce("billing_country", "country_code").alias("customer_country"),
+        "customer_currency",
+    )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import broadcast_if_small
 from closebook.sources.scratch import materialize
 
 _CELLS_PER_DOUBLING = 256
@@ -37,7 +38,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str
     middles = _find_middles(values, keys, by_magnitude)
     while not middles.where("NOT settled").isEmpty():
         # Moving the values outside the middle range onto its edges leaves the median as it is.
-        clamped = values.join(middles, keys).withColumn(
+        clamped = values.join(broadcast_if_small(middles), keys).withColumn(
             "value", F.expr("least(greatest(value, low), high)")
         )
         middles = _find_middles(clamped, keys, by_place)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import broadcast_if_small
 from closebook.sources.scratch import materialize
 
 # A slice holds at most two to the power of this many rows.
@@ -46,8 +47,7 @@ def with_running_total(
     if wanted_slices is not None:
         slices = slices.where(wanted_slices)
     within = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Stored, so that Spark sees when the wanted slices are few and picks their rows in the scan.
-    return sliced.join(materialize(slices), "slice").select(
+    return sliced.join(broadcast_if_small(materialize(slices)), "slice").select(
         *rows.columns,
         (F.col("rows_before") + F.row_number().over(within)).alias("position"),
         (F.col("slice_start") + F.sum(amount).over(within)).alias("running_total"),

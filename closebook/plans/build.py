@@ -13,7 +13,7 @@ from closebook.plans.load import load_onto_stored_tables
 from closebook.plans.views import LINES_VIEW, materialize_view, publish_staging_views
 from closebook.quality import suite
 from closebook.quality.report import Check, quality_report, signal_failures
-from closebook.quality.suite import LINES, MART, STANDARD_CHECKS
+from closebook.quality.suite import LINES, MART, STANDARD_CHECKS, raw_models
 from closebook.sources import schemas
 from closebook.sources.scratch import materialize
 from closebook.sources.tables import Source
@@ -37,11 +37,6 @@ def store_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
     return warehouse.replace(MART_TABLE, mart, partition_by="pnl_month")
 
 
-def raw_models(books: Books) -> dict[str, DataFrame]:
-    """The raw tables under the names by which checks know them."""
-    return {table.name: books.raw(table) for table in schemas.RAW_TABLES}
-
-
 def lines_to_check(books: Books) -> DataFrame:
     """Build the line-level fact once, keeping the columns that its checks and the mart read."""
     columns = dict.fromkeys(["ledger_id", *suite.REQUIRED_LINE_COLUMNS, *MART_INPUTS])

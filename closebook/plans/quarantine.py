@@ -80,7 +80,7 @@ def quarantined_pnl_build(books: Books, warehouse: Warehouse) -> DataFrame:
         LINES: sound.withColumn("amount_eur", F.expr("amount_original_currency * sole_rate")),
         MART: mart,
     }
-    fanout = check_no_fanout(sound, mart, "ledger_line_count").where("NOT passed")
+    fanout = check_no_fanout(sound, mart).where("NOT passed")
     suite = [*MART_CHECKS, QueryCheck(MART, "no_fanout", lambda _: fanout)]
     return warehouse.replace(REPORT_TABLE, quality_report(models, suite))
 

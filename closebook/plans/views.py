@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.books import MART_TABLE, Books
 from closebook.functions.codes import code_slots
-from closebook.operators.dimensions import STAR_ATTRIBUTES, pnl_star_view
+from closebook.operators.dimensions import STAR_ATTRIBUTES, customer_dimension, pnl_star_view
 from closebook.operators.lines import pnl_lines
 from closebook.operators.merge import union_all
 from closebook.sources.schemas import RAW_TABLES
@@ -115,3 +115,9 @@ def run_pnl_star_view(spark: SparkSession, source: str) -> DataFrame:
     """The mart with its dimensions' attributes, as one wide table for reporting tools."""
     books = Books.read(spark, source)
     return pnl_star_view(books.mart, {table: books.staged(table) for table in STAR_ATTRIBUTES})
+
+
+def run_customer_dimension(spark: SparkSession, source: str) -> DataFrame:
+    """CRM and ERP customers merged into one row per account number."""
+    books = Books.read(spark, source)
+    return customer_dimension(books.crm, books.erp)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.money import BILLION, in_billionths, rounded_to_cents
-from closebook.operators.lines import pnl_lines
+from closebook.operators.lines import pnl_lines, posted_lines
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,10 +44,23 @@ def check_fx_rate_unique(rates: DataFrame) -> DataFrame:
     return repeated.withColumnRenamed("row_count", "rate_count")
 
 
-def check_no_fanout(posted: DataFrame, built: DataFrame, lines_per_row: str = "1") -> DataFrame:
-    """One row that compares the number of posted rows with the lines built from them."""
-    both = posted.selectExpr("1 AS expected", "0 AS actual").unionByName(
-        built.selectExpr("0 AS expected", f"{lines_per_row} AS actual")
+def posted_row_counts(ledger: DataFrame, journals: DataFrame) -> DataFrame:
+    """The ``ledger_line_count`` of each posted journal, counted before the join and its shuffle."""
+    counts = ledger.groupBy("journal_id").agg(F.count("*").alias("ledger_line_count"))
+    return posted_lines(counts, journals)
+
+
+def check_no_fanout(posted: DataFrame, built: DataFrame) -> DataFrame:
+    """One row that compares the number of posted rows with the lines built from them.
+
+    On either side, a row stands for its ``ledger_line_count`` if it has one, and else for itself.
+    """
+
+    def lines(rows: DataFrame) -> str:
+        return "ledger_line_count" if "ledger_line_count" in rows.columns else "1"
+
+    both = posted.selectExpr(f"{lines(posted)} AS expected", "0 AS actual").unionByName(
+        built.selectExpr("0 AS expected", f"{lines(built)} AS actual")
     )
     return both.selectExpr(
         "coalesce(sum(expected), 0) AS expected_row_count",

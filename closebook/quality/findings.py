@@ -71,8 +71,7 @@ def orphaned_references(books: Books) -> DataFrame:
 def unaccepted_values(books: Books, table: Table, column: str, allowed: Sequence[str]) -> DataFrame:
     """The values outside a column's list, with the rows and the ledger rows that they affect."""
     offending = checks.check_accepted_values(books.raw(table), column, allowed)
-    # The few offending keys filter the ledger first, so that only their rows are counted.
-    usage = books.raw(LEDGER).join(offending, table.key, "left_semi").groupBy(table.key).count()
+    usage = books.raw(LEDGER).groupBy(table.key).count()
     return (
         offending.join(usage, table.key, "left")
         .groupBy(
@@ -132,7 +131,8 @@ def run_check_fx_rate_unique(spark: SparkSession, source: str) -> DataFrame:
 def run_check_no_fanout(spark: SparkSession, source: str) -> DataFrame:
     """Whether the line-level fact has exactly one row per posted ledger row."""
     books = Books.read(spark, source)
-    return checks.check_no_fanout(books.posted, books.lines)
+    posted = checks.posted_row_counts(books.ledger, books.journals)
+    return checks.check_no_fanout(posted, books.lines)
 
 
 def run_check_reconciliation(spark: SparkSession, source: str) -> DataFrame:

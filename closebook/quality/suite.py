@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from closebook.operators.lines import posted_lines
+from closebook.books import Books
 from closebook.operators.mart import MART_COLUMNS
 from closebook.operators.staging import stage, staged_key
 from closebook.quality import checks
@@ -56,6 +56,11 @@ REQUIRED_LINE_COLUMNS = (
 _CRM_ID = "salesforce_customer_id"
 
 
+def raw_models(books: Books) -> dict[str, DataFrame]:
+    """The raw tables under the names by which checks know them."""
+    return {table.name: books.raw(table) for table in RAW_TABLES}
+
+
 def staged_model(models: Models, table: Table) -> DataFrame:
     """The staging view of one of the raw tables being checked."""
     return stage(models[table.name], table)
@@ -66,7 +71,7 @@ def _repeated_rates(models: Models) -> DataFrame:
 
 
 def _fanout(models: Models) -> DataFrame:
-    posted = posted_lines(staged_model(models, LEDGER), staged_model(models, JOURNALS))
+    posted = checks.posted_row_counts(staged_model(models, LEDGER), staged_model(models, JOURNALS))
     return checks.check_no_fanout(posted, models[LINES]).where("NOT passed")
 
 

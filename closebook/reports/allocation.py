@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.functions.money import HALF_CENT, total
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.mart import pnl_by
 from closebook.sources.schemas import BUSINESS_UNITS, CONSOLIDATION_GROUPS, IX_CODES
 from closebook.sources.scratch import materialize
@@ -35,7 +36,7 @@ def customer_overhead_allocation(weighted: DataFrame) -> DataFrame:
     )
     return (
         cells.where("customer_account_id IS NOT NULL")
-        .join(pools, "pool")
+        .join(broadcast_if_small(pools), "pool")
         .groupBy("customer_account_id")
         .agg(
             total("revenue_eur").alias("revenue_eur"),
@@ -102,7 +103,7 @@ def _unit_overlaps(weighted: DataFrame, business_units: DataFrame) -> DataFrame:
         weighted.dropna(subset=unit)
         .groupBy(*unit, "customer_account_id")
         .agg(total("expense_eur").alias("expense"))
-        .join(support, "business_unit_id", "left")
+        .join(broadcast_if_small(support), "business_unit_id", "left")
         .withColumn("givers", F.sort_array(serving))
         .groupBy(*unit, "givers")
         .agg(F.count("*").alias("customers"), total("expense").alias("expense"))

@@ -1,5 +1,7 @@
 """Audit tests: postings that pass every key check and still deserve a look."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from closebook.sources.scratch import materialize
 
 SAMPLE_POINTS = 500
 
+# Benford's law: the share of naturally grown amounts that begin with each digit.
+DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
+
 # Raw ledger rows that agree in all of these columns describe the same transaction.
 TRANSACTION = ("account_number", "account_code", "entity_code", "date", "currency", "amount")
 
@@ -92,11 +97,12 @@ def amount_outliers(posted: DataFrame, min_rows: int = 20, max_score: float = 20
         ).dropna()
     )
     medians = exact_medians(amounts, keys, F.col("amount"), "median_amount")
-    centred = amounts.join(medians.where(F.col("group_size") >= min_rows).drop("group_size"), keys)
+    large_groups = medians.where(F.col("group_size") >= min_rows).drop("group_size")
+    centred = amounts.join(broadcast_if_small(large_groups), keys)
     deviation = F.expr("abs(amount - median_amount)")
     spreads = exact_medians(centred, keys, deviation, "median_deviation")
     return (
-        centred.join(spreads, keys)
+        centred.join(broadcast_if_small(spreads), keys)
         .withColumn("score", F.expr("try_divide(amount - median_amount, median_deviation)"))
         .where(F.abs("score") > max_score)
         .select("ledger_id", *keys, "amount", "median_amount", "median_deviation", "score")
@@ -137,6 +143,35 @@ def monetary_unit_sample(weighted: DataFrame, points: int = SAMPLE_POINTS) -> Da
     ).where("hits > 0")
 
 
+def leading_digit_profile(ledger: DataFrame, journals: DataFrame) -> DataFrame:
+    """Per poster, how far the first digits of the amounts stray from :data:`DIGIT_SHARES`.
+
+    Invented amounts, and those kept just under an approval limit, overuse some digit. Auditors
+    take a ``mean_deviation`` above 0.015 as a warning, given some hundreds of rows. Amounts under
+    1 are left out.
+    """
+    digits = (
+        posted_lines(ledger.where("abs(amount_original_currency) >= 1"), journals, "posted_by")
+        .groupBy("posted_by", F.expr("left(string(abs(amount_original_currency)), 1) AS digit"))
+        .count()
+    )
+    excesses = ", ".join(
+        f"sum(if(digit = '{digit}', count, 0)) / sum(count) - {share}D"
+        for digit, share in DIGIT_SHARES.items()
+    )
+    posters = digits.groupBy("posted_by").agg(
+        F.sum("count").alias("ledger_rows"), F.expr(f"array({excesses}) AS excesses")
+    )
+    return posters.selectExpr(
+        "posted_by",
+        "ledger_rows",
+        """aggregate(excesses, 0D, (so_far, excess) -> so_far + abs(excess)) / size(excesses)
+           AS mean_deviation""",
+        "int(array_position(excesses, array_max(excesses))) AS overused_digit",
+        "array_max(excesses) AS excess_share",
+    )
+
+
 def run_duplicate_postings(spark: SparkSession, source: str) -> DataFrame:
     """Transactions that were posted again under a new line id."""
     books = Books.read(spark, source)
@@ -156,3 +191,9 @@ def run_amount_outliers(spark: SparkSession, source: str) -> DataFrame:
 def run_monetary_unit_sample(spark: SparkSession, source: str) -> DataFrame:
     """An audit sample of 500 euros out of all that are reported, with the lines they lie in."""
     return monetary_unit_sample(Books.read(spark, source).weighted_pnl_lines)
+
+
+def run_leading_digit_profile(spark: SparkSession, source: str) -> DataFrame:
+    """The posters whose amounts do not begin with the digits that genuine ones do."""
+    books = Books.read(spark, source)
+    return leading_digit_profile(books.ledger, books.journals)

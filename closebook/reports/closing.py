@@ -1,15 +1,15 @@
 """Month-end close: what is not in the figures yet, what came late, and what never gets there."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.functions.money import exact_sum, total
-from closebook.functions.periods import posting_lag_days
+from closebook.functions.periods import month_of, posting_lag_days
 from closebook.operators.joins import broadcast_if_small
-from closebook.operators.lines import POSTED, pnl_lines
+from closebook.operators.lines import POSTED, pnl_lines, posted_lines
 from closebook.operators.mart import EXPENSE, REVENUE, is_type, ledger_lines, net, pnl_by
-from closebook.operators.weighted import shared_accounts, weigh_lines
+from closebook.operators.weighted import attach_monthly_rates, shared_accounts, weigh_lines
 
 # A month stays open for postings through this day of the following month.
 CLOSING_DAY = 5
@@ -69,10 +69,15 @@ def ledger_to_mart_bridge(whole_ledger: DataFrame) -> DataFrame:
     )
 
 
+def is_late(closing_day: int) -> Column:
+    """Whether a line was posted after its month had closed; false if either date is unknown."""
+    last_open_day = F.date_add(F.last_day("ledger_date"), closing_day)
+    return F.coalesce(F.col("posted_at").cast("date") > last_open_day, F.lit(False))
+
+
 def late_posting_restatement(weighted: DataFrame, closing_day: int = CLOSING_DAY) -> DataFrame:
     """Each entity's monthly net as it stood at the close, and what was posted into it later."""
-    first_late_day = F.date_add(F.add_months("pnl_month", 1), closing_day)
-    late = F.coalesce(F.col("posted_at").cast("date") >= first_late_day, F.lit(False))
+    late = is_late(closing_day)
     return (
         weighted.where("ledger_date IS NOT NULL")
         .groupBy("entity_id", "pnl_month")
@@ -86,6 +91,59 @@ def late_posting_restatement(weighted: DataFrame, closing_day: int = CLOSING_DAY
     )
 
 
+def posting_timeliness(
+    ledger: DataFrame, journals: DataFrame, closing_day: int = CLOSING_DAY
+) -> DataFrame:
+    """Per month and source system, the days within which half and 95% of the rows were posted.
+
+    A lag is a whole number of days, so counting the rows per lag gives exact percentiles.
+    """
+    keys = ["ledger_month", "source_system"]
+    lags = (
+        posted_lines(ledger, journals, "source_system", "posted_at")
+        .withColumns({"ledger_month": month_of("ledger_date"), "lag": posting_lag_days()})
+        .where("lag IS NOT NULL")
+        .groupBy(*keys, "lag")
+        .agg(F.count("*").alias("size"), F.count_if(is_late(closing_day)).alias("late"))
+    )
+    group = Window.partitionBy(*keys)
+    cumulated = lags.withColumns(
+        {"through": F.sum("size").over(group.orderBy("lag")), "whole": F.sum("size").over(group)}
+    )
+    return cumulated.groupBy(*keys).agg(
+        F.expr("sum(size) AS ledger_rows"),
+        F.expr("sum(late) / sum(size) AS late_share"),
+        F.expr("min(lag) FILTER (WHERE through * 2 >= whole) AS median_lag_days"),
+        F.expr("min(lag) FILTER (WHERE through * 100 >= whole * 95) AS p95_lag_days"),
+    )
+
+
+def journal_control_totals(ledger: DataFrame, journals: DataFrame, rates: DataFrame) -> DataFrame:
+    """One row per journal, to tick off against the system that sent it.
+
+    Each ledger row counts once, at the mean rate of its month. Headers without rows and rows whose
+    header is missing both appear.
+    """
+    amount = F.expr("amount_original_currency * mean_rate")
+    totals = (
+        attach_monthly_rates(ledger.where("journal_id IS NOT NULL"), rates)
+        .groupBy("journal_id")
+        .agg(
+            F.count("*").alias("ledger_rows"),
+            F.count_if(amount.isNull()).alias("unconverted_rows"),
+            total(amount).alias("total_eur"),
+            F.min("ledger_date").alias("first_ledger_date"),
+            F.max("ledger_date").alias("last_ledger_date"),
+        )
+    )
+    headers = journals.selectExpr(
+        "journal_id", "true AS has_header", "source_system", "journal_status"
+    )
+    return headers.join(totals, "journal_id", "full").fillna(
+        {"has_header": False, "ledger_rows": 0, "unconverted_rows": 0, "total_eur": 0.0}
+    )
+
+
 def run_in_flight_activity(spark: SparkSession, source: str) -> DataFrame:
     """Revenue and expense whose journal is not posted."""
     return in_flight_activity(weigh_whole_ledger(Books.read(spark, source)))
@@ -99,3 +157,15 @@ def run_ledger_to_mart_bridge(spark: SparkSession, source: str) -> DataFrame:
 def run_late_posting_restatement(spark: SparkSession, source: str) -> DataFrame:
     """How far postings after the close moved each month's result."""
     return late_posting_restatement(Books.read(spark, source).weighted_pnl_lines)
+
+
+def run_posting_timeliness(spark: SparkSession, source: str) -> DataFrame:
+    """How quickly each source system posts, and so which one holds up the close."""
+    books = Books.read(spark, source)
+    return posting_timeliness(books.ledger, books.journals)
+
+
+def run_journal_control_totals(spark: SparkSession, source: str) -> DataFrame:
+    """The rows, total and dates of every journal."""
+    books = Books.read(spark, source)
+    return journal_control_totals(books.ledger, books.journals, books.rates)

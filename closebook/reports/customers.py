@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from closebook.books import Books
 from closebook.functions.money import HALF_CENT, RANK_DECIMALS, in_billionths, total
 from closebook.functions.periods import month_number
-from closebook.operators.mart import REVENUE, is_type, pnl_by
+from closebook.operators.dimensions import attach_dimension, customer_dimension
+from closebook.operators.mart import REVENUE, is_type, pnl_by, with_margin
 from closebook.operators.ordered import with_running_total
 from closebook.reports.rankings import by_net, with_net_rank
 
@@ -23,6 +24,17 @@ def _customer_revenue(weighted: DataFrame) -> DataFrame:
     return weighted.where(is_type(REVENUE)).where("customer_account_id IS NOT NULL")
 
 
+def _active_quarters(weighted: DataFrame) -> DataFrame:
+    """Each account number's ``revenue`` in the quarters in which it has at least half a cent."""
+    return (
+        _customer_revenue(weighted)
+        .where("ledger_date IS NOT NULL")
+        .groupBy("customer_account_id", F.trunc("ledger_date", "quarter").alias("quarter_start"))
+        .agg(total("revenue_eur").alias("revenue"))
+        .where(F.col("revenue") >= HALF_CENT)
+    )
+
+
 def top_customers(mart: DataFrame, crm: DataFrame, count: int = 10) -> DataFrame:
     """The CRM customers with the highest net, told apart by id because names repeat.
 
@@ -82,19 +94,11 @@ def customer_abc_classes(weighted: DataFrame) -> DataFrame:
 def customer_revenue_movement(weighted: DataFrame) -> DataFrame:
     """Bridge each quarter's revenue from the one before, by what customers did in between.
 
-    A customer is active in a quarter with at least half a cent of revenue. Quarters without
-    active customers appear too, if they lie between others.
+    Quarters without active customers appear too, if they lie between others.
     """
-    active = (
-        _customer_revenue(weighted)
-        .where("ledger_date IS NOT NULL")
-        .groupBy("customer_account_id", F.trunc("ledger_date", "quarter").alias("quarter_start"))
-        .agg(total("revenue_eur").alias("revenue"))
-        .where(F.col("revenue") >= HALF_CENT)
-    )
     own_quarters = Window.partitionBy("customer_account_id").orderBy("quarter_start")
     month = month_number("quarter_start")
-    compared = active.withColumns(
+    compared = _active_quarters(weighted).withColumns(
         {
             "months_since": month - F.lag(month).over(own_quarters),
             "months_until": F.lead(month).over(own_quarters) - month,
@@ -135,6 +139,35 @@ def customer_revenue_movement(weighted: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohort_retention(weighted: DataFrame) -> DataFrame:
+    """Follow the customers who were first active in the same quarter through the later ones.
+
+    Both retentions compare with the cohort's first quarter. That of revenue can exceed 1.
+    """
+    first_quarter = F.min("quarter_start").over(Window.partitionBy("customer_account_id"))
+    cells = (
+        _active_quarters(weighted)
+        .withColumn("cohort_quarter", first_quarter)
+        .groupBy("cohort_quarter", "quarter_start")
+        .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue_eur"))
+    )
+    cohort = Window.partitionBy("cohort_quarter").orderBy("quarter_start")
+    retentions = {"customer_retention": "active_customers", "revenue_retention": "revenue_eur"}
+    return cells.withColumns(
+        {name: F.col(of) / F.first(of).over(cohort) for name, of in retentions.items()}
+    )
+
+
+def pnl_by_customer_country(weighted: DataFrame, customers: DataFrame) -> DataFrame:
+    """The result by the country in the customer dimension, which also knows ERP-only customers.
+
+    Overheads and customers without a known country form the null group.
+    """
+    key = "customer_account_id"
+    located = attach_dimension(pnl_by(weighted, [key]), customers, key, ["customer_country"])
+    return with_margin(pnl_by(located, ["customer_country"], F.count(key).alias("customer_count")))
+
+
 def run_top_customers(spark: SparkSession, source: str) -> DataFrame:
     """The ten most profitable CRM customers."""
     books = Books.read(spark, source)
@@ -154,3 +187,15 @@ def run_customer_abc_classes(spark: SparkSession, source: str) -> DataFrame:
 def run_customer_revenue_movement(spark: SparkSession, source: str) -> DataFrame:
     """Quarterly revenue bridged by new, returning, growing, shrinking and lost customers."""
     return customer_revenue_movement(Books.read(spark, source).weighted_pnl_lines)
+
+
+def run_customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each quarter's new customers, and how much of their revenue, stayed on."""
+    return customer_cohort_retention(Books.read(spark, source).weighted_pnl_lines)
+
+
+def run_pnl_by_customer_country(spark: SparkSession, source: str) -> DataFrame:
+    """The result by where the customers are, not by the territory that booked it."""
+    books = Books.read(spark, source)
+    customers = customer_dimension(books.crm, books.erp)
+    return pnl_by_customer_country(books.weighted_pnl_lines, customers)

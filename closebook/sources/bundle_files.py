@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -53,12 +54,13 @@ def _documents(rows: DataFrame, table: Table, max_records: int) -> DataFrame:
         pending, characters = [], 0
         for batch in batches:
             for record in batch.column(0).to_pylist():
-                pending.append(record)
-                characters += len(record)
                 if len(pending) >= max_records or characters >= MAX_CHARACTERS:
                     yield document(pending)
                     pending, characters = [], 0
-        if pending:
+                pending.append(record)
+                characters += len(record)
+        # Spark's first task creates a file even without rows, and that must be a bundle too.
+        if pending or TaskContext.get().partitionId() == 0:
             yield document(pending)
 
     # As text, a timestamp is 'yyyy-MM-dd HH:mm:ss' and gains a fraction only if it has one.

@@ -1,9 +1,9 @@
-"""What the delivery jobs should do, said record by record in plain Python."""
+"""What the jobs without a SQL definition should do, said record by record in plain Python."""
 
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -134,3 +134,12 @@ def load(bundles: list[dict], stored: Tables | None = None) -> Load:
                 result.counts[table.name, "inserted" if is_new else "ignored_repeats"] += 1
                 entry["inserted_rows"] += is_new
     return result
+
+
+def merge_overlapping(groups: Iterable[set]) -> list[set]:
+    """Unite the sets that share a member, through chains of any length."""
+    merged: list[set] = []
+    for group in groups:
+        touched = [other for other in merged if other & group]
+        merged = [other for other in merged if not other & group] + [group.union(*touched)]
+    return merged

@@ -1,9 +1,11 @@
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import SparkSession
 
+from closebook import Warehouse
 from closebook.session import create_session
 from tests import samples
 from tests.support import query, shared_tables
@@ -18,13 +20,19 @@ class Sample:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def checkpoint_folder(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("checkpoints"))
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, checkpoint_folder) -> Iterator[SparkSession]:
     session = create_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": checkpoint_folder,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC, so that any result that depends on the zone comes out wrong.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -59,6 +67,25 @@ def many_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def dying_commits(monkeypatch) -> Callable[..., AbstractContextManager]:
+    """A block whose job must die at its first commit: just before it, or just after."""
+    commit = Warehouse.commit
+
+    @contextmanager
+    def block(after_committing: bool = False) -> Iterator[None]:
+        def die(warehouse: Warehouse) -> None:
+            if after_committing:
+                commit(warehouse)
+            raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Warehouse, "commit", die)
+            yield
+
+    return block
+
+
 @pytest.fixture
 def make_source(tmp_path_factory) -> Callable[..., str]:
     """Write the clean tables, with other rows in those that are named, and return the folder."""

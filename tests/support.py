@@ -3,6 +3,8 @@
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,14 @@ def rows_of(frame: DataFrame) -> Rows:
     return frame.toArrow().to_pylist()
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame, and return the plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def query(source: str, sql: str) -> Rows:
     """Run SQL in DuckDB over the tables of a source folder."""
     with duckdb.connect() as database:

@@ -1,6 +1,7 @@
 """Loading bundles: what goes in, and what happens when a load is repeated or stopped."""
 
 import json
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from closebook import Warehouse
 from closebook.plans import load
 from closebook.plans.build import REPORT_TABLE, run_bundles_to_pnl
+from closebook.plans.preview import run_delivery_impact
 from closebook.sources.schemas import RAW_TABLES
 from tests import brute_force
 from tests.samples import bundle, clean_tables, document, land, line, write_source
@@ -104,3 +106,19 @@ def test_one_json_file_to_a_checked_mart_and_again(spark, make_source, target, t
         mart = run_bundles_to_pnl(spark, f"json:{file}", target, strict=True)
         assert_same_rows(rows_of(mart), defined_rows("pnl_monthly", make_source()))
     assert len(Warehouse(spark, target).folders("fx_rates")) == 2
+
+
+def test_a_preview_shows_what_loading_changes(spark, sample, tmp_path):
+    loaded = brute_force.load(sample.tables["json_bundles"], sample.tables)
+    sides = [("before", -1, sample.source), ("after", 1, write_source(tmp_path, loaded.tables))]
+    amounts = ("net_before_eur", "net_after_eur", "revenue_change_eur", "expense_change_eur")
+    months = defaultdict(lambda: Counter(dict.fromkeys(amounts, 0.0)))
+    for side, sign, source in sides:
+        for row in defined_rows("reported_lines", source):
+            month = months[row["entity_id"], row["pnl_month"]]
+            month[f"net_{side}_eur"] += row["revenue"] - row["expense"]
+            month["revenue_change_eur"] += sign * row["revenue"]
+            month["expense_change_eur"] += sign * row["expense"]
+            month["line_change"] += sign
+    expected = [{"entity_id": key[0], "pnl_month": key[1], **sums} for key, sums in months.items()]
+    assert_same_rows(rows_of(run_delivery_impact(spark, sample.source)), expected)
