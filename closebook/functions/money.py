@@ -43,8 +43,3 @@ def in_billionths(amount: Column | str) -> Column:
     """The amount as a whole number of billionths, for arithmetic that must hit exact boundaries."""
     units, billionths = _split(amount)
     return units.cast("decimal(26,0)") * BILLION + billionths.cast("int")
-
-
-def rounded_to_cents(billionths: Column | str) -> Column:
-    """Whole billionths back as an amount in cents, halves away from zero."""
-    return (F.round(billionths, -7) / BILLION).cast("double")

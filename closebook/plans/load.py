@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import wall_clock
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.merge import dedupe_first_wins, union_all, unseen_keys
 from closebook.plans.raw_tables import append_new_keys, copy_absent_tables, for_each_table
 from closebook.sources.bundles import (
@@ -22,7 +23,7 @@ from closebook.sources.bundles import (
     section_records,
 )
 from closebook.sources.schemas import BUNDLES, LEDGER, RAW_TABLES, Table
-from closebook.sources.scratch import materialized
+from closebook.sources.scratch import materialize, materialized
 from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 
@@ -34,8 +35,8 @@ LOAD_LOG = "load_log"
 def load_deliveries(warehouse: Warehouse, bundles: DataFrame) -> None:
     """Load the bundles that the log does not know yet, log each one's outcome, and commit."""
     if LOAD_LOG in warehouse:
-        bundles = unseen_keys(bundles, warehouse.read(LOAD_LOG), "bundle_id")
-        if bundles.isEmpty():
+        bundles = _unlogged(bundles, warehouse.read(LOAD_LOG))
+        if bundles is None:
             return
     # Bodies are parsed once. Each table then reads only its own column of the result.
     with materialized(screen_bundles(bundles)) as screened:
@@ -46,6 +47,21 @@ def load_deliveries(warehouse: Warehouse, bundles: DataFrame) -> None:
         logger.warning("Refused %d bundles; see %s at %s", refused, LOAD_LOG, warehouse.location)
 
 
+def _unlogged(bundles: DataFrame, log: DataFrame) -> DataFrame | None:
+    """The bundles that the log does not know, or None if there are none.
+
+    The search reads no bodies. They are then read only from the first waiting bundle's arrival on,
+    and since few of those bundles are in the log, leaving them out seldom takes a shuffle.
+    """
+    arrivals = bundles.select("bundle_id", "received_at")
+    (since,) = unseen_keys(arrivals, log, "bundle_id").agg(F.min("received_at")).first()
+    if since is None:
+        return None
+    is_recent = F.col("received_at") >= wall_clock(since)
+    logged = materialize(arrivals.where(is_recent).join(log, "bundle_id", "left_semi"))
+    return bundles.where(is_recent).join(broadcast_if_small(logged), "bundle_id", "left_anti")
+
+
 def first_records(accepted: DataFrame, table: Table) -> DataFrame:
     """A table's first record of each key in the accepted bundles, or all if it has no key."""
     records = section_records(accepted, table)

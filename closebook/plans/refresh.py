@@ -25,10 +25,10 @@ def touched_months(books: Books, since: datetime) -> list[date | None]:
 
 def in_months(day: str, months: list[date | None]) -> Column:
     """Whether a date column lies in one of the months, with a lower bound that a scan can use."""
-    dated = [month for month in months if month]
+    dated = [f"DATE '{month}'" for month in sorted(filter(None, months))]
     wanted = F.isnull(day) if None in months else F.lit(False)
     if dated:
-        wanted |= (F.col(day) >= min(dated)) & month_of(day).isin(dated)
+        wanted |= F.expr(f"{day} >= {dated[0]} AND trunc({day}, 'month') IN ({', '.join(dated)})")
     return wanted
 
 

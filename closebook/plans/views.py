@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from closebook.books import MART_TABLE, Books
 from closebook.functions.codes import code_slots
 from closebook.operators.dimensions import STAR_ATTRIBUTES, customer_dimension, pnl_star_view
-from closebook.operators.lines import pnl_lines
+from closebook.operators.lines import (
+    Quote,
+    attach_fx_rate,
+    classify_accounts,
+    convert_to_eur,
+    match_crm_customer,
+    pnl_lines,
+)
 from closebook.operators.merge import union_all
 from closebook.sources.schemas import RAW_TABLES
 
@@ -101,6 +108,24 @@ def run_posted_lines(spark: SparkSession, source: str) -> DataFrame:
     return Books.read(spark, source).posted
 
 
+def run_classify_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Every ledger row, posted or not, with its account's type, statement line and P&L flag."""
+    books = Books.read(spark, source)
+    return classify_accounts(books.ledger, books.accounts)
+
+
+def run_match_crm_customer(spark: SparkSession, source: str) -> DataFrame:
+    """Every ledger row, posted or not, once for each CRM record that it would be reported under."""
+    books = Books.read(spark, source)
+    return match_crm_customer(books.ledger, books.crm)
+
+
+def run_convert_to_eur(spark: SparkSession, source: str, quote: Quote = "multiplier") -> DataFrame:
+    """Every ledger row, posted or not, at each exchange rate that its month has."""
+    books = Books.read(spark, source)
+    return convert_to_eur(attach_fx_rate(books.ledger, books.rates), quote)
+
+
 def run_ledger_posted_eur(spark: SparkSession, source: str) -> DataFrame:
     """Publish the line-level fact as a view, and return it."""
     return materialize_view(Books.read(spark, source).lines, LINES_VIEW)

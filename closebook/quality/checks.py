@@ -6,9 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.money import BILLION, in_billionths, rounded_to_cents
+from closebook.functions.money import exact_sum, total
 from closebook.operators.lines import pnl_lines, posted_lines
 
+# The relative error of holding each cell of the mart, and then both totals, in a double.
+_DOUBLE_PRECISION = 2 * sys.float_info.epsilon
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key combinations on more than one row, with their ``row_count``. Null equals null."""
@@ -74,17 +77,16 @@ def check_reconciliation(lines: DataFrame, mart: DataFrame) -> DataFrame:
     It fails only if both totals exist and differ. They are added exactly, and a gap that the
     mart's doubles cannot even express is not a difference, so equal totals never round apart.
     """
-    booked = pnl_lines(lines).select(in_billionths("amount_eur").alias("expected"))
-    reported = mart.select(
-        (in_billionths("revenue_eur") + in_billionths("expense_eur")).alias("actual"),
-        F.expr("abs(revenue_eur) + abs(expense_eur) AS gross"),
+    booked = pnl_lines(lines).selectExpr("amount_eur AS booked")
+    reported = mart.where("revenue_eur IS NOT NULL AND expense_eur IS NOT NULL").selectExpr(
+        "explode(array(revenue_eur, expense_eur)) AS reported"
     )
-    slack = f"sum(gross) * {sys.float_info.epsilon * BILLION}"
-    totals = booked.unionByName(reported, allowMissingColumns=True).selectExpr(
-        "sum(expected) AS booked",
-        f"if(abs(sum(actual) - sum(expected)) <= {slack}, sum(expected), sum(actual)) AS reported",
+    totals = booked.unionByName(reported, allowMissingColumns=True).agg(
+        exact_sum("booked").alias("expected"),
+        exact_sum("reported").alias("actual"),
+        (total(F.abs("reported")) * _DOUBLE_PRECISION).alias("noise"),
     )
-    return totals.select(
-        rounded_to_cents("booked").alias("expected_total_eur"),
-        rounded_to_cents("reported").alias("actual_total_eur"),
+    return totals.selectExpr(
+        "round(expected, 2) AS expected_total_eur",
+        "round(if(abs(actual - expected) <= noise, expected, actual), 2) AS actual_total_eur",
     ).withColumn("passed", F.expr("coalesce(expected_total_eur = actual_total_eur, true)"))

@@ -41,7 +41,7 @@ def customer_overhead_allocation(weighted: DataFrame) -> DataFrame:
         .agg(
             total("revenue_eur").alias("revenue_eur"),
             total("expense_eur").alias("direct_expense_eur"),
-            total(F.expr("basis * overhead_rate")).alias("overhead_eur"),
+            F.expr("coalesce(sum(basis * overhead_rate), 0) AS overhead_eur"),
         )
         .withColumn("loaded_net_eur", F.expr("revenue_eur - direct_expense_eur - overhead_eur"))
     )

@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from closebook.sources.folders import Folder
 from closebook.sources.warehouse import Warehouse, empty_frame
 
 
@@ -28,8 +29,12 @@ def apply_stream(
     when it has taken all that had landed, unless ``every``, such as '5 minutes', keeps it running.
     """
     spark = stream.sparkSession
-    location = Warehouse(spark, target).location
-    mark = f"{name}.last_batch"
+    at_start = Warehouse(spark, target)
+    location, mark = at_start.location, f"{name}.last_batch"
+    checkpoints = Folder(spark, f"{location}/_checkpoints")
+    if mark in at_start.marks and name not in checkpoints:
+        # Spark would number its batches from 0 again, and new rows would pass for applied ones.
+        raise RuntimeError(f"{location} has lost the checkpoint of {name}; start a new target")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         warehouse = Warehouse(batch.sparkSession, location)
@@ -45,7 +50,7 @@ def apply_stream(
     query = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{location}/_checkpoints/{name}")
+        .option("checkpointLocation", f"{checkpoints.location}/{name}")
         .trigger(**trigger)
         .start()
     )

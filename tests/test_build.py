@@ -153,6 +153,13 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, make_source, targe
         assert march_folder in Warehouse(spark, target).folders(MART_TABLE)
 
 
+def test_a_refresh_takes_in_undated_and_ancient_lines(spark, make_source):
+    days = [None, date(24, 5, 17), date(1582, 10, 10)]
+    source = make_source(ledger=[line(str(day), date=day) for day in days])
+    summary = refresh.run_incremental_pnl_refresh(spark, source)
+    assert_same_rows(rows_of(summary), defined_rows("incremental_pnl_refresh", source))
+
+
 @pytest.fixture(scope="module")
 def mart_without_ledger(spark, awkward, tmp_path_factory) -> str:
     source = write_source(tmp_path_factory.mktemp("published"), awkward.tables | {"ledger": []})

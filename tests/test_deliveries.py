@@ -1,10 +1,12 @@
 """Reading and inspecting bundles, against a record-by-record version."""
 
+import json
+import random
 from collections import defaultdict
 from datetime import datetime
 
 from closebook.quality import deliveries
-from closebook.sources.bundles import delivered_records, screen_bundles
+from closebook.sources.bundles import delivered_records, screen_bundles, split_sections
 from closebook.sources.schemas import BUNDLES, JOURNALS, LEDGER, RAW_TABLES
 from closebook.sources.tables import Source
 from tests import brute_force
@@ -115,3 +117,19 @@ def test_elements_that_are_no_objects_count_as_empty_records(spark, make_source)
     (row,) = delivered_records(Source(spark, source).scan(BUNDLES), JOURNALS).collect()
     assert (row.record_index, row.journal_id) == (3, "17")
     assert row.posted_at == datetime(2026, 3, 29, 2, 30, 0, 250_000)
+
+
+def test_damaged_text_is_readable_exactly_if_it_is_still_one_object(spark, make_source):
+    # The damage to this document is made up for the test.
+    text, chance = json.dumps({"a": [1.5, {"b": None}], "c": 'é"\\', "d": True}), random.Random(5)
+    debris = [*' \n\f\ufeff,[]}"\\0', "{}", "/**/", '","']
+    bundles = []
+    for number in range(3000):
+        start = chance.choice([0, len(text), chance.randrange(len(text))])
+        inserted = "".join(chance.choices(debris, k=chance.randrange(4)))
+        rest = text[start + chance.choice([0, 0, 1, 100]) :]
+        bundles.append(bundle(number, text[:start] + inserted + rest))
+    sections = split_sections(Source(spark, make_source(json_bundles=bundles)).scan(BUNDLES))
+    assert dict(sections.select("bundle_id", "is_object").collect()) == {
+        delivery["bundle_id"]: brute_force.parse(delivery) is not None for delivery in bundles
+    }

@@ -122,3 +122,15 @@ def test_a_preview_shows_what_loading_changes(spark, sample, tmp_path):
             month["line_change"] += sign
     expected = [{"entity_id": key[0], "pnl_month": key[1], **sums} for key, sums in months.items()]
     assert_same_rows(rows_of(run_delivery_impact(spark, sample.source)), expected)
+
+
+def test_a_straggler_is_loaded_without_repeating_later_bundles(spark, make_source, target):
+    def with_rate(bundle_id: int) -> dict:
+        return bundle(bundle_id, document(fx_rates=[{"rate_to_eur": bundle_id}]))
+
+    source = make_source(json_bundles=[with_rate(1), with_rate(3)])
+    load.run_load_bundles(spark, source, target)
+    land(source, "json_bundles", [with_rate(2)])
+    load.run_load_bundles(spark, source, target)
+    rates = Warehouse(spark, target).read("fx_rates").collect()
+    assert sorted(row.rate_to_eur for row in rates) == [1, 2, 3]

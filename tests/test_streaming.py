@@ -117,3 +117,11 @@ def test_a_stream_may_start_before_anything_has_landed(spark, awkward, tmp_path,
     land(tmp_path, "journal_entries", awkward.tables["journal_entries"])
     weeks = journals.run_stream_journal_activity(spark, str(tmp_path), target)
     assert_same_rows(rows_of(weeks), defined_rows("stream_journal_activity", awkward.source))
+
+
+def test_tables_without_their_checkpoint_are_not_continued(spark, awkward, target):
+    copied = Warehouse(spark, target)
+    copied.marks["journal_activity.last_batch"] = 5
+    copied.commit()
+    with pytest.raises(RuntimeError, match="lost the checkpoint"):
+        journals.run_stream_journal_activity(spark, awkward.source, target)
