@@ -13,8 +13,11 @@ from closebook.plans.build import store_mart
 from closebook.sources.schemas import JOURNALS, LEDGER
 from closebook.sources.warehouse import Warehouse
 
+# Where the first refresh of a target starts unless it is told otherwise.
 DEFAULT_SINCE = datetime(2025, 12, 1)
 
+_PROGRESS_MARK = "refreshed_through"
+
 
 def touched_months(books: Books, since: datetime) -> list[date | None]:
     """The months with a P&L line in a journal posted from ``since`` on. None stands for undated."""
@@ -51,19 +54,28 @@ def refresh_summary(before: DataFrame, after: DataFrame, months: list[date | Non
 
 
 def run_incremental_pnl_refresh(
-    spark: SparkSession, source: str, target: str | None = None, since: datetime = DEFAULT_SINCE
+    spark: SparkSession, source: str, target: str | None = None, since: datetime | None = None
 ) -> DataFrame:
     """Take the journals posted from ``since`` on into the stored mart, month by month.
 
-    A target without a mart first gets one for the journals before that moment.
+    Without ``since``, it goes on from the latest posting that the last refresh saw, so name an
+    earlier moment after headers were delivered late. A target without a mart first gets one for
+    the journals before that moment.
     """
     books, warehouse = Books.read(spark, source), Warehouse(spark, target)
+    if since is None:
+        since = datetime.fromisoformat(warehouse.marks.get(_PROGRESS_MARK, str(DEFAULT_SINCE)))
     if MART_TABLE not in warehouse:
         earlier = F.isnull("posted_at") | (F.col("posted_at") < wall_clock(since))
         store_mart(warehouse, books.replacing(JOURNALS, books.raw(JOURNALS).where(earlier)).mart)
         warehouse.commit()
+
     before = warehouse.read(MART_TABLE)
     months = touched_months(books, since)
     refresh_months(warehouse, books, months)
+    # A posting time that is mistyped into the future must not hide the postings before it.
+    in_the_past = books.journals.where("posted_at <= localtimestamp()")
+    (latest,) = in_the_past.agg(F.max("posted_at")).first()
+    warehouse.marks[_PROGRESS_MARK] = str(latest or since)
     warehouse.commit()
     return refresh_summary(before, warehouse.read(MART_TABLE), months)

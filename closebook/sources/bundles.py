@@ -163,11 +163,15 @@ def _rules(table: Table, field: Field) -> dict[str, str]:
 
 def _violations(table: Table) -> str:
     """SQL for the array of violations in one section, empty if the section is missing."""
-    findings = [
+    rules = {field.name: found for field in table.fields if (found := _rules(table, field))}
+    is_faulty = " OR ".join(f"({test})" for found in rules.values() for test in found.values())
+    findings = ", ".join(
         f"""struct('{table.name}' AS table_name, place AS record_index,
-                   '{field.name}' AS column_name, {first_violation(rules)} AS violation)"""
-        for field in table.fields
-        if (rules := _rules(table, field))
-    ]
-    in_record = f"filter(array({', '.join(findings)}), finding -> finding.violation IS NOT NULL)"
-    return f"coalesce(flatten(transform({table.name}, (record, place) -> {in_record})), array())"
+                   '{column}' AS column_name, {first_violation(found)} AS violation)"""
+        for column, found in rules.items()
+    )
+    in_record = f"filter(array({findings}), finding -> finding.violation IS NOT NULL)"
+    # Nearly every section is sound, and finding that out costs far less than listing its fields.
+    return f"""if(exists({table.name}, record -> {is_faulty}),
+                  flatten(transform({table.name}, (record, place) -> {in_record})),
+                  array())"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.operators.joins import narrowed_to
-from closebook.operators.lines import POSTED, classify_accounts, pnl_lines
+from closebook.operators.lines import POSTED, classify_accounts, pnl_lines, posted_lines
 from closebook.operators.mart import ledger_lines, pnl_by
 from closebook.operators.merge import dedupe_first_wins, dedupe_last_wins
 from closebook.operators.weighted import shared_accounts, weigh_lines
@@ -29,6 +29,7 @@ from closebook.streaming.runner import apply_stream
 INGESTED_LEDGER = "ingested_ledger"
 REFUSED_BUNDLES = "refused_bundles"
 DELIVERED_STATUSES = "delivered_journal_statuses"
+JOURNAL_TOTALS = "journal_monthly_totals"
 RESTATED_TOTALS = "restated_monthly_totals"
 
 
@@ -65,16 +66,25 @@ def _keep_earliest(records: DataFrame, warehouse: Warehouse) -> None:
 def restate_totals(headers: DataFrame, warehouse: Warehouse, books: Books) -> None:
     """Record the statuses of delivered headers, and move the totals by the journals that flip.
 
-    The whole ledger is summed once, for the first batch. After that only the lines of journals
-    that become or cease to be posted are converted, and added or taken away.
+    The ledger is read only once, for the first batch, which stores what each journal is worth per
+    month. Posting a journal then adds those amounts, and withdrawing it takes the same ones away.
     """
     key = JOURNALS.key
+    if JOURNAL_TOTALS not in warehouse:
+        warehouse.replace(JOURNAL_TOTALS, _journal_totals(books))
     with (
         materialized(dedupe_last_wins(headers.dropna(subset=[key]), key, ARRIVAL_ORDER)) as latest,
         materialized(_status_changes(latest, warehouse, books.journals)) as changes,
     ):
         warehouse.upsert(DELIVERED_STATUSES, changes.drop("direction"), key)
-        _move_totals(changes.where("direction != 0").select(key, "direction"), warehouse, books)
+        _move_totals(changes.where("direction != 0"), warehouse, books.journals)
+
+
+def _journal_totals(books: Books) -> DataFrame:
+    """The P&L of every journal, posted or not, per month."""
+    rows = pnl_lines(classify_accounts(books.ledger, books.accounts))
+    weighted = weigh_lines(rows, books.rates, shared_accounts(books.crm))
+    return pnl_by(weighted, [JOURNALS.key, "pnl_month"], ledger_lines()).drop("net_eur")
 
 
 def _status_changes(latest: DataFrame, warehouse: Warehouse, journals: DataFrame) -> DataFrame:
@@ -95,19 +105,19 @@ def _status_changes(latest: DataFrame, warehouse: Warehouse, journals: DataFrame
     )
 
 
-def _move_totals(flipped: DataFrame, warehouse: Warehouse, books: Books) -> None:
-    rows = pnl_lines(classify_accounts(books.ledger, books.accounts)).join(flipped, JOURNALS.key)
-    measures = ("revenue_eur", "expense_eur", "ledger_line_count")
-    movements = weigh_lines(rows, books.rates, shared_accounts(books.crm)).selectExpr(
+def _move_totals(flipped: DataFrame, warehouse: Warehouse, journals: DataFrame) -> None:
+    per_journal = warehouse.read(JOURNAL_TOTALS)
+    measures = ("revenue_eur", "expense_eur", "ledger_lines")
+    movements = per_journal.join(flipped, JOURNALS.key).selectExpr(
         "pnl_month", *(f"direction * {name} AS {name}" for name in measures)
     )
     if RESTATED_TOTALS in warehouse:
-        stored = warehouse.read(RESTATED_TOTALS)
-        opening = stored.withColumnRenamed("ledger_lines", "ledger_line_count")
+        opening = warehouse.read(RESTATED_TOTALS)
     else:
-        opening = books.weighted_pnl_lines
+        opening = posted_lines(per_journal, journals)
     facts = opening.select(*movements.columns).unionByName(movements)
-    totals = pnl_by(facts, ["pnl_month"], ledger_lines()).where("ledger_lines > 0")
+    line_count = F.sum("ledger_lines").alias("ledger_lines")
+    totals = pnl_by(facts, ["pnl_month"], line_count).where("ledger_lines > 0")
     warehouse.replace(
         RESTATED_TOTALS,
         totals.select("pnl_month", "revenue_eur", "expense_eur", "net_eur", "ledger_lines"),

@@ -87,7 +87,10 @@ def run_stream_pnl_monthly(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep totals per entity, territory and month current as ledger rows land."""
+    """Keep totals per entity, territory and month current as ledger rows land.
+
+    A row is valued once, with the journals, rates and customers that are stored when it lands.
+    """
 
     def add(rows: DataFrame, warehouse: Warehouse) -> None:
         books = Books.read(rows.sparkSession, source).replacing(LEDGER, rows)

@@ -153,6 +153,22 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, make_source, targe
         assert march_folder in Warehouse(spark, target).folders(MART_TABLE)
 
 
+def test_a_refresh_goes_on_where_the_last_one_ended(spark, make_source, target):
+    def replaced_months(days: list[date]) -> list[date]:
+        headers = [(str(day), "ERP", "", "posted", datetime(2025, 12, day.month)) for day in days]
+        source = make_source(
+            ledger=[line(str(day), journal_id=str(day), date=day) for day in days],
+            journal_entries=rows("journal_entries", *headers),
+        )
+        summary = refresh.run_incremental_pnl_refresh(spark, source, target)
+        return sorted(row.pnl_month for row in summary.collect() if row.replaced)
+
+    january = date(2026, 1, 1)
+    assert replaced_months([january, FEBRUARY]) == [january, FEBRUARY]
+    # The latest posting is taken in again, since another may have followed in the same instant.
+    assert replaced_months([january, FEBRUARY, MARCH]) == [FEBRUARY, MARCH]
+
+
 def test_a_refresh_takes_in_undated_and_ancient_lines(spark, make_source):
     days = [None, date(24, 5, 17), date(1582, 10, 10)]
     source = make_source(ledger=[line(str(day), date=day) for day in days])
