@@ -21,8 +21,9 @@ MART_TABLE = "pnl_monthly"
 class Books:
     """The models over one set of raw tables, as lazy DataFrames.
 
-    A table is opened when a model first needs it, and nothing is computed or cached here.
-    Where a mart has been stored, reports read that one instead of going back to the ledger.
+    A table is opened when a model first needs it. No model is computed or cached here, though a
+    large ledger is sampled for its hot keys. Where a mart has been stored, reports read that one
+    instead of going back to the ledger.
     """
 
     def __init__(
@@ -44,6 +45,10 @@ class Books:
     def staged(self, table: Table) -> DataFrame:
         return stage(self.raw(table), table)
 
+    def weigh(self, rows: DataFrame) -> DataFrame:
+        """Weighted lines for any of the staged ledger's rows that carry their ``account_type``."""
+        return weigh_lines(rows, self.rates, shared_accounts(self.crm), self.ledger)
+
     @cached_property
     def ledger(self) -> DataFrame:
         return self.staged(schemas.LEDGER)
@@ -87,8 +92,7 @@ class Books:
     def weighted_lines(self) -> DataFrame:
         """One weighted line per posted ledger row, with its journal's ``posted_at``."""
         classified = classify_accounts(self.ledger, self.accounts)
-        posted = posted_lines(classified, self.journals, "posted_at")
-        return weigh_lines(posted, self.rates, shared_accounts(self.crm))
+        return self.weigh(posted_lines(classified, self.journals, "posted_at"))
 
     @cached_property
     def weighted_pnl_lines(self) -> DataFrame:

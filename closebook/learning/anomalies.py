@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.functions.periods import posting_lag_days
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, join_lookup
 from closebook.operators.lines import classify_accounts
 from closebook.operators.weighted import attach_monthly_rates
 from closebook.sources.scratch import materialize
@@ -41,7 +41,7 @@ def describe_rows(books: Books) -> DataFrame:
 
     ``amount`` is in EUR where the month has a rate, and in the original currency otherwise.
     """
-    rows = books.ledger.join(books.journals, "journal_id", "left")
+    rows = join_lookup(books.ledger, books.journals, "journal_id")
     return attach_monthly_rates(classify_accounts(rows, books.accounts), books.rates).withColumns(
         {
             "amount": F.expr("amount_original_currency * coalesce(mean_rate, 1)"),

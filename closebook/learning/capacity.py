@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.functions.money import HALF_CENT, total
+from closebook.operators.joins import join_lookup
 from closebook.operators.lines import classify_accounts, pnl_lines, posted_lines
 from closebook.operators.mart import REVENUE, is_type
 from closebook.operators.weighted import attach_monthly_rates
@@ -43,7 +44,7 @@ def capacity_revenue_model(revenue_rows: DataFrame, rates: DataFrame, crm: DataF
     on logarithms, so a record far below its ``expected_revenue_eur`` may be under-billed.
     """
     amount = F.expr("amount_original_currency * rate_sum")
-    # Stored, so that the join can be split should very many CRM records share one account number.
+    # Stored, because both the fit and the result read it.
     accounts = materialize(
         attach_monthly_rates(revenue_rows, rates)
         .where(amount.isNotNull())
@@ -52,7 +53,7 @@ def capacity_revenue_model(revenue_rows: DataFrame, rates: DataFrame, crm: DataF
         .where(F.col("monthly_revenue_eur") >= HALF_CENT)
     )
     sized = crm.where(" AND ".join(f"{capacity} >= 0" for capacity in CAPACITIES))
-    customers = sized.join(accounts, "customer_account_id")
+    customers = join_lookup(sized, accounts, "customer_account_id", "inner")
     fitted = least_squares(customers, list(map(F.log1p, CAPACITIES)), F.ln("monthly_revenue_eur"))
     return customers.select(
         "salesforce_customer_id", "monthly_revenue_eur", F.exp(fitted).alias("expected_revenue_eur")

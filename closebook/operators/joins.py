@@ -1,14 +1,26 @@
-"""Joins that hold up when one side is huge or one key is hot."""
+"""Joins that hold up when one side is huge or one key is hot.
 
-from collections.abc import Sequence
+Sizes and samples only choose how a join runs. Its rows are the same either way.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.sources.scratch import materialize
+
 # The most that the files behind a broadcast may hold.
 BROADCAST_BYTES = 32 * 2**20
 
-SALTS = 16
+# A key is hot from this share of the rows on, so there are at most one over this many of them.
+HOT_SHARE = 0.01
+
+# Hot keys are looked for in a sample that is worth about this much of the input's files.
+_SAMPLE_BYTES = 2**20
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -17,9 +29,7 @@ def is_small(rows: DataFrame) -> bool:
     This adds up the sizes of the scanned files. Spark's estimate of the result would also credit
     filters and dropped columns, which is a guess. A source of unknown size is never small.
     """
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
-    return sum(sizes) <= BROADCAST_BYTES
+    return _scanned_bytes(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -42,16 +52,41 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
 
 
-def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], salts: int = SALTS
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values, null among them, that have at least :data:`HOT_SHARE` of a sample of the rows."""
+    fraction = _SAMPLE_BYTES / max(_scanned_bytes(rows), _SAMPLE_BYTES)
+    sample = rows.select(key).sample(fraction, seed=1)
+    counts = sample.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(1 + int(1 / HOT_SHARE))
+    return [row[key] for row in largest[1:] if row.size >= HOT_SHARE * largest[0].size]
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join on ``key``, with the rows of each key spread over several partitions.
+    """An inner or left join to a table that grows with the rows, such as journals or customers.
+
+    A small lookup is broadcast. Otherwise both sides are shuffled, except for the rows of hot keys:
+    these stay where they are, and their few lookup rows are sent to them. Adaptive execution evens
+    out the lesser skew. It cannot do all of it, because it weighs partitions in compressed bytes,
+    and many copies of one row compress to almost nothing.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
-    lookup that is already grouped by the key does not. Salting spreads a hot key at once and gives
-    the lookup a shuffle of its own, so Spark can split whatever is still too large. The salt is a
-    hash of the ``spread_by`` columns, so a retried task sends each row to the same place.
+    If the rows are costly to compute, name as ``origin`` the table from which they have the key.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    origin = rows if origin is None else origin
+    if is_small(origin):
+        return rows.join(narrowed_to(lookup, origin, key), key, how)
+    hot = hot_keys(origin, key)
+    if not hot:
+        return rows.join(lookup, key, how)
+
+    is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
+    hot_lookup = broadcast_if_small(materialize(lookup.where(F.isnotnull(key) & is_hot)))
+    shuffled = rows.where(~is_hot).join(lookup, key, how)
+    return shuffled.unionByName(rows.where(is_hot).join(hot_lookup, key, how))

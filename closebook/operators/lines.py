@@ -2,10 +2,6 @@
 
 The lookups are left joins on purpose. A missing rate or account leaves nulls for the checks to
 find, and a repeated rate or customer repeats the line; neither is papered over here.
-
-Rates and accounts are broadcast after a check of their size. Journals and customers grow with the
-ledger, so their joins carry no hint. Their side is kept a plain scan, the shape in which adaptive
-execution splits the partition of a very busy journal or customer over many tasks.
 """
 
 from typing import Literal
@@ -13,7 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, join_lookup
 from closebook.operators.staging import DIMENSION_IDS
 
 POSTED = "posted"
@@ -44,7 +40,8 @@ LINE_COLUMNS = (
 def posted_lines(ledger: DataFrame, journals: DataFrame, *header_columns: str) -> DataFrame:
     """The rows whose journal has the status 'posted' exactly, with any header columns asked for."""
     posted = journals.where(F.col("journal_status") == POSTED).select("journal_id", *header_columns)
-    return ledger.join(posted, "journal_id").selectExpr(*ledger.columns, *header_columns)
+    joined = join_lookup(ledger, posted, "journal_id", "inner")
+    return joined.selectExpr(*ledger.columns, *header_columns)
 
 
 def attach_fx_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
@@ -74,10 +71,15 @@ def classify_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(lookup), "gl_account_id", "left")
 
 
-def match_crm_customer(lines: DataFrame, crm: DataFrame) -> DataFrame:
-    """Add the id of the CRM record with the line's account number, deleted or not."""
+def match_crm_customer(
+    lines: DataFrame, crm: DataFrame, ledger: DataFrame | None = None
+) -> DataFrame:
+    """Add the id of the CRM record with the line's account number, deleted or not.
+
+    Given the ``ledger`` that the lines come from, very busy customers are found more cheaply.
+    """
     lookup = crm.select("customer_account_id", "salesforce_customer_id")
-    return lines.join(lookup, "customer_account_id", "left")
+    return join_lookup(lines, lookup, "customer_account_id", origin=ledger)
 
 
 def pnl_lines(lines: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def ledger_posted_eur(
     return (
         ledger.transform(classify_accounts, accounts)
         .transform(posted_lines, journals)
-        .transform(match_crm_customer, crm)
+        .transform(match_crm_customer, crm, ledger)
         .transform(attach_fx_rate, rates)
         .transform(convert_to_eur, quote)
         .selectExpr(*LINE_COLUMNS)

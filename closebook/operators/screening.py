@@ -5,19 +5,17 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, join_lookup
 from closebook.operators.weighted import monthly_rates
-from closebook.sources.schemas import LOOKUP_TABLES, Table
+from closebook.sources.schemas import Table
 
 
 def flag_unknown_keys(ledger: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
     """For each parent, add ``unknown_<key>``: the row has a value there that the parent lacks."""
     flagged = ledger
     for table, rows in parents.items():
-        keys = rows.selectExpr(f"{table.key} AS known_{table.key}")
-        if table in LOOKUP_TABLES:
-            keys = broadcast_if_small(keys)
-        flagged = flagged.join(keys, F.expr(f"{table.key} = known_{table.key}"), "left")
+        keys = rows.selectExpr(table.key, f"true AS known_{table.key}")
+        flagged = join_lookup(flagged, keys, table.key)
     flags = [
         f"{key} IS NOT NULL AND known_{key} IS NULL AS unknown_{key}"
         for key in (table.key for table in parents)

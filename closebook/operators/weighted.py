@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import month_of
-from closebook.operators.joins import broadcast_if_small, salted_lookup
+from closebook.operators.joins import broadcast_if_small, is_small, join_lookup
 from closebook.operators.mart import with_measures
+from closebook.sources.scratch import materialize
 
 RATE_KEY = ["transaction_currency", "pnl_month"]
 
@@ -46,29 +47,33 @@ def attach_monthly_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return dated.join(broadcast_if_small(monthly_rates(rates)), RATE_KEY, "left")
 
 
-def crm_record_counts(crm: DataFrame) -> DataFrame:
-    """Per account number, its CRM records and how many of them are deleted."""
-    return crm.groupBy("customer_account_id").agg(
+def crm_record_counts(crm: DataFrame, having: str) -> DataFrame:
+    """The ``crm_records`` and ``deleted_crm_records`` of the account numbers that meet a condition.
+
+    Those of a large CRM are stored, since they are usually few enough to broadcast.
+    """
+    counts = crm.groupBy("customer_account_id").agg(
         F.expr("count(*) AS crm_records"), F.expr("count_if(is_deleted) AS deleted_crm_records")
     )
+    wanted = counts.where(having)
+    return wanted if is_small(crm) else materialize(wanted)
 
 
 def shared_accounts(crm: DataFrame) -> DataFrame:
     """The record counts of the account numbers that several CRM records hold."""
-    return crm_record_counts(crm).where("crm_records > 1")
+    return crm_record_counts(crm, having="crm_records > 1")
 
 
-def weigh_lines(rows: DataFrame, rates: DataFrame, record_counts: DataFrame) -> DataFrame:
-    """Turn classified ledger rows into weighted lines.
+def weigh_lines(
+    rows: DataFrame, rates: DataFrame, record_counts: DataFrame, ledger: DataFrame
+) -> DataFrame:
+    """Turn classified rows of the staged ``ledger`` into weighted lines.
 
     ``record_counts`` holds rows of :func:`crm_record_counts`, at least :func:`shared_accounts`.
     """
-    counted = salted_lookup(
-        rows,
-        record_counts,
-        "customer_account_id",
-        spread_by=["ledger_date", "amount_original_currency"],
-    ).withColumn("crm_copies", F.expr("coalesce(crm_records, 1)"))
+    counted = join_lookup(rows, record_counts, "customer_account_id", origin=ledger).withColumn(
+        "crm_copies", F.expr("coalesce(crm_records, 1)")
+    )
     converted = attach_monthly_rates(counted, rates).withColumns(
         {
             "amount_eur": F.expr("amount_original_currency * rate_sum * crm_copies"),

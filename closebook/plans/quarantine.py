@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.books import MART_TABLE, Books
-from closebook.operators.joins import broadcast_if_small, salted_lookup
-from closebook.operators.lines import POSTED, attach_fx_rate, convert_to_eur, match_crm_customer
+from closebook.operators.joins import broadcast_if_small, join_lookup
+from closebook.operators.lines import (
+    attach_fx_rate,
+    convert_to_eur,
+    match_crm_customer,
+    posted_lines,
+)
 from closebook.operators.mart import EXPENSE, REVENUE, pnl_monthly
 from closebook.operators.screening import attach_sole_rate, flag_unknown_keys
 from closebook.operators.staging import BUSINESS_NAMES
@@ -36,12 +41,11 @@ REASONS = {
 
 def screen_postings(books: Books) -> DataFrame:
     """Every posted raw ledger row once, with ``reasons``, which is empty for a sound row."""
-    headers = books.raw(JOURNALS).where(F.col("status") == POSTED)
+    ledger = books.raw(LEDGER)
     shared = shared_accounts(books.crm).withColumnRenamed("customer_account_id", "account_number")
     rows = (
-        books.raw(LEDGER)
-        .join(headers, JOURNALS.key, "left_semi")
-        .transform(salted_lookup, shared, "account_number", spread_by=["date", "amount"])
+        posted_lines(ledger, books.journals)
+        .transform(join_lookup, shared, "account_number", origin=ledger)
         .join(broadcast_if_small(books.raw(ACCOUNTS)), ACCOUNTS.key, "left")
         .transform(flag_unknown_keys, {table: books.raw(table) for table in CODE_TABLES})
         .transform(attach_sole_rate, books.rates)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import narrowed_to
+from closebook.operators.joins import join_lookup
 from closebook.sources.bundles import delivered_records, split_sections, with_violations
 from closebook.sources.schemas import BUNDLES, LEDGER, RAW_TABLES
 from closebook.sources.scratch import materialize
@@ -64,20 +64,20 @@ def ignored_ledger_corrections(bundles: DataFrame, ledger: DataFrame) -> DataFra
     A load never updates a row, so these changes would be lost without a word.
     """
     changes = ", ".join(
-        f"if(sent.{column} <=> stored.{column}, NULL, '{column}')"
+        f"if({column} <=> stored.{column}, NULL, '{column}')"
         for column in sorted(LEDGER.value_columns)
     )
     sent = materialize(delivered_records(bundles, LEDGER))
+    stored = ledger.select(LEDGER.key, F.struct(*LEDGER.value_columns).alias("stored"))
     return (
-        sent.alias("sent")
-        .join(narrowed_to(ledger, sent, LEDGER.key).alias("stored"), LEDGER.key)
+        join_lookup(sent, stored, LEDGER.key, "inner")
         .selectExpr(
             "bundle_id",
             "record_index",
             "id AS ledger_id",
             f"concat_ws(',', {changes}) AS changed_columns",
             "stored.amount AS stored_amount",
-            "sent.amount AS sent_amount",
+            "amount AS sent_amount",
         )
         .where("changed_columns != ''")
     )

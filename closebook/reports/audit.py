@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.books import Books
 from closebook.functions.money import in_billionths
 from closebook.operators.dimensions import attach_dimension
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, join_lookup
 from closebook.operators.lines import classify_accounts, pnl_lines, posted_lines
 from closebook.operators.mart import ledger_lines, pnl_by
 from closebook.operators.medians import exact_medians
@@ -33,10 +33,12 @@ def duplicate_postings(ledger: DataFrame, journals: DataFrame) -> DataFrame:
     rows whose hash repeats are joined to their journals and compared in full.
     """
     booked = ledger.where("date IS NOT NULL AND amount != 0")
-    hashed = booked.withColumn("fingerprint", F.xxhash64(*TRANSACTION))
+    fingerprint = F.xxhash64(*TRANSACTION).alias("fingerprint")
+    hashed = booked.select("id", "journal_id", *TRANSACTION, fingerprint)
     repeated = materialize(hashed.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    candidates = materialize(join_lookup(hashed, repeated, "fingerprint", "inner"))
     return (
-        posted_lines(hashed.join(repeated, "fingerprint", "left_semi"), journals)
+        posted_lines(candidates, journals)
         .groupBy(*TRANSACTION)
         .agg(
             F.count("*").alias("ledger_rows"),
@@ -54,10 +56,10 @@ def retired_master_data_usage(books: Books) -> DataFrame:
     A line counts under every issue that it has.
     """
     rows = posted_lines(pnl_lines(classify_accounts(books.ledger, books.accounts)), books.journals)
-    notable = crm_record_counts(books.crm).where("crm_records > 1 OR deleted_crm_records > 0")
+    notable = crm_record_counts(books.crm, having="crm_records > 1 OR deleted_crm_records > 0")
     entities, ix_codes = (broadcast_if_small(books.staged(table)) for table in (ENTITIES, IX_CODES))
     lines = (
-        weigh_lines(rows, books.rates, notable)
+        weigh_lines(rows, books.rates, notable, books.ledger)
         .transform(attach_dimension, entities, "entity_id", ["entity_created_date"])
         .transform(attach_dimension, ix_codes, "ix_code_id", ["is_active", "ix_code_created_date"])
     )

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from closebook.books import Books
 from closebook.functions.money import exact_sum, total
 from closebook.functions.periods import month_of, posting_lag_days
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, join_lookup
 from closebook.operators.lines import POSTED, pnl_lines, posted_lines
 from closebook.operators.mart import EXPENSE, REVENUE, is_type, ledger_lines, net, pnl_by
-from closebook.operators.weighted import attach_monthly_rates, shared_accounts, weigh_lines
+from closebook.operators.weighted import attach_monthly_rates
 
 # A month stays open for postings through this day of the following month.
 CLOSING_DAY = 5
@@ -25,8 +25,7 @@ def weigh_whole_ledger(books: Books) -> DataFrame:
     )
     headers = books.journals.selectExpr("journal_id", "journal_status", "true AS has_journal")
     classified = books.ledger.join(broadcast_if_small(accounts), "gl_account_id", "left")
-    rows = classified.join(headers, "journal_id", "left")
-    return weigh_lines(rows, books.rates, shared_accounts(books.crm))
+    return books.weigh(join_lookup(classified, headers, "journal_id"))
 
 
 def in_flight_activity(whole_ledger: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebook.books import Books
 from closebook.functions.money import total
 from closebook.operators.components import connected_components
-from closebook.operators.joins import salted_lookup
+from closebook.operators.joins import join_lookup
 from closebook.operators.lines import attach_fx_rate, match_crm_customer
 from closebook.operators.merge import union_all
 from closebook.sources.bundles import section_records, split_sections
@@ -76,12 +76,12 @@ def customer_identity_clusters(holdings: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("other"), F.count("*").alias("numbers"))
         .where("numbers > 1")
     )
-    links = salted_lookup(pairs, renumbered, "record_id", spread_by=["node"]).where("node != other")
+    links = join_lookup(pairs, renumbered, "record_id", "inner")
     members = materialize(connected_components(links))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    clustered = salted_lookup(members, clusters, "component", spread_by=["node"])
+    clustered = join_lookup(members, clusters, "component")
     numbers = pairs.select("node").distinct()
     return numbers.join(clustered, "node", "left").selectExpr(
         "node AS customer_account_id",
@@ -98,7 +98,7 @@ def run_crm_coverage(spark: SparkSession, source: str) -> DataFrame:
 def run_crm_line_match_rate(spark: SparkSession, source: str) -> DataFrame:
     """How many posted lines find a CRM customer."""
     books = Books.read(spark, source)
-    matched = match_crm_customer(books.posted, books.crm)
+    matched = match_crm_customer(books.posted, books.crm, books.ledger)
     return crm_line_match_rate(attach_fx_rate(matched, books.rates))
 
 

@@ -12,7 +12,6 @@ from closebook.operators.joins import narrowed_to
 from closebook.operators.lines import POSTED, classify_accounts, pnl_lines, posted_lines
 from closebook.operators.mart import ledger_lines, pnl_by
 from closebook.operators.merge import dedupe_first_wins, dedupe_last_wins
-from closebook.operators.weighted import shared_accounts, weigh_lines
 from closebook.sources.bundles import (
     ARRIVAL_ORDER,
     LOADED,
@@ -83,8 +82,7 @@ def restate_totals(headers: DataFrame, warehouse: Warehouse, books: Books) -> No
 def _journal_totals(books: Books) -> DataFrame:
     """The P&L of every journal, posted or not, per month."""
     rows = pnl_lines(classify_accounts(books.ledger, books.accounts))
-    weighted = weigh_lines(rows, books.rates, shared_accounts(books.crm))
-    return pnl_by(weighted, [JOURNALS.key, "pnl_month"], ledger_lines()).drop("net_eur")
+    return pnl_by(books.weigh(rows), [JOURNALS.key, "pnl_month"], ledger_lines()).drop("net_eur")
 
 
 def _status_changes(latest: DataFrame, warehouse: Warehouse, journals: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.functions.periods import posting_lag_days
-from closebook.operators.joins import narrowed_to
+from closebook.operators.joins import join_lookup
 from closebook.operators.lines import POSTED
 from closebook.operators.mart import pnl_by
 from closebook.operators.screening import any_unknown, attach_sole_rate, flag_unknown_keys
@@ -70,8 +70,7 @@ def release_posted_lines(lines: DataFrame, headers: DataFrame, warehouse: Wareho
     """
     warehouse.append(SEEN_HEADERS, headers)
     pending = warehouse.read_or_empty(WAITING_LINES, like=lines).unionByName(lines)
-    seen = narrowed_to(warehouse.read(SEEN_HEADERS), pending, "journal_id")
-    with materialized(pending.join(seen, "journal_id", "left")) as matched:
+    with materialized(join_lookup(pending, warehouse.read(SEEN_HEADERS), "journal_id")) as matched:
         released = matched.where("is_posted").select(
             *lines.columns, "posted_at", posting_lag_days().alias("lag_days")
         )

@@ -1,11 +1,13 @@
 """The shapes of plans that decide whether a job survives a very large or very skewed ledger."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from closebook import Books
+from closebook.jobs import all_jobs
 from closebook.operators import joins
 from closebook.operators.merge import unseen_keys
 from closebook.plans.refresh import in_months
@@ -16,8 +18,9 @@ from tests.support import assert_same_rows, defined_rows, executed_plan, rows_of
 
 
 @pytest.fixture
-def as_if_large(configure) -> None:
-    """Scale Spark's thresholds down until the test tables count as huge."""
+def as_if_large(configure, monkeypatch) -> None:
+    """Scale the thresholds down until the ledger, journals and customers count as huge."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,7 +47,16 @@ def skewed_books(spark, generated) -> Books:
     return books.replacing(LEDGER, materialize(ledger))
 
 
-def test_the_mart_splits_a_hot_journal_and_a_hot_customer(skewed_books, as_if_large):
+@pytest.mark.parametrize("model", ["posted", "lines", "weighted_lines"])
+def test_no_task_gets_a_hot_journal_or_customer(skewed_books, as_if_large, configure, model):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "8"})
+    rows = getattr(skewed_books, model).withColumn("task", F.spark_partition_id())
+    sizes = Counter(row["task"] for row in rows_of(rows)).values()
+    assert max(sizes) < sum(sizes) / 6
+
+
+def test_skew_that_the_sample_misses_is_split_by_spark(skewed_books, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, key: [])
     plan = executed_plan(skewed_books.mart)
     split_joins = re.findall(r"Join\(skew=true\) \[(\w+)#", plan)
     assert sorted(split_joins) == ["customer_account_id", "journal_id"]
@@ -52,11 +64,21 @@ def test_the_mart_splits_a_hot_journal_and_a_hot_customer(skewed_books, as_if_la
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_weighted_lines_spread_a_hot_customer(skewed_books, as_if_large, configure):
-    configure({"spark.sql.adaptive.enabled": "false"})
-    lines = skewed_books.weighted_lines.select(F.spark_partition_id().alias("task"), "crm_copies")
-    sizes = [size for _, size in lines.groupBy("task").sum("crm_copies").collect()]
-    assert max(sizes) < sum(sizes) / 6
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ledger_posted_eur",
+        "ledger_to_mart_bridge",
+        "check_relationships",
+        "duplicate_postings",
+        "retired_master_data_usage",
+        "stream_posted_lines",
+    ],
+)
+def test_splitting_off_hot_keys_changes_no_result(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1500)
+    actual = all_jobs()[name](spark, awkward.source)
+    assert_same_rows(rows_of(actual), defined_rows(name, awkward.source))
 
 
 def test_a_report_reads_only_what_it_needs(spark, generated, configure):
