@@ -21,7 +21,8 @@ EXIT_CHECKS_FAILED = 1
 # How each parameter that a job may have is given on the command line.
 _OPTIONS = {
     "source": {"help": "folder of tables, target of a load, catalog:NAMESPACE or json:PATH"},
-    "statement": {"help": "SQL over staged_<table>, ledger_posted_eur and pnl_monthly"},
+    "statement": {"help": "SQL over staged_<table>, ledger_posted_eur, pnl_monthly, load_log, ..."},
+    "namespace": {"help": "catalog namespace in which to create lasting views"},
     "target": {"required": True, "help": "where the job keeps what it stores"},
     "quote": {"choices": get_args(Quote), "help": "how the exchange rates are quoted"},
     "since": {"type": datetime.fromisoformat, "help": "take in journals posted from then on"},

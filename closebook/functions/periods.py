@@ -18,9 +18,9 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def parse_month(text: Column) -> Column:
-    """The first day of a month written as '2025-06' or '2025-6'; null for any other text."""
-    return F.when(text.rlike(_MONTH_TEXT), text.try_cast("date"))
+def parse_month(text: str) -> str:
+    """SQL for the first day of a month written as '2025-06' or '2025-6'; null for other text."""
+    return f"if({text} RLIKE r'{_MONTH_TEXT}', try_cast({text} AS date), NULL)"
 
 
 def posting_lag_days() -> Column:

@@ -5,7 +5,6 @@ Staging never filters, joins, trims or recases: one row in, one row out. Every k
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from closebook.functions.periods import parse_month
 from closebook.sources import schemas
@@ -102,18 +101,21 @@ BUSINESS_NAMES: dict[Table, dict[str, str]] = {
 }
 
 
-def stage(raw: DataFrame, table: Table) -> DataFrame:
-    """The staging view of a raw table.
+def staged_columns(table: Table) -> list[str]:
+    """SQL for the columns of a table's staging view.
 
     Rates also gain ``fx_month_date``, the date on which ledger lines find them. It is null if
     the month text names no month.
     """
-    names = BUSINESS_NAMES[table]
-    staged = raw.selectExpr(*(f"{column} AS {name}" for column, name in names.items()))
+    columns = [f"{column} AS {name}" for column, name in BUSINESS_NAMES[table].items()]
     if table == schemas.FX_RATES:
-        month_date = parse_month(F.col("fx_month")).alias("fx_month_date")
-        return staged.select("fx_month", "currency", month_date, "rate_to_eur")
-    return staged
+        columns.insert(-1, f"{parse_month('month')} AS fx_month_date")
+    return columns
+
+
+def stage(raw: DataFrame, table: Table) -> DataFrame:
+    """The staging view of a raw table."""
+    return raw.selectExpr(*staged_columns(table))
 
 
 def staged_key(table: Table) -> str:

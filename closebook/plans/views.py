@@ -1,12 +1,10 @@
 """The models that are published or read without being stored."""
 
-from collections.abc import Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closebook.books import MART_TABLE, Books
-from closebook.functions.codes import code_slots
 from closebook.operators.dimensions import STAR_ATTRIBUTES, customer_dimension, pnl_star_view
 from closebook.operators.lines import (
     Quote,
@@ -16,8 +14,10 @@ from closebook.operators.lines import (
     match_crm_customer,
     pnl_lines,
 )
-from closebook.operators.merge import union_all
+from closebook.operators.staging import staged_columns
+from closebook.quality.profile import profile_columns
 from closebook.sources.schemas import RAW_TABLES
+from closebook.sources.tables import Source
 
 STAGING_PREFIX = "staged_"
 LINES_VIEW = "ledger_posted_eur"
@@ -37,44 +37,43 @@ def publish_staging_views(books: Books) -> dict[str, DataFrame]:
     }
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact row, null and distinct counts of every column, from one scan of each table."""
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        structs = ", ".join(
-            f"struct('{column}' AS column_name, {', '.join(code_slots(rows, column))})"
-            for column in rows.columns
-        )
-        return rows.selectExpr(f"'{name}' AS table_name", f"inline(array({structs}))")
-
-    values = union_all(cells(name, rows) for name, rows in tables.items())
-    counts = values.groupBy(*values.columns).count()
-    # Listing the columns once more keeps those of an empty table in the profile.
-    listed = ", ".join(f"('{name}', '{c}')" for name, rows in tables.items() for c in rows.columns)
-    columns = values.sparkSession.sql(f"VALUES {listed} AS listed(table_name, column_name)")
-    is_null = "code IS NULL AND number IS NULL"
-    return (
-        counts.unionByName(columns, allowMissingColumns=True)
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("coalesce(sum(count), 0) AS row_count"),
-            F.expr(f"coalesce(sum(count) FILTER (WHERE {is_null}), 0) AS null_count"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+def create_catalog_views(source: Source, namespace: str) -> dict[str, DataFrame]:
+    """Like :func:`publish_staging_views`, but in a catalog namespace, for all sessions to see."""
+    if source.namespace is None:
+        raise ValueError(f"Lasting views need tables in a catalog, not in {source.location}")
+    views = {}
+    for table in RAW_TABLES:
+        view = f"{namespace}.{STAGING_PREFIX}{table.name}"
+        source.spark.sql(
+            f"""CREATE OR REPLACE VIEW {view} AS
+                SELECT {", ".join(staged_columns(table))} FROM {source.namespace}.{table.name}"""
         )
-    )
+        views[table.name] = source.spark.table(view)
+    return views
 
 
 def answer_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
-    """Run a SQL query over the staging views, the line-level fact and the mart."""
-    books = Books.read(spark, source)
-    publish_staging_views(books)
-    materialize_view(books.lines, LINES_VIEW)
-    materialize_view(books.mart, MART_TABLE)
+    """Run a SQL query over a source's models, and over all that jobs have stored there."""
+    tables, books = Source(spark, source), Books.read(spark, source)
+    # The target of a build or a stream holds results, but no raw tables.
+    with suppress(FileNotFoundError):
+        materialize_view(books.lines, LINES_VIEW)
+        materialize_view(books.mart, MART_TABLE)
+        publish_staging_views(books)
+    for name in tables.committed_names:
+        materialize_view(tables.committed(name), name)
     return spark.sql(statement)
 
 
-def run_publish_staging_views(spark: SparkSession, source: str) -> DataFrame:
-    """Publish the staging views for SQL, and profile each of their columns."""
+def run_publish_staging_views(
+    spark: SparkSession, source: str, namespace: str | None = None
+) -> DataFrame:
+    """Publish the staging views for SQL, and profile each of their columns.
+
+    The views last as long as the session, unless a catalog ``namespace`` is named for them.
+    """
+    if namespace:
+        return profile_columns(create_catalog_views(Source(spark, source), namespace))
     return profile_columns(publish_staging_views(Books.read(spark, source)))
 
 

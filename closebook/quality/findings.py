@@ -26,7 +26,9 @@ def repeated_values(books: Books) -> DataFrame:
     lines = books.lines.selectExpr(
         f"'{suite.LINES}' AS model", "'ledger_id' AS column_name", "ledger_id AS repeated_value"
     )
-    return checks.repeated_keys(values.unionByName(lines).dropna(), values.columns)
+    keys = ["repeated_value", "column_name", "model"]
+    repeated = checks.repeated_keys(values.unionByName(lines).dropna(), keys)
+    return repeated.select(*values.columns, "row_count")
 
 
 def _as_plain_text(table: Table, column: str) -> str:

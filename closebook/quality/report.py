@@ -147,9 +147,10 @@ def _failures_per_value(models: Models, checks: Mapping[int, ColumnCheck]) -> Da
     for check_id, check in checks.items():
         rules[check.failures].append(str(check_id))
     cases = (f"WHEN check_id IN ({', '.join(ids)}) THEN {rule}" for rule, ids in rules.items())
+    # An aggregate that spills sorts by its keys, and much faster if the first tells rows apart.
     return (
         values.where("check_id IS NOT NULL")
-        .groupBy("check_id", "code", "number")
+        .groupBy("code", "number", "check_id")
         .agg(F.expr("count_if(NOT is_key) AS row_count"), F.expr("bool_or(is_key) AS in_parent"))
         .selectExpr("check_id", f"CASE {' '.join(cases)} END AS failures")
     )

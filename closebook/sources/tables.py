@@ -53,22 +53,26 @@ class Source:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.only_deliveries = self.location.startswith(JSON_PREFIX)
-        self._is_catalog = self.location.startswith(CATALOG_PREFIX)
-        is_folder = not (self.only_deliveries or self._is_catalog)
-        self._folder = Folder(spark, self.location) if is_folder else None
-        self._warehouse = Warehouse(spark, self.location) if is_folder else None
+        self.namespace = self._folder = self._warehouse = None
+        if self.location.startswith(CATALOG_PREFIX):
+            self.namespace = self.location.removeprefix(CATALOG_PREFIX)
+        elif not self.only_deliveries:
+            self._folder = Folder(spark, self.location)
+            self._warehouse = Warehouse(spark, self.location)
+
+    @property
+    def committed_names(self) -> list[str]:
+        """The names of the tables that jobs have committed at this location."""
+        return list(self._warehouse or ())
 
     def committed(self, name: str) -> DataFrame | None:
         """The table of this name, if a job has committed one at this location."""
-        if self._warehouse is None or name not in self._warehouse:
-            return None
-        return self._warehouse.read(name)
+        return self._warehouse.read(name) if name in self.committed_names else None
 
     def scan(self, table: Table) -> DataFrame:
         """Read one declared table."""
-        if self._is_catalog:
-            namespace = self.location.removeprefix(CATALOG_PREFIX)
-            return conform_schema(self.spark.table(f"{namespace}.{table.name}"), table.fields)
+        if self.namespace:
+            return conform_schema(self.spark.table(f"{self.namespace}.{table.name}"), table.fields)
         if self.only_deliveries:
             return read_bundle_files(self.spark.read, self._delivery_files(table))
         if (loaded := self.committed(table.name)) is not None:
@@ -82,7 +86,7 @@ class Source:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self.only_deliveries:
             return read_bundle_files(reader, self._delivery_files(table))
-        if self._is_catalog or table.name in self._warehouse:
+        if self.namespace or table.name in self.committed_names:
             raise ValueError(f"{self.location} is not a folder in which files land")
         return self._read_files(reader, table)
 

@@ -15,6 +15,7 @@ is ever overwritten or removed. A location takes one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,9 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table, relative to the table's own."""
         return self._tables[name]["folders"] if name in self else []

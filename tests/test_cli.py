@@ -43,3 +43,10 @@ def test_sql_sees_the_views_and_the_mart(spark, make_source, capsys):
                    WHERE is_deleted"""
     assert cli.main(["sql", make_source(), statement], spark) == 0
     assert "|Closed Lodge |-220.0 |7    |" in capsys.readouterr().out
+
+
+def test_sql_sees_what_a_job_has_stored(spark, make_source, target, capsys):
+    assert cli.main(["crm_customer_history", make_source(), "--target", target], spark) == 0
+    statement = "SELECT upper(min(name)) FROM crm_customer_history"
+    assert cli.main(["sql", target, statement], spark) == 0
+    assert "CLOSED LODGE" in capsys.readouterr().out

@@ -9,15 +9,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from closebook import Books
+from closebook.operators import joins
 from closebook.plans.export import IncompleteExport, confirm_export, run_export_json_bundles
 from closebook.plans.load import run_load_bundles
+from closebook.plans.views import run_publish_staging_views
 from closebook.sources.bundle_files import read_json_bundle
 from closebook.sources.bundles import read_bundle_files
 from closebook.sources.schemas import CRM_CUSTOMERS, IX_CODES, JOURNALS, LEDGER, RAW_TABLES
 from closebook.sources.tables import Source, conform_schema
 from tests import brute_force
-from tests.samples import document, line
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.samples import document, line, rows
+from tests.support import assert_same_rows, defined_rows, executed_plan, rows_of
 
 
 def test_conforming_adds_drops_orders_and_types_columns(spark):
@@ -52,17 +54,31 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Source(spark, tmp_path).scan(LEDGER)
 
 
-def test_bucketed_catalog_tables_join_without_a_shuffle(spark, awkward, configure):
-    files = Books.read(spark, awkward.source)
+def test_large_bucketed_tables_join_without_a_shuffle(spark, make_source, configure, monkeypatch):
+    source = make_source(
+        ledger=[line(f"L{n}", journal_id=f"J{n % 300}") for n in range(600)],
+        journal_entries=rows("journal_entries", *((f"J{n}", "", "", "posted") for n in range(250))),
+    )
+    files = Books.read(spark, source)
     spark.sql("CREATE NAMESPACE bucketed")
     for table in (LEDGER, JOURNALS):
         files.raw(table).write.bucketBy(4, "journal_id").saveAsTable(f"bucketed.{table.name}")
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     posted = Books.read(spark, "catalog:bucketed").posted
     assert "Exchange" not in executed_plan(posted)
     assert_same_rows(rows_of(posted), rows_of(files.posted))
 
 
+def test_views_over_catalog_tables_outlast_the_session(spark, awkward):
+    spark.sql("CREATE NAMESPACE landed")
+    for table in RAW_TABLES:
+        spark.catalog.createTable(f"landed.{table.name}", f"{awkward.source}/{table.name}.parquet")
+    run_publish_staging_views(spark, "catalog:landed", namespace="landed")
+    rates = spark.newSession().table("landed.staged_fx_rates")
+    assert_same_rows(rows_of(rates), defined_rows("stage_fx_rates", awkward.source))
+
+
 def test_an_export_holds_every_row_once_in_bounded_documents(spark, sample, target):
     ledger = run_export_json_bundles(spark, sample.source, target, max_records=400)
     assert_same_rows(rows_of(ledger), sample.tables[LEDGER.name])
