@@ -17,6 +17,7 @@ from closebook.quality.report import ChecksFailed
 from closebook.session import create_session
 
 EXIT_CHECKS_FAILED = 1
+EXIT_MISSING_TABLE = 2
 
 # How each parameter that a job may have is given on the command line.
 _OPTIONS = {
@@ -75,6 +76,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         _emit(failure.report.orderBy("passed", "model", "check_name", "column_name"), arguments)
         print(failure, file=sys.stderr)
         return EXIT_CHECKS_FAILED
+    except FileNotFoundError as missing:
+        print(missing, file=sys.stderr)
+        return EXIT_MISSING_TABLE
     _emit(result, arguments)
     return 0
 

@@ -19,6 +19,9 @@ ARRIVAL_ORDER = ("received_at", "bundle_id", "record_index")
 
 LOADED = "loaded"
 
+# What screening says about a bundle: which one it is, and what is to become of it.
+VERDICT_COLUMNS = ("bundle_id", "received_at", "file_path", "outcome", "reason")
+
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The text forms of the types for which a plain cast would accept too much.
@@ -29,13 +32,15 @@ _FORMS = {
 
 
 def read_bundle_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Files of one document each, as a table or stream of bundles.
+    """Files of one document each, as a table or stream of bundles with their ``file_path``.
 
     A file's id is the hash of its path, and it counts as received when it was last modified.
+    Spark does not see a file as long as it is empty.
     """
     return reader.text(str(path), wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS bundle_id",
         "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+        "_metadata.file_path",
         "value AS body",
     )
 
@@ -66,10 +71,8 @@ def split_sections(
                NULL) AS {table.name}"""
         for table in tables
     ]
-    body = ["body"] if keep_body else []
-    return parsed.withColumn("is_object", is_object).selectExpr(
-        "bundle_id", "received_at", *body, "is_object", *sections
-    )
+    kept = [column for column in bundles.columns if keep_body or column != "body"]
+    return parsed.withColumn("is_object", is_object).selectExpr(*kept, "is_object", *sections)
 
 
 def section_records(sections: DataFrame, table: Table) -> DataFrame:
@@ -102,7 +105,8 @@ def screen_bundles(bundles: DataFrame, keep_body: bool = False) -> DataFrame:
     """Split bundles into sections and judge each as a whole.
 
     ``outcome`` is the first that applies of 'unreadable', 'missing_section', 'bad_record' and
-    'loaded'. For a refused bundle, ``reason`` says what is wrong and where.
+    'loaded'. For a refused bundle, ``reason`` says what is wrong and where. ``file_path`` is
+    null unless the bundle is a file of its own.
     """
     absent = ", ".join(f"if({table.name} IS NULL, '{table.section}', NULL)" for table in RAW_TABLES)
     verdict = f"""
@@ -116,6 +120,8 @@ def screen_bundles(bundles: DataFrame, keep_body: bool = False) -> DataFrame:
                  violations[0].violation, violations[0].table_name, violations[0].record_index,
                  violations[0].column_name, size(violations)) AS reason)
              ELSE struct('{LOADED}' AS outcome, string(NULL) AS reason) END"""
+    if "file_path" not in bundles.columns:
+        bundles = bundles.withColumn("file_path", F.expr("string(NULL)"))
     sections = split_sections(bundles, keep_body=keep_body)
     return (
         with_violations(sections)

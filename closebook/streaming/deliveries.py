@@ -15,6 +15,7 @@ from closebook.operators.merge import dedupe_first_wins, dedupe_last_wins
 from closebook.sources.bundles import (
     ARRIVAL_ORDER,
     LOADED,
+    VERDICT_COLUMNS,
     delivered_records,
     screen_bundles,
     section_records,
@@ -36,12 +37,7 @@ def ingest_bundles(bundles: DataFrame, warehouse: Warehouse) -> None:
     """Quarantine the refused bundles, body and all, and keep the first record of each line id."""
     is_accepted = F.col("outcome") == LOADED
     judged = screen_bundles(bundles, keep_body=True).select(
-        "bundle_id",
-        "received_at",
-        "outcome",
-        "reason",
-        F.when(~is_accepted, F.col("body")).alias("body"),
-        LEDGER.name,
+        *VERDICT_COLUMNS, F.when(~is_accepted, F.col("body")).alias("body"), LEDGER.name
     )
     with materialized(judged) as screened:
         warehouse.append(REFUSED_BUNDLES, screened.where(~is_accepted).drop(LEDGER.name))

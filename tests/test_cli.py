@@ -50,3 +50,8 @@ def test_sql_sees_what_a_job_has_stored(spark, make_source, target, capsys):
     statement = "SELECT upper(min(name)) FROM crm_customer_history"
     assert cli.main(["sql", target, statement], spark) == 0
     assert "CLOSED LODGE" in capsys.readouterr().out
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert cli.main(["pnl_headline", str(tmp_path)], spark) == cli.EXIT_MISSING_TABLE
+    assert capsys.readouterr().err == f"No table ledger in {tmp_path}\n"

@@ -134,3 +134,12 @@ def test_a_straggler_is_loaded_without_repeating_later_bundles(spark, make_sourc
     load.run_load_bundles(spark, source, target)
     rates = Warehouse(spark, target).read("fx_rates").collect()
     assert sorted(row.rate_to_eur for row in rates) == [1, 2, 3]
+
+
+def test_a_refused_file_is_named(spark, tmp_path, target):
+    # The damage to this document is made up for the test.
+    file = tmp_path / "cut-off.json"
+    file.write_text('{"ledger": ')
+    load.run_load_bundles(spark, f"json:{file}", target)
+    (refused,) = load.refused_bundles(Warehouse(spark, target).read(load.LOAD_LOG)).collect()
+    assert refused.file_path.endswith(str(file)) and refused.outcome == "unreadable"

@@ -1,5 +1,6 @@
 """Streams give the same tables in any order and batching, and across stops at the worst moments."""
 
+import json
 import random
 from collections.abc import Callable
 from pathlib import Path
@@ -12,7 +13,7 @@ from closebook.operators import joins
 from closebook.sources.schemas import JOURNALS
 from closebook.streaming import deliveries, journals, ledger
 from tests import brute_force
-from tests.samples import land, write_source
+from tests.samples import document, land, write_source
 from tests.support import assert_same_rows, defined_rows, rows_of
 
 
@@ -106,6 +107,14 @@ def test_ingesting_in_one_batch(spark, sample):
     assert_same_rows(rows_of(ingested), expected)
 
 
+def test_ingesting_json_files_one_at_a_time(spark, tmp_path):
+    for number, ids in enumerate(["ab", "bc"]):
+        body = document(ledger=[{"id": id} for id in ids])
+        (tmp_path / f"{number}.json").write_text(json.dumps(body, indent=2))
+    ingested = deliveries.run_stream_bundle_ingest(spark, f"json:{tmp_path}", files_per_batch=1)
+    assert sorted(row.id for row in ingested.collect()) == ["a", "b", "c"]
+
+
 def test_restating_in_one_batch(spark, sample, tmp_path):
     totals = deliveries.run_stream_status_restatement(spark, sample.source)
     assert_same_rows(rows_of(totals), restated_trend(sample.tables, tmp_path))
