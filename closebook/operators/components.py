@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import join_lookup
 from closebook.sources.scratch import materialize
 
 
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = links.selectExpr("node", "node AS component").limit(0)
     for move in reversed(moves):
         onward = components.withColumnRenamed("node", "target")
-        components = move.join(onward, "target", "left").selectExpr(
+        components = join_lookup(move, onward, "target").selectExpr(
             "node", "coalesce(component, target) AS component"
         )
     return components
@@ -45,6 +46,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
+    """Each linked ``node`` with the ``target`` that it moves to in this step."""
+
     # Nested, so that it travels to the executors by value and they need no copy of this package.
     def offer_targets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -52,6 +55,7 @@ def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
             hashes = np.concatenate([batch["node_hash"], batch["other_hash"]])
             nodes = pd.Index(ends[np.argsort(hashes)]).unique()
             one, other = np.split(nodes.get_indexer(ends), 2)
+            # Union-find on whole arrays. Nodes are numbered by hash, so a root has the smallest.
             root = np.arange(len(nodes))
             while (root[one] != root[other]).any():
                 lower, higher = np.sort([root[one], root[other]], axis=0)
@@ -69,6 +73,8 @@ def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _apply_moves(links: DataFrame, moves: DataFrame) -> DataFrame:
-    for _end in ("node", "other"):
-        links = links.join(moves, "node").selectExpr("other AS node", "target AS other")
-    return links
+    moved = links
+    for end in ("node", "other"):
+        targets = moves.selectExpr(f"node AS {end}", f"target AS {end}_target")
+        moved = join_lookup(moved, targets, end, "inner", origin=links)
+    return moved.selectExpr("node_target AS node", "other_target AS other")

@@ -15,27 +15,25 @@ from closebook.sources.schemas import ACCOUNTS, JOURNALS, LEDGER, LEDGER_PARENTS
 
 def repeated_values(books: Books) -> DataFrame:
     """Every value that occurs more than once in a column that should identify a row."""
-    values = union_all(
-        books.raw(table).selectExpr(
-            f"'{table.name}' AS model",
+    checked = [(table.name, books.raw(table), name) for table, name in suite.IDENTIFYING_COLUMNS]
+    checked.append((suite.LINES, books.lines, "ledger_id"))
+    return union_all(
+        checks.check_unique(rows, column).selectExpr(
+            f"'{model}' AS model",
             f"'{column}' AS column_name",
-            f"{_as_plain_text(table, column)} AS repeated_value",
+            f"{_as_plain_text(rows, column)} AS repeated_value",
+            "row_count",
         )
-        for table, column in suite.IDENTIFYING_COLUMNS
+        for model, rows, column in checked
     )
-    lines = books.lines.selectExpr(
-        f"'{suite.LINES}' AS model", "'ledger_id' AS column_name", "ledger_id AS repeated_value"
-    )
-    keys = ["repeated_value", "column_name", "model"]
-    repeated = checks.repeated_keys(values.unionByName(lines).dropna(), keys)
-    return repeated.select(*values.columns, "row_count")
 
 
-def _as_plain_text(table: Table, column: str) -> str:
-    if any(field.name == column and field.type == "double" for field in table.fields):
-        whole = f"try_cast({column} AS decimal(38, 0))"
-        return f"if({column} = {whole}, string({whole}), string({column}))"
-    return f"string({column})"
+def _as_plain_text(rows: DataFrame, column: str) -> str:
+    """SQL for a column as text, with whole numbers in plain digits."""
+    if dict(rows.dtypes)[column] != "double":
+        return f"string({column})"
+    whole = f"try_cast({column} AS decimal(38, 0))"
+    return f"if({column} = {whole}, string({whole}), string({column}))"
 
 
 def missing_values(books: Books) -> DataFrame:

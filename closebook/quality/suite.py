@@ -30,6 +30,7 @@ from closebook.sources.schemas import (
 LINES = "lines"
 MART = "mart"
 
+# The only values that a journal's status and an account's type may have.
 JOURNAL_STATUSES = ("posted", "unposted", "error")
 ACCOUNT_TYPES = ("Revenue", "Expense", "Asset", "Liability")
 

@@ -33,7 +33,9 @@ def land(source: Path | str, name: str, rows: list[dict]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema((field.name, _ARROW_TYPES[field.type]) for field in TABLES[name].fields)
     number = len(list(folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{number:03d}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_landing")
+    (folder / "_landing").rename(folder / f"part-{number:03d}.parquet")
 
 
 def write_source(source: Path, tables: Tables) -> str:

@@ -1,6 +1,7 @@
 """The command line."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,11 @@ def test_the_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_guide_explains_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in guide] == []
+
+
 def test_a_job_that_stores_something_needs_a_target(capsys):
     with pytest.raises(SystemExit):
         cli.main(["pnl_monthly", "somewhere"])

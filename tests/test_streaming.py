@@ -2,7 +2,9 @@
 
 import json
 import random
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from closebook.operators import joins
 from closebook.sources.schemas import JOURNALS
 from closebook.streaming import deliveries, journals, ledger
 from tests import brute_force
-from tests.samples import document, land, write_source
+from tests.samples import document, land, line, write_source
 from tests.support import assert_same_rows, defined_rows, rows_of
 
 
@@ -128,6 +130,27 @@ def test_a_stream_may_start_before_anything_has_landed(spark, awkward, tmp_path,
     assert_same_rows(rows_of(weeks), defined_rows("stream_journal_activity", awkward.source))
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, make_source, target):
+    def wait_for_commits(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, target).version < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    source = make_source(ledger=[line("first", 1.0)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ledger.run_stream_pnl_monthly, spark, source, target, "1 second")
+        try:
+            wait_for_commits(1)
+            land(source, "ledger", [line("second", 2.0)])
+            wait_for_commits(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert [row.revenue_eur for row in running.result().collect()] == [3.0]
+
+
 def test_tables_without_their_checkpoint_are_not_continued(spark, awkward, target):
     copied = Warehouse(spark, target)
     copied.marks["journal_activity.last_batch"] = 5
