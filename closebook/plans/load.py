@@ -18,7 +18,7 @@ from closebook.plans.raw_tables import append_new_keys, copy_absent_tables, for_
 from closebook.sources.bundles import (
     ARRIVAL_ORDER,
     LOADED,
-    VERDICT_COLUMNS,
+    OUTCOME_COLUMNS,
     is_empty_record,
     screen_bundles,
     section_records,
@@ -86,14 +86,14 @@ def _log_entries(screened: DataFrame, inserted: DataFrame) -> DataFrame:
                        AS skipped_empty)"""
         for table in RAW_TABLES
     )
-    verdicts = screened.selectExpr(*VERDICT_COLUMNS, f"array({sections}) AS sections")
+    outcomes = screened.selectExpr(*OUTCOME_COLUMNS, f"array({sections}) AS sections")
     counts = inserted.groupBy("bundle_id").agg(F.count("*").alias("inserted_rows"))
-    return verdicts.join(counts, "bundle_id", "left").fillna({"inserted_rows": 0})
+    return outcomes.join(counts, "bundle_id", "left").fillna({"inserted_rows": 0})
 
 
 def refused_bundles(log: DataFrame) -> DataFrame:
     """The bundles of a load log that added nothing, each with its reason."""
-    return log.where(F.col("outcome") != LOADED).select(*VERDICT_COLUMNS)
+    return log.where(F.col("outcome") != LOADED).select(*OUTCOME_COLUMNS)
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

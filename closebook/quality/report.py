@@ -34,7 +34,7 @@ class ChecksFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class ColumnCheck:
-    """A check that judges the distinct values of one column.
+    """A check that examines the distinct values of one column.
 
     ``looks_at`` is a SQL condition that picks rows. ``failures`` is SQL for what each of their
     values adds to the result, given its ``row_count`` and whether it is a key ``in_parent``.

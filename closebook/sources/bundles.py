@@ -20,7 +20,7 @@ ARRIVAL_ORDER = ("received_at", "bundle_id", "record_index")
 LOADED = "loaded"
 
 # What screening says about a bundle: which one it is, and what is to become of it.
-VERDICT_COLUMNS = ("bundle_id", "received_at", "file_path", "outcome", "reason")
+OUTCOME_COLUMNS = ("bundle_id", "received_at", "file_path", "outcome", "reason")
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -102,14 +102,14 @@ def with_violations(sections: DataFrame) -> DataFrame:
 
 
 def screen_bundles(bundles: DataFrame, keep_body: bool = False) -> DataFrame:
-    """Split bundles into sections and judge each as a whole.
+    """Split bundles into sections and accept or refuse each as a whole.
 
     ``outcome`` is the first that applies of 'unreadable', 'missing_section', 'bad_record' and
     'loaded'. For a refused bundle, ``reason`` says what is wrong and where. ``file_path`` is
     null unless the bundle is a file of its own.
     """
     absent = ", ".join(f"if({table.name} IS NULL, '{table.section}', NULL)" for table in RAW_TABLES)
-    verdict = f"""
+    decision = f"""
         CASE WHEN NOT is_object
              THEN struct('unreadable' AS outcome, 'not exactly one JSON object' AS reason)
              WHEN absent != ''
@@ -126,8 +126,8 @@ def screen_bundles(bundles: DataFrame, keep_body: bool = False) -> DataFrame:
     return (
         with_violations(sections)
         .withColumn("absent", F.expr(f"concat_ws(', ', {absent})"))
-        .withColumn("verdict", F.expr(verdict))
-        .selectExpr(*sections.columns, "verdict.*")
+        .withColumn("decision", F.expr(decision))
+        .selectExpr(*sections.columns, "decision.*")
     )
 
 

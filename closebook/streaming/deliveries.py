@@ -15,7 +15,7 @@ from closebook.operators.merge import dedupe_first_wins, dedupe_last_wins
 from closebook.sources.bundles import (
     ARRIVAL_ORDER,
     LOADED,
-    VERDICT_COLUMNS,
+    OUTCOME_COLUMNS,
     delivered_records,
     screen_bundles,
     section_records,
@@ -36,10 +36,10 @@ RESTATED_TOTALS = "restated_monthly_totals"
 def ingest_bundles(bundles: DataFrame, warehouse: Warehouse) -> None:
     """Quarantine the refused bundles, body and all, and keep the first record of each line id."""
     is_accepted = F.col("outcome") == LOADED
-    judged = screen_bundles(bundles, keep_body=True).select(
-        *VERDICT_COLUMNS, F.when(~is_accepted, F.col("body")).alias("body"), LEDGER.name
+    outcomes = screen_bundles(bundles, keep_body=True).select(
+        *OUTCOME_COLUMNS, F.when(~is_accepted, F.col("body")).alias("body"), LEDGER.name
     )
-    with materialized(judged) as screened:
+    with materialized(outcomes) as screened:
         warehouse.append(REFUSED_BUNDLES, screened.where(~is_accepted).drop(LEDGER.name))
         _keep_earliest(section_records(screened.where(is_accepted), LEDGER), warehouse)
 
