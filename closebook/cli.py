@@ -33,6 +33,7 @@ _OPTIONS = {
     "max_records": {"type": int, "help": "most records in one file"},
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "files_per_batch": {"type": int, "help": "most files between two commits"},
+    "recheck": {"action": "store_true", "help": "first release quarantined rows that now pass"},
 }
 
 

@@ -36,8 +36,8 @@ LOAD_LOG = "load_log"
 def load_deliveries(warehouse: Warehouse, bundles: DataFrame) -> None:
     """Load the bundles that the log does not know yet, log each one's outcome, and commit."""
     if LOAD_LOG in warehouse:
-        bundles = _unlogged(bundles, warehouse.read(LOAD_LOG))
-        if bundles is None:
+        bundles = waiting_bundles(bundles, warehouse.read(LOAD_LOG))
+        if bundles.isEmpty():
             return
     # Bodies are parsed once. Each table then reads only its own column of the result.
     with materialized(screen_bundles(bundles)) as screened:
@@ -48,8 +48,8 @@ def load_deliveries(warehouse: Warehouse, bundles: DataFrame) -> None:
         logger.warning("Refused %d bundles; see %s at %s", refused, LOAD_LOG, warehouse.location)
 
 
-def _unlogged(bundles: DataFrame, log: DataFrame) -> DataFrame | None:
-    """The bundles that the log does not know, or None if there are none.
+def waiting_bundles(bundles: DataFrame, log: DataFrame) -> DataFrame:
+    """The bundles that a load log does not know.
 
     The search reads no bodies. They are then read only from the first waiting bundle's arrival on,
     and since few of those bundles are in the log, leaving them out seldom takes a shuffle.
@@ -57,7 +57,7 @@ def _unlogged(bundles: DataFrame, log: DataFrame) -> DataFrame | None:
     arrivals = bundles.select("bundle_id", "received_at")
     (since,) = unseen_keys(arrivals, log, "bundle_id").agg(F.min("received_at")).first()
     if since is None:
-        return None
+        return bundles.limit(0)
     is_recent = F.col("received_at") >= wall_clock(since)
     logged = materialize(arrivals.where(is_recent).join(log, "bundle_id", "left_semi"))
     return bundles.where(is_recent).join(broadcast_if_small(logged), "bundle_id", "left_anti")

@@ -11,10 +11,11 @@ from closebook.books import Books
 from closebook.functions.money import total
 from closebook.operators.mart import net
 from closebook.operators.merge import union_all, unseen_keys
-from closebook.plans.load import first_records
+from closebook.plans.load import LOAD_LOG, first_records, waiting_bundles
 from closebook.sources.bundles import LOADED, screen_bundles
 from closebook.sources.schemas import BUNDLES, Table
 from closebook.sources.scratch import materialize
+from closebook.sources.tables import Source
 
 
 def as_if_loaded(books: Books, bundles: DataFrame) -> Books:
@@ -49,5 +50,6 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
 def run_delivery_impact(spark: SparkSession, source: str) -> DataFrame:
     """How loading the waiting deliveries would move each entity's monthly result."""
     books = Books.read(spark, source)
-    loaded = as_if_loaded(books, books.raw(BUNDLES))
+    bundles, log = books.raw(BUNDLES), Source(spark, source).committed(LOAD_LOG)
+    loaded = as_if_loaded(books, bundles if log is None else waiting_bundles(bundles, log))
     return compare_months(books.weighted_pnl_lines, loaded.weighted_pnl_lines)

@@ -83,31 +83,31 @@ def retired_master_data_usage(books: Books) -> DataFrame:
     return pnl_by(affected, ["issue", "pnl_month"], ledger_lines())
 
 
-def amount_outliers(posted: DataFrame, min_rows: int = 20, max_score: float = 20) -> DataFrame:
-    """Rows more than ``max_score`` median deviations from their account and currency's median.
+def amount_outliers(
+    ledger: DataFrame, journals: DataFrame, min_rows: int = 20, max_score: float = 20
+) -> DataFrame:
+    """Posted raw rows over ``max_score`` median deviations from the median of their kind.
 
-    Medians, unlike means, are not dragged along by the very mistakes that are sought. Groups
-    under ``min_rows`` rows, or without any spread, flag nothing.
+    A kind is an account and a currency. Medians, unlike means, are not dragged along by the very
+    mistakes that are sought. Kinds with under ``min_rows`` rows, or no spread, flag nothing.
     """
     keys = ["account_code", "currency"]
-    amounts = materialize(
-        posted.selectExpr(
-            "ledger_id",
-            "gl_account_id AS account_code",
-            "transaction_currency AS currency",
-            "amount_original_currency AS amount",
-        ).dropna()
-    )
+    rows = ledger.selectExpr("id AS ledger_id", "journal_id", *keys, "amount")
+    rows = rows.dropna(subset=[*keys, "amount"])
+    # The medians need no ids, so those are shuffled only for the few rows that stand out.
+    amounts = materialize(posted_lines(rows, journals).select(*keys, "amount"))
     medians = exact_medians(amounts, keys, F.col("amount"), "median_amount")
-    large_groups = medians.where(F.col("group_size") >= min_rows).drop("group_size")
-    centred = amounts.join(broadcast_if_small(large_groups), keys)
+    medians = broadcast_if_small(medians.where(F.col("group_size") >= min_rows).drop("group_size"))
     deviation = F.expr("abs(amount - median_amount)")
-    spreads = exact_medians(centred, keys, deviation, "median_deviation")
-    return (
-        centred.join(broadcast_if_small(spreads), keys)
+    spreads = exact_medians(amounts.join(medians, keys), keys, deviation, "median_deviation")
+    outliers = materialize(
+        rows.join(medians, keys)
+        .join(broadcast_if_small(spreads), keys)
         .withColumn("score", F.expr("try_divide(amount - median_amount, median_deviation)"))
         .where(F.abs("score") > max_score)
-        .select("ledger_id", *keys, "amount", "median_amount", "median_deviation", "score")
+    )
+    return posted_lines(outliers, journals).select(
+        "ledger_id", *keys, "amount", "median_amount", "median_deviation", "score"
     )
 
 
@@ -187,7 +187,8 @@ def run_retired_master_data_usage(spark: SparkSession, source: str) -> DataFrame
 
 def run_amount_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Posted amounts that are out of all proportion for their account and currency."""
-    return amount_outliers(Books.read(spark, source).posted)
+    books = Books.read(spark, source)
+    return amount_outliers(books.raw(LEDGER), books.journals)
 
 
 def run_monetary_unit_sample(spark: SparkSession, source: str) -> DataFrame:

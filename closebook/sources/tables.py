@@ -46,13 +46,15 @@ class Source:
       :data:`FILE_FORMATS`;
     * the target of a load job, of which all tables are read as of the same commit;
     * ``catalog:<namespace>``, for tables in Spark's catalog, which may also front a database;
-    * ``json:<path>``, for deliveries in files of one bundle each. It has no other table.
+    * ``json:<path>``, for deliveries in files of one bundle each;
+    * ``<one of the first three>,json:<path>``, for tables together with such deliveries.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = str(location).rstrip("/")
-        self.only_deliveries = self.location.startswith(JSON_PREFIX)
+        tables, _, self._delivery_files = f",{location}".partition(f",{JSON_PREFIX}")
+        self.location = tables.removeprefix(",").rstrip("/")
+        self.only_deliveries = not self.location
         self.namespace = self._folder = self._warehouse = None
         if self.location.startswith(CATALOG_PREFIX):
             self.namespace = self.location.removeprefix(CATALOG_PREFIX)
@@ -71,10 +73,10 @@ class Source:
 
     def scan(self, table: Table) -> DataFrame:
         """Read one declared table."""
+        if table == BUNDLES and self._delivery_files:
+            return read_bundle_files(self.spark.read, self._delivery_files)
         if self.namespace:
             return conform_schema(self.spark.table(f"{self.namespace}.{table.name}"), table.fields)
-        if self.only_deliveries:
-            return read_bundle_files(self.spark.read, self._delivery_files(table))
         if (loaded := self.committed(table.name)) is not None:
             return loaded.selectExpr(*table.columns)
         return self._read_files(self.spark.read, table)
@@ -84,13 +86,15 @@ class Source:
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self.only_deliveries:
-            return read_bundle_files(reader, self._delivery_files(table))
+        if table == BUNDLES and self._delivery_files:
+            return read_bundle_files(reader, self._delivery_files)
         if self.namespace or table.name in self.committed_names:
             raise ValueError(f"{self.location} is not a folder in which files land")
         return self._read_files(reader, table)
 
     def _read_files(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
+        if self.only_deliveries:
+            raise FileNotFoundError(f"No table {table.name} in a source of deliveries only")
         found = (suffix for suffix in FILE_FORMATS if f"{table.name}.{suffix}" in self._folder)
         if (suffix := next(found, None)) is None:
             raise FileNotFoundError(f"No table {table.name} in {self.location}")
@@ -104,8 +108,3 @@ class Source:
         # A cast knows more spellings than the CSV reader does, such as 't' for true.
         as_text = ", ".join(f"{column} string" for column in table.columns)
         return conform_schema(reader.schema(as_text).load(f"{self.location}/{name}"), table.fields)
-
-    def _delivery_files(self, table: Table) -> str:
-        if table != BUNDLES:
-            raise ValueError(f"{self.location} holds deliveries; load them to get {table.name}")
-        return self.location.removeprefix(JSON_PREFIX)

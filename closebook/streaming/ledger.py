@@ -62,6 +62,13 @@ def route_by_faults(flagged: DataFrame, warehouse: Warehouse) -> None:
         warehouse.append(QUARANTINED_ROWS, rows.where(is_faulty))
 
 
+def recheck_quarantine(warehouse: Warehouse, books: Books) -> None:
+    """Test the quarantined rows again, and release those whose journal, code or rate has come."""
+    held = warehouse.read(QUARANTINED_ROWS)
+    warehouse.replace(QUARANTINED_ROWS, held.limit(0))
+    route_by_faults(flag_faults(books.replacing(LEDGER, held.drop(*FAULTS))), warehouse)
+
+
 def release_posted_lines(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> None:
     """Match new and waiting lines with all headers seen, and release those that are posted.
 
@@ -105,8 +112,15 @@ def run_stream_ledger_quality(
     target: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    recheck: bool = False,
 ) -> DataFrame:
-    """Sort ledger rows into clean and faulty ones as they land, and return the faults."""
+    """Sort ledger rows into clean and faulty ones as they land, and return the faults.
+
+    With ``recheck``, the rows that earlier runs quarantined are tested again first.
+    """
+    if recheck and QUARANTINED_ROWS in (stored := Warehouse(spark, target)):
+        recheck_quarantine(stored, Books.read(spark, source))
+        stored.commit()
 
     def route(rows: DataFrame, warehouse: Warehouse) -> None:
         books = Books.read(rows.sparkSession, source).replacing(LEDGER, rows)

@@ -9,11 +9,15 @@ can split a hot key, and what must be remembered lies in tables that analysts ca
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closebook.sources.folders import Folder
 from closebook.sources.warehouse import Warehouse, empty_frame
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 8
+
 
 def apply_stream(
     name: str,
@@ -47,13 +51,13 @@ def apply_stream(
         warehouse.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{checkpoints.location}/{name}")
         .trigger(**trigger)
-        .start()
     )
+    query = _start_with_small_state(spark, writer) if output_mode == "complete" else writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -62,3 +66,17 @@ def apply_stream(
         # Nothing has landed yet. An empty batch still creates the tables.
         commit_batch(empty_frame(spark, stream.schema), -1)
     return Warehouse(spark, location)
+
+
+def _start_with_small_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start an aggregation whose whole result is small enough to be handed over in every batch.
+
+    A stream keeps one state store per shuffle partition of the moment it starts, and saves each in
+    every batch. The thousands of partitions that suit the ledger would nearly all be empty.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

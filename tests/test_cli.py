@@ -1,13 +1,14 @@
 """The command line."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
 
-from closebook import cli
+from closebook import Books, cli
 from closebook.jobs import all_jobs
-from tests.samples import clean_tables
+from tests.samples import clean_tables, document, line
 
 
 def test_the_help_lists_every_job(capsys):
@@ -61,3 +62,31 @@ def test_sql_sees_what_a_job_has_stored(spark, make_source, target, capsys):
 def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
     assert cli.main(["pnl_headline", str(tmp_path)], spark) == cli.EXIT_MISSING_TABLE
     assert capsys.readouterr().err == f"No table ledger in {tmp_path}\n"
+
+
+def test_two_days_of_deliveries(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name: str, **sections: list[dict]) -> None:
+        (inbox / name).write_text(json.dumps(document(**sections), default=str))
+
+    def run(job: str, source: str) -> None:
+        assert cli.main([job, source, "--target", target], spark) == 0
+
+    def revenue() -> float:
+        return sum(row.revenue_eur for row in Books.read(spark, target).mart.collect())
+
+    deliver("monday.json", **clean_tables())
+    run("bundles_to_pnl", f"json:{inbox}")
+    assert revenue() == 209
+
+    now_posted = {"journal_id": "JU", "status": "posted"}
+    deliver("tuesday.json", ledger=[line("new", 1.0)], journal_entries=[now_posted])
+    impact = all_jobs()["delivery_impact"](spark, f"{target},json:{inbox}")
+    assert sum(row.revenue_change_eur for row in impact.collect()) == 1
+    run("load_new_keys", f"json:{inbox}")
+    run("upsert_journal_entries", f"json:{inbox}")
+    assert revenue() == 209
+    run("gated_build", target)
+    assert revenue() == 209 + 1 + 500

@@ -77,6 +77,16 @@ def test_each_row_is_either_clean_or_quarantined(spark, awkward, target, run_rou
     assert_same_rows(rows_of(Warehouse(spark, target).read(ledger.CLEAN_ROWS)), clean)
 
 
+def test_a_recheck_releases_rows_whose_journal_has_come(spark, make_source, target):
+    source = make_source(ledger=[line("sound"), line("early", journal_id="J9"), line("bad", None)])
+    assert ledger.run_stream_ledger_quality(spark, source, target).count() == 2
+    land(source, "journal_entries", [{"journal_id": "J9"}])
+    faults = ledger.run_stream_ledger_quality(spark, source, target, recheck=True)
+    assert [row.ledger_id for row in faults.collect()] == ["bad"]
+    clean = Warehouse(spark, target).read(ledger.CLEAN_ROWS)
+    assert sorted(row.id for row in clean.collect()) == ["early", "sound"]
+
+
 def test_lines_wait_only_until_their_header_arrives(spark, awkward, target, run_roughly):
     released = run_roughly(ledger.run_stream_posted_lines, "ledger", "journal_entries")
     assert_same_rows(rows_of(released), defined_rows("stream_posted_lines", awkward.source))
