@@ -7,6 +7,8 @@ wild input. So each amount is split into whole units and whole billionths. Both
 doubles add without error up to 2**53, and beyond that they are no worse than a plain sum.
 """
 
+import sys
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -39,6 +41,15 @@ def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
     return F.coalesce(exact_sum(amount, over), F.lit(0.0))
 
 
+def rounding_noise(gross: Column) -> Column:
+    """How far two exact sums of the same amounts can lie apart if one went through subtotals.
+
+    ``gross`` is the sum of the absolute amounts. Each subtotal is rounded to a double once. Beyond
+    2**53 every addition rounds as well.
+    """
+    return gross * F.when(gross < 2**53, 2 * sys.float_info.epsilon).otherwise(1e-10)
+
+
 def in_billionths(amount: Column | str) -> Column:
     """The amount as a whole number of billionths, for arithmetic that must hit exact boundaries."""
     units, billionths = _split(amount)

@@ -52,22 +52,12 @@ def describe_rows(books: Books) -> DataFrame:
 
 def ledger_anomaly_scores(described: DataFrame) -> DataFrame:
     """Each row's ``anomaly_score``, its most surprising trait, and that trait's part of it."""
-    contexts = [
-        f"{_fingerprint(name, context)} AS {name}_context" for name, (context, _) in TRAITS.items()
-    ]
-    values = [
-        f"{_fingerprint(name, context + value)} AS {name}"
-        for name, (context, value) in TRAITS.items()
-    ]
-    rows = materialize(described.selectExpr("ledger_id", *contexts, *values))
-
-    cells = ", ".join(f"{name}_context, {name}" for name in TRAITS)
-    counts = (
-        rows.selectExpr(f"stack({len(TRAITS)}, {cells}) AS (context, value)")
-        .groupBy("context", "value")
-        .count()
-    )
-    commonest = F.max("count").over(Window.partitionBy("context"))
+    keys = [f"{_trait_key(name)} AS {name}" for name in TRAITS]
+    rows = materialize(described.selectExpr("ledger_id", *keys))
+
+    counts = rows.select(F.explode(F.array(*TRAITS)).alias("value")).groupBy("value").count()
+    context = Window.partitionBy(F.shiftright("value", 32))
+    commonest = F.max("count").over(context)
     surprise = F.log2(commonest / F.col("count"))
     model = broadcast_if_small(materialize(counts.select("value", surprise.alias("bits"))))
 
@@ -82,10 +72,15 @@ def ledger_anomaly_scores(described: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(trait: str, parts: list[str]) -> str:
-    """SQL for one number that stands for the parts. The hash skips nulls, so they are flagged."""
-    arguments = [f"'{trait}'", *parts, *(f"isnull({part})" for part in parts)]
-    return f"xxhash64({', '.join(arguments)})"
+def _trait_key(trait: str) -> str:
+    """SQL for one number per row: a hash of the trait's context above a hash of its value."""
+
+    def hashed(parts: list[str]) -> str:
+        # The hash skips nulls, so they are flagged.
+        return f"bigint(hash({', '.join(f'{part}, isnull({part})' for part in parts)}))"
+
+    context, value = TRAITS[trait]
+    return f"shiftleft({hashed([repr(trait), *context])}, 32) + pmod({hashed(value)}, {2**32})"
 
 
 def run_ledger_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -1,17 +1,13 @@
 """Single data checks. Each returns what is wrong, so no rows is a pass, or one row of totals."""
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.money import exact_sum, total
+from closebook.functions.money import exact_sum, rounding_noise
 from closebook.operators.lines import pnl_lines, posted_lines
 
-# The relative error of holding each cell of the mart, and then both totals, in a double.
-_DOUBLE_PRECISION = 2 * sys.float_info.epsilon
-
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key combinations on more than one row, with their ``row_count``. Null equals null."""
@@ -84,7 +80,7 @@ def check_reconciliation(lines: DataFrame, mart: DataFrame) -> DataFrame:
     totals = booked.unionByName(reported, allowMissingColumns=True).agg(
         exact_sum("booked").alias("expected"),
         exact_sum("reported").alias("actual"),
-        (total(F.abs("reported")) * _DOUBLE_PRECISION).alias("noise"),
+        rounding_noise(F.sum(F.abs("reported"))).alias("noise"),
     )
     return totals.selectExpr(
         "round(expected, 2) AS expected_total_eur",

@@ -51,3 +51,10 @@ def test_a_total_on_half_a_cent_reconciles(spark, make_source, many_partitions,
     source = make_source(ledger=ledger, fx_rates=rows("fx_rates", ("2026-02", "EUR", 0.5)))
     result = findings.run_check_reconciliation(spark, source).collect()
     assert result == [(sign * 35.04, sign * 35.04, True)]
+
+
+def test_totals_too_large_for_cents_still_reconcile(spark, make_source, many_partitions):
+    amounts = [1e17, *(n * 1.37 for n in range(3000))]
+    ledger = [line(f"L{n}", amount, territory=f"T{n % 50}") for n, amount in enumerate(amounts)]
+    (result,) = findings.run_check_reconciliation(spark, make_source(ledger=ledger)).collect()
+    assert result.passed and result.actual_total_eur == pytest.approx(sum(amounts), rel=1e-12)
