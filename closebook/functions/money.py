@@ -20,6 +20,9 @@ HALF_CENT = 0.005
 # Totals that agree to this many decimals rank as equal.
 RANK_DECIMALS = 6
 
+# In billionths, a trillion amounts of this size still fit a decimal with room to spare.
+_MAX_UNSCALED = 1e13
+
 
 def _split(amount: Column | str) -> tuple[Column, Column]:
     amount = F.col(amount) if isinstance(amount, str) else amount
@@ -50,7 +53,10 @@ def rounding_noise(gross: Column) -> Column:
     return gross * F.when(gross < 2**53, 2 * sys.float_info.epsilon).otherwise(1e-10)
 
 
-def in_billionths(amount: Column | str) -> Column:
-    """The amount as a whole number of billionths, for arithmetic that must hit exact boundaries."""
-    units, billionths = _split(amount)
-    return units.cast("decimal(26,0)") * BILLION + billionths.cast("int")
+def as_weight(amount: str, largest: float) -> Column:
+    """A positive amount as a whole number, for arithmetic that must hit exact boundaries.
+
+    It counts billionths, unless the ``largest`` amount is so absurd that those could overflow.
+    """
+    units, billionths = _split(F.col(amount) / max(largest / _MAX_UNSCALED, 1.0))
+    return F.greatest(units.cast("decimal(26,0)") * BILLION + billionths.cast("int"), F.lit(1))

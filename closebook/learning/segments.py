@@ -31,7 +31,10 @@ def customer_segments(weighted: DataFrame, segments: int = 5, seed: int = 1) ->
     point = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     cell = F.array(*(F.rint(coordinate / _GRID) * _GRID for coordinate in point))
     cells = count_patterns(customers.select(cell.alias("cell")), ["cell"])
-    k_means = KMeans(k=segments, seed=seed, weightCol="weight", tol=_GRID / 10, maxIter=50)
+    # Unlike the default solver, this one copes with fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, seed=seed, weightCol="weight", tol=_GRID / 10, maxIter=50, solver="row"
+    )
     model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
 
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from closebook.functions.money import as_weight
 from closebook.operators.joins import broadcast_if_small
 from closebook.sources.scratch import materialize
 
@@ -30,25 +31,31 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return materialize(rows.orderBy(*order).withColumn("slice", slice_number))
 
 
+def with_weights(sliced: DataFrame, amount: str) -> DataFrame:
+    """Add ``weight``, a whole number in proportion to a positive amount, which adds up exactly."""
+    (largest,) = sliced.agg(F.max(amount)).first()
+    return sliced.withColumn("weight", as_weight(amount, largest or 0.0))
+
+
 def with_running_total(
-    rows: DataFrame,
+    sliced: DataFrame,
     order: Sequence[Column | str],
     amount: str,
     wanted_slices: Column | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` from 1, the ``running_total`` through it and the ``grand_total``.
 
-    ``order`` must have no ties and ``amount`` no nulls. A caller that looks for a few places on
-    the curve can skip the other slices with ``wanted_slices``, a condition on ``grand_total`` and
-    the running totals ``slice_start`` and ``slice_end``.
+    The rows come from :func:`cut_into_slices` with the same ``order``, which must have no ties.
+    ``amount`` must have no nulls. A caller that looks for a few places on the curve can skip the
+    other slices with ``wanted_slices``, a condition on ``grand_total`` and the running totals
+    ``slice_start`` and ``slice_end``.
     """
-    sliced = cut_into_slices(rows, order)
     slices = _slice_offsets(sliced, amount)
     if wanted_slices is not None:
         slices = slices.where(wanted_slices)
     within = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.join(broadcast_if_small(materialize(slices)), "slice").select(
-        *rows.columns,
+        *sliced.drop("slice").columns,
         (F.col("rows_before") + F.row_number().over(within)).alias("position"),
         (F.col("slice_start") + F.sum(amount).over(within)).alias("running_total"),
         "grand_total",

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.books import Books
-from closebook.functions.money import in_billionths
 from closebook.operators.dimensions import attach_dimension
 from closebook.operators.joins import broadcast_if_small, join_lookup
 from closebook.operators.lines import classify_accounts, pnl_lines, posted_lines
 from closebook.operators.mart import ledger_lines, pnl_by
 from closebook.operators.medians import exact_medians
-from closebook.operators.ordered import with_running_total
+from closebook.operators.ordered import cut_into_slices, with_running_total, with_weights
 from closebook.operators.weighted import crm_record_counts, weigh_lines
 from closebook.sources.schemas import ENTITIES, IX_CODES, LEDGER
 from closebook.sources.scratch import materialize
@@ -118,25 +117,21 @@ def monetary_unit_sample(weighted: DataFrame, points: int = SAMPLE_POINTS) -> Da
     line is drawn for each part whose middle it covers. Positions are whole numbers, so the same
     ledger always gives the same sample.
     """
-    values = (
-        weighted.selectExpr(
-            "ledger_id",
-            "abs(amount_original_currency) * absolute_rate_sum * crm_copies AS value_eur",
-        )
-        .where("value_eur > 0")
-        .withColumn("length", F.greatest(in_billionths("value_eur"), F.lit(1)))
+    values = weighted.selectExpr(
+        "ledger_id", "abs(amount_original_currency) * absolute_rate_sum * crm_copies AS value_eur"
     )
+    sliced = cut_into_slices(values.where("value_eur > 0"), ["ledger_id"])
 
     def points_up_to(position: str) -> Column:
         return F.expr(f"(({position}) * {2 * points} + grand_total) div (grand_total * 2)")
 
     laid_out = with_running_total(
-        values,
+        with_weights(sliced, "value_eur"),
         ["ledger_id"],
-        "length",
+        "weight",
         wanted_slices=points_up_to("slice_end") > points_up_to("slice_start"),
     )
-    before = points_up_to("running_total - length")
+    before = points_up_to("running_total - weight")
     return laid_out.select(
         "ledger_id",
         "value_eur",

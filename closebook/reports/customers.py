@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.books import Books
-from closebook.functions.money import HALF_CENT, RANK_DECIMALS, in_billionths, total
+from closebook.functions.money import HALF_CENT, RANK_DECIMALS, total
 from closebook.functions.periods import month_number
 from closebook.operators.dimensions import attach_dimension, customer_dimension
 from closebook.operators.mart import REVENUE, is_type, pnl_by, with_margin
-from closebook.operators.ordered import with_running_total
+from closebook.operators.ordered import cut_into_slices, with_running_total, with_weights
 from closebook.reports.rankings import by_net, with_net_rank
 
 # A customer is in the first class whose percentage of revenue the larger ones have not reached.
@@ -75,9 +75,10 @@ def customer_abc_classes(weighted: DataFrame) -> DataFrame:
         .groupBy("customer_account_id")
         .agg(F.round(total("revenue_eur"), RANK_DECIMALS).alias("revenue_eur"))
         .where("revenue_eur > 0")
-        .withColumn("weight", in_billionths("revenue_eur"))
     )
-    curve = with_running_total(customers, [F.desc("revenue_eur"), "customer_account_id"], "weight")
+    order = [F.desc("revenue_eur"), "customer_account_id"]
+    sliced = with_weights(cut_into_slices(customers, order), "revenue_eur")
+    curve = with_running_total(sliced, order, "weight")
     classes = " ".join(
         f"WHEN (running_total - weight) * 100 < grand_total * {percentage} THEN '{name}'"
         for name, percentage in ABC_PERCENTAGES.items()

@@ -114,6 +114,13 @@ def test_segments_are_much_tighter_than_revenue_bands(spark, source):
     assert spread(result.segment) <= spread(bands) / 2
 
 
+@pytest.mark.parametrize("amounts, expected", [([5.0], [1]), ([5.0, 900.0, 5.0], [2, 1, 2])])
+def test_few_customers_get_few_segments(spark, make_source, amounts, expected):
+    ledger = [line(f"L{n}", amount, account_number=n) for n, amount in enumerate(amounts)]
+    customers = sorted(run_customer_segments(spark, make_source(ledger=ledger)).collect())
+    assert [row.segment for row in customers] == expected
+
+
 def test_expected_revenue_is_the_least_squares_fit(spark, generated):
     lines = pd.DataFrame(defined_rows("reported_lines", generated.source))
     billed = lines.query("account_type == 'Revenue'").dropna(subset="amount_eur")

@@ -11,7 +11,7 @@ from closebook.functions.money import exact_sum
 from closebook.operators.components import connected_components
 from closebook.operators.history import version_history
 from closebook.operators.medians import exact_medians
-from closebook.operators.ordered import with_running_total
+from closebook.operators.ordered import cut_into_slices, with_running_total
 from tests import brute_force
 
 
@@ -52,7 +52,8 @@ def test_a_running_total_carries_across_slices_and_partitions(spark, chance, man
     amounts = [chance.randrange(-5, 100) for _ in range(5000)]
     places = chance.sample(list(enumerate(amounts, start=1)), len(amounts))
     frame = spark.createDataFrame(places, "place int, amount int")
-    assert sorted(with_running_total(frame, ["place"], "amount").collect()) == [
+    sliced = cut_into_slices(frame, ["place"])
+    assert sorted(with_running_total(sliced, ["place"], "amount").collect()) == [
         (place, amount, place, so_far, sum(amounts))
         for place, (amount, so_far) in enumerate(zip(amounts, accumulate(amounts)), start=1)
     ]
