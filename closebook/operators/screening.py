@@ -5,21 +5,30 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import broadcast_if_small, join_lookup
+from closebook.operators.joins import broadcast_if_small, is_small, join_lookup
+from closebook.operators.merge import unseen_keys
 from closebook.operators.weighted import monthly_rates
 from closebook.sources.schemas import Table
+from closebook.sources.scratch import materialize
 
 
 def flag_unknown_keys(ledger: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each parent, add ``unknown_<key>``: the row has a value there that the parent lacks."""
-    flagged = ledger
-    for table, rows in parents.items():
-        keys = rows.selectExpr(table.key, f"true AS known_{table.key}")
-        flagged = join_lookup(flagged, keys, table.key)
-    flags = [
-        f"{key} IS NOT NULL AND known_{key} IS NULL AS unknown_{key}"
-        for key in (table.key for table in parents)
-    ]
+    """For each parent, add ``unknown_<key>``: the row has a value there that the parent lacks.
+
+    For a large parent, the distinct values that it lacks are found first. They are usually few
+    enough to broadcast, and then the ledger's rows are never shuffled.
+    """
+    flagged, flags = ledger, []
+    for table, parent in parents.items():
+        key = table.key
+        if is_small(parent):
+            listed, is_unknown = parent, f"{key} IS NOT NULL AND listed_{key} IS NULL"
+        else:
+            lacking = materialize(unseen_keys(ledger.select(key).distinct(), parent, key))
+            listed, is_unknown = lacking, f"listed_{key} IS NOT NULL"
+        lookup = listed.selectExpr(key, f"true AS listed_{key}")
+        flagged = join_lookup(flagged, lookup, key, origin=ledger)
+        flags.append(f"{is_unknown} AS unknown_{key}")
     return flagged.selectExpr(*ledger.columns, *flags)
 
 
