@@ -92,7 +92,7 @@ class Books:
     def weighted_lines(self) -> DataFrame:
         """One weighted line per posted ledger row, with its journal's ``posted_at``."""
         classified = classify_accounts(self.ledger, self.accounts)
-        return self.weigh(posted_lines(classified, self.journals, "posted_at"))
+        return self.weigh(posted_lines(classified, self.journals, "posted_at", ledger=self.ledger))
 
     @cached_property
     def weighted_pnl_lines(self) -> DataFrame:

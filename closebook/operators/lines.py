@@ -2,6 +2,9 @@
 
 The lookups are left joins on purpose. A missing rate or account leaves nulls for the checks to
 find, and a repeated rate or customer repeats the line; neither is papered over here.
+
+The two large joins may be told the ``ledger`` that their rows come from. That changes no result,
+and makes it cheaper to find the journals and customers that are hot.
 """
 
 from typing import Literal
@@ -37,11 +40,13 @@ LINE_COLUMNS = (
 )
 
 
-def posted_lines(ledger: DataFrame, journals: DataFrame, *header_columns: str) -> DataFrame:
+def posted_lines(
+    rows: DataFrame, journals: DataFrame, *header_columns: str, ledger: DataFrame | None = None
+) -> DataFrame:
     """The rows whose journal has the status 'posted' exactly, with any header columns asked for."""
     posted = journals.where(F.col("journal_status") == POSTED).select("journal_id", *header_columns)
-    joined = join_lookup(ledger, posted, "journal_id", "inner")
-    return joined.selectExpr(*ledger.columns, *header_columns)
+    joined = join_lookup(rows, posted, "journal_id", "inner", origin=ledger)
+    return joined.selectExpr(*rows.columns, *header_columns)
 
 
 def attach_fx_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
@@ -74,10 +79,7 @@ def classify_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 def match_crm_customer(
     lines: DataFrame, crm: DataFrame, ledger: DataFrame | None = None
 ) -> DataFrame:
-    """Add the id of the CRM record with the line's account number, deleted or not.
-
-    Given the ``ledger`` that the lines come from, very busy customers are found more cheaply.
-    """
+    """Add the id of the CRM record with the line's account number, deleted or not."""
     lookup = crm.select("customer_account_id", "salesforce_customer_id")
     return join_lookup(lines, lookup, "customer_account_id", origin=ledger)
 
@@ -96,12 +98,12 @@ def ledger_posted_eur(
     quote: Quote = "multiplier",
 ) -> DataFrame:
     """The line-level fact: every posted line in EUR, with its account class and CRM customer."""
-    # Accounts come first, so that a later filter on them drops rows before the large joins.
+    # The small lookups come first, so that a filter on them drops rows before the large joins.
     return (
         ledger.transform(classify_accounts, accounts)
-        .transform(posted_lines, journals)
-        .transform(match_crm_customer, crm, ledger)
         .transform(attach_fx_rate, rates)
         .transform(convert_to_eur, quote)
+        .transform(posted_lines, journals, ledger=ledger)
+        .transform(match_crm_customer, crm, ledger=ledger)
         .selectExpr(*LINE_COLUMNS)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.books import MART_TABLE, Books
-from closebook.operators.lines import Quote, convert_to_eur
+from closebook.operators.lines import Quote, ledger_posted_eur
 from closebook.operators.mart import MART_INPUTS, pnl_monthly
 from closebook.operators.merge import union_all
 from closebook.plans.load import load_onto_stored_tables
@@ -89,8 +89,10 @@ def run_pnl_monthly(
     spark: SparkSession, source: str, target: str | None = None, quote: Quote = "multiplier"
 ) -> DataFrame:
     """Rebuild and store the monthly mart, unchecked, and return it."""
-    warehouse = Warehouse(spark, target)
-    lines = convert_to_eur(Books.read(spark, source).lines, quote)
+    books, warehouse = Books.read(spark, source), Warehouse(spark, target)
+    lines = ledger_posted_eur(
+        books.ledger, books.journals, books.rates, books.accounts, books.crm, quote
+    )
     mart = store_mart(warehouse, pnl_monthly(lines))
     warehouse.commit()
     return mart

@@ -24,7 +24,7 @@ from closebook.sources.bundles import (
     section_records,
 )
 from closebook.sources.schemas import BUNDLES, LEDGER, RAW_TABLES, Table
-from closebook.sources.scratch import materialize, materialized
+from closebook.sources.scratch import materialize, scratch_scope
 from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 
@@ -39,8 +39,9 @@ def load_deliveries(warehouse: Warehouse, bundles: DataFrame) -> None:
         bundles = waiting_bundles(bundles, warehouse.read(LOAD_LOG))
         if bundles.isEmpty():
             return
-    # Bodies are parsed once. Each table then reads only its own column of the result.
-    with materialized(screen_bundles(bundles)) as screened:
+    with scratch_scope():
+        # Bodies are parsed once. Each table then reads only its own column of the result.
+        screened = materialize(screen_bundles(bundles))
         inserted = _insert_records(warehouse, screened.where(F.col("outcome") == LOADED))
         entries = warehouse.append(LOAD_LOG, _log_entries(screened, inserted))
     warehouse.commit()

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from closebook.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
@@ -29,25 +32,26 @@ def new_location(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table that lasts as long as the application.
+    """Compute the rows once, into a table that lasts as long as the application or scratch scope.
 
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage, lets each
-    reader prune columns, and shows Spark the true size when it chooses how to join.
+    reader prune columns, and shows the true size when a join is chosen.
     """
-    return _store(rows, new_location(rows.sparkSession))
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for one block only, so that a long stream leaves nothing behind."""
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
+def scratch_scope() -> Iterator[None]:
+    """A block that, when it ends, removes the tables that :func:`materialize` made within it."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
     try:
-        yield _store(rows, f"{folder.location}/data")
+        yield
     finally:
-        folder.remove()
-
-
-def _store(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.books import Books
-from closebook.operators.joins import narrowed_to
+from closebook.operators.joins import broadcast_if_small, narrowed_to
 from closebook.operators.lines import POSTED, classify_accounts, pnl_lines, posted_lines
 from closebook.operators.mart import ledger_lines, pnl_by
 from closebook.operators.merge import dedupe_first_wins, dedupe_last_wins
@@ -21,7 +21,7 @@ from closebook.sources.bundles import (
     section_records,
 )
 from closebook.sources.schemas import BUNDLES, JOURNALS, LEDGER
-from closebook.sources.scratch import materialized
+from closebook.sources.scratch import materialize
 from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import apply_stream
@@ -36,12 +36,12 @@ RESTATED_TOTALS = "restated_monthly_totals"
 def ingest_bundles(bundles: DataFrame, warehouse: Warehouse) -> None:
     """Quarantine the refused bundles, body and all, and keep the first record of each line id."""
     is_accepted = F.col("outcome") == LOADED
-    outcomes = screen_bundles(bundles, keep_body=True).select(
-        *OUTCOME_COLUMNS, F.when(~is_accepted, F.col("body")).alias("body"), LEDGER.name
+    refused_body = F.when(~is_accepted, F.col("body")).alias("body")
+    screened = materialize(
+        screen_bundles(bundles, keep_body=True).select(*OUTCOME_COLUMNS, refused_body, LEDGER.name)
     )
-    with materialized(outcomes) as screened:
-        warehouse.append(REFUSED_BUNDLES, screened.where(~is_accepted).drop(LEDGER.name))
-        _keep_earliest(section_records(screened.where(is_accepted), LEDGER), warehouse)
+    warehouse.append(REFUSED_BUNDLES, screened.where(~is_accepted).drop(LEDGER.name))
+    _keep_earliest(section_records(screened.where(is_accepted), LEDGER), warehouse)
 
 
 def _keep_earliest(records: DataFrame, warehouse: Warehouse) -> None:
@@ -54,8 +54,7 @@ def _keep_earliest(records: DataFrame, warehouse: Warehouse) -> None:
     held = warehouse.read(INGESTED_LEDGER).select(key, arrival.alias("held"))
     compared = first.join(narrowed_to(held, first, key), key, "left")
     earlier = compared.where(F.isnull("held") | (arrival < F.col("held"))).select(*first.columns)
-    with materialized(earlier) as winners:
-        warehouse.upsert(INGESTED_LEDGER, winners, key)
+    warehouse.upsert(INGESTED_LEDGER, materialize(earlier), key)
 
 
 def restate_totals(headers: DataFrame, warehouse: Warehouse, books: Books) -> None:
@@ -67,12 +66,10 @@ def restate_totals(headers: DataFrame, warehouse: Warehouse, books: Books) -> No
     key = JOURNALS.key
     if JOURNAL_TOTALS not in warehouse:
         warehouse.replace(JOURNAL_TOTALS, _journal_totals(books))
-    with (
-        materialized(dedupe_last_wins(headers.dropna(subset=[key]), key, ARRIVAL_ORDER)) as latest,
-        materialized(_status_changes(latest, warehouse, books.journals)) as changes,
-    ):
-        warehouse.upsert(DELIVERED_STATUSES, changes.drop("direction"), key)
-        _move_totals(changes.where("direction != 0"), warehouse, books.journals)
+    latest = materialize(dedupe_last_wins(headers.dropna(subset=[key]), key, ARRIVAL_ORDER))
+    changes = materialize(_status_changes(latest, warehouse, books.journals))
+    warehouse.upsert(DELIVERED_STATUSES, changes.drop("direction"), key)
+    _move_totals(changes.where("direction != 0"), warehouse, books.journals)
 
 
 def _journal_totals(books: Books) -> DataFrame:
@@ -102,7 +99,7 @@ def _status_changes(latest: DataFrame, warehouse: Warehouse, journals: DataFrame
 def _move_totals(flipped: DataFrame, warehouse: Warehouse, journals: DataFrame) -> None:
     per_journal = warehouse.read(JOURNAL_TOTALS)
     measures = ("revenue_eur", "expense_eur", "ledger_lines")
-    movements = per_journal.join(flipped, JOURNALS.key).selectExpr(
+    movements = per_journal.join(broadcast_if_small(flipped), JOURNALS.key).selectExpr(
         "pnl_month", *(f"direction * {name} AS {name}" for name in measures)
     )
     if RESTATED_TOTALS in warehouse:

@@ -11,7 +11,7 @@ from closebook.operators.mart import pnl_by
 from closebook.operators.screening import any_unknown, attach_sole_rate, flag_unknown_keys
 from closebook.quality.suite import REQUIRED_LEDGER_COLUMNS
 from closebook.sources.schemas import ACCOUNTS, CODE_TABLES, JOURNALS, LEDGER, LEDGER_PARENTS
-from closebook.sources.scratch import materialized
+from closebook.sources.scratch import materialize
 from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import apply_stream
@@ -56,10 +56,9 @@ def flag_faults(books: Books) -> DataFrame:
 
 def route_by_faults(flagged: DataFrame, warehouse: Warehouse) -> None:
     """Append each flagged row to either the clean table or the quarantine."""
-    is_faulty = F.expr(" OR ".join(FAULTS))
-    with materialized(flagged) as rows:
-        warehouse.append(CLEAN_ROWS, rows.where(~is_faulty).drop(*FAULTS))
-        warehouse.append(QUARANTINED_ROWS, rows.where(is_faulty))
+    rows, is_faulty = materialize(flagged), F.expr(" OR ".join(FAULTS))
+    warehouse.append(CLEAN_ROWS, rows.where(~is_faulty).drop(*FAULTS))
+    warehouse.append(QUARANTINED_ROWS, rows.where(is_faulty))
 
 
 def recheck_quarantine(warehouse: Warehouse, books: Books) -> None:
@@ -77,13 +76,13 @@ def release_posted_lines(lines: DataFrame, headers: DataFrame, warehouse: Wareho
     """
     warehouse.append(SEEN_HEADERS, headers)
     pending = warehouse.read_or_empty(WAITING_LINES, like=lines).unionByName(lines)
-    with materialized(join_lookup(pending, warehouse.read(SEEN_HEADERS), "journal_id")) as matched:
-        released = matched.where("is_posted").select(
-            *lines.columns, "posted_at", posting_lag_days().alias("lag_days")
-        )
-        warehouse.append(RELEASED_LINES, released)
-        waiting = matched.where("is_posted IS NULL AND journal_id IS NOT NULL")
-        warehouse.replace(WAITING_LINES, waiting.select(*lines.columns))
+    matched = materialize(join_lookup(pending, warehouse.read(SEEN_HEADERS), "journal_id"))
+    released = matched.where("is_posted").select(
+        *lines.columns, "posted_at", posting_lag_days().alias("lag_days")
+    )
+    warehouse.append(RELEASED_LINES, released)
+    waiting = matched.where("is_posted IS NULL AND journal_id IS NOT NULL")
+    warehouse.replace(WAITING_LINES, waiting.select(*lines.columns))
 
 
 def run_stream_pnl_monthly(

@@ -3,8 +3,9 @@
 Spark may hand a micro-batch over again after a restart. Each batch's writes are therefore
 committed together with its number, and a batch whose number is committed is not applied again.
 
-The joins of these jobs run inside the batch, as ordinary batch joins. That way adaptive execution
-can split a hot key, and what must be remembered lies in tables that analysts can read.
+The joins of these jobs run inside the batch, as ordinary batch joins. That way they can split off a
+hot key and see current lookup tables, and what must be remembered lies in tables that anyone can
+query.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closebook.sources.folders import Folder
+from closebook.sources.scratch import scratch_scope
 from closebook.sources.warehouse import Warehouse, empty_frame
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -46,7 +48,8 @@ def apply_stream(
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(batch, warehouse)
+        with scratch_scope():
+            apply_batch(batch, warehouse)
         warehouse.marks[mark] = number
         warehouse.commit()
 

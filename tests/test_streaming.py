@@ -161,6 +161,13 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, make_source, ta
     assert [row.revenue_eur for row in running.result().collect()] == [3.0]
 
 
+def test_a_batch_leaves_no_working_tables(spark, awkward, target, checkpoint_folder, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1500)
+    before = set(Path(checkpoint_folder).iterdir())
+    ledger.run_stream_ledger_quality(spark, awkward.source, target)
+    assert set(Path(checkpoint_folder).iterdir()) == before
+
+
 def test_tables_without_their_checkpoint_are_not_continued(spark, awkward, target):
     copied = Warehouse(spark, target)
     copied.marks["journal_activity.last_batch"] = 5

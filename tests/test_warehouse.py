@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from closebook.sources.scratch import materialize, materialized, shared_folder
+from closebook.sources.scratch import materialize, scratch_scope, shared_folder
 from closebook.sources.warehouse import ConcurrentWriteError, Warehouse
 
 
@@ -80,8 +80,8 @@ def test_working_tables_lie_in_the_shared_folder(spark, frame, checkpoint_folder
 
 def test_a_block_removes_its_own_working_table_only(frame):
     lasting = materialize(frame(("a", 1)))
-    with materialized(lasting) as passing:
-        files = [Path.from_uri(file) for file in passing.inputFiles()]
+    with scratch_scope():
+        files = [Path.from_uri(file) for file in materialize(lasting).inputFiles()]
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert lasting.collect() == [("a", 1)]
