@@ -35,8 +35,8 @@ class ConcurrentWriteError(RuntimeError):
 class Warehouse:
     """The tables at a location as last committed, plus this object's own uncommitted writes.
 
-    Without a location, a new one is taken in the shared checkpoint folder. ``marks`` holds small
-    JSON values, such as a stream's last batch, that are committed along with the tables.
+    Without a location, a temporary one is taken in the shared checkpoint folder. ``marks`` holds
+    small JSON values, such as a stream's last batch, that are committed along with the tables.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
