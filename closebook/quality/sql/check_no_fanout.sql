@@ -1,4 +1,4 @@
 -- Posted rows against the lines built from them.
-SELECT count(DISTINCT ledger_id) AS expected_row_count, count(*) AS actual_row_count,
-       expected_row_count = actual_row_count AS passed
-FROM ledger_posted_eur
+SELECT *, expected_row_count = actual_row_count AS passed
+FROM (SELECT (SELECT count(*) FROM posted_rows) AS expected_row_count,
+             (SELECT count(*) FROM ledger_posted_eur) AS actual_row_count)
