@@ -3,22 +3,33 @@
 Sizes and samples only choose how a join runs. Its rows are the same either way.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import math
+from weakref import WeakKeyDictionary
 
-from closebook.sources.scratch import materialize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # The most that the files behind a broadcast may hold.
 BROADCAST_BYTES = 32 * 2**20
 
-# A key is hot from this share of the rows on, so there are at most one over this many of them.
-HOT_SHARE = 0.01
+# A key is split once its rows would fill more than this share of an average shuffle partition.
+HOT_PARTITION_SHARE = 0.5
+
+# Hot keys are looked for in a sample worth this much of the input's files per shuffle partition.
+_SAMPLE_BYTES = 16 * 2**10
+
+# Fewer sampled rows than this say nothing about a key's share.
+_LEAST_SAMPLED_ROWS = 10
+
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
-# Hot keys are looked for in a sample that is worth about this much of the input's files.
-_SAMPLE_BYTES = 2**20
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _scanned_bytes(rows: DataFrame) -> int:
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are read from. A source of unknown size counts as huge."""
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
 
@@ -29,7 +40,7 @@ def is_small(rows: DataFrame) -> bool:
     This adds up the sizes of the scanned files. Spark's estimate of the result would also credit
     filters and dropped columns, which is a guess. A source of unknown size is never small.
     """
-    return _scanned_bytes(rows) <= BROADCAST_BYTES
+    return scanned_bytes(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -49,16 +60,63 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     if is_small(stored) or not is_small(batch):
         return stored
-    return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return stored.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The values, null among them, with too many rows for one task, and how many tasks each needs.
+
+    They are found in a sample, once per DataFrame. The number of partitions bounds their number.
+    """
+    partitions = shuffle_partitions(rows)
+    known = _known_hot_keys.setdefault(rows, {})
+    if (key, partitions) not in known:
+        fraction = min(1.0, _SAMPLE_BYTES * partitions / max(scanned_bytes(rows), 1))
+        sample = rows.sample(fraction, seed=1).select(key)
+        counts = sample.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_all"))
+        pieces = math.ceil(partitions / HOT_PARTITION_SHARE)
+        largest = counts.orderBy(F.desc("is_all"), F.desc("size")).take(1 + pieces)
+        known[key, partitions] = {
+            row[key]: math.ceil(pieces * row.size / largest[0].size)
+            for row in largest[1:]
+            if row.size >= _LEAST_SAMPLED_ROWS and pieces * row.size > largest[0].size
+        }
+    return known[key, partitions]
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    spread_by: Column | str | None = None,
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled inner or left join that deals each hot key's rows out over several tasks.
+
+    Either side is read once, and only the lookup rows of hot keys are copied. Adaptive execution
+    evens out the lesser skew. It cannot do all of it, because it weighs partitions in compressed
+    bytes, and many copies of one row compress to almost nothing.
 
+    Rows are dealt by a hash of ``spread_by``. Without it they go by the partition that they come
+    from, which needs no column but keeps later filters from moving below the join. If the rows are
+    costly to compute, name as ``origin`` the table from which they have the key.
+    """
+    hot = hot_keys(rows if origin is None else origin, key)
+    if not hot:
+        return rows.join(lookup, key, how)
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values, null among them, that have at least :data:`HOT_SHARE` of a sample of the rows."""
-    fraction = _SAMPLE_BYTES / max(_scanned_bytes(rows), _SAMPLE_BYTES)
-    sample = rows.select(key).sample(fraction, seed=1)
-    counts = sample.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(1 + int(1 / HOT_SHARE))
-    return [row[key] for row in largest[1:] if row.size >= HOT_SHARE * largest[0].size]
+    values = [value for value in hot if value is not None]
+    tasks = F.lit(1)
+    if values:
+        listed = F.lit(values).cast(f"array<{rows.schema[key].dataType.simpleString()}>")
+        by_value = F.map_from_arrays(listed, F.lit([hot[value] for value in values]))
+        tasks = F.when(F.col(key).isin(values), by_value[F.col(key)]).otherwise(1)
+    spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
+    salt = F.pmod(spread, F.when(F.isnull(key), hot.get(None, 1)).otherwise(tasks))
+    salts = F.explode(F.sequence(F.lit(0), tasks - 1))
+    salted = rows.withColumn("_salt", salt)
+    return salted.join(lookup.withColumn("_salt", salts), [key, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -66,27 +124,17 @@ def join_lookup(
     lookup: DataFrame,
     key: str,
     how: str = "left",
+    spread_by: Column | str | None = None,
     origin: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join to a table that grows with the rows, such as journals or customers.
 
-    A small lookup is broadcast. Otherwise both sides are shuffled, except for the rows of hot keys:
-    these stay where they are, and their few lookup rows are sent to them. Adaptive execution evens
-    out the lesser skew. It cannot do all of it, because it weighs partitions in compressed bytes,
-    and many copies of one row compress to almost nothing.
-
-    If the rows are costly to compute, name as ``origin`` the table from which they have the key.
+    A small lookup is broadcast, and few rows narrow a large one. Otherwise this is a
+    :func:`salted_join`.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     origin = rows if origin is None else origin
     if is_small(origin):
         return rows.join(narrowed_to(lookup, origin, key), key, how)
-    hot = hot_keys(origin, key)
-    if not hot:
-        return rows.join(lookup, key, how)
-
-    is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
-    hot_lookup = broadcast_if_small(materialize(lookup.where(F.isnotnull(key) & is_hot)))
-    shuffled = rows.where(~is_hot).join(lookup, key, how)
-    return shuffled.unionByName(rows.where(is_hot).join(hot_lookup, key, how))
+    return salted_join(rows, lookup, key, how, spread_by, origin)

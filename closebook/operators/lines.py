@@ -45,7 +45,7 @@ def posted_lines(
 ) -> DataFrame:
     """The rows whose journal has the status 'posted' exactly, with any header columns asked for."""
     posted = journals.where(F.col("journal_status") == POSTED).select("journal_id", *header_columns)
-    joined = join_lookup(rows, posted, "journal_id", "inner", origin=ledger)
+    joined = join_lookup(rows, posted, "journal_id", "inner", spread_by="ledger_id", origin=ledger)
     return joined.selectExpr(*rows.columns, *header_columns)
 
 
@@ -81,7 +81,7 @@ def match_crm_customer(
 ) -> DataFrame:
     """Add the id of the CRM record with the line's account number, deleted or not."""
     lookup = crm.select("customer_account_id", "salesforce_customer_id")
-    return join_lookup(lines, lookup, "customer_account_id", origin=ledger)
+    return join_lookup(lines, lookup, "customer_account_id", spread_by="ledger_id", origin=ledger)
 
 
 def pnl_lines(lines: DataFrame) -> DataFrame:

@@ -71,9 +71,9 @@ def weigh_lines(
 
     ``record_counts`` holds rows of :func:`crm_record_counts`, at least :func:`shared_accounts`.
     """
-    counted = join_lookup(rows, record_counts, "customer_account_id", origin=ledger).withColumn(
-        "crm_copies", F.expr("coalesce(crm_records, 1)")
-    )
+    counted = join_lookup(
+        rows, record_counts, "customer_account_id", spread_by="ledger_id", origin=ledger
+    ).withColumn("crm_copies", F.expr("coalesce(crm_records, 1)"))
     converted = attach_monthly_rates(counted, rates).withColumns(
         {
             "amount_eur": F.expr("amount_original_currency * rate_sum * crm_copies"),

@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,20 +37,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage, lets each
     reader prune columns, and shows the true size when a join is chosen.
     """
+    return _write_table(rows, _made_in_scope.get([]))
+
+
+def _write_table(rows: DataFrame, made: list[TemporaryFolder]) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    _made_in_scope.get([]).append(folder)
+    made.append(folder)
     rows.write.mode("append").parquet(folder.location)
     return spark.read.schema(rows.schema).parquet(folder.location)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """A block that, when it ends, removes the tables that :func:`materialize` made within it."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block that, when it ends, removes the tables that :func:`materialize` made within it.
+
+    It is given a function that materializes its result, into a table that outlasts the block.
+    """
+    enclosing = _made_in_scope.get([])
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: _write_table(rows, enclosing)
     finally:
         _made_in_scope.reset(token)
         for folder in made:
