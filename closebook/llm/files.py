@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from closebook.operators.joins import scanned_bytes
 from closebook.sources.scratch import materialize
 
+# Ranges smaller than this share a task.
+_LEAST_TASK_BYTES = 2**20
+
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a location as Spark spells it."""
@@ -34,14 +37,14 @@ def open_file(location: str) -> pa.NativeFile:
 
 
 def byte_ranges(spark: SparkSession, location: str, range_bytes: int) -> DataFrame:
-    """The files at a location as rows of ``path``, ``size``, ``start`` and ``stop``, a task's each."""
+    """The files at a location as rows of ``path``, ``size``, ``start`` and ``stop``, dealt out."""
     files = spark.read.format("binaryFile").load(location).selectExpr("path", "length AS size")
-    tasks = max(spark.sparkContext.defaultParallelism, scanned_bytes(files) // range_bytes)
+    tasks = scanned_bytes(files) // max(range_bytes, _LEAST_TASK_BYTES)
     return (
         files.where("size > 0")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))))
         .withColumn("stop", F.least(F.col("start") + range_bytes, "size"))
-        .repartition(tasks)
+        .repartition(max(tasks, spark.sparkContext.defaultParallelism))
     )
 
 

@@ -90,7 +90,7 @@ def run_warc_archive(spark: SparkSession, source: str, target: str | None = None
     target = target or new_location(spark)
     write_pages(read_table(spark, source, "pages"), target)
     return read_pages(spark, target).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 

@@ -11,7 +11,7 @@ those of greedy merging.
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -62,8 +62,11 @@ class Vocabulary(NamedTuple):
         return cls(endings, worst - _UNKNOWN_PENALTY, model.unk_id(), in_order)
 
     def segment(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The best segmentation of each word, as int32 ids. Of equals, longer last pieces win."""
-        segmented, previous = {}, ""
+        """The best segmentation of each word, as int32 ids.
+
+        Of equals, longer last pieces win. Without byte pieces, a run of unknown letters is one id.
+        """
+        segmented, previous, unknown = {}, "", _as_bytes([self.unknown_id])
         # For each prefix on the path: its best score, and the start and ids of its last piece.
         scores, last_pieces = [0.0], [(0, b"")]
         for word in sorted(words):
@@ -79,7 +82,8 @@ class Vocabulary(NamedTuple):
             ids, place = [], len(word)
             while place:
                 place, piece = last_pieces[place]
-                ids.append(piece)
+                if piece != unknown or ids[-1:] != [unknown]:
+                    ids.append(piece)
             segmented[word], previous = b"".join(reversed(ids)), word
         return segmented
 
@@ -152,9 +156,12 @@ def decode_pieces(rows: DataFrame, model_file: str, into: str = "text") -> DataF
     return _appending(rows, into, "string", decode)
 
 
-def _appending(rows: DataFrame, name: str, kind: str, append) -> DataFrame:
+def _appending(rows: DataFrame, name: str, kind: str, append: Callable) -> DataFrame:
+    """Let tasks add a column. Meanwhile, columns whose names mapInArrow cannot take are renamed."""
     rows = rows.drop(name)
-    return rows.mapInArrow(append, rows.withColumn(name, F.lit(None).cast(kind)).schema)
+    plain = rows.toDF(*(n if n.isidentifier() else f"_{at}" for at, n in enumerate(rows.columns)))
+    schema = plain.withColumn(name, F.lit(None).cast(kind)).schema
+    return plain.mapInArrow(append, schema).toDF(*rows.columns, name)
 
 
 def _read_model(model_file: str) -> bytes:

@@ -142,12 +142,17 @@ def _unit_rows(
     return pa.record_batch(keys + span + hashes, names=_PLACE + _DIGEST)
 
 
-def _windows(reading: _Reading, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every passage's first word, anchor and digest."""
-    firsts = reading.words.window_starts(width)
-    anchor_words = width // 3 + 1
-    anchors = window_minima(window_hashes(reading.hashes, anchor_words), width - anchor_words + 1)
-    return firsts, anchors[firsts], window_hashes(reading.hashes, width)[firsts]
+def _windows(reading: _Reading, width: int) -> tuple[np.ndarray, ...]:
+    """Every passage's first word, anchor and digest, and whether it opens a stretch.
+
+    A stretch also ends where its anchor occurs anew, so that no passage is twice in one.
+    """
+    firsts, anchor_words = reading.words.window_starts(width), width // 3 + 1
+    candidates = window_hashes(reading.hashes, anchor_words)
+    anchors = window_minima(candidates, width - anchor_words + 1)[firsts]
+    ends_in_anchor = candidates[firsts + width - anchor_words] == anchors
+    opens = opens_run(anchors) | opens_run(reading.owners[firsts]) | ends_in_anchor
+    return firsts, anchors, window_hashes(reading.hashes, width)[firsts], opens
 
 
 def _units(texts: DataFrame, line_feeds: int, min_words: int, passage_words: int) -> DataFrame:
@@ -162,8 +167,8 @@ def _units(texts: DataFrame, line_feeds: int, min_words: int, passage_words: int
             hashes = run_hashes(mix(reading.hashes), sizes), run_hashes(reading.hashes, sizes)
             yield _unit_rows(chunk, reading, firsts, sizes, *hashes).filter(sizes >= min_words)
 
-            firsts, anchors, digests = _windows(reading, passage_words)
-            opening = np.flatnonzero(opens_run(anchors) | opens_run(reading.owners[firsts]))
+            firsts, anchors, digests, opens = _windows(reading, passage_words)
+            opening = np.flatnonzero(opens)
             sizes = np.diff(opening, append=len(firsts))
             hashes = anchors[opening], run_hashes(digests, sizes)
             yield _unit_rows(chunk, reading, firsts[opening], sizes + passage_words - 1, *hashes)
@@ -185,7 +190,7 @@ def _passages(stretches: DataFrame, passage_words: int) -> DataFrame:
                 reading = _read(part["text"])
                 shift = part["origin"].to_numpy()[reading.owners]
                 reading = reading._replace(starts=reading.starts + shift, ends=reading.ends + shift)
-                firsts, anchors, digests = _windows(reading, passage_words)
+                firsts, anchors, digests, _ = _windows(reading, passage_words)
                 yield _unit_rows(part, reading, firsts, passage_words, anchors, digests)
 
     return stretches.mapInArrow(hash_passages, _UNITS)
