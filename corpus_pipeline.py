@@ -4,10 +4,12 @@ Each stage takes all the documents that the one before it kept. Its result is wr
 read again, so a lost executor costs no more than the stage at hand.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.corpus import WORD_CHARACTER, read_table, working_tables
+from closebook.llm.corpus import WORD_CHARACTER, read_table, unkeyed, working_tables
 from closebook.llm.jaccard_join import drop_near_duplicates
 from closebook.llm.line_dedup import dedupe_lines
 from closebook.llm.quality_rules import filter_documents
@@ -22,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines within two edits of an earlier line, and the documents that this empties."""
-    return _what_is_left(dedupe_lines(docs), "removed_lines", docs)
+    return _shortened(docs, dedupe_lines)
 
 
 def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that have occurred before, and drop the documents that this empties."""
-    return _what_is_left(remove_repeats(docs), "removed_spans", docs)
+    return _shortened(docs, remove_repeats)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _what_is_left(edited: DataFrame, removals: str, docs: DataFrame) -> DataFrame:
-    """Edited documents with the columns of ``docs``, less those that lost their last word."""
-    left = edited.where((F.size(removals) == 0) | F.col("text").rlike(WORD_CHARACTER))
-    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+def _shortened(docs: DataFrame, shorten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents with their shortened texts and lengths, less those that lost their last word."""
+    text = F.col("text")
+    has_word = text.rlike(WORD_CHARACTER).eqNullSafe(True)
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    edited = shorten(docs.select("doc_id", "text", has_word.alias("had_word"), others))
+    left = edited.where(has_word | ~F.col("had_word"))
+    return unkeyed(left, text=text, n_chars=F.length(text).cast("bigint"))
