@@ -1,8 +1,11 @@
 """Token ids for whole corpora, encoding each distinct word once instead of each occurrence."""
 
 import os
+import re
+from array import array
 from collections.abc import Callable
-from itertools import batched, islice, pairwise
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,10 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # A worker process remembers the ids of about this many words.
 _REMEMBERED_WORDS = 1_000_000
 
+# The Latin, Greek and Cyrillic letters, and the marks that commonly follow a word.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_STOPS = ".,;:!?"
+
 # Takes texts. Gives all their ids as one uint32 array, and the number of ids in each text.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -42,17 +49,15 @@ def document_encoder(
     tokenizer.no_padding()
     by_word = _drops_white_space(tokenizer)
     # A worker keeps a broadcast value from task to task, and with it what tasks add to it.
-    worker_state = spark.sparkContext.broadcast({"definition": tokenizer.to_str(), "known": {}})
+    worker_state = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         state = worker_state.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-            state["tokenizer"].encode_special_tokens = specials_as_text
-        if by_word:
-            ids, counts = _encode_by_word(state["tokenizer"], state["known"], texts)
-        else:
-            ids, counts = _encode_whole(state["tokenizer"], texts)
+        if "encode" not in state:
+            loaded = Tokenizer.from_str(state["definition"])
+            loaded.encode_special_tokens = specials_as_text
+            state["encode"] = WordIds(loaded).encode if by_word else partial(_encode_whole, loaded)
+        ids, counts = state["encode"](texts)
         return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
     return encode
@@ -76,22 +81,58 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(ids), np.array([len(each) for each in ids])
 
 
-def _encode_by_word(
-    tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    # Frequent words are met early, so the later half is the one to forget.
-    if len(known) > _REMEMBERED_WORDS:
-        for word in list(islice(known, _REMEMBERED_WORDS // 2, None)):
-            del known[word]
-
-    words = split_words(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-    for new in batched([word for word in vocabulary if word not in known], 256):
-        encoded = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, np.uint32).tobytes()
-        cuts = 4 * np.searchsorted(encoded.word_ids, np.arange(len(new) + 1))
-        known.update(zip(new, [ids[start:stop] for start, stop in pairwise(cuts.tolist())]))
-
-    spelled = pa.array([known[word] for word in vocabulary], pa.large_binary())
-    data, offsets = bytes_of(spelled.take(words.codes))
-    return data.view(np.uint32), np.diff(offsets[offsets_of(words.counts)]) // 4
+class WordIds(dict):
+    """The uint32 ids of words under a tokenizer that drops white space, found on first use.
+
+    Most of the library's time goes into normalising and splitting. So it is asked once which letters
+    it maps one by one and keeps together, and a word of those goes straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        normalised = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+
+        def parts(text: str) -> list[str]:
+            split = tokenizer.pre_tokenizer
+            return [part for part, _ in split.pre_tokenize_str(normalised(text))] if split else []
+
+        spellings = {
+            letter: alone[0]
+            for letter in _LETTERS
+            if len(alone := parts(letter)) == 1 and parts(f"a{letter}a") == [f"a{alone[0]}a"]
+        }
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if any(set(token) <= {*spellings, *_STOPS} for token in added):
+            spellings = {}
+        stops = "".join(stop for stop in _STOPS if parts(f"a{stop}") == ["a", stop])
+        # No word holds a space; it only keeps the two classes from being empty.
+        self._plain_word = re.compile(f"([ {''.join(spellings)}]+)([ {stops}]?)")
+        self._normal_forms = str.maketrans({letter: normalised(letter) for letter in spellings})
+        self._spellings = str.maketrans(spellings)
+
+    def __missing__(self, word: str) -> bytes:
+        plain = self._plain_word.fullmatch(word)
+        if not plain:
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif plain[2]:
+            return self[plain[1]] + self[plain[2]]
+        elif (normal := word.translate(self._normal_forms)) != word:
+            return self[normal]
+        else:
+            tokens = self._tokenize(word.translate(self._spellings))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts, and the number in each."""
+        # Frequent words are met early, so the later half is the one to forget.
+        if len(self) > _REMEMBERED_WORDS:
+            for word in list(islice(self, _REMEMBERED_WORDS // 2, None)):
+                del self[word]
+
+        words = split_words(texts)
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        ids = pa.array([self[word] for word in vocabulary], pa.large_binary())
+        data, offsets = bytes_of(ids.take(words.codes))
+        return data.view(np.uint32), np.diff(offsets[offsets_of(words.counts)]) // 4

@@ -1,5 +1,6 @@
 """Packing and tokenizing, against the tokenizer library run on whole texts."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -33,6 +34,15 @@ def test_the_encoder_gives_the_librarys_ids_also_after_forgetting(spark, monkeyp
     assert encode(pa.array([None], pa.string()))[0].tolist() == [2]
 
 
+def test_the_shortcut_for_plain_words_changes_no_id():
+    chance = random.Random(1)
+    letters = [*map(chr, range(0x600)), *"abSt'.,!?  " * 100]
+    texts = ["".join(chance.choices(letters, k=40)) for _ in range(5000)]
+    words = tokenizing.WordIds(Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)))
+    ids, counts = words.encode(pa.array(texts))
+    assert [[*each, 2] for each in np.split(ids, counts.cumsum()[:-1])] == library_ids(texts)
+
+
 def test_pieces_follow_the_binary_digits():
     owners, lengths = binary_pieces(np.array([1, 8, 21, 7]), max_length=8)
     assert owners.tolist() == [0, 1, 2, 2, 2, 2, 3, 3, 3]
