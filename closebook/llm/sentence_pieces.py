@@ -4,24 +4,28 @@ The best segmentation of a prefix does not depend on what follows it. So a task
 marked words of a chunk, which walks their trie depth first, and keeps the forward scores along the
 current path. Each word then costs only the letters after its branching point.
 
-For a unigram model this is the model's own segmentation. A BPE model's scores are merge ranks, so
-there the ids are those of the best total score, which decode to the same text but are not always
-those of greedy merging.
+Under a unigram model any piece may follow another. Under a BPE model it may only if merging the
+letters of the two gives just those two. Exactly one path then reaches each prefix, and it is the
+one that merging finds; see Berglund and van der Merwe, "Formalizing BPE Tokenization", NCMA 2023.
+So for both kinds the ids are the model's own. User-defined symbols are treated as ordinary pieces.
 """
 
+import json
 import math
-import re
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+import string
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from closebook.llm.batches import bytes_of, text_chunks
+from closebook.llm.batches import Words, binary_array, bytes_of, offsets_of, run_sums, text_chunks
+from closebook.llm.corpus import let
+from closebook.llm.tokenizing import forget_rare_words, ids_of_texts, per_worker
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -30,45 +34,112 @@ MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
 
-_MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+_REMEMBERED_PAIRS = 2**18
+
+
+class MergeRules:
+    """Which pieces a BPE model leaves side by side."""
+
+    def __init__(self, scores: dict[str, float]):
+        self._scores = scores
+        self._history = lru_cache(_REMEMBERED_PAIRS)(self._history)
+        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self.may_follow)
+
+    def may_follow(self, left: str, right: str) -> bool:
+        """Replay both pieces' merges in their joint order, and see if one across comes first."""
+        lefts, rights = self._history(left), self._history(right)
+        if not left or not rights:
+            return bool(rights)
+        on_left = on_right = 0
+        while True:
+            (_, last, left_score), (first, _, right_score) = lefts[on_left], rights[on_right]
+            across = self._scores.get(last + first, -math.inf)
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                return True
+            if left_score >= right_score:
+                on_left += 1
+            else:
+                on_right += 1
+
+    def _history(self, piece: str) -> list[tuple[str, str, float]]:
+        """The first and last part and the next merge's score, at each step from letters to piece.
+
+        The best merge comes first, and of equals the leftmost. Empty if they never form the piece.
+        """
+        parts, steps = list(piece), []
+        while len(parts) > 1:
+            merges = [self._scores.get(one + other, -math.inf) for one, other in pairwise(parts)]
+            if max(merges) == -math.inf:
+                return []
+            steps.append((parts[0], parts[-1], max(merges)))
+            place = merges.index(max(merges))
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        return [*steps, (piece, piece, -math.inf)]
 
 
-class Vocabulary(NamedTuple):
-    """A model's pieces, arranged for searching backwards from the end of a prefix."""
+class Segmenter:
+    """A model's pieces, arranged for searching backwards from the end of a prefix.
 
-    endings: dict  # by last letter: the score and id if it is a piece, and the same for longer ones
-    unknown_score: float
-    unknown_id: int
-    byte_ids: list[int]  # empty unless the model spells unknown letters as bytes
+    In here the mark is written as a space, of which normalised text has no other.
+    """
 
-    @classmethod
-    def of(cls, model: SentencePieceProcessor) -> "Vocabulary":
-        endings: dict = {}
-        byte_ids, worst = {}, 0.0
+    def __init__(self, model: SentencePieceProcessor):
+        self._model, self._known = model, {}
+        scores, self._ids, self._byte_ids = {}, {}, {}
         for number in range(len(model)):
-            piece, score = model.id_to_piece(number), model.get_score(number)
+            piece = model.id_to_piece(number).replace(MARK, " ")
+            is_special = model.is_control(number) or model.is_unknown(number)
             if model.is_byte(number):
-                byte_ids[_byte_value(piece)] = number
-            elif not (model.is_control(number) or model.is_unknown(number) or model.is_unused(number)):
-                if not _MARKED_WORD.fullmatch(piece):
-                    raise ValueError(f"The piece {piece!r} spans words, which is not supported.")
-                longer = endings
-                for letter in reversed(piece):
-                    node = longer.setdefault(letter, [-math.inf, b"", {}])
-                    longer = node[2]
-                node[:2] = score, _as_bytes([number])
-                worst = min(worst, score)
-        in_order = [number for _, number in sorted(byte_ids.items())]
-        return cls(endings, worst - _UNKNOWN_PENALTY, model.unk_id(), in_order)
+                self._byte_ids[_byte_value(piece)] = _as_bytes(number)
+            elif not (is_special or model.is_unused(number)):
+                scores[piece], self._ids[piece] = model.get_score(number), _as_bytes(number)
+        self._unknown_id = _as_bytes(model.unk_id())
+        self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self._may_follow = _always if _is_unigram(model) else MergeRules(scores).may_follow
+        self._is_break = _word_breaks(scores)
+
+        # By last letter: the piece if this is one, its score, and the same for longer endings.
+        self._endings: dict[str, list] = {}
+        for piece, score in scores.items():
+            longer = self._endings
+            for letter in reversed(piece):
+                node = longer.setdefault(letter, [None, None, {}])
+                longer = node[2]
+            node[:2] = piece, score
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts, and the number in each."""
+        forget_rare_words(self._known)
+        words = self._marked_words(texts)
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        self._known |= self.segment(word for word in vocabulary if word not in self._known)
+        ids, counts = ids_of_texts(words, [self._known[word] for word in vocabulary])
+        if self._byte_ids:
+            return ids, counts
+        # A model without byte pieces gives one id to a whole run of unknown letters.
+        is_unknown = ids == self._model.unk_id()
+        stays = ~(is_unknown & np.roll(is_unknown, 1))
+        stays[offsets_of(counts)[:-1][counts > 0]] = True
+        return ids[stays], run_sums(stays, counts)
+
+    def _marked_words(self, texts: pa.Array) -> Words:
+        marked = [self._model.normalize(text).replace(MARK, " ") for text in texts.to_pylist()]
+        data, offsets = bytes_of(pa.array(marked, pa.large_string()))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._is_break[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        counts = np.diff(np.searchsorted(cuts, offsets))
+        return Words(words.dictionary, words.indices.to_numpy(), cuts[:-1], counts)
 
     def segment(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The best segmentation of each word, as int32 ids.
-
-        Of equals, longer last pieces win. Without byte pieces, a run of unknown letters is one id.
-        """
-        segmented, previous, unknown = {}, "", _as_bytes([self.unknown_id])
-        # For each prefix on the path: its best score, and the start and ids of its last piece.
-        scores, last_pieces = [0.0], [(0, b"")]
+        """The best segmentation of each word, as int32 ids. Of equals, longer last pieces win."""
+        segmented, previous = {}, ""
+        # For each prefix on the current path through the trie: its best score and last piece.
+        scores, last_pieces = [0.0], [""]
         for word in sorted(words):
             shared = 0
             for one, other in zip(word, previous):
@@ -76,58 +147,68 @@ class Vocabulary(NamedTuple):
                     break
                 shared += 1
             del scores[shared + 1 :], last_pieces[shared + 1 :]
-            for end in range(shared, len(word)):
-                self._extend(word, end, scores, last_pieces)
-
-            ids, place = [], len(word)
-            while place:
-                place, piece = last_pieces[place]
-                if piece != unknown or ids[-1:] != [unknown]:
-                    ids.append(piece)
-            segmented[word], previous = b"".join(reversed(ids)), word
+            self._descend(word, scores, last_pieces)
+            segmented[word], previous = self._traced_ids(last_pieces), word
         return segmented
 
-    def _extend(self, word: str, end: int, scores: list[float], last_pieces: list[tuple]) -> None:
-        """Add the prefix that ends with the letter at ``end`` to the path."""
-        node = self.endings.get(word[end])
-        if node and node[1]:
-            best, last_piece = scores[end] + node[0], (end, node[1])
-        else:
-            spelled = [self.byte_ids[byte] for byte in word[end].encode() if self.byte_ids]
-            best = scores[end] + self.unknown_score
-            last_piece = end, _as_bytes(spelled or [self.unknown_id])
-        start = end - 1
-        while node and start >= 0 and (node := node[2].get(word[start])):
-            if scores[start] + node[0] >= best:
-                best, last_piece = scores[start] + node[0], (start, node[1])
-            start -= 1
-        scores.append(best)
-        last_pieces.append(last_piece)
+    def _descend(self, word: str, scores: list[float], last_pieces: list[str]) -> None:
+        """Extend the path letter by letter to the whole word."""
+        endings, may_follow = self._endings, self._may_follow
+        for end in range(len(scores) - 1, len(word)):
+            piece, score, longer = endings.get(word[end]) or (None, None, {})
+            if piece is None:
+                piece, score = word[end], self._unknown_score
+            best, best_piece, start = -math.inf, piece, end
+            while True:
+                is_better = piece and scores[start] + score >= best
+                if is_better and may_follow(last_pieces[start], piece):
+                    best, best_piece = scores[start] + score, piece
+                start -= 1
+                if start < 0 or word[start] not in longer:
+                    break
+                piece, score, longer = longer[word[start]]
+            scores.append(best)
+            last_pieces.append(best_piece)
+
+    def _traced_ids(self, last_pieces: list[str]) -> bytes:
+        """The ids of the best path. An unknown letter becomes its bytes if the model has them."""
+        ids, end = [], len(last_pieces) - 1
+        while piece := last_pieces[end]:
+            end -= len(piece)
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            elif self._byte_ids:
+                ids += [self._byte_ids[byte] for byte in reversed(piece.encode())]
+            else:
+                ids.append(self._unknown_id)
+        return b"".join(ids[::-1])
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Every row with the ``piece_ids`` of its ``text``, which replace a column of that name.
 
     The model's own normalisation comes first, and no start or end id is added. A null text gives
-    null, and an empty one no ids. Rows are independent, and only the calling process reads the file.
+    null, and an empty one no ids. Rows are independent, and only the calling process reads the
+    file.
     """
-    definition = _read_model(model_file)
+    encode = per_worker(
+        docs.sparkSession,
+        SentencePieceProcessor(model_file=model_file).serialized_model_proto(),
+        lambda definition: Segmenter(SentencePieceProcessor(model_proto=definition)).encode,
+    )
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SentencePieceProcessor(model_proto=definition)
-        vocabulary = Vocabulary.of(model)
+    def append_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            texts = chunk["text"].fill_null("").to_pylist()
-            worded = [_MARKED_WORD.findall(model.normalize(text)) for text in texts]
-            ids_of = vocabulary.segment(set().union(*worded))
-            encoded = [b"".join(map(ids_of.get, words)) for words in worded]
-            data, offsets = bytes_of(pa.array(encoded, pa.large_binary()))
-            ids = pa.ListArray.from_arrays(
-                offsets // 4, data.view(np.int32), mask=chunk["text"].is_null()
-            )
-            yield chunk.append_column("piece_ids", ids)
+            ids, counts = encode(chunk["text"].fill_null(""))
+            is_null = chunk["text"].is_null()
+            lists = pa.ListArray.from_arrays(offsets_of(counts), ids.view(np.int32), mask=is_null)
+            yield chunk.append_column("piece_ids", lists)
 
-    return _appending(docs, "piece_ids", "array<int>", encode)
+    # Columns whose names mapInArrow cannot take go by their numbers meanwhile.
+    rows = docs.drop("piece_ids")
+    plain = rows.toDF(*(n if n.isidentifier() else f"_{at}" for at, n in enumerate(rows.columns)))
+    schema = plain.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
+    return plain.mapInArrow(append_ids, schema).toDF(*rows.columns, "piece_ids")
 
 
 def decode_pieces(rows: DataFrame, model_file: str, into: str = "text") -> DataFrame:
@@ -137,39 +218,44 @@ def decode_pieces(rows: DataFrame, model_file: str, into: str = "text") -> DataF
     U+FFFD, and an id outside the model is an error. As in SentencePiece itself, a U+2581 in the
     encoded text comes back as a space.
     """
-    definition = _read_model(model_file)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SentencePieceProcessor(model_proto=definition)
-        spellings = pa.array([_spelling(model, number) for number in range(len(model))])
-        added_mark = MARK if model.normalize("a").startswith(MARK) else ""
-        for batch in batches:
-            ids = batch["piece_ids"]
-            pieces = pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values).fill_null(b""))
-            texts = [
-                text.decode(errors="replace").removeprefix(added_mark).replace(MARK, " ")
-                for text in pc.binary_join(pieces, b"").to_pylist()
-            ]
-            is_null = ids.is_null().to_numpy(zero_copy_only=False)
-            yield batch.append_column(into, pa.array(texts, pa.string(), mask=is_null))
-
-    return _appending(rows, into, "string", decode)
-
-
-def _appending(rows: DataFrame, name: str, kind: str, append: Callable) -> DataFrame:
-    """Let tasks add a column. Meanwhile, columns whose names mapInArrow cannot take are renamed."""
-    rows = rows.drop(name)
-    plain = rows.toDF(*(n if n.isidentifier() else f"_{at}" for at, n in enumerate(rows.columns)))
-    schema = plain.withColumn(name, F.lit(None).cast(kind)).schema
-    return plain.mapInArrow(append, schema).toDF(*rows.columns, name)
-
-
-def _read_model(model_file: str) -> bytes:
-    return SentencePieceProcessor(model_file=model_file).serialized_model_proto()
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, np.int32).tobytes()
+    model = SentencePieceProcessor(model_file=model_file)
+    # A piece may be part of a letter, so pieces are joined with one Latin-1 character per byte.
+    listed = [_spelling(model, number).decode("latin-1") for number in range(len(model))]
+    spellings = F.from_json(F.lit(json.dumps(listed)), "array<string>")
+    joined = F.array_join(F.transform("piece_ids", lambda number: spellings[number]), "")
+    marked = F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
+    if model.normalize("a").startswith(MARK):
+        marked = let(marked, lambda text: F.substr(text, text.startswith(MARK).cast("int") + 1))
+    return rows.withColumn(into, F.replace(marked, F.lit(MARK), F.lit(" ")))
+
+
+def _word_breaks(pieces: Iterable[str]) -> np.ndarray:
+    """Whether a word ends between two bytes: at a mark or sign that no piece reaches across."""
+    signs = list((string.punctuation + string.whitespace).encode())
+    is_break = np.zeros((256, 256), bool)
+    is_break[signs, :] = True
+    is_break[ord(" "), :] = False
+    is_break[:, signs] = True
+    spanned = {pair for piece in pieces for pair in pairwise(piece.encode())}
+    for before, after in spanned:
+        is_break[before, after] = False
+    return is_break
+
+
+def _always(left: str, right: str) -> bool:
+    return True
+
+
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not name a model's kind, but ranks segmentations only under this one."""
+    try:
+        return bool(model.nbest_encode_as_ids("a", 1))
+    except RuntimeError:
+        return False
+
+
+def _as_bytes(number: int) -> bytes:
+    return np.int32(number).tobytes()
 
 
 def _byte_value(piece: str) -> int:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from closebook.llm.batches import bytes_of, offsets_of, split_words
+from closebook.llm.batches import Words, bytes_of, offsets_of, split_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -48,21 +48,48 @@ def document_encoder(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     by_word = _drops_white_space(tokenizer)
-    # A worker keeps a broadcast value from task to task, and with it what tasks add to it.
-    worker_state = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
+
+    def load(definition: str) -> Encoder:
+        loaded = Tokenizer.from_str(definition)
+        loaded.encode_special_tokens = specials_as_text
+        return WordIds(loaded).encode if by_word else partial(_encode_whole, loaded)
+
+    workers_encoder = per_worker(spark, tokenizer.to_str(), load)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        state = worker_state.value
-        if "encode" not in state:
-            loaded = Tokenizer.from_str(state["definition"])
-            loaded.encode_special_tokens = specials_as_text
-            state["encode"] = WordIds(loaded).encode if by_word else partial(_encode_whole, loaded)
-        ids, counts = state["encode"](texts)
+        ids, counts = workers_encoder(texts)
         return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
     return encode
 
 
+def per_worker(spark: SparkSession, definition: str | bytes, load: Callable) -> Encoder:
+    """An encoder that each worker process loads once, so that its memory serves many tasks."""
+    # A worker keeps a broadcast value from task to task, and with it what tasks add to it.
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        state = shared.value
+        if "encoder" not in state:
+            state["encoder"] = load(state["definition"])
+        return state["encoder"](texts)
+
+    return encode
+
+
+def forget_rare_words(known: dict[str, bytes]) -> None:
+    """Bound a memory of words. Frequent ones are met early, so the later half is the one to go."""
+    if len(known) > _REMEMBERED_WORDS:
+        for word in list(islice(known, _REMEMBERED_WORDS // 2, None)):
+            del known[word]
+
+
+def ids_of_texts(words: Words, word_ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """What an encoder gives, from the uint32 ids of each word in the texts' vocabulary."""
+    data, offsets = bytes_of(pa.array(word_ids, pa.large_binary()).take(words.codes))
+    return data.view(np.uint32), np.diff(offsets[offsets_of(words.counts)]) // 4
+
+
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
     """Whether white space only separates words, so that a word's ids do not depend on its place."""
 
@@ -84,8 +111,8 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 class WordIds(dict):
     """The uint32 ids of words under a tokenizer that drops white space, found on first use.
 
-    Most of the library's time goes into normalising and splitting. So it is asked once which letters
-    it maps one by one and keeps together, and a word of those goes straight to its model.
+    Most of the library's time goes into normalising and splitting. So it is asked once which
+    letters it maps one by one and keeps together, and a word of those goes straight to its model.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -126,13 +153,7 @@ class WordIds(dict):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts, and the number in each."""
-        # Frequent words are met early, so the later half is the one to forget.
-        if len(self) > _REMEMBERED_WORDS:
-            for word in list(islice(self, _REMEMBERED_WORDS // 2, None)):
-                del self[word]
-
+        forget_rare_words(self)
         words = split_words(texts)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids = pa.array([self[word] for word in vocabulary], pa.large_binary())
-        data, offsets = bytes_of(ids.take(words.codes))
-        return data.view(np.uint32), np.diff(offsets[offsets_of(words.counts)]) // 4
+        return ids_of_texts(words, [self[word] for word in vocabulary])

@@ -1,15 +1,15 @@
-"""Piece encoding against trying every segmentation, and decoding against the library."""
+"""Piece encoding and decoding, against the library and as a round trip."""
 
 import random
 import struct
 from collections import Counter
-from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from closebook.llm.sentence_pieces import PIECE_MODEL, Vocabulary, decode_pieces, encode_pieces
+from closebook.llm.sentence_pieces import PIECE_MODEL, Segmenter, decode_pieces, encode_pieces
 from closebook.llm.tokenizing import tokenizer_path
 from tests.llm import corpora
 from tests.llm.corpora import frame
@@ -48,30 +48,32 @@ def test_a_unigram_model_gives_the_librarys_ids(spark, tmp_path):
         assert row.piece_ids == library.encode(row.text)
 
 
-def test_sharing_prefixes_finds_the_best_score(model):
-    @cache
-    def best(rest: str) -> float:
-        heads = ((cut, model.piece_to_id(rest[:cut])) for cut in range(1, len(rest) + 1))
-        return max((model.get_score(id) + best(rest[cut:]) for cut, id in heads if id), default=0)
-
-    words = {f"▁{word}" for word in corpora.prose(random.Random(1), 3000).split()}
-    vocabulary = Vocabulary.of(model)
-    for word, encoded in vocabulary.segment(words).items():
-        ids = np.frombuffer(encoded, np.int32).tolist()
-        assert "".join(model.id_to_piece(ids)) == word and sum(model.get_score(ids)) == best(word)
-        assert vocabulary.segment([word]) == {word: encoded}
-
-
-def test_odd_and_generated_texts_come_back_exactly(spark, model, model_file):
+def test_a_bpe_model_gives_the_librarys_ids_with_or_without_sharing(model):
+    chance = random.Random(1)
+    pieces = [model.id_to_piece(number).strip("▁") or "x" for number in range(259, len(model))]
+    texts = ["".join(chance.choices(pieces, k=3)) for _ in range(5000)]
+    texts += corpora.prose(chance, 3000).split()
+    texts += [repeated * count + "a" for repeated in " -=.*" for count in range(70)]
+    segmenter = Segmenter(model)
+    together = segmenter.segment(f" {text}" for text in texts)
+    for text in texts:
+        word = f" {text}"
+        assert np.frombuffer(together[word], np.int32).tolist() == model.encode(text)
+        assert segmenter.segment([word]) == {word: together[word]}
+
+
+def test_odd_and_generated_texts_come_back_but_for_marks(spark, model, model_file):
     texts = [text for _, text in corpora.generated_texts()] + corpora.ODD_TEXTS
+    texts += [file.read_text() for file in Path(__file__).parent.glob("*.py")]
     docs = corpora.numbered(texts + ["  <s> <0x41>  ", "ab" * 100_000])
     docs += [docs[0], (None, "no id")]
     rows = corpora.with_clashing_columns(frame(spark, docs), "piece_ids", "decoded")
     result = decode_pieces(encode_pieces(rows, model_file), model_file, into="decoded").collect()
-    assert Counter((row.doc_id, row.decoded) for row in result) == Counter(docs)
+    restored = [(doc_id, text and text.replace("▁", " ")) for doc_id, text in docs]
+    assert Counter((row.doc_id, row.decoded) for row in result) == Counter(restored)
     for row in result:
         assert row["a.b"] == "own a.b"
-        assert row.piece_ids is None if row.text is None else model.decode(row.piece_ids) == row.text
+        assert row.piece_ids == (None if row.text is None else model.encode(row.text))
 
 
 def test_any_ids_decode_as_in_the_library(spark, model, model_file):
