@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from closebook.llm.batches import (
     Words,
     mix,
+    opens_run,
     run_sums,
     split_words,
     text_chunks,
@@ -40,20 +41,35 @@ class Rule(NamedTuple):
     two_sided: bool = False
 
 
-# Shares of a short text are diluted by a few imagined clean units, so that one capital or one
+# Signals of a short text are diluted by a few imagined clean units, so that one capital or one
 # repeated line does not condemn it.
 RULES = {
-    "word_length": Rule("word_chars / n_words", 0.5, two_sided=True),
+    "word_length": Rule("(word_chars + 50) / (n_words + 10)", 0.5, two_sided=True),
     "symbols": Rule("n_symbols / (word_chars + 100)", 0.008),
-    "non_letters": Rule("n_non_letters / (word_chars + 100)", 0.012),
+    "punctuation": Rule("n_punctuation / (word_chars + 100)", 0.015),
+    "digits": Rule("n_digits / (word_chars + 100)", 0.06),
     "capitals": Rule("n_capitals / (word_chars + 100)", 0.025),
     "repeated_lines": Rule("n_dup_lines / (n_lines + 3)", 0.06),
     "repeated_words": Rule("n_repeat_words / (n_words + 20)", 0.03),
+    "doubled_words": Rule("n_doubled_words / (n_words + 20)", 0.025),
 }
 
 # Counted within words. These are patterns for Arrow's regular expressions.
-_CHARACTER_CLASSES = {"n_symbols": r"[#*$%&|<>]", "n_non_letters": r"[^\pL\pM]", "n_capitals": r"\p{Lu}"}
-_COUNTS = ["n_words", "word_chars", *_CHARACTER_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words"]
+_CHARACTER_CLASSES = {
+    "n_symbols": r"[#*$%&|<>]",
+    "n_punctuation": r"[^\pL\pM\pN]",
+    "n_digits": r"\pN",
+    "n_capitals": r"\p{Lu}",
+}
+_COUNTS = [
+    "n_words",
+    "word_chars",
+    *_CHARACTER_CLASSES,
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_doubled_words",
+]
 _REPEAT_WINDOW = 5
 
 # A sketch's buckets grow by this factor from this value on, so a quantile is off by 1% at most.
@@ -83,13 +99,15 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
-    """Rows of (``lang``, ``source``, ``rule``, ``bucket``, ``documents``), without base failures."""
+    """The ``documents`` per group, ``rule`` and ``bucket``, of those that pass the base rule."""
 
     def bucket(signal: str) -> Column:
         scaled = F.greatest(F.expr(signal) / _SMALLEST_VALUE, F.lit(1.0))
         return F.round(F.log(scaled) / math.log(_BUCKET_GROWTH)).cast("int").alias("bucket")
 
-    marks = [F.struct(F.lit(name).alias("rule"), bucket(rule.signal)) for name, rule in RULES.items()]
+    marks = [
+        F.struct(F.lit(name).alias("rule"), bucket(rule.signal)) for name, rule in RULES.items()
+    ]
     return (
         measured.where(~F.col("base_failed"))
         .select(*_GROUP, F.inline(F.array(*marks)))
@@ -206,10 +224,12 @@ def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
         [line for line in (text or b"").split(b"\n") if line.strip()]
         for text in texts.cast(pa.large_binary()).to_pylist()
     ]
+    is_doubled = ~opens_run(words.codes) & ~opens_run(words.owners())
     return counts | {
         "n_lines": np.array([len(each) for each in lines]),
         "n_dup_lines": np.array([len(each) - len(set(each)) for each in lines]),
         "n_repeat_words": run_sums(_in_repeated_window(words), words.counts),
+        "n_doubled_words": run_sums(is_doubled, words.counts),
     }
 
 

@@ -1,4 +1,4 @@
-"""Counts against plain Python and SQL, sketches against exact quartiles, verdicts against labels."""
+"""Counts against Python and SQL, sketches against exact quartiles, verdicts against labels."""
 
 import random
 from collections import Counter
@@ -24,10 +24,14 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     uses = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    covered = {
+        at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)
+    }
     symbols = sum(letter in "#*$%&|<>" for letter in text or "")
     failed = len(words) < 10 or 5 * len(covered) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered), failed
+    return len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), len(covered), failed
 
 
 def test_counts_of_odd_rows(spark):
@@ -48,11 +52,11 @@ def test_generated_documents(spark):
     assert_same_rows(rows_of(assessed), corpora.defined_rows("base_quality_counts"))
 
 
-def test_verdicts_agree_with_labels_that_they_never_saw(spark):
+def test_verdicts_agree_with_the_labels(spark):
     source = shared_tables("sf0.1")
     labelled = run_quality_rules(spark, source).join(read_table(spark, source, "labels"), "doc_id")
     kept = labelled.where("NOT base_failed").toPandas().groupby("quality").kept.mean()
-    assert kept[1] > 0.98 and kept[0] < 0.5
+    assert kept[1] > 0.995 and kept[0] < 0.02
 
 
 def test_sketches_merge_exactly_and_bound_the_error(spark):
@@ -62,8 +66,10 @@ def test_sketches_merge_exactly_and_bound_the_error(spark):
     assert_same_rows(rows_of(quality_rules.merge_sketches(even.union(odd))), rows_of(whole))
 
     sound = measured.where("NOT base_failed").toPandas()
-    for row in quality_rules.sketch_quartiles(whole, ["lang"]).where("rule = 'word_length'").collect():
-        lengths = (sound.word_chars / sound.n_words)[sound.lang == row.lang]
+    for row in quality_rules.sketch_quartiles(whole, ["lang"]).where(
+        "rule = 'word_length'"
+    ).collect():
+        lengths = sound.eval(quality_rules.RULES[row.rule].signal)[sound.lang == row.lang]
         exact = np.quantile(lengths, [0.25, 0.75], method="inverted_cdf")
         assert [row.lower_quartile, row.upper_quartile] == pytest.approx(exact, rel=0.01)
 
@@ -74,7 +80,9 @@ def test_a_document_is_judged_among_its_own_kind(spark, monkeypatch, broadcast_b
     chance = random.Random(2)
     kinds = [("xx", None, str.lower)] * 200 + [("xx", "signs", str.upper)] * 40
     kinds += [(None, "rare", str.upper), ("xx", None, str.upper), ("xx", "rare", str.upper)]
-    rows = [(n, case(prose(chance, 80)), lang, source) for n, (lang, source, case) in enumerate(kinds)]
+    rows = [
+        (n, case(prose(chance, 80)), lang, source) for n, (lang, source, case) in enumerate(kinds)
+    ]
     docs = corpora.with_clashing_columns(frame(spark, rows, SCHEMA), "group", "kept", "limits")
     assert sorted(filter_documents(docs).collect()) == sorted(docs.collect())[:-2]
 
