@@ -92,8 +92,9 @@ def _banded_distance(rows: Column, columns: Column, reach: int) -> Column:
         )
 
     def step(last: Column, column: Column) -> Column:
+        letter = columns[column]
         matches = sum(
-            F.when(F.get(rows, column + (bit - reach)) == columns[column], bits(2**bit)).otherwise(0)
+            F.when(F.get(rows, column + (bit - reach)) == letter, bits(2**bit)).otherwise(0)
             for bit in range(2 * reach + 1)
         )
         level = let(matches, lambda found: level_cells(last, found))

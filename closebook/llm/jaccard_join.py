@@ -74,7 +74,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     with working_tables(docs.sparkSession) as keep:
         linked = _components(documents, shingle_words, percent)
         later = keep(linked.where(F.struct(*DOCUMENT_KEY) != F.col("first")).select(DOCUMENT_KEY))
-    return unkeyed(with_notes(documents.dropDuplicates(DOCUMENT_KEY), later.distinct(), "left_anti"))
+    return unkeyed(
+        with_notes(documents.dropDuplicates(DOCUMENT_KEY), later.distinct(), "left_anti")
+    )
 
 
 def _components(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -282,7 +284,8 @@ def _join_families(
                 is_joined = np.zeros(len(rows), bool)
                 is_joined[roots[partners]] = True
                 roots[is_joined[roots]] = roots[own]
-        return pa.table({"set_id": set_ids, "root": set_ids[roots], "links": links}).filter(links > 0)
+        found = pa.table({"set_id": set_ids, "root": set_ids[roots], "links": links})
+        return found.filter(links > 0)
 
     pairs = dealt.groupBy("family", "lower_tile", "upper_tile")
     return pairs.applyInArrow(join_tiles, "set_id bigint, root bigint, links bigint")

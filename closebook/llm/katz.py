@@ -13,6 +13,7 @@ n-grams and contexts, and evaluates the recursion on their answers. Masses are w
 small units, so their sums are exact however the corpus is split.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,13 +21,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm.batches import ranges, run_sums, split_words, string_hashes, text_chunks
 from closebook.llm.corpus import working_tables
-from closebook.llm.sharded_tables import Layout, ShardedTables, rows_in, sum_by_key
+from closebook.llm.sharded_tables import SHARD_ROWS, Layout, ShardedTables, rows_in, sum_by_key
 from closebook.llm.shards import Columns, compress, decompress, shard_count
+from closebook.sources.folders import Folder
 from closebook.sources.scratch import materialize
 
 # Greater counts are trusted as they are.
@@ -41,6 +43,9 @@ _END_HASH = 0
 
 # Table n holds the counts of the n-grams, table -n their contexts, and this one the word ids.
 _VOCABULARY = 0
+_VOCABULARY_WIDTHS = {_VOCABULARY: (1, 1)}
+
+_SHAPE_FILE = "_model.json"
 
 
 def good_turing_discounts(frequencies: list[int]) -> list[float]:
@@ -96,7 +101,7 @@ class _Smoothing(NamedTuple):
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. Its tables last as long as the application or the enclosing scratch scope."""
+    """A fitted model. Unless saved, it lasts as long as the application or the scratch scope."""
 
     order: int
     smoothing: _Smoothing
@@ -109,14 +114,35 @@ class KatzModel:
             corpus = keep(_with_word_ids(materialize(_blocks(docs, F.lit(True))), self.vocabulary))
         return _scores(corpus, self)
 
+    def save(self, location: str) -> None:
+        """Store the model in a new folder, partitioned by table."""
+        rows = self.vocabulary.rows.unionByName(self.grams.rows)
+        rows.write.partitionBy("table").parquet(location)
+        shape = {"order": self.order, "shards": self.grams.layout.shards}
+        Folder(rows.sparkSession, location).create_text(_SHAPE_FILE, json.dumps(shape))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "KatzModel":
+        """The model that :meth:`save` stored there."""
+        shape = json.loads(Folder(spark, location).read_text(_SHAPE_FILE))
+        order, shards = shape["order"], shape["shards"]
+        rows = spark.read.schema(SHARD_ROWS).parquet(location)
+
+        def tables(widths: dict[int, tuple[int, int]]) -> ShardedTables:
+            return ShardedTables(rows.where(F.col("table").isin([*widths])), Layout(shards, widths))
+
+        counts = tables(_count_widths(order))
+        grams = counts.union(tables(_context_widths(order)))
+        return cls(order, _smoothing(counts, order), tables(_VOCABULARY_WIDTHS), grams)
+
 
 def fit_and_score(
     docs: DataFrame, held_out: Column | None = None, order: int = 2
 ) -> tuple[KatzModel, DataFrame]:
     """Fit a model on the rows where ``held_out`` is false, by default all, and score every row.
 
-    Tokens are the words, with A to Z in lower case, and one end per text. Words are told apart by
-    a 63-bit hash. The scores have ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in
+    Tokens are the words, with A to Z in lower case, and one end per text. Words are told apart by a
+    63-bit hash. The scores have ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score``, ``score`` and ``perplexity``. The score is the
     text's base-ten log probability; the base score is that under word counts with 0.1 added.
 
@@ -139,6 +165,14 @@ def fit_and_score(
     return model, _scores(corpus, model)
 
 
+def _count_widths(order: int) -> dict[int, tuple[int, int]]:
+    return {size: (size, 1) for size in range(1, order + 1)}
+
+
+def _context_widths(order: int) -> dict[int, tuple[int, int]]:
+    return {-size: (size - 1, 3) for size in range(2, order + 1)}
+
+
 def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """Chunks of documents, with the hashes of their ``words`` and ``tokens`` as places in those."""
 
@@ -169,14 +203,15 @@ def _vocabulary(blocks: DataFrame, shards: int) -> ShardedTables:
 
     def word_counts(block: dict) -> Iterator[tuple]:
         hashes = decompress(block["words"])
-        counts = np.bincount(decompress(block["tokens"])[_is_training(block)], minlength=len(hashes))
+        training = decompress(block["tokens"])[_is_training(block)]
+        counts = np.bincount(training, minlength=len(hashes))
         yield _VOCABULARY, [hashes[counts > 0]], [counts[counts > 0]]
 
     def ids_by_rank(shard: int, sums: Columns) -> Columns:
         ranks = np.argsort(np.argsort(-sums[0], kind="stable"))
         return [_FIRST_WORD + ranks * shards + shard]
 
-    layout = Layout(shards, {_VOCABULARY: (1, 1)})
+    layout = Layout(shards, _VOCABULARY_WIDTHS)
     return sum_by_key(layout.cells(blocks, word_counts), layout, finish=ids_by_rank)
 
 
@@ -188,7 +223,9 @@ def _with_word_ids(blocks: DataFrame, vocabulary: ShardedTables) -> DataFrame:
     def recode(block: dict, found: Callable[[int], Columns]) -> pa.Table:
         tokens = compress(found(_VOCABULARY)[0][decompress(block["tokens"])])
         doc_ids = pa.array([block["doc_id"]], pa.list_(pa.int64()))
-        return pa.table({name: [block[name]] for name in names} | {"doc_id": doc_ids, "tokens": [tokens]})
+        return pa.table(
+            {name: [block[name]] for name in names} | {"doc_id": doc_ids, "tokens": [tokens]}
+        )
 
     def hashes(block: dict) -> dict[int, Columns]:
         return {_VOCABULARY: [decompress(block["words"])]}
@@ -211,7 +248,7 @@ def _gram_counts(corpus: DataFrame, order: int, shards: int) -> ShardedTables:
         for size in range(1, order + 1):
             yield size, grams[-size:], [1]
 
-    layout = Layout(shards, {size: (size, 1) for size in range(1, order + 1)})
+    layout = Layout(shards, _count_widths(order))
     return sum_by_key(layout.cells(corpus, occurrences), layout)
 
 
@@ -246,7 +283,7 @@ def _contexts(counts: ShardedTables, smoothing: _Smoothing, order: int) -> Shard
     They are what its n-grams keep, what they free, and what the same words hold one order lower,
     where they are shadowed. Each shard of n-grams asks for the last just as a block of text would.
     """
-    layout = Layout(counts.layout.shards, {-size: (size - 1, 3) for size in range(2, order + 1)})
+    layout = Layout(counts.layout.shards, _context_widths(order))
 
     def suffixes(shard: dict) -> dict[int, Columns]:
         return {shard["table"] - 1: [decompress(column) for column in shard["keys"][1:]]}

@@ -51,7 +51,9 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Da
         firsts = materialize(_first_lines(documents, max_edits, min_chars))
         suspects = materialize(_with_texts(_sharing_a_segment(firsts), documents))
         survivors = firsts.join(_near_repeats(suspects, max_edits), "line_id", "left_anti")
-        kept = keep(survivors.groupBy(DOCUMENT_KEY).agg(F.collect_list("line_number").alias("kept")))
+        kept = keep(
+            survivors.groupBy(DOCUMENT_KEY).agg(F.collect_list("line_number").alias("kept"))
+        )
     return _rewritten(with_notes(documents, kept))
 
 
@@ -109,7 +111,7 @@ def _first_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFr
 
 
 def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
-    """The lines that find or are found by another, with those ``hits`` and their numbers of tiles."""
+    """The lines that find or are found by another, with those ``hits`` and their lists' tiles."""
     probes = firsts.select("line_id", F.inline("probes"))
     index = (
         probes.where("is_segment")
@@ -155,7 +157,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The ``line_id`` of each line with an earlier line in reach.
 
     A line is first compared with the earliest line of each list, which settles a crowd of near
-    copies in linear time. Only the others visit all tiles of their lists, each in a task of its own.
+    copies in linear time. Only the others visit all tiles of their lists, each in a task of its
+    own.
     """
     own_tile = F.pmod(F.xxhash64("line_id"), "tiles").alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
@@ -166,7 +169,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     settled = materialize(
         _matching(probes.select("*", own_tile), leaders.select("*", every_tile), max_edits)
     )
-    rest = suspects.join(settled, "line_id", "left_anti").select("line_id", "line", F.inline("hits"))
+    unsettled = suspects.join(settled, "line_id", "left_anti")
+    rest = unsettled.select("line_id", "line", F.inline("hits"))
     return settled.union(
         _matching(rest.select("*", every_tile), index.select("*", own_tile), max_edits)
     )

@@ -20,7 +20,7 @@ END_OF_DOCUMENT = 2
 
 
 def run_language_model_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score every document under a bigram model of nine tenths of them, chosen by a hash of the id."""
+    """Score every document under a bigram model of nine tenths of them, chosen by their ids."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     _, scores = fit_and_score(read_table(spark, source), held_out)
     return scores
@@ -99,5 +99,8 @@ def run_sentence_pieces(spark: SparkSession, source: str) -> DataFrame:
     model_file = tokenizer_path(PIECE_MODEL)
     encoded = encode_pieces(read_table(spark, source).select("doc_id", "text"), model_file)
     return decode_pieces(encoded, model_file, into="decoded").selectExpr(
-        "doc_id", "bigint(array_size(piece_ids)) AS n_pieces", "piece_ids", "decoded <=> text AS is_restored"
+        "doc_id",
+        "bigint(array_size(piece_ids)) AS n_pieces",
+        "piece_ids",
+        "decoded <=> text AS is_restored",
     )

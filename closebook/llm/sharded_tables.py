@@ -26,6 +26,8 @@ from closebook.llm.shards import (
 )
 from closebook.sources.scratch import materialize
 
+SHARD_ROWS = "table bigint, shard bigint, keys array<binary>, values array<binary>"
+
 _CELLS = "shard bigint, cell binary, table bigint"
 _BLOCK_CELLS = f"{_CELLS}, block bigint"
 
@@ -80,17 +82,18 @@ class ShardedTables(NamedTuple):
         finish: Callable[[dict, Callable[[int], Columns]], pa.Table],
         schema: StructType | str = _CELLS,
     ) -> DataFrame:
-        """Let each stored block, identified by its column ``block``, look keys up and use the values.
+        """Let each stored row, identified by its column ``block``, look up keys and use them.
 
-        ``questions`` gives a block's keys per table, from its ``asking_columns``. ``finish`` gets the
-        block and a function that gives a table's values for those keys, zero for absent ones.
+        ``questions`` gives a block's keys per table, from its ``asking_columns``. ``finish`` gets
+        the block and a function that gives a table's values for those keys, zero for absent ones.
         """
         shards, widths = self.layout
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in rows_in(batches):
                 for table, keys in questions(block).items():
-                    yield scatter(distinct(keys).keys, [], shards, table=table, block=block["block"])
+                    wanted = distinct(keys).keys
+                    yield scatter(wanted, [], shards, table=table, block=block["block"])
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(asked):
@@ -109,7 +112,8 @@ class ShardedTables(NamedTuple):
             def found(table: int) -> Columns:
                 keys, places = distinct(asked[table])
                 cells = answers.filter(pc.equal(answers["table"], table))
-                return [each[places] for each in in_asked_order(cells, keys, shards, widths[table][1])]
+                values = in_asked_order(cells, keys, shards, widths[table][1])
+                return [column[places] for column in values]
 
             return finish(block, found)
 
@@ -135,8 +139,7 @@ def sum_by_key(
         values = [compress(column) for column in (finish(shard, sums) if finish else sums)]
         return pa.table({"table": [table], "shard": [shard], "keys": [keys], "values": [values]})
 
-    schema = "table bigint, shard bigint, keys array<binary>, values array<binary>"
-    return ShardedTables(cells.groupBy("table", "shard").applyInArrow(add_up, schema), layout)
+    return ShardedTables(cells.groupBy("table", "shard").applyInArrow(add_up, SHARD_ROWS), layout)
 
 
 def _values_of(keys: Columns, shard: dict) -> Columns:

@@ -81,7 +81,9 @@ def scatter(keys: Columns, values: Columns, shards: int, **labels: int) -> pa.Re
     openings = offsets_of(sizes)[:-1]
     steps[openings] = columns[0][openings]
     constants = {name: np.full(len(used), label) for name, label in labels.items()}
-    return pa.record_batch({"shard": used, "cell": to_cells([steps, *columns[1:]], sizes)} | constants)
+    return pa.record_batch(
+        {"shard": used, "cell": to_cells([steps, *columns[1:]], sizes)} | constants
+    )
 
 
 def gather(cells: pa.ChunkedArray, width: int) -> tuple[Columns, np.ndarray]:
@@ -100,7 +102,7 @@ def in_asked_order(answers: pa.Table, keys: Columns, shards: int, width: int) ->
 
 
 def to_cells(columns: Columns, sizes: np.ndarray) -> pa.Array:
-    """Runs of records as cells. A number takes a byte per seven bits, the high bit saying 'more'."""
+    """Runs of records as cells. A number takes a byte per seven bits; the eighth says 'more'."""
     numbers = np.column_stack(columns).ravel()
     lengths = np.ones(len(numbers), np.uint8)
     for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
@@ -132,7 +134,7 @@ def from_cells(cells: pa.ChunkedArray, width: int) -> tuple[Columns, np.ndarray]
 
 
 def compress(column: np.ndarray) -> bytes:
-    """A long column for storing: its steps if it is sorted, byte plane by byte plane, in Zstandard."""
+    """A long column for storing: its steps if it is sorted, as byte planes in Zstandard."""
     steps = np.diff(column, prepend=0)
     is_sorted = bool((steps >= 0).all())
     values = steps if is_sorted else column

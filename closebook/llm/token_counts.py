@@ -103,4 +103,6 @@ def write_token_files(
                 yield pa.record_batch(columns, names=["doc_id", "file", "document"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return publish_files(rows.mapInArrow(write, "doc_id bigint, file string, document bigint"), folder)
+    return publish_files(
+        rows.mapInArrow(write, "doc_id bigint, file string, document bigint"), folder
+    )

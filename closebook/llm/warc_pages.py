@@ -30,7 +30,7 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 def write_pages(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured: datetime | None = None
 ) -> DataFrame:
-    """Archive rows of ``page_id``, ``url`` and ``html`` in a new folder; return each ``file`` written.
+    """Archive rows of ``page_id``, ``url`` and ``html`` in a new folder, and list its files.
 
     The payload is the html in UTF-8, empty for null. Of the pages with one payload of at least
     ``min_revisit_bytes``, the first is a response and the others are revisits that refer to it.

@@ -42,7 +42,9 @@ def lowered_words(text: str | None) -> list[str]:
 def prose(chance: random.Random, count: int) -> str:
     """Words from a large vocabulary, a few of them common."""
     syllables = ["ka", "lo", "mi", "ré", "su", "ta", "ven", "o"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count)
+    )
 
 
 def reworded(chance: random.Random, text: str, edits: int) -> str:
@@ -74,14 +76,20 @@ def with_clashing_columns(docs: DataFrame, *names: str) -> DataFrame:
 
 
 def generated_texts(scale: str = "sf0.001") -> Docs:
-    return duckdb.sql(f"SELECT doc_id, text FROM '{shared_tables(scale)}/documents.parquet'").fetchall()
+    return duckdb.sql(
+        f"SELECT doc_id, text FROM '{shared_tables(scale)}/documents.parquet'"
+    ).fetchall()
 
 
 def defined_rows(name: str, scale: str = "sf0.01") -> Rows:
     """What a SQL definition gives for the generated documents and pages."""
     with duckdb.connect() as database:
-        database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
+        database.create_function(
+            "crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT"
+        )
         for table in ("documents", "pages"):
-            database.execute(f"CREATE VIEW {table} AS FROM '{shared_tables(scale)}/{table}.parquet'")
+            database.execute(
+                f"CREATE VIEW {table} AS FROM '{shared_tables(scale)}/{table}.parquet'"
+            )
         result = database.sql(definition(name))
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

@@ -61,7 +61,9 @@ def test_likeness_and_text_form(spark):
     rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
     prints = rows.select("n", winnow("a").alias("a"), winnow("b").alias("b")).orderBy("n")
     one, other = F.col("a"), F.col("b")
-    alike, equal = zip(*prints.select(likeness(one, other), as_text(one) == as_text(other)).collect())
+    alike, equal = zip(
+        *prints.select(likeness(one, other), as_text(one) == as_text(other)).collect()
+    )
     assert alike == (1, 1, 0, 0, pytest.approx(1 / 3, abs=0.03))
     assert equal == (True, True, False, False, False)
     assert fingerprint_documents(frame(spark, [])).collect() == []

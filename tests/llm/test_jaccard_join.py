@@ -18,11 +18,17 @@ from tests.support import assert_same_rows, rows_of, shared_tables
 
 def plain_join(docs: corpora.Docs, width: int, percent: int) -> list[tuple]:
     sets = [
-        {tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)} - {()}
+        {
+            tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)
+        } - {()}
         for words in (corpora.lowered_words(text) for _, text in docs)
     ]
     linked = [
-        {own} | {n for n, other in enumerate(sets) if 100 * len(one & other) >= percent * len(one | other) > 0}
+        {own} | {
+            n
+            for n, other in enumerate(sets)
+            if 100 * len(one & other) >= percent * len(one | other) > 0
+        }
         for own, one in enumerate(sets)
     ]
     least = {
@@ -43,11 +49,15 @@ def test_links_and_components_are_exact(spark, monkeypatch, width, percent):
         chain.append(reworded(chance, chain[-1], 1))
     texts = chain + [reworded(chance, crowd, chance.randint(0, 7)) for _ in range(120)]
     texts += [" ".join(crowd.split()[:count]) for count in range(1, 45)]
-    texts += [" ".join(chance.choices("abcdefghijklmnop", k=chance.randint(1, 9))) for _ in range(80)]
+    texts += [
+        " ".join(chance.choices("abcdefghijklmnop", k=chance.randint(1, 9))) for _ in range(80)
+    ]
     docs = corpora.numbered(texts + corpora.ODD_TEXTS * 2 + [crowd.replace("k", "K")])
     docs += [docs[3], (None, crowd), (None, "alone without an id")]
     rows = corpora.with_clashing_columns(frame(spark, docs), "component_id", "set_id", "first")
-    assert Counter(link_similar(rows, width, percent).collect()) == Counter(plain_join(docs, width, percent))
+    assert Counter(
+        link_similar(rows, width, percent).collect()
+    ) == Counter(plain_join(docs, width, percent))
 
 
 def test_generated_documents(spark):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.llm import batches
-from closebook.llm.katz import fit_and_score, good_turing_discounts
+from closebook.llm.katz import KatzModel, fit_and_score, good_turing_discounts
 from closebook.llm.queries import run_language_model_scores
 from tests.llm import corpora
 from tests.llm.corpora import frame, lowered_words
@@ -82,18 +82,23 @@ def test_scores_follow_the_definition(spark, monkeypatch, order):
     _, scores = fit_and_score(rows, F.col("doc_id") % 4 == 0, order)
     assert_same_rows(
         rows_of(scores.select("doc_id", "held_out", "score")),
-        [{"doc_id": id, "held_out": is_held_out[id], "score": plain.score(text)} for id, text in docs],
+        [
+            {"doc_id": id, "held_out": is_held_out[id], "score": plain.score(text)}
+            for id, text in docs
+        ],
     )
     for context in list(plain.after)[:200]:
         assert sum(plain.distribution(context).values()) == pytest.approx(1, abs=1e-12)
 
 
-def test_a_fitted_model_prefers_new_text_in_its_natural_order(spark):
+def test_a_saved_model_prefers_new_text_in_its_natural_order(spark, target):
     chance = random.Random(1)
     training = [chained_text(chance, 100) for _ in range(50)]
     natural = chained_text(chance, 200)
     shuffled = " ".join(chance.sample(natural.split(), 200))
-    model, _ = fit_and_score(frame(spark, corpora.numbered(training)))
+    fitted, _ = fit_and_score(frame(spark, corpora.numbered(training)))
+    fitted.save(target)
+    model = KatzModel.load(spark, target)
     first, second = sorted(model.score(frame(spark, [(1, natural), (2, shuffled)])).collect())
     assert first.score == pytest.approx(PlainKatz(training, 2).score(natural))
     assert first.base_score == pytest.approx(second.base_score)
@@ -108,6 +113,8 @@ def test_nothing_to_learn_from(spark):
 
 def test_generated_documents(spark):
     scores = run_language_model_scores(spark, shared_tables("sf0.01"))
-    assert_same_rows(rows_of(scores.drop("score", "perplexity")), corpora.defined_rows("additive_scores"))
+    assert_same_rows(
+        rows_of(scores.drop("score", "perplexity")), corpora.defined_rows("additive_scores")
+    )
     gain = scores.where("held_out").agg(F.sum(F.col("score") - F.col("base_score"))).first()[0]
     assert gain > 0

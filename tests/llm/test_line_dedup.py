@@ -29,7 +29,8 @@ def mistyped(chance: random.Random, line: str, edits: int) -> str:
     """The line with made-up typing errors."""
     for _ in range(edits):
         place = chance.randint(0, len(line))
-        line = line[:place] + chance.choice(["", "a", "b", "é", "🧾"]) + line[place + chance.randint(0, 1) :]
+        typed = chance.choice(["", "a", "b", "é", "🧾"])
+        line = line[:place] + typed + line[place + chance.randint(0, 1) :]
     return line
 
 
@@ -39,7 +40,8 @@ def plain_dedup(docs: corpora.Docs, max_edits: int, min_chars: int) -> list[tupl
         staying, removed = [], []
         for number, line in enumerate((text or "").split("\n")):
             long_ones = (old for old in seen if min(len(old), len(line)) >= min_chars)
-            if line in seen or words_of(line) and any(is_within(line, old, max_edits) for old in long_ones):
+            is_near = any(is_within(line, old, max_edits) for old in long_ones)
+            if words_of(line) and (line in seen or is_near):
                 removed.append(number)
             else:
                 staying.append(line)
@@ -52,7 +54,9 @@ def plain_dedup(docs: corpora.Docs, max_edits: int, min_chars: int) -> list[tupl
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5, 30])
 def test_the_banded_distance_is_the_levenshtein_distance(spark, max_edits):
     chance = random.Random(max_edits)
-    lines = ["".join(chance.choices("abé🧾", k=chance.choice([0, 1, 3, 9, 90]))) for _ in range(1500)]
+    lines = [
+        "".join(chance.choices("abé🧾", k=chance.choice([0, 1, 3, 9, 90]))) for _ in range(1500)
+    ]
     pairs = [(line, mistyped(chance, line, chance.randint(0, 2 * max_edits + 2))) for line in lines]
     measured = frame(spark, pairs, "one string, other string").select(
         bounded_distance(F.col("one"), F.col("other"), max_edits),
@@ -68,7 +72,9 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, monkeypatch, max_edits,
     chance = random.Random(max_edits)
     originals = [corpora.prose(chance, 60)[:length] for length in (4, 8, 19, 20, 31, 40, 64, 127)]
     texts = [
-        "\n".join(mistyped(chance, line, chance.randint(0, 6)) for line in chance.choices(originals, k=6))
+        "\n".join(
+            mistyped(chance, line, chance.randint(0, 6)) for line in chance.choices(originals, k=6)
+        )
         for _ in range(90)
     ]
     docs = corpora.numbered(texts + corpora.ODD_TEXTS + ["x" * 1500 + "y" + "x" * 1500])
@@ -80,7 +86,9 @@ def test_null_ids_repeated_rows_and_other_columns(spark):
     docs = frame(spark, [(None, "shared\nlast"), (5, "shared\nshared"), (5, "shared\nshared")])
     docs = corpora.with_clashing_columns(docs, "line", "kept", "removed", "removed_lines")
     result = dedupe_lines(docs)
-    assert result.columns == docs.columns and not re.search("Python|Arrow|Pandas", executed_plan(result))
+    assert result.columns == docs.columns and not re.search(
+        "Python|Arrow|Pandas", executed_plan(result)
+    )
     assert sorted(result.select("text", "doc_id", "removed_lines", "kept").collect()) == [
         ("last", None, [0], "own kept"),
         *[("shared", 5, [1], "own kept")] * 2,

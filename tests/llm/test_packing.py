@@ -30,7 +30,8 @@ def test_the_encoder_gives_the_librarys_ids_also_after_forgetting(spark, monkeyp
     encode = document_encoder(spark, tokenizer_path(name), 2)
     for _ in range(2):
         ids, counts = encode(pa.array(texts))
-        assert [each.tolist() for each in np.split(ids, counts.cumsum()[:-1])] == library_ids(texts, name)
+        per_text = np.split(ids, counts.cumsum()[:-1])
+        assert [each.tolist() for each in per_text] == library_ids(texts, name)
     assert encode(pa.array([None], pa.string()))[0].tolist() == [2]
 
 
@@ -69,7 +70,9 @@ def test_every_id_lies_in_exactly_one_unpadded_sequence(spark):
 def test_buckets_are_folders_and_odd_rows_are_packed_too(spark, target):
     encode = document_encoder(spark, tokenizer_path(WORD_TOKENIZER), 2)
     packed = pack_sequences(frame(spark, [(None, None), (1, "a b"), (1, "a b")]), encode, 2, target)
-    assert Counter(packed.select("doc_id", "length").collect()) == {(None, 1): 1, (1, 2): 2, (1, 1): 2}
+    assert Counter(
+        packed.select("doc_id", "length").collect()
+    ) == {(None, 1): 1, (1, 2): 2, (1, 1): 2}
     assert sorted(path.name for path in Path(target).glob("bucket=*")) == ["bucket=0", "bucket=1"]
     assert pack_sequences(frame(spark, []), encode).collect() == []
     with pytest.raises(ValueError, match="power of two"):

@@ -30,7 +30,9 @@ def texts() -> dict[int | None, str | None]:
 
 def test_each_stage_removes_what_was_planted_for_it(spark, texts):
     rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in texts.items()]
-    first = corpora.with_clashing_columns(frame(spark, rows + rows[5:6], SCHEMA), "removed_lines", "removed_spans")
+    first = corpora.with_clashing_columns(
+        frame(spark, rows + rows[5:6], SCHEMA), "removed_lines", "removed_spans"
+    )
     changes = [
         ({JUNK, NO_TEXT}, {}),
         ({COPY}, {RETYPED_LINE: texts[RETYPED_LINE].splitlines()[0]}),

@@ -24,7 +24,9 @@ def plain_removal(docs: corpora.Docs, line_feeds: int, min_words: int, width: in
         found = list(re.finditer(r"[^\x20\x09-\x0D]+", text or ""))
         words = [normalised(word[0]) for word in found]
         gaps = [text[before.end() : after.start()] for before, after in zip(found, found[1:])]
-        cuts = [0, *(n for n, gap in enumerate(gaps, 1) if gap.count("\n") >= line_feeds), len(words)]
+        cuts = [
+            0, *(n for n, gap in enumerate(gaps, 1) if gap.count("\n") >= line_feeds), len(words)
+        ]
         units = [("line", *pair) for pair in zip(cuts, cuts[1:]) if pair[1] - pair[0] >= min_words]
         units += [("passage", start, start + width) for start in range(len(words) - width + 1)]
 
@@ -33,7 +35,9 @@ def plain_removal(docs: corpora.Docs, line_feeds: int, min_words: int, width: in
             if (kind, *words[start:end]) in seen:
                 gone.update(range(start, end))
             seen.add((kind, *words[start:end]))
-        runs = [list(run) for is_gone, run in groupby(range(len(words)), gone.__contains__) if is_gone]
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(words)), gone.__contains__) if is_gone
+        ]
         spans = [(found[run[0]].start(), found[run[-1]].end()) for run in runs]
         for start, end in reversed(spans):
             text = text[:start] + text[end:]
@@ -41,7 +45,9 @@ def plain_removal(docs: corpora.Docs, line_feeds: int, min_words: int, width: in
     return result
 
 
-@pytest.mark.parametrize("unit, min_words, width", [("line", 1, 7), ("paragraph", 4, 12), ("line", 20, 50)])
+@pytest.mark.parametrize(
+    "unit, min_words, width", [("line", 1, 7), ("paragraph", 4, 12), ("line", 20, 50)]
+)
 def test_exactly_the_later_units_go(spark, monkeypatch, unit, min_words, width):
     monkeypatch.setattr(batches, "CHUNK_BYTES", 20_000)
     chance = random.Random(width)
@@ -50,7 +56,9 @@ def test_exactly_the_later_units_go(spark, monkeypatch, unit, min_words, width):
     def part() -> str:
         passage = chance.choice(shared)
         variants = [passage, passage.upper() + ".", corpora.reworded(chance, passage, 1)]
-        return chance.choice([*variants, prose(chance, 9)]) + chance.choice([" ", "\t ", "\n", "\n \n"])
+        return chance.choice(
+            [*variants, prose(chance, 9)]
+        ) + chance.choice([" ", "\t ", "\n", "\n \n"])
 
     texts = ["".join(part() for _ in range(5)) for _ in range(60)]
     docs = corpora.numbered(texts + texts[:3] + corpora.ODD_TEXTS)

@@ -21,7 +21,9 @@ def encode(spark):
     return document_encoder(spark, tokenizer_path(WORD_TOKENIZER), END, specials_as_text=True)
 
 
-@pytest.mark.parametrize("dtype, block_tokens", [("<u2", 1), ("<u2", 16), (">u4", 7), ("<u4", 2**23)])
+@pytest.mark.parametrize(
+    "dtype, block_tokens", [("<u2", 1), ("<u2", 16), (">u4", 7), ("<u4", 2**23)]
+)
 def test_boundaries_are_stitched_across_blocks(spark, tmp_path, dtype, block_tokens):
     chance, expected = random.Random(block_tokens), []
     # Side by side, these two ids hold the separator's bytes at an odd offset.
@@ -30,7 +32,9 @@ def test_boundaries_are_stitched_across_blocks(spark, tmp_path, dtype, block_tok
         tokens = []
         for number in range(closed + bool(trailing)):
             is_closed = number < closed
-            ids = chance.choices(others, k=chance.choice([0, 0, 1, 15, 70]) if is_closed else trailing)
+            ids = chance.choices(
+                others, k=chance.choice([0, 0, 1, 15, 70]) if is_closed else trailing
+            )
             expected.append((name, number, len(tokens), len(ids) + is_closed, is_closed))
             tokens += ids + [END] * is_closed
         np.array(tokens, dtype).tofile(tmp_path / name)

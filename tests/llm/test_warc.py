@@ -22,7 +22,8 @@ SCHEMA = "page_id bigint, url string, html string"
 
 
 def member(payload: bytes, level: int = 6) -> bytes:
-    head = f"WARC/1.0\r\nWARC-Type: resource\r\nNote: a\r\n b\r\nnote: c\r\nContent-Length: {len(payload)}"
+    fields = "WARC-Type: resource\r\nNote: a\r\n b\r\nnote: c"
+    head = f"WARC/1.0\r\n{fields}\r\nContent-Length: {len(payload)}"
     return gzip.compress(head.encode() + b"\r\n\r\n" + payload + b"\r\n\r\n", level)
 
 
@@ -30,8 +31,12 @@ def member(payload: bytes, level: int = 6) -> bytes:
 def test_each_record_is_read_once_and_no_lookalike_at_all(spark, tmp_path, range_bytes):
     chance = random.Random(1)
     nested = b"".join(member(chance.randbytes(3000)) for _ in range(30))
-    lookalikes = [b"\x1f\x8b\x08" * 99, gzip.compress(b"no record") * 9, member(b"inner") * 3, nested]
-    payloads = [b"", *lookalikes, *(chance.randbytes(size) for size in range(0, 400, 7)), member(b"")]
+    lookalikes = [
+        b"\x1f\x8b\x08" * 99, gzip.compress(b"no record") * 9, member(b"inner") * 3, nested
+    ]
+    payloads = [
+        b"", *lookalikes, *(chance.randbytes(size) for size in range(0, 400, 7)), member(b"")
+    ]
     members = [member(payload, level=0) for payload in payloads]
     (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(members))
     (tmp_path / "empty.warc.gz").touch()
@@ -52,9 +57,13 @@ def test_damage_is_never_skipped(spark, tmp_path, damaged):
 
 
 def test_odd_pages_survive_the_round_trip(spark, target):
-    pages = [(n, "https://example.org/", html) for n, html in corpora.numbered(corpora.ODD_TEXTS * 2)]
+    pages = [
+        (n, "https://example.org/", html) for n, html in corpora.numbered(corpora.ODD_TEXTS * 2)
+    ]
     pages += [(1000 + n, None, "WARC/1.1\r\n\r\ncommon") for n in range(40)]
-    pages += [(2000, "x", "é" * 10**6), (2000, "x", "é" * 10**6), (None, "a b\r\nWARC-Type: x", "one")]
+    pages += [
+        (2000, "x", "é" * 10**6), (2000, "x", "é" * 10**6), (None, "a b\r\nWARC-Type: x", "one")
+    ]
     write_pages(corpora.with_clashing_columns(frame(spark, pages, SCHEMA), "text", "page"), target)
 
     expected = []
