@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shortened(docs: DataFrame, shorten: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents with their shortened texts and lengths, less those that lost their last word."""
+    """The documents with their new texts and lengths, less those that lost their last word."""
     text = F.col("text")
     has_word = text.rlike(WORD_CHARACTER).eqNullSafe(True)
     others = F.struct("*").withField("text", F.lit("")).alias("row")
