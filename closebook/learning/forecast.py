@@ -21,18 +21,16 @@ DEFAULT_START = date(2025, 7, 1)
 HISTORY_MONTHS = 30
 HORIZON_MONTHS = 6
 
-# With fewer months than this, growth cannot be told from season and the shape is taken as flat.
-_MIN_MONTHS_FOR_SHAPE = 18
-
-# An entity's level is its median over this many recent months, with the shape divided out.
-_LEVEL_MONTHS = 18
+# Ridge penalties on the shape's constant, growth and two waves. The shorter the history, the
+# flatter they keep the shape.
+_PENALTIES = np.array([0.0, 16.0, 0.5, 0.5])
 
 _REWEIGHTINGS = 10
 
 
 def fit_shape(months: np.ndarray, revenue: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The relative size of the ``wanted`` months, from the positive total revenue of others."""
-    if len(months) < _MIN_MONTHS_FOR_SHAPE:
+    if not len(months):
         return np.ones(len(wanted))
 
     def terms(month: np.ndarray) -> np.ndarray:
@@ -41,10 +39,11 @@ def fit_shape(months: np.ndarray, revenue: np.ndarray, wanted: np.ndarray) -> np
 
     design, outcome, weights = terms(months), np.log(revenue), np.ones(len(months))
     for _ in range(_REWEIGHTINGS):
-        coefficients = np.linalg.lstsq(design * weights[:, None], outcome * weights)[0]
+        weighted = design.T * weights
+        coefficients = np.linalg.solve(weighted @ design + np.diag(_PENALTIES), weighted @ outcome)
         # Huber weights: a month counts less the further it lies beyond twice the typical miss.
         misses = np.abs(outcome - design @ coefficients) + np.finfo(float).eps
-        weights = np.sqrt(np.minimum(1, 2 * np.median(misses) / misses))
+        weights = np.minimum(1, 2 * np.median(misses) / misses)
     return np.exp(terms(wanted) @ coefficients - coefficients[0])
 
 
@@ -79,13 +78,15 @@ def revenue_forecast(
         .selectExpr(
             "entity_id",
             "shape",
+            "array_min(map_keys(revenues)) AS began",
             f"place - {history} AS month",
             "coalesce(try_element_at(revenues, month), 0) AS revenue",
         )
     )
-    is_recent = f"month BETWEEN -{_LEVEL_MONTHS} AND -1"
+    # An entity's level is its median month since it began, with the shape divided out.
+    in_business = "month BETWEEN began AND -1"
     entities = series.groupBy("entity_id").agg(
-        F.expr(f"greatest(median(revenue / shape) FILTER (WHERE {is_recent}), 0) AS level"),
+        F.expr(f"greatest(median(revenue / shape) FILTER (WHERE {in_business}), 0) AS level"),
         (total(F.expr("if(month BETWEEN -12 AND -1, revenue, 0)")) / 12).alias("baseline_eur"),
         F.expr("collect_list(struct(month, shape, revenue)) FILTER (WHERE month >= 0) AS ahead"),
     )

@@ -12,8 +12,8 @@ from closebook.sources.scratch import materialize
 
 MEASURES = ("revenue_eur", "expense_eur", "active_months")
 
-# For fitting, customers whose measures differ by less than about a tenth count as one point.
-_GRID = 0.1
+# Fitting ends once no centre moves by more than this share of the points' standard deviation.
+_SETTLED = 0.005
 
 
 def customer_segments(weighted: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -29,13 +29,12 @@ def customer_segments(weighted: DataFrame, segments: int = 5, seed: int = 1) ->
         return customers.withColumn("segment", F.lit(1))
 
     point = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    cell = F.array(*(F.rint(coordinate / _GRID) * _GRID for coordinate in point))
-    cells = count_patterns(customers.select(cell.alias("cell")), ["cell"])
+    points = count_patterns(customers.select(F.array(*point).alias("point")), ["point"])
+    (deviation,) = customers.agg(F.sqrt(sum(map(F.var_pop, point)))).first()
     # Unlike the default solver, this one copes with fewer distinct points than segments.
-    k_means = KMeans(
-        k=segments, seed=seed, weightCol="weight", tol=_GRID / 10, maxIter=50, solver="row"
-    )
-    model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
+    k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, solver="row")
+    k_means.setTol(_SETTLED * deviation)
+    model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
 
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
     distances = F.array(

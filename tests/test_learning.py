@@ -159,3 +159,23 @@ def test_planted_oddities_score_highest_and_are_explained(spark, make_source):
         ("elsewhere", 8, "consolidation_group", 8),
         ("huge", 8, "amount", 8),
     ]
+
+
+def test_customers_that_barely_differ_still_get_five_segments(spark, make_source):
+    amounts = np.random.default_rng(1).uniform([1000, 480], [1040, 510], (600, 2)).round(2)
+    ledger = [
+        line(f"{code}-{number}", amount, account_number=number, account_code=code)
+        for number, pair in enumerate(amounts.tolist())
+        for code, amount in zip(("4000", "5000"), pair)
+    ]
+    test_segments_are_much_tighter_than_revenue_bands(spark, make_source(ledger=ledger))
+
+
+def test_a_young_entity_is_forecast_from_its_own_months(spark, make_source):
+    months = [date(2025, month, 1) for month in (4, 5, 6)]
+    source = make_source(
+        ledger=[line(str(month), 700.0, date=month) for month in months],
+        fx_rates=rows("fx_rates", *((f"{month:%Y-%m}", "EUR", 1.0) for month in months)),
+    )
+    forecasts = [row.forecast_eur for row in run_revenue_forecast(spark, source).collect()]
+    assert forecasts == pytest.approx([700] * 6)
