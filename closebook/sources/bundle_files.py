@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from closebook.sources.schemas import RAW_TABLES, Table
 
 MAX_RECORDS = 20_000
 
-# A document is also closed at this many characters, so long texts cannot make it unreadable.
-MAX_CHARACTERS = 16 * 2**20
+# A document is also closed at this many bytes, so long texts cannot make it unwieldy.
+MAX_BYTES = 16 * 2**20
 
 
 def write_json_bundles(
@@ -48,19 +49,22 @@ def _documents(rows: DataFrame, table: Table, max_records: int) -> DataFrame:
 
     # Nested, so that it travels to the executors by value and they need no copy of this package.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def document(records: list[str]) -> pa.RecordBatch:
-            return pa.record_batch({"value": [head + ",".join(records) + tail]})
+        def document(records: pa.Array) -> pa.RecordBatch:
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), ",")
+            return pa.record_batch({"value": pc.binary_join_element_wise(head, joined, tail, "")})
 
-        pending, characters = [], 0
+        def fitting(records: pa.Array) -> int:
+            sizes = pc.binary_length(records[:max_records]).to_numpy().cumsum()
+            return min(max_records, sizes.searchsorted(MAX_BYTES) + 1)
+
+        pending = pa.array([], pa.string())
         for batch in batches:
-            for record in batch.column(0).to_pylist():
-                if len(pending) >= max_records or characters >= MAX_CHARACTERS:
-                    yield document(pending)
-                    pending, characters = [], 0
-                pending.append(record)
-                characters += len(record)
+            pending = pa.concat_arrays([pending, batch.column(0).cast(pa.string())])
+            while (cut := fitting(pending)) < len(pending):
+                yield document(pending[:cut])
+                pending = pending[cut:]
         # Spark's first task creates a file even without rows, and that must be a bundle too.
-        if pending or TaskContext.get().partitionId() == 0:
+        if len(pending) or TaskContext.get().partitionId() == 0:
             yield document(pending)
 
     # As text, a timestamp is 'yyyy-MM-dd HH:mm:ss' and gains a fraction only if it has one.
