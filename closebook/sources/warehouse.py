@@ -12,20 +12,27 @@ Readers see the last commit, and a job that stops before its commit has changed
 is ever overwritten or removed. A location takes one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.operators.joins import broadcast_if_small
 from closebook.sources.folders import Folder
 from closebook.sources.scratch import new_location
 
 _WRITE = "_write"
+_FILE = "_file"
+
+# How Spark names the partition of null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -52,9 +59,13 @@ class Warehouse:
         return iter(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that make up a table, relative to the table's own."""
+        """A table's folders, relative to its own. Of a partly replaced one, its other files."""
         return self._tables[name]["folders"] if name in self else []
 
+    def table_version(self, name: str) -> str:
+        """A text that changes with every write to a table."""
+        return hashlib.sha256(json.dumps(self.folders(name)).encode()).hexdigest()
+
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"No table {name!r} at {self.location}")
@@ -72,27 +83,43 @@ class Warehouse:
         """Replace a table in full and return it as read back."""
         return self._record(name, rows, kept=[], added=self._write(name, rows, partition_by))
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Replace the partitions that occur in ``rows`` and return those as read back."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, dates: Iterable[date | None] = ()
+    ) -> DataFrame:
+        """Replace the partitions that occur in ``rows`` and return those as read back.
+
+        The partitions of ``dates`` go even if no row takes their place.
+        """
         added = self._write(name, rows, partition_by)
         replaced = {_partition_of(folder) for folder in added}
+        replaced |= {f"{partition_by}={day or _NULL_PARTITION}" for day in dates}
         kept = [folder for folder in self.folders(name) if _partition_of(folder) not in replaced]
         return self._record(name, rows, kept, added)
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
-        """Put rows in place of the stored rows with the same key, and add the others.
+    def remove_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """Take the rows that match ``keys`` in all its columns out of a table, and return them.
 
-        Only the earlier writes that hold such a key are rewritten. The table must not be
-        partitioned, and ``rows`` is evaluated twice.
+        Only the files that hold such a row are rewritten. The table must not be partitioned, and
+        ``keys`` is evaluated more than once.
         """
-        if name not in self:
-            self.append(name, rows)
-            return
-        hit = self._scan(name, self.folders(name)).join(rows, key, "left_semi")
-        stale = [f"{_WRITE}={row[_WRITE]}" for row in hit.select(_WRITE).distinct().collect()]
-        carried = self._scan(name, stale).drop(_WRITE).join(rows, key, "left_anti")
-        kept = [folder for folder in self.folders(name) if folder not in stale]
-        self._record(name, rows, kept, added=self._write(name, rows.unionByName(carried)))
+        stored = self._scan(name, self.folders(name), with_file=True)
+        hit = stored.join(keys, keys.columns, "left_semi").select(_FILE).distinct()
+        stale = {file for (file,) in hit.collect()}
+        affected = self._scan(name, sorted(stale)).drop(_WRITE)
+        if stale:
+            parts = set(self.folders(name))
+            for folder in parts & {file.partition("/")[0] for file in stale}:
+                files = Folder(self.spark, f"{self.location}/{name}/{folder}").names()
+                parts ^= {folder, *(f"{folder}/{file}" for file in files)}
+            carried = affected.join(keys, keys.columns, "left_anti").select(affected.columns)
+            self._record(name, carried, sorted(parts - stale), self._write(name, carried))
+        return affected.join(keys, keys.columns, "left_semi").select(affected.columns)
+
+    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+        """Put rows in place of the stored rows with the same key, and add the others."""
+        if name in self:
+            self.remove_keys(name, broadcast_if_small(rows.select(key)))
+        self.append(name, rows)
 
     def commit(self) -> None:
         """Publish all writes and marks since the last commit, at once."""
@@ -137,18 +164,30 @@ class Warehouse:
         self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
         return self._scan(name, added).drop(_WRITE)
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, folders: list[str], with_file: bool = False) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"]).add(_WRITE, "string")
         if not folders:
-            return empty_frame(self.spark, schema)
+            return empty_frame(self.spark, schema.add(_FILE, "string") if with_file else schema)
         root = f"{self.location}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
+        file = F.expr(f"concat('{_WRITE}=', {_WRITE}, '/', _metadata.file_name) AS {_FILE}")
+        rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
+        # A partition column is read from folder names, and would lose its comment.
+        columns = [
+            F.col(field.name).alias(field.name, metadata=field.metadata)
+            if field.metadata
+            else field.name
+            for field in schema
+        ]
+        return rows.select(*columns, file) if with_file else rows.select(*columns)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty and prunes from joins."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    nulls = [
+        F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata)
+        for field in schema
+    ]
     return spark.range(1).select(*nulls).limit(0)
 
 

@@ -53,8 +53,12 @@ def _keep_earliest(records: DataFrame, warehouse: Warehouse) -> None:
         return
     held = warehouse.read(INGESTED_LEDGER).select(key, arrival.alias("held"))
     compared = first.join(narrowed_to(held, first, key), key, "left")
-    earlier = compared.where(F.isnull("held") | (arrival < F.col("held"))).select(*first.columns)
-    warehouse.upsert(INGESTED_LEDGER, materialize(earlier), key)
+    taken = materialize(compared.where(F.isnull("held") | (arrival < F.col("held"))))
+    # Only a bundle that lands out of order displaces a line, and costs a second look at the table.
+    displaced = taken.where(F.isnotnull("held")).select(key)
+    if not displaced.isEmpty():
+        warehouse.remove_keys(INGESTED_LEDGER, broadcast_if_small(displaced))
+    warehouse.append(INGESTED_LEDGER, taken.select(*first.columns))
 
 
 def restate_totals(headers: DataFrame, warehouse: Warehouse, books: Books) -> None:

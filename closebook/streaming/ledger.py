@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.functions.periods import posting_lag_days
-from closebook.operators.joins import join_lookup
+from closebook.operators.joins import broadcast_if_small, join_lookup
 from closebook.operators.lines import POSTED
 from closebook.operators.mart import pnl_by
 from closebook.operators.screening import any_unknown, attach_sole_rate, flag_unknown_keys
@@ -69,20 +69,28 @@ def recheck_quarantine(warehouse: Warehouse, books: Books) -> None:
 
 
 def release_posted_lines(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> None:
-    """Match new and waiting lines with all headers seen, and release those that are posted.
+    """Release the lines whose posted header is known, and let those without a header wait.
 
-    A line waits only until its header is known, so unlike a join of two streams without a
-    watermark, this does not keep every line for ever.
+    Unlike a join of two streams without a watermark, this does not keep every line for ever.
+    Waiting lines meet only the new headers. Headers are stored in key order, so that the search for
+    the new lines' journals skips the files outside their range.
     """
-    warehouse.append(SEEN_HEADERS, headers)
-    pending = warehouse.read_or_empty(WAITING_LINES, like=lines).unionByName(lines)
-    matched = materialize(join_lookup(pending, warehouse.read(SEEN_HEADERS), "journal_id"))
-    released = matched.where("is_posted").select(
+    key = JOURNALS.key
+    lines = materialize(lines.dropna(subset=[key]))
+    headers = warehouse.append(SEEN_HEADERS, materialize(headers).orderBy(key))
+    in_range = F.col(key).between(*lines.agg(F.min(key), F.max(key)).first())
+    seen = warehouse.read(SEEN_HEADERS).where(in_range)
+    matched = materialize(join_lookup(lines, seen, key, spread_by="ledger_id"))
+
+    settled = matched
+    if WAITING_LINES in warehouse:
+        called = warehouse.remove_keys(WAITING_LINES, broadcast_if_small(headers.select(key)))
+        settled = matched.unionByName(join_lookup(called, headers, key, spread_by="ledger_id"))
+    released = settled.where("is_posted").select(
         *lines.columns, "posted_at", posting_lag_days().alias("lag_days")
     )
     warehouse.append(RELEASED_LINES, released)
-    waiting = matched.where("is_posted IS NULL AND journal_id IS NOT NULL")
-    warehouse.replace(WAITING_LINES, waiting.select(*lines.columns))
+    warehouse.append(WAITING_LINES, matched.where("is_posted IS NULL").select(*lines.columns))
 
 
 def run_stream_pnl_monthly(

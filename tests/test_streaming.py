@@ -174,3 +174,16 @@ def test_tables_without_their_checkpoint_are_not_continued(spark, awkward, targe
     copied.commit()
     with pytest.raises(RuntimeError, match="lost the checkpoint"):
         journals.run_stream_journal_activity(spark, awkward.source, target)
+
+
+def test_a_batch_leaves_unrelated_waiting_lines_where_they_are(spark, make_source, target):
+    def waiting_files() -> set[str]:
+        return set(Warehouse(spark, target).read(ledger.WAITING_LINES).inputFiles())
+
+    source = make_source(ledger=[line("patient", journal_id="J8")])
+    ledger.run_stream_posted_lines(spark, source, target)
+    before = waiting_files()
+    land(source, "ledger", [line("prompt"), line("early", journal_id="J9")])
+    released = ledger.run_stream_posted_lines(spark, source, target)
+    assert [row.ledger_id for row in released.collect()] == ["prompt"]
+    assert before < waiting_files()

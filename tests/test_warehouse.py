@@ -85,3 +85,22 @@ def test_a_block_removes_its_own_working_table_only(frame):
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert lasting.collect() == [("a", 1)]
+
+
+def test_an_upsert_of_one_key_leaves_the_other_files_of_its_write(spark, target, frame):
+    warehouse = Warehouse(spark, target)
+    expected = {f"key {number}": 0 for number in range(60)}
+    files = set(warehouse.append("table", frame(*expected.items()).repartition(6)).inputFiles())
+    for rewritten, key in enumerate(["key 3", "key 41"], start=1):
+        warehouse.upsert("table", frame((key, 1)), "key")
+        expected[key] = 1
+        assert contents(warehouse) == expected
+        assert len(files - set(warehouse.read("table").inputFiles())) <= rewritten
+
+
+def test_a_block_hands_its_result_to_the_block_around_it(frame):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            result = keep(materialize(frame(("a", 1))))
+        assert result.collect() == [("a", 1)]
+    assert not any(Path.from_uri(file).exists() for file in result.inputFiles())
