@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.jobs import Job, all_jobs
 from closebook.operators.lines import Quote
+from closebook.plans.load import reload_files
 from closebook.plans.views import answer_sql
 from closebook.quality.report import ChecksFailed
 from closebook.session import create_session
+from closebook.sources.scratch import scratch_scope
 
 EXIT_CHECKS_FAILED = 1
 EXIT_MISSING_TABLE = 2
@@ -22,11 +24,12 @@ EXIT_MISSING_TABLE = 2
 # How each parameter that a job may have is given on the command line.
 _OPTIONS = {
     "source": {"help": "folder of tables, target of a load, catalog:NAMESPACE or json:PATH"},
+    "files": {"help": "a JSON file, or a folder of them"},
     "statement": {"help": "SQL over staged_<table>, ledger_posted_eur, pnl_monthly, load_log, ..."},
     "namespace": {"help": "catalog namespace in which to create lasting views"},
     "target": {"required": True, "help": "where the job keeps what it stores"},
     "quote": {"choices": get_args(Quote), "help": "how the exchange rates are quoted"},
-    "since": {"type": datetime.fromisoformat, "help": "take in journals posted from then on"},
+    "since": {"type": datetime.fromisoformat, "help": "posting time at which a first mart ends"},
     "pause_at": {"type": datetime.fromisoformat, "help": "commit once after this arrival time"},
     "cutoff": {"type": date.fromisoformat, "help": "learn from what lies before this day"},
     "start": {"type": date.fromisoformat, "help": "a day in the first month to forecast"},
@@ -40,7 +43,7 @@ _OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closebook", description="Run a general-ledger job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**all_jobs(), "sql": answer_sql}.items():
+    for name, job in {**all_jobs(), "reload_files": reload_files, "sql": answer_sql}.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -65,6 +68,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, default=parameter.default, **_OPTIONS[name])
 
 
+@scratch_scope()
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -6,13 +6,15 @@ never looked at again. So a load can be stopped anywhere and simply run once mor
 """
 
 import logging
+import math
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import wall_clock
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, join_lookup, scanned_bytes
 from closebook.operators.merge import dedupe_first_wins, union_all, unseen_keys
 from closebook.plans.raw_tables import append_new_keys, copy_absent_tables, for_each_table
 from closebook.sources.bundles import (
@@ -20,6 +22,8 @@ from closebook.sources.bundles import (
     LOADED,
     OUTCOME_COLUMNS,
     is_empty_record,
+    list_files,
+    read_bundle_files,
     screen_bundles,
     section_records,
 )
@@ -32,23 +36,92 @@ logger = logging.getLogger(__name__)
 
 LOAD_LOG = "load_log"
 
+# The outcome for a file that has the text that it had when it was last loaded.
+UNCHANGED = "unchanged"
+
+# A backlog is committed in parts of about this size, but in no more than this many.
+COMMIT_BYTES = 256 * 2**30
+_MOST_COMMITS = 100
+
+_LAST_RUN = "load_log.last_run"
+
 
 def load_deliveries(warehouse: Warehouse, bundles: DataFrame) -> None:
-    """Load the bundles that the log does not know yet, log each one's outcome, and commit."""
-    if LOAD_LOG in warehouse:
-        bundles = waiting_bundles(bundles, warehouse.read(LOAD_LOG))
-        if bundles.isEmpty():
-            return
+    """Load the bundles that the log does not know yet, and log each one's outcome.
+
+    A large backlog is committed part by part in arrival order, so a stop loses only the last part.
+    """
+    parts = min(math.ceil(scanned_bytes(bundles) / COMMIT_BYTES), _MOST_COMMITS)
     with scratch_scope():
-        # Bodies are parsed once. Each table then reads only its own column of the result.
-        screened = materialize(screen_bundles(bundles))
-        inserted = _insert_records(warehouse, screened.where(F.col("outcome") == LOADED))
-        entries = warehouse.append(LOAD_LOG, _log_entries(screened, inserted))
+        if LOAD_LOG in warehouse:
+            bundles = waiting_bundles(bundles, warehouse.read(LOAD_LOG))
+            if bundles.isEmpty():
+                return
+        warehouse.marks[_LAST_RUN] = warehouse.marks.get(_LAST_RUN, 0) + 1
+        for part in _in_arrival_order(bundles, parts):
+            _load_and_commit(warehouse, part)
+
+
+def reload_files(spark: SparkSession, files: str, target: str | None = None) -> DataFrame:
+    """Load a file or folder that is regenerated in place, and return the log of all its loads.
+
+    Unlike a load from a ``json:`` source, this trusts no modification time. It reads and logs every
+    file, in the order of their names, and applies those whose text has changed.
+    """
+    warehouse = Warehouse(spark, target)
+    run = warehouse.marks[_LAST_RUN] = warehouse.marks.get(_LAST_RUN, 0) + 1
+    listing = list_files(spark.read.text(str(files)))
+    bundles = join_lookup(read_bundle_files(spark.read, files), listing, "file_path")
+    bundle_id = (F.lit(run << 40) + F.col("position")).alias("bundle_id")
+    now = wall_clock(datetime.now()).alias("received_at")
+    _load_and_commit(warehouse, bundles.select(bundle_id, now, "file_path", "body"))
+    return warehouse.read(LOAD_LOG)
+
+
+def _in_arrival_order(bundles: DataFrame, parts: int) -> Iterator[DataFrame]:
+    if parts > 1:
+        shares = [part / parts for part in range(1, parts)]
+        (cuts,) = bundles.agg(F.percentile_approx("received_at", shares)).first()
+        for cut in sorted(set(cuts or ())):
+            is_due = F.col("received_at") <= wall_clock(cut)
+            yield bundles.where(is_due)
+            bundles = bundles.where(~is_due)
+    yield bundles
+
+
+@scratch_scope()
+def _load_and_commit(warehouse: Warehouse, bundles: DataFrame) -> None:
+    are_files = "file_path" in bundles.columns
+    digest = F.sha2("body", 256) if are_files else F.expr("string(NULL)")
+    # Bodies are parsed once. Each table then reads only its own column of the result.
+    screened = screen_bundles(bundles.withColumn("file_digest", digest))
+    if are_files and LOAD_LOG in warehouse:
+        screened = _marking_unchanged(screened, warehouse.read(LOAD_LOG))
+    screened = materialize(screened)
+
+    inserted = _insert_records(warehouse, screened.where(F.col("outcome") == LOADED))
+    run = F.lit(warehouse.marks[_LAST_RUN])
+    entries = warehouse.append(
+        LOAD_LOG, _log_entries(screened, inserted).withColumn("load_run", run)
+    )
     warehouse.commit()
     if refused := refused_bundles(entries).count():
         logger.warning("Refused %d bundles; see %s at %s", refused, LOAD_LOG, warehouse.location)
 
 
+def _marking_unchanged(screened: DataFrame, log: DataFrame) -> DataFrame:
+    """Keep a file that was merely written again from adding its rates a second time."""
+    last_digest = F.max_by("file_digest", "load_run").alias("last_digest")
+    loaded = log.dropna(subset=["file_path"]).groupBy("file_path").agg(last_digest)
+    is_unchanged = F.expr("file_digest <=> last_digest")
+    return screened.join(broadcast_if_small(materialize(loaded)), "file_path", "left").withColumns(
+        {
+            "outcome": F.when(is_unchanged, UNCHANGED).otherwise(F.col("outcome")),
+            "reason": F.when(~is_unchanged, F.col("reason")),
+        }
+    )
+
+
 def waiting_bundles(bundles: DataFrame, log: DataFrame) -> DataFrame:
     """The bundles that a load log does not know.
 
@@ -87,14 +160,16 @@ def _log_entries(screened: DataFrame, inserted: DataFrame) -> DataFrame:
                        AS skipped_empty)"""
         for table in RAW_TABLES
     )
-    outcomes = screened.selectExpr(*OUTCOME_COLUMNS, f"array({sections}) AS sections")
+    outcomes = screened.selectExpr(
+        *OUTCOME_COLUMNS, "file_digest", f"array({sections}) AS sections"
+    )
     counts = inserted.groupBy("bundle_id").agg(F.count("*").alias("inserted_rows"))
     return outcomes.join(counts, "bundle_id", "left").fillna({"inserted_rows": 0})
 
 
 def refused_bundles(log: DataFrame) -> DataFrame:
-    """The bundles of a load log that added nothing, each with its reason."""
-    return log.where(F.col("outcome") != LOADED).select(*OUTCOME_COLUMNS)
+    """The bundles of a load log that were refused, each with its reason."""
+    return log.where(~F.col("outcome").isin(LOADED, UNCHANGED)).select(*OUTCOME_COLUMNS)
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spare the ledger its sort when each partition of the other side fits in a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Of a member repeated in one JSON object, take the last instead of refusing the bundle.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let generated code be compiled once, not again for every step of a job or batch of a stream.

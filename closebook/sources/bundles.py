@@ -2,17 +2,24 @@
 
 A body is parsed once, as a variant, and its declared fields are taken out as text. Typing is a
 separate step, field by field, so one bad value spoils neither its record nor its neighbours, and
-can be reported with its place. Nothing here shuffles or leaves the JVM.
+can be reported with its place. No body is shuffled or leaves the JVM.
+
+Quotes around a value make no difference: "12.5" is a number, and 17 is a text. An object or array
+fits no column.
 """
 
+import re
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from closebook.sources.constraints import constraint_rules, first_violation
 from closebook.sources.schemas import RAW_TABLES, Field, Table
+from closebook.sources.scratch import materialize
 
 # Records count in this order wherever an earlier or a later one wins.
 ARRIVAL_ORDER = ("received_at", "bundle_id", "record_index")
@@ -23,26 +30,61 @@ LOADED = "loaded"
 OUTCOME_COLUMNS = ("bundle_id", "received_at", "file_path", "outcome", "reason")
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_INTEGER = "-?[0-9]+"
 
-# The text forms of the types for which a plain cast would accept too much.
+# The text that a value of each type must have, quoted or not. A plain cast would accept too much.
 _FORMS = {
-    "date": f"^{_DATE}$",
-    "timestamp_ntz": f"^{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?$",
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "double": f"{_INTEGER}([.][0-9]+)?([eE][-+]?[0-9]+)?",
+    "date": _DATE,
+    "timestamp_ntz": f"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?",
 }
 
+# Stands for an object or array in a text column. It is not UTF-8, so no JSON string equals it.
+_NESTED = "string(X'FF')"
+
+# A variant holds 128 MiB, and can be a few times as large as its text.
+_SURELY_FITTING_BYTES = 16 * 2**20
+
 
 def read_bundle_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Files of one document each, as a table or stream of bundles with their ``file_path``.
 
-    A file's id is the hash of its path, and it counts as received when it was last modified.
-    Spark does not see a file as long as it is empty.
+    A file counts as received when it was last modified. Its id is a hash of its path, length and
+    that time, so a file that is written again is a new bundle. An empty file counts as received
+    now. A stream sees each path once, and only when it is no longer empty.
     """
-    return reader.text(str(path), wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS bundle_id",
+    files = reader.text(str(path), wholetext=True)
+    bundles = files.selectExpr(
+        """xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)
+           AS bundle_id""",
         "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
         "_metadata.file_path",
         "value AS body",
     )
+    if files.isStreaming:
+        return bundles
+    # Spark lists empty files but never reads them. The binary source names the others unread.
+    filled = files.sparkSession.read.format("binaryFile").load(str(path))
+    empty = list_files(files).join(filled.select("_metadata.file_path"), "file_path", "left_anti")
+    empty = empty.selectExpr("xxhash64(file_path)", "localtimestamp()", "file_path", "''")
+    return bundles.union(materialize(empty.toDF(*bundles.columns), lasting=True))
+
+
+def list_files(rows: DataFrame) -> DataFrame:
+    """Each ``file_path`` that Spark has listed for a scan, with its ``position`` from 1.
+
+    Paths are ordered by name, with numbers by their value, so that 9.json precedes 10.json.
+    """
+
+    def by_name(path: str) -> tuple:
+        parts = re.split("([0-9]+)", path)
+        return [int(part) if place % 2 else part for place, part in enumerate(parts)], path
+
+    paths = sorted((path.replace(":///", ":/", 1) for path in rows.inputFiles()), key=by_name)
+    listing = {"file_path": pa.array(paths, pa.string()), "position": np.arange(len(paths)) + 1}
+    return rows.sparkSession.createDataFrame(pa.table(listing))
 
 
 def split_sections(
@@ -55,24 +97,49 @@ def split_sections(
 
     The column is null if the body is not exactly one JSON object or has no array in that place.
     A record is a struct of its declared fields as text, unless another ``record_type`` is given.
+    Of a member that is repeated in one object, the last counts. Spark offers that only as a setting
+    of the session, which this function therefore turns on.
     """
+    bundles.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows a document. So the body is parsed inside an array, in
     # front of a value it cannot contain: its own hash is second only after exactly one document.
-    parsed = bundles.withColumn("seal", F.expr("string(xxhash64(body))")).withColumn(
-        "parsed", F.expr("""try_parse_json(concat('[', body, ',"', seal, '"]'))""")
+    sealed = """concat('[', body, ',"', seal, '"]')"""
+    second = f"""if(parsed IS NULL AND octet_length(body) > {_SURELY_FITTING_BYTES},
+                    get_json_object({sealed}, '$[1]'), try_variant_get(parsed, '$[1]', 'string'))"""
+    parsed = (
+        bundles.withColumn("seal", F.expr("string(xxhash64(body))"))
+        .withColumn("parsed", F.expr(f"try_parse_json({sealed})"))
+        .withColumn("is_object", F.expr(f"{second} <=> seal AND body RLIKE '^[ \t\r\n]*[{{]'"))
     )
-    is_object = F.expr(
-        "try_variant_get(parsed, '$[1]', 'string') <=> seal AND body RLIKE '^[ \t\r\n]*[{]'"
-    )
-    sections = [
-        f"""if(is_object,
-               try_variant_get(parsed, '$[0].{table.section}',
-                               'array<{record_type or _text_struct(table)}>'),
-               NULL) AS {table.name}"""
-        for table in tables
-    ]
+    sections = [f"{_section(table, record_type)} AS {table.name}" for table in tables]
     kept = [column for column in bundles.columns if keep_body or column != "body"]
-    return parsed.withColumn("is_object", is_object).selectExpr(*kept, "is_object", *sections)
+    return parsed.selectExpr(*kept, "is_object", *sections)
+
+
+def _section(table: Table, record_type: str | None) -> str:
+    """SQL for the records of one section.
+
+    They are converted in one go. That cannot tell an object from a text that looks like one, and
+    needs the body to fit in a variant. In those two cases they are converted one by one instead.
+    """
+    path, texts = f"$[0].{table.section}", [f.name for f in table.fields if f.type == "string"]
+    at_once = f"try_variant_get(parsed, '{path}', 'array<{record_type or _text_struct(table)}>')"
+    elements = f"""if(parsed IS NULL,
+                      from_json(get_json_object(body, '$.{table.section}'), 'array<variant>'),
+                      try_variant_get(parsed, '{path}', 'array<variant>'))"""
+    if record_type:
+        is_doubtful, convert = "false", f"try_cast(element AS {record_type})"
+    else:
+        # 91 and 123 are the opening bracket and brace.
+        looks_nested = " OR ".join(f"ascii(record.{name}) IN (91, 123)" for name in texts)
+        is_doubtful = f"exists(records, record -> {looks_nested})"
+        members = f"""transform_values(try_cast(element AS map<string, variant>), (name, value) ->
+                          if(ascii(to_json(value)) IN (91, 123), {_NESTED}, string(value)))"""
+        fields = ", ".join(f"members['{column}'] AS {column}" for column in table.columns)
+        convert = f"transform(array({members}), members -> struct({fields}))[0]"
+    one_by_one = f"transform({elements}, element -> {convert})"
+    chosen = f"if(parsed IS NULL OR {is_doubtful}, {one_by_one}, records)"
+    return f"if(is_object, transform(array({at_once}), records -> {chosen})[0], NULL)"
 
 
 def section_records(sections: DataFrame, table: Table) -> DataFrame:
@@ -143,17 +210,17 @@ def _text_struct(table: Table) -> str:
 def _typed(field: Field) -> str:
     """SQL for a field of ``record`` in its declared type, null if it cannot be read as that."""
     text = f"record.{field.name}"
-    value = f"try_cast({text} AS {field.type})"
+    if field.is_uuid:
+        return f"lower(nullif({text}, {_NESTED}))"
     if field.type == "string":
-        return f"lower({text})" if field.is_uuid else text
+        return f"nullif({text}, {_NESTED})"
     if field.type == "boolean":
         return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    value = f"try_cast({text} AS {field.type})"
+    is_readable = rf"{text} RLIKE r'^{_FORMS[field.type]}\z'"
     if field.type == "double":
-        ends_in_digit = f"right({text}, 1) BETWEEN '0' AND '9'"
-        return f"if({ends_in_digit} AND abs({value}) < double('inf'), {value}, NULL)"
-    if field.type in _FORMS:
-        return f"if({text} RLIKE '{_FORMS[field.type]}', {value}, NULL)"
-    return value
+        is_readable += f" AND abs({value}) < double('inf')"
+    return f"if({is_readable}, {value}, NULL)"
 
 
 def _rules(table: Table, field: Field) -> dict[str, str]:
@@ -162,7 +229,9 @@ def _rules(table: Table, field: Field) -> dict[str, str]:
     rules = constraint_rules(table, field, text)
     if "null_key" in rules:
         rules["null_key"] += f" AND NOT {is_empty_record(table)}"
-    if field.type != "string":
+    if field.type == "string":
+        rules["bad_type"] = f"{text} = {_NESTED}"
+    else:
         rules["bad_type"] = f"{text} IS NOT NULL AND {_typed(field)} IS NULL"
     return rules
 

@@ -31,13 +31,14 @@ def new_location(spark: SparkSession) -> str:
     return f"{TemporaryFolder(spark, shared_folder(spark)).location}/data"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows once, into a table that lasts as long as the application or scratch scope.
 
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage, lets each
-    reader prune columns, and shows the true size when a join is chosen.
+    reader prune columns, and shows the true size when a join is chosen. A ``lasting`` table
+    outlives every scratch scope.
     """
-    return _write_table(rows, _made_in_scope.get([]))
+    return _write_table(rows, [] if lasting else _made_in_scope.get([]))
 
 
 def _write_table(rows: DataFrame, made: list[TemporaryFolder]) -> DataFrame:

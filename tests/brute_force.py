@@ -34,9 +34,14 @@ def section(body: dict | None, table: Table) -> list | None:
 
 def typed(value: object, column: Field) -> object:
     """The value in the column's type, or None if it cannot be read as that."""
-    kind = type(value)
+    if value is None or isinstance(value, (dict, list)):
+        return None
     if column.type == "string":
-        return value.lower() if value and column.is_uuid else value
+        text = value if isinstance(value, str) else json.dumps(value)
+        return text.lower() if column.is_uuid else text
+    if isinstance(value, str) and re.fullmatch(r"true|false|-?\d+(\.\d+)?([eE][-+]?\d+)?", value):
+        value = json.loads(value)
+    kind = type(value)
     if column.type == "boolean":
         return value if kind is bool else None
     if column.type == "double":
@@ -73,10 +78,11 @@ def violation(value: object, column: Field, table: Table) -> str | None:
     if value is None:
         return "null_key" if column.name == table.key else None
     if column.is_uuid:
+        value = str(value)
         shape = [len(part) for part in value.split("-")]
         is_hexadecimal = re.fullmatch("(?i)[-0-9a-f]+", value)
         return None if shape == [8, 4, 4, 4, 12] and is_hexadecimal else "bad_uuid"
-    if column.max_length and len(value) > column.max_length:
+    if column.max_length and len(typed(value, column) or "") > column.max_length:
         return "too_long"
     return "bad_type" if typed(value, column) is None else None
 

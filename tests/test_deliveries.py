@@ -133,3 +133,42 @@ def test_damaged_text_is_readable_exactly_if_it_is_still_one_object(spark, make_
     assert dict(sections.select("bundle_id", "is_object").collect()) == {
         delivery["bundle_id"]: brute_force.parse(delivery) is not None for delivery in bundles
     }
+
+
+def test_quotes_make_no_difference_and_nested_values_fit_no_column(spark, make_source):
+    # The damage to these records is made up for the test.
+    records = [
+        {"id": {"a": 1}, "entity_code": ["E1"], "territory": "[]", "amount": [1], "currency": None},
+        {"id": '{"a":1}', "amount": "12.5", "is_manual": "true", "account_number": "12"},
+        {"id": 7, "amount": " 12 ", "account_number": "12\n", "ix_code": 1e300},
+        {},
+    ]
+    source = make_source(json_bundles=[bundle(1, document(ledger=records))])
+    found = deliveries.run_bundle_constraint_violations(spark, source).collect()
+    assert sorted(row[1:] for row in found) == sorted(
+        brute_force.violations(document(ledger=records))
+    )
+    assert sorted(row[2:4] for row in found if row.violation == "bad_type") == [
+        *((0, name) for name in ("amount", "entity_code", "id")),
+        *((2, name) for name in ("account_number", "amount")),
+    ]
+    typed = deliveries.run_read_bundle_ledger(spark, source).select(*LEDGER.columns)
+    assert_same_rows(rows_of(typed), [brute_force.typed_row(one, LEDGER) for one in records[:3]])
+
+
+def test_a_repeated_member_is_read_in_any_session(spark, make_source, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    text = json.dumps(document(ledger=[{"id": "last"}])).replace('"id"', '"id": "first", "id"')
+    source = make_source(json_bundles=[bundle(1, '{"note": 1, "note": 2, ' + text[1:])])
+    (record,) = deliveries.run_read_bundle_ledger(spark, source).collect()
+    assert record.id == "last"
+
+
+def test_a_document_too_large_for_a_variant_is_read(spark, tmp_path):
+    records = [{"id": str(number), "amount": 1.5, "memo": "x" * 10**6} for number in range(140)]
+    (tmp_path / "large.json").write_text(json.dumps(document(ledger=records)))
+    (screened,) = screen_bundles(Source(spark, f"json:{tmp_path}").scan(BUNDLES)).collect()
+    assert screened.outcome == "loaded"
+    assert [
+        (row.id, row.amount) for row in screened.ledger
+    ] == [(str(n), "1.5") for n in range(140)]

@@ -1,8 +1,10 @@
 """Loading bundles: what goes in, and what happens when a load is repeated or stopped."""
 
 import json
+import os
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -143,3 +145,51 @@ def test_a_refused_file_is_named(spark, tmp_path, target):
     load.run_load_bundles(spark, f"json:{file}", target)
     (refused,) = load.refused_bundles(Warehouse(spark, target).read(load.LOAD_LOG)).collect()
     assert refused.file_path.endswith(str(file)) and refused.outcome == "unreadable"
+
+
+def test_a_file_is_loaded_once_for_each_new_text(spark, tmp_path, target):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    (inbox / "empty.json").touch()
+    sound = json.dumps(document(fx_rates=[{"rate_to_eur": 2}]))
+    # The damage to the first text is made up for the test.
+    for modified, text in enumerate([sound[:-1], sound, sound], start=10**9):
+        (inbox / "day.json").write_text(text)
+        os.utime(inbox / "day.json", (modified, modified))
+        load.run_load_bundles(spark, f"json:{inbox}", target)
+    log = Warehouse(spark, target).read(load.LOAD_LOG).orderBy("file_path", "load_run")
+    assert log.select("outcome", "inserted_rows").collect() == [
+        ("unreadable", 0),
+        ("loaded", 1),
+        ("unchanged", 0),
+        ("unreadable", 0),
+    ]
+
+
+def test_regenerated_files_are_taken_in_name_order_whatever_their_times(spark, tmp_path, target):
+    def export(**amounts: dict[str, int]) -> list[tuple]:
+        for name, by_id in amounts.items():
+            records = [{"id": id, "amount": amount} for id, amount in by_id.items()]
+            (tmp_path / f"{name}.json").write_text(json.dumps(document(ledger=records)))
+            os.utime(tmp_path / f"{name}.json", (10**9, 10**9))
+        log = load.reload_files(spark, f"{tmp_path}/*.json", target).orderBy("bundle_id")
+        return log.select("load_run", "outcome", "inserted_rows").collect()
+
+    first = export(day10={"a": 1, "b": 1}, day9={"a": 2})
+    assert first == [(1, "loaded", 1), (1, "loaded", 1)]
+    assert export(day10={"c": 3, "b": 3}) == [*first, (2, "unchanged", 0), (2, "loaded", 1)]
+    ledger = Warehouse(spark, target).read("ledger").select("id", "amount")
+    assert dict(ledger.collect()) == {"a": 2, "b": 1, "c": 3}
+
+
+def test_a_stopped_backlog_keeps_its_finished_parts(
+    spark, awkward, target, monkeypatch, dying_commits
+):
+    bundles = awkward.tables["json_bundles"]
+    (file,) = Path(awkward.source).glob("json_bundles.parquet/*")
+    monkeypatch.setattr(load, "COMMIT_BYTES", file.stat().st_size * 0.6)
+    with dying_commits(after_committing=True):
+        load.run_load_bundles(spark, awkward.source, target)
+    assert 0 < Warehouse(spark, target).read(load.LOAD_LOG).count() < len(bundles)
+    load.run_load_bundles(spark, awkward.source, target)
+    assert_same_tables(Warehouse(spark, target), brute_force.load(bundles))
