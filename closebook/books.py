@@ -6,8 +6,15 @@ from collections.abc import Callable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-
-from closebook.operators.lines import classify_accounts, ledger_posted_eur, pnl_lines, posted_lines
+from pyspark.sql import functions as F
+
+from closebook.operators.lines import (
+    Quote,
+    classify_accounts,
+    ledger_posted_eur,
+    pnl_lines,
+    posted_lines,
+)
 from closebook.operators.mart import pnl_monthly
 from closebook.operators.staging import stage
 from closebook.operators.weighted import shared_accounts, weigh_lines
@@ -17,37 +24,67 @@ from closebook.sources.tables import Source
 
 MART_TABLE = "pnl_monthly"
 
+# The marks that are committed with a mart: how rates were quoted, and its inputs' versions.
+QUOTE_MARK = "pnl_monthly.quote"
+INPUTS_MARK = "pnl_monthly.inputs"
+
 
 class Books:
     """The models over one set of raw tables, as lazy DataFrames.
 
     A table is opened when a model first needs it. No model is computed or cached here, though a
-    large ledger is sampled for its hot keys. Where a mart has been stored, reports read that one
-    instead of going back to the ledger.
+    large ledger is sampled for its hot keys. Where a mart has been stored, rates are taken to be
+    quoted as they were for it, and reports read it for as long as its inputs stay unchanged.
     """
 
     def __init__(
-        self, open_table: Callable[[Table], DataFrame], stored_mart: DataFrame | None = None
+        self,
+        open_table: Callable[[Table], DataFrame],
+        quote: Quote = "multiplier",
+        source: Source | None = None,
     ):
         self.raw = cache(open_table)
-        self.stored_mart = stored_mart
+        self.quote = quote
+        self._source = source
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str) -> Books:
+    def read(cls, spark: SparkSession, source: str, quote: Quote | None = None) -> Books:
         """The books of a source; see :class:`~closebook.sources.tables.Source` for its kinds."""
         tables = Source(spark, source)
-        return cls(tables.scan, tables.committed(MART_TABLE))
+        return cls(tables.scan, quote or tables.marks.get(QUOTE_MARK, "multiplier"), tables)
 
     def replacing(self, table: Table, rows: DataFrame) -> Books:
         """The same books with other raw rows in one table, and so without a stored mart."""
-        return Books(lambda wanted: rows if wanted == table else self.raw(wanted))
+        return Books(lambda wanted: rows if wanted == table else self.raw(wanted), self.quote)
+
+    def mart_marks(self, location: str) -> dict:
+        """What to commit with a mart of these books. Ask before any table is opened.
+
+        Input versions are needed only where the mart comes to lie beside its inputs.
+        """
+        is_beside = self._source is not None and self._source.is_at(location)
+        inputs = [self._source.version(table) for table in schemas.LINE_INPUTS if is_beside]
+        return {QUOTE_MARK: self.quote, INPUTS_MARK: inputs}
+
+    @cached_property
+    def stored_mart(self) -> DataFrame | None:
+        """The source's mart as it was stored, which is what the checks examine."""
+        return None if self._source is None else self._source.committed(MART_TABLE)
+
+    @cached_property
+    def has_current_mart(self) -> bool:
+        """Whether the stored mart is that of the raw tables, or there is no ledger to say more."""
+        if self.stored_mart is None:
+            return False
+        now = self.mart_marks(self._source.location)
+        return now.items() <= self._source.marks.items() or now[INPUTS_MARK][0] is None
 
     def staged(self, table: Table) -> DataFrame:
         return stage(self.raw(table), table)
 
     def weigh(self, rows: DataFrame) -> DataFrame:
         """Weighted lines for any of the staged ledger's rows that carry their ``account_type``."""
-        return weigh_lines(rows, self.rates, shared_accounts(self.crm), self.ledger)
+        return weigh_lines(rows, self.multipliers, shared_accounts(self.crm), self.ledger)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -61,6 +98,13 @@ class Books:
     def rates(self) -> DataFrame:
         return self.staged(schemas.FX_RATES)
 
+    @cached_property
+    def multipliers(self) -> DataFrame:
+        """The rates as euros per unit of the currency, however they are quoted."""
+        if self.quote == "multiplier":
+            return self.rates
+        return self.rates.withColumn("rate_to_eur", F.expr("try_divide(1, rate_to_eur)"))
+
     @cached_property
     def accounts(self) -> DataFrame:
         return self.staged(schemas.ACCOUNTS)
@@ -81,12 +125,14 @@ class Books:
     @cached_property
     def lines(self) -> DataFrame:
         """The line-level fact."""
-        return ledger_posted_eur(self.ledger, self.journals, self.rates, self.accounts, self.crm)
+        return ledger_posted_eur(
+            self.ledger, self.journals, self.rates, self.accounts, self.crm, self.quote
+        )
 
     @cached_property
     def mart(self) -> DataFrame:
-        """The monthly profit-and-loss mart, as stored or else built from the lines."""
-        return pnl_monthly(self.lines) if self.stored_mart is None else self.stored_mart
+        """The monthly profit-and-loss mart, as stored if that is current, or else built anew."""
+        return self.stored_mart if self.has_current_mart else pnl_monthly(self.lines)
 
     @cached_property
     def weighted_lines(self) -> DataFrame:
@@ -102,4 +148,4 @@ class Books:
     @cached_property
     def facts(self) -> DataFrame:
         """The cheapest rows with the mart's measures, five dimension codes and month."""
-        return self.weighted_pnl_lines if self.stored_mart is None else self.stored_mart
+        return self.stored_mart if self.has_current_mart else self.weighted_pnl_lines

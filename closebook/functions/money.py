@@ -7,8 +7,6 @@ wild input. So each amount is split into whole units and whole billionths. Both
 doubles add without error up to 2**53, and beyond that they are no worse than a plain sum.
 """
 
-import sys
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ HALF_CENT = 0.005
 # Totals that agree to this many decimals rank as equal.
 RANK_DECIMALS = 6
 
-# In billionths, a trillion amounts of this size still fit a decimal with room to spare.
-_MAX_UNSCALED = 1e13
+# In billionths, millions of amounts of this size still add up within a decimal.
+MAX_WEIGHED = 1e18
 
 
 def _split(amount: Column | str) -> tuple[Column, Column]:
@@ -44,19 +42,12 @@ def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
     return F.coalesce(exact_sum(amount, over), F.lit(0.0))
 
 
-def rounding_noise(gross: Column) -> Column:
-    """How far two exact sums of the same amounts can lie apart if one went through subtotals.
-
-    ``gross`` is the sum of the absolute amounts. Each subtotal is rounded to a double once. Beyond
-    2**53 every addition rounds as well.
-    """
-    return gross * F.when(gross < 2**53, 2 * sys.float_info.epsilon).otherwise(1e-10)
-
-
-def as_weight(amount: str, largest: float) -> Column:
-    """A positive amount as a whole number, for arithmetic that must hit exact boundaries.
+def as_weight(amount: str) -> Column:
+    """A positive amount in whole billionths, for arithmetic that must hit exact boundaries.
 
-    It counts billionths, unless the ``largest`` amount is so absurd that those could overflow.
+    An amount beyond :data:`MAX_WEIGHED` fails the job.
     """
-    units, billionths = _split(F.col(amount) / max(largest / _MAX_UNSCALED, 1.0))
-    return F.greatest(units.cast("decimal(26,0)") * BILLION + billionths.cast("int"), F.lit(1))
+    units, billionths = _split(amount)
+    weight = F.greatest(units.cast("decimal(26,0)") * BILLION + billionths.cast("int"), F.lit(1))
+    too_large = F.raise_error(F.format_string(f"{amount} of %s is too large to weigh", amount))
+    return F.when(F.col(amount) > MAX_WEIGHED, too_large).otherwise(weight)

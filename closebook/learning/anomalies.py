@@ -41,8 +41,9 @@ def describe_rows(books: Books) -> DataFrame:
 
     ``amount`` is in EUR where the month has a rate, and in the original currency otherwise.
     """
-    rows = join_lookup(books.ledger, books.journals, "journal_id")
-    return attach_monthly_rates(classify_accounts(rows, books.accounts), books.rates).withColumns(
+    rows = join_lookup(books.ledger, books.journals, "journal_id", spread_by="ledger_id")
+    classified = classify_accounts(rows, books.accounts)
+    return attach_monthly_rates(classified, books.multipliers).withColumns(
         {
             "amount": F.expr("amount_original_currency * coalesce(mean_rate, 1)"),
             "lag_days": posting_lag_days(),

@@ -64,4 +64,5 @@ def run_capacity_revenue_model(spark: SparkSession, source: str) -> DataFrame:
     """Actual and expected monthly revenue for each CRM customer with known capacities."""
     books = Books.read(spark, source)
     revenue = pnl_lines(classify_accounts(books.ledger, books.accounts)).where(is_type(REVENUE))
-    return capacity_revenue_model(posted_lines(revenue, books.journals), books.rates, books.crm)
+    posted = posted_lines(revenue, books.journals)
+    return capacity_revenue_model(posted, books.multipliers, books.crm)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import code_slots
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, is_small, join_lookup
 from closebook.operators.merge import dedupe_first_wins
 from closebook.operators.staging import staged_key
 from closebook.sources import schemas
 from closebook.sources.schemas import Table
+from closebook.sources.scratch import materialize
 
 UNKNOWN = "UNKNOWN"
 
@@ -29,19 +30,17 @@ def attach_dimension(
     facts: DataFrame, dimension: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add a dimension's columns by its unique key. A null or unknown key gives nulls."""
-    joined = facts.join(dimension.select(key, *columns), key, "left")
+    joined = join_lookup(facts, dimension.select(key, *columns), key)
     return joined.selectExpr(*facts.columns, *columns)
 
 
 def pnl_star_view(mart: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """The mart with the attributes of its six staged dimensions, no row lost or repeated."""
-    star = mart
     # Customers come first: theirs is the one join that shuffles, and the rows are still narrow.
+    # It samples the mart for hot customers and for null, which must not build the mart again.
+    star = mart if is_small(dimensions[schemas.CRM_CUSTOMERS]) else materialize(mart)
     for table, columns in reversed(STAR_ATTRIBUTES.items()):
-        dimension = dimensions[table]
-        if table in schemas.LOOKUP_TABLES:
-            dimension = broadcast_if_small(dimension)
-        star = attach_dimension(star, dimension, staged_key(table), columns)
+        star = attach_dimension(star, dimensions[table], staged_key(table), columns)
     attributes = [column for columns in STAR_ATTRIBUTES.values() for column in columns]
     return star.selectExpr(*mart.columns, *attributes)
 

@@ -40,12 +40,17 @@ LINE_COLUMNS = (
 )
 
 
+def _spread(rows: DataFrame) -> str | None:
+    """The column by which the rows of a hot journal or customer are dealt out, if they have it."""
+    return "ledger_id" if "ledger_id" in rows.columns else None
+
+
 def posted_lines(
     rows: DataFrame, journals: DataFrame, *header_columns: str, ledger: DataFrame | None = None
 ) -> DataFrame:
     """The rows whose journal has the status 'posted' exactly, with any header columns asked for."""
     posted = journals.where(F.col("journal_status") == POSTED).select("journal_id", *header_columns)
-    joined = join_lookup(rows, posted, "journal_id", "inner", spread_by="ledger_id", origin=ledger)
+    joined = join_lookup(rows, posted, "journal_id", "inner", _spread(rows), ledger)
     return joined.selectExpr(*rows.columns, *header_columns)
 
 
@@ -81,7 +86,7 @@ def match_crm_customer(
 ) -> DataFrame:
     """Add the id of the CRM record with the line's account number, deleted or not."""
     lookup = crm.select("customer_account_id", "salesforce_customer_id")
-    return join_lookup(lines, lookup, "customer_account_id", spread_by="ledger_id", origin=ledger)
+    return join_lookup(lines, lookup, "customer_account_id", "left", _spread(lines), ledger)
 
 
 def pnl_lines(lines: DataFrame) -> DataFrame:

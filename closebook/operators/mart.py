@@ -47,12 +47,12 @@ def with_measures(lines: DataFrame, line_count: Column | None = None) -> DataFra
     )
 
 
-def pnl_monthly(lines: DataFrame) -> DataFrame:
-    """Roll the line-level fact up to one row per five dimension codes, CRM customer and month.
+def mart_cells(lines: DataFrame) -> DataFrame:
+    """The mart's rows, with what reconciling needs to know about the lines behind each.
 
-    Null is a group of its own. A measure is null if all of the row's lines are of its type and
-    none could be converted, so a missing rate never passes for a zero.
+    That is ``other_eur``, which is neither revenue nor expense, and the ``converted_line_count``.
     """
+    other = F.when(is_type(REVENUE, EXPENSE), None).otherwise(F.col("amount_eur"))
     return (
         with_measures(pnl_lines(lines))
         .groupBy(*MART_GRAIN)
@@ -60,12 +60,27 @@ def pnl_monthly(lines: DataFrame) -> DataFrame:
             exact_sum("revenue_eur").alias("revenue_eur"),
             exact_sum("expense_eur").alias("expense_eur"),
             F.count("*").alias("ledger_line_count"),
+            exact_sum(other).alias("other_eur"),
+            F.count("amount_eur").alias("converted_line_count"),
         )
         .withColumn("net_eur", net())
-        .selectExpr(*MART_COLUMNS)
     )
 
 
+def mart_of(cells: DataFrame) -> DataFrame:
+    """The mart's own columns of :func:`mart_cells`."""
+    return cells.selectExpr(*MART_COLUMNS)
+
+
+def pnl_monthly(lines: DataFrame) -> DataFrame:
+    """Roll the line-level fact up to one row per five dimension codes, CRM customer and month.
+
+    Null is a group of its own. A measure is null if all of the row's lines are of its type and
+    none could be converted, so a missing rate never passes for a zero.
+    """
+    return mart_of(mart_cells(lines))
+
+
 def pnl_by(facts: DataFrame, keys: Sequence[Column | str], *others: Column) -> DataFrame:
     """Per group: the ``others`` aggregates, then revenue, expense and net, each 0 if none."""
     measures = [total(name).alias(name) for name in ("revenue_eur", "expense_eur")]

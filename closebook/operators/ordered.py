@@ -33,8 +33,7 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
 
 def with_weights(sliced: DataFrame, amount: str) -> DataFrame:
     """Add ``weight``, a whole number in proportion to a positive amount, which adds up exactly."""
-    (largest,) = sliced.agg(F.max(amount)).first()
-    return sliced.withColumn("weight", as_weight(amount, largest or 0.0))
+    return sliced.withColumn("weight", as_weight(amount))
 
 
 def with_running_total(

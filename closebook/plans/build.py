@@ -5,36 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.books import MART_TABLE, Books
-from closebook.operators.lines import Quote, ledger_posted_eur
-from closebook.operators.mart import MART_INPUTS, pnl_monthly
+from closebook.books import MART_TABLE, QUOTE_MARK, Books
+from closebook.descriptions import MART_DESCRIPTIONS, described
+from closebook.operators.lines import Quote
+from closebook.operators.mart import MART_INPUTS, mart_cells, mart_of, pnl_monthly
 from closebook.operators.merge import union_all
 from closebook.plans.load import load_onto_stored_tables
-from closebook.plans.views import LINES_VIEW, materialize_view, publish_staging_views
+from closebook.plans.views import publish_lines_view, publish_staging_views
 from closebook.quality import suite
 from closebook.quality.report import Check, quality_report, signal_failures
-from closebook.quality.suite import LINES, MART, STANDARD_CHECKS, raw_models
+from closebook.quality.suite import CELLS, LINES, MART, STANDARD_CHECKS, raw_models
 from closebook.sources import schemas
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize, scratch_scope
 from closebook.sources.tables import Source
 from closebook.sources.warehouse import Warehouse
 
 REPORT_TABLE = "quality_report"
 RESULTS_TABLE = "build_results"
 
-# The tables that the line-level fact reads. Failures in the others do not hold it up.
-LINE_INPUTS = (
-    schemas.LEDGER,
-    schemas.JOURNALS,
-    schemas.FX_RATES,
-    schemas.ACCOUNTS,
-    schemas.CRM_CUSTOMERS,
-)
+
+def open_build(
+    spark: SparkSession, source: str, target: str | None, quote: Quote | None = None
+) -> tuple[Books, Warehouse]:
+    """The books to build a mart from, and the warehouse that will commit it with its marks.
+
+    Unless told otherwise, rates are quoted as for the last mart of the target or else the source.
+    """
+    warehouse = Warehouse(spark, target)
+    books = Books.read(spark, source, quote or warehouse.marks.get(QUOTE_MARK))
+    warehouse.marks |= books.mart_marks(warehouse.location)
+    return books, warehouse
 
 
 def store_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
     """Write a mart by month and return it as read back. It replaces the last one at the commit."""
-    return warehouse.replace(MART_TABLE, mart, partition_by="pnl_month")
+    return warehouse.replace(MART_TABLE, described(mart, MART_DESCRIPTIONS), "pnl_month")
 
 
 def lines_to_check(books: Books) -> DataFrame:
@@ -56,11 +61,12 @@ def gated_build(books: Books, warehouse: Warehouse) -> DataFrame:
         return {row.model for row in reports[-1].where("NOT passed").collect()}
 
     publish_staging_views(books)
-    if failed_models(suite.TABLE_CHECKS).isdisjoint(table.name for table in LINE_INPUTS):
-        materialize_view(books.lines, LINES_VIEW)
+    if failed_models(suite.TABLE_CHECKS).isdisjoint(table.name for table in schemas.LINE_INPUTS):
+        publish_lines_view(books)
         models[LINES] = lines_to_check(books)
         if not failed_models(suite.LINE_CHECKS):
-            models[MART] = store_mart(warehouse, pnl_monthly(models[LINES]))
+            models[CELLS] = materialize(mart_cells(models[LINES]))
+            models[MART] = store_mart(warehouse, mart_of(models[CELLS]))
             if failed_models(suite.MART_CHECKS):
                 warehouse.roll_back()
     return union_all(reports)
@@ -86,14 +92,11 @@ def build_results(report: DataFrame) -> DataFrame:
 
 
 def run_pnl_monthly(
-    spark: SparkSession, source: str, target: str | None = None, quote: Quote = "multiplier"
+    spark: SparkSession, source: str, target: str | None = None, quote: Quote | None = None
 ) -> DataFrame:
     """Rebuild and store the monthly mart, unchecked, and return it."""
-    books, warehouse = Books.read(spark, source), Warehouse(spark, target)
-    lines = ledger_posted_eur(
-        books.ledger, books.journals, books.rates, books.accounts, books.crm, quote
-    )
-    mart = store_mart(warehouse, pnl_monthly(lines))
+    books, warehouse = open_build(spark, source, target, quote)
+    mart = store_mart(warehouse, pnl_monthly(books.lines))
     warehouse.commit()
     return mart
 
@@ -105,14 +108,17 @@ def run_quality_report(spark: SparkSession, source: str, strict: bool = False) -
     marked in the result; with ``strict`` they raise ``ChecksFailed`` once all checks have run.
     """
     books = Books.read(spark, source)
-    lines = lines_to_check(books)
-    mart = materialize(pnl_monthly(lines)) if books.stored_mart is None else books.stored_mart
-    models = {**raw_models(books), LINES: lines, MART: mart}
-    report = materialize(quality_report(models, STANDARD_CHECKS))
+    with scratch_scope() as keep:
+        lines = lines_to_check(books)
+        cells = materialize(mart_cells(lines))
+        mart = mart_of(cells) if books.stored_mart is None else books.stored_mart
+        models = {**raw_models(books), LINES: lines, CELLS: cells, MART: mart}
+        report = keep(quality_report(models, STANDARD_CHECKS))
     signal_failures(report, strict)
     return report
 
 
+@scratch_scope()
 def run_gated_build(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -120,14 +126,15 @@ def run_gated_build(
 
     Failures are logged and marked in the result; with ``strict`` they raise ``ChecksFailed``.
     """
-    warehouse = Warehouse(spark, target)
-    report = warehouse.replace(REPORT_TABLE, gated_build(Books.read(spark, source), warehouse))
+    books, warehouse = open_build(spark, source, target)
+    report = warehouse.replace(REPORT_TABLE, gated_build(books, warehouse))
     results = warehouse.replace(RESULTS_TABLE, build_results(report))
     warehouse.commit()
     signal_failures(report, strict)
     return results
 
 
+@scratch_scope()
 def run_bundles_to_pnl(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -136,12 +143,13 @@ def run_bundles_to_pnl(
     The load commits by itself, so a restart goes straight to the mart. Failed checks never
     withhold the mart; with ``strict`` they raise ``ChecksFailed`` after it is stored.
     """
-    warehouse = Warehouse(spark, target)
-    load_onto_stored_tables(warehouse, Source(spark, source))
-    books = Books.read(spark, warehouse.location)
+    loaded = Warehouse(spark, target)
+    load_onto_stored_tables(loaded, Source(spark, source))
+    books, warehouse = open_build(spark, loaded.location, loaded.location)
     lines = lines_to_check(books)
-    mart = store_mart(warehouse, pnl_monthly(lines))
-    models = {**raw_models(books), LINES: lines, MART: mart}
+    cells = materialize(mart_cells(lines))
+    mart = store_mart(warehouse, mart_of(cells))
+    models = {**raw_models(books), LINES: lines, CELLS: cells, MART: mart}
     report = warehouse.replace(REPORT_TABLE, quality_report(models, STANDARD_CHECKS))
     warehouse.commit()
     signal_failures(report, strict)

@@ -11,16 +11,16 @@ from closebook.operators.lines import (
     match_crm_customer,
     posted_lines,
 )
-from closebook.operators.mart import EXPENSE, REVENUE, pnl_monthly
+from closebook.operators.mart import EXPENSE, REVENUE, mart_cells, pnl_monthly
 from closebook.operators.screening import attach_sole_rate, flag_unknown_keys
 from closebook.operators.staging import BUSINESS_NAMES
 from closebook.operators.weighted import shared_accounts
-from closebook.plans.build import REPORT_TABLE, store_mart
+from closebook.plans.build import REPORT_TABLE, open_build, store_mart
 from closebook.quality.checks import check_no_fanout
 from closebook.quality.report import QueryCheck, quality_report, signal_failures
-from closebook.quality.suite import LINES, MART, MART_CHECKS
+from closebook.quality.suite import CELLS, MART, MART_CHECKS
 from closebook.sources.schemas import ACCOUNTS, CODE_TABLES, CRM_CUSTOMERS, JOURNALS, LEDGER
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize, scratch_scope
 from closebook.sources.warehouse import Warehouse
 
 QUARANTINE_TABLE = "quarantined_postings"
@@ -64,7 +64,7 @@ def quarantined_pnl_build(books: Books, warehouse: Warehouse) -> DataFrame:
     """Write the quarantine and the mart of the remaining rows, and return the mart's checks.
 
     The mart goes through the ordinary lookups. Its line count and total are then compared with
-    the screened rows, which never went through them.
+    the screened rows, each at the one rate that screening found for it.
     """
     is_faulty = F.size("reasons") > 0
     # The two ids are most of a row's bytes, and only the quarantine needs them.
@@ -75,13 +75,17 @@ def quarantined_pnl_build(books: Books, warehouse: Warehouse) -> DataFrame:
     set_aside = screened.where(is_faulty)
     warehouse.replace(QUARANTINE_TABLE, set_aside.select(*LEDGER.columns, "reasons"))
 
-    sound = screened.where(~is_faulty).withColumnsRenamed(BUSINESS_NAMES[LEDGER])
-    lines = convert_to_eur(attach_fx_rate(match_crm_customer(sound, books.crm), books.rates))
+    sound = screened.where(~is_faulty).drop(*ids).withColumnsRenamed(BUSINESS_NAMES[LEDGER])
+    matched = match_crm_customer(sound, books.crm, ledger=books.ledger)
+    lines = convert_to_eur(attach_fx_rate(matched, books.rates), books.quote)
     mart = store_mart(warehouse, pnl_monthly(lines))
 
+    at_sole_rate = convert_to_eur(
+        matched.withColumnRenamed("sole_rate", "rate_to_eur"), books.quote
+    )
     models = {
         **{table.name: books.raw(table) for table in (*CODE_TABLES, CRM_CUSTOMERS)},
-        LINES: sound.withColumn("amount_eur", F.expr("amount_original_currency * sole_rate")),
+        CELLS: mart_cells(at_sole_rate),
         MART: mart,
     }
     fanout = check_no_fanout(sound, mart).where("NOT passed")
@@ -89,6 +93,7 @@ def quarantined_pnl_build(books: Books, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(REPORT_TABLE, quality_report(models, suite))
 
 
+@scratch_scope()
 def run_quarantined_pnl_build(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -96,7 +101,7 @@ def run_quarantined_pnl_build(
 
     Should the mart still fail a check, ``ChecksFailed`` is raised and nothing is published.
     """
-    warehouse = Warehouse(spark, target)
-    signal_failures(quarantined_pnl_build(Books.read(spark, source), warehouse), strict=True)
+    books, warehouse = open_build(spark, source, target)
+    signal_failures(quarantined_pnl_build(books, warehouse), strict=True)
     warehouse.commit()
     return warehouse.read(MART_TABLE)

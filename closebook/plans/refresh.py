@@ -1,32 +1,117 @@
-"""Bringing a stored mart up to date without rebuilding all of it."""
+"""Bringing a stored mart up to date without rebuilding all of it.
 
+A refresh remembers what the mart was built from: the posted journals, the CRM's account numbers,
+and a digest of each month's converted rows. One pass over the ledger then finds the months that a
+change to any of these can have reached. Those are rebuilt, and replaced if they come out different.
+"""
+
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.books import MART_TABLE, Books
+from closebook.books import INPUTS_MARK, MART_TABLE, Books
+from closebook.descriptions import MART_DESCRIPTIONS, described
 from closebook.functions.periods import month_of, wall_clock
-from closebook.operators.lines import classify_accounts, pnl_lines, posted_lines
-from closebook.operators.mart import pnl_by
-from closebook.plans.build import store_mart
+from closebook.operators.joins import join_lookup
+from closebook.operators.lines import (
+    POSTED,
+    attach_fx_rate,
+    classify_accounts,
+    convert_to_eur,
+    pnl_lines,
+)
+from closebook.operators.mart import MART_COLUMNS, pnl_by
+from closebook.operators.staging import DIMENSION_IDS
+from closebook.plans.build import open_build, store_mart
 from closebook.sources.schemas import JOURNALS, LEDGER
+from closebook.sources.scratch import materialize, scratch_scope
 from closebook.sources.warehouse import Warehouse
 
-# Where the first refresh of a target starts unless it is told otherwise.
+# The first mart of a target holds the journals posted before this, unless it is told otherwise.
 DEFAULT_SINCE = datetime(2025, 12, 1)
 
-_PROGRESS_MARK = "refreshed_through"
+HELD_JOURNALS = "pnl_monthly_journals"
+HELD_CUSTOMERS = "pnl_monthly_customers"
+HELD_MONTHS = "pnl_monthly_digests"
+
+# The version of the mart that those three tables describe.
+_DESCRIBED_MART = "pnl_monthly.refreshed"
+
+# First days of months. None stands for the undated lines.
+Months = list[date | None]
+
+
+def refresh_mart(warehouse: Warehouse, books: Books) -> Months:
+    """Make the stored mart equal to a rebuild, and return the months that had to be replaced.
+
+    Of a mart that another job stored, nothing is remembered, so all its months are compared.
+    """
+    stored, ledger = warehouse.read(MART_TABLE), books.raw(LEDGER)
+    is_described = warehouse.marks.get(_DESCRIBED_MART) == warehouse.table_version(MART_TABLE)
+    reached = _remember_inputs(warehouse, books)
+    if is_described:
+        stored = stored.where(in_months("pnl_month", reached))
+        ledger = ledger.where(in_months("date", reached))
+
+    rebuilt = materialize(books.replacing(LEDGER, ledger).mart)
+    digests = (mart.groupBy("pnl_month").agg(_digest(MART_COLUMNS)) for mart in (stored, rebuilt))
+    changed = _months(_differences(*digests))
+    if changed:
+        rows = described(rebuilt.where(in_months("pnl_month", changed)), MART_DESCRIPTIONS)
+        warehouse.replace_partitions(MART_TABLE, rows, "pnl_month", changed)
+    warehouse.marks[_DESCRIBED_MART] = warehouse.table_version(MART_TABLE)
+    return changed
+
+
+def _remember_inputs(warehouse: Warehouse, books: Books) -> Months:
+    """Store what the books hold now, and return the months reached by changes since last time."""
+
+    def changes(name: str, now: DataFrame) -> DataFrame:
+        before = warehouse.read(name) if name in warehouse else None
+        now = warehouse.replace(name, now)
+        return now.limit(0) if before is None else _differences(before, now)
+
+    rows = attach_fx_rate(pnl_lines(classify_accounts(books.ledger, books.accounts)), books.rates)
+    held = {
+        HELD_JOURNALS: books.journals.where(F.col("journal_status") == POSTED).select("journal_id"),
+        HELD_CUSTOMERS: books.crm.select("customer_account_id", "salesforce_customer_id"),
+    }
+    keys = [table.columns[0] for table in held.values()]
+    for key, (name, now) in zip(keys, held.items()):
+        changed = materialize(changes(name, now).selectExpr(key, f"true AS {name}").distinct())
+        rows = join_lookup(rows, changed, key, spread_by="ledger_id", origin=books.ledger)
+
+    digest = _digest([*keys, *DIMENSION_IDS.values(), "account_type", "amount_eur"])
+    months = materialize(
+        convert_to_eur(rows, books.quote)
+        .groupBy(month_of("ledger_date").alias("pnl_month"))
+        .agg(digest, F.bool_or(F.coalesce(*held)).alias("has_changed_key"))
+    )
+    with_other_rows = changes(HELD_MONTHS, months.drop("has_changed_key"))
+    return _months(with_other_rows.union(months.where("has_changed_key").drop("has_changed_key")))
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with any value of any row, but not with the rows' order."""
+    # The hash skips nulls, so they are flagged.
+    values = ", ".join(f"{column}, isnull({column})" for column in columns)
+    return F.expr(f"sum(cast(xxhash64({values}) AS decimal(28, 0))) AS digest")
+
 
+def _differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that two tables do not hold equally often."""
+    both = one.withColumn("side", F.lit(1)).union(other.withColumn("side", F.lit(-1)))
+    balances = both.groupBy(one.columns).agg(F.sum("side").alias("balance"))
+    return balances.where("balance != 0").drop("balance")
 
-def touched_months(books: Books, since: datetime) -> list[date | None]:
-    """The months with a P&L line in a journal posted from ``since`` on. None stands for undated."""
-    recent = books.journals.where(F.col("posted_at") >= wall_clock(since))
-    lines = posted_lines(pnl_lines(classify_accounts(books.ledger, books.accounts)), recent)
-    return [month for (month,) in lines.select(month_of("ledger_date")).distinct().collect()]
 
+def _months(rows: DataFrame) -> Months:
+    return [month for (month,) in rows.select("pnl_month").distinct().collect()]
 
-def in_months(day: str, months: list[date | None]) -> Column:
+
+def in_months(day: str, months: Months) -> Column:
     """Whether a date column lies in one of the months, with a lower bound that a scan can use."""
     dated = [f"DATE '{month}'" for month in sorted(filter(None, months))]
     wanted = F.isnull(day) if None in months else F.lit(False)
@@ -35,13 +120,7 @@ def in_months(day: str, months: list[date | None]) -> Column:
     return wanted
 
 
-def refresh_months(warehouse: Warehouse, books: Books, months: list[date | None]) -> None:
-    """Rebuild these months of the stored mart from all their lines, which is safe to repeat."""
-    ledger = books.raw(LEDGER).where(in_months("date", months))
-    warehouse.replace_partitions(MART_TABLE, books.replacing(LEDGER, ledger).mart, "pnl_month")
-
-
-def refresh_summary(before: DataFrame, after: DataFrame, months: list[date | None]) -> DataFrame:
+def refresh_summary(before: DataFrame, after: DataFrame, months: Months) -> DataFrame:
     """Per month: whether it was replaced, its mart rows before and after, and its new totals."""
     both = before.select("pnl_month").unionByName(after, allowMissingColumns=True)
     return pnl_by(
@@ -53,29 +132,27 @@ def refresh_summary(before: DataFrame, after: DataFrame, months: list[date | Non
     )
 
 
+@scratch_scope()
 def run_incremental_pnl_refresh(
-    spark: SparkSession, source: str, target: str | None = None, since: datetime | None = None
+    spark: SparkSession, source: str, target: str | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
-    """Take the journals posted from ``since`` on into the stored mart, month by month.
+    """Replace the months of the stored mart that no longer match the books, and only those.
 
-    Without ``since``, it goes on from the latest posting that the last refresh saw, so name an
-    earlier moment after headers were delivered late. A target without a mart first gets one for
-    the journals before that moment.
+    A target without a mart first gets one for the journals posted before ``since``.
     """
-    books, warehouse = Books.read(spark, source), Warehouse(spark, target)
-    if since is None:
-        since = datetime.fromisoformat(warehouse.marks.get(_PROGRESS_MARK, str(DEFAULT_SINCE)))
+    books, warehouse = open_build(spark, source, target)
     if MART_TABLE not in warehouse:
-        earlier = F.isnull("posted_at") | (F.col("posted_at") < wall_clock(since))
-        store_mart(warehouse, books.replacing(JOURNALS, books.raw(JOURNALS).where(earlier)).mart)
+        is_earlier = F.isnull("posted_at") | (F.col("posted_at") < wall_clock(since))
+        earlier = books.replacing(JOURNALS, books.raw(JOURNALS).where(is_earlier))
+        store_mart(warehouse, earlier.mart)
+        _remember_inputs(warehouse, earlier)
+        # This mart is not yet that of the inputs, so reports must not take it for current.
+        inputs = warehouse.marks.pop(INPUTS_MARK)
+        warehouse.marks[_DESCRIBED_MART] = warehouse.table_version(MART_TABLE)
         warehouse.commit()
+        warehouse.marks[INPUTS_MARK] = inputs
 
     before = warehouse.read(MART_TABLE)
-    months = touched_months(books, since)
-    refresh_months(warehouse, books, months)
-    # A posting time that is mistyped into the future must not hide the postings before it.
-    in_the_past = books.journals.where("posted_at <= localtimestamp()")
-    (latest,) = in_the_past.agg(F.max("posted_at")).first()
-    warehouse.marks[_PROGRESS_MARK] = str(latest or since)
+    months = refresh_mart(warehouse, books)
     warehouse.commit()
     return refresh_summary(before, warehouse.read(MART_TABLE), months)

@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.books import MART_TABLE, Books
+from closebook.descriptions import LINE_DESCRIPTIONS, STAGING_DESCRIPTIONS, described
 from closebook.operators.dimensions import STAR_ATTRIBUTES, customer_dimension, pnl_star_view
 from closebook.operators.lines import (
     Quote,
@@ -32,11 +33,18 @@ def materialize_view(rows: DataFrame, name: str) -> DataFrame:
 def publish_staging_views(books: Books) -> dict[str, DataFrame]:
     """Publish ``staged_<table>`` for every raw table, and return the views by table name."""
     return {
-        table.name: materialize_view(books.staged(table), STAGING_PREFIX + table.name)
+        table.name: materialize_view(
+            described(books.staged(table), STAGING_DESCRIPTIONS[table]), STAGING_PREFIX + table.name
+        )
         for table in RAW_TABLES
     }
 
 
+def publish_lines_view(books: Books) -> DataFrame:
+    """Publish the line-level fact as ``ledger_posted_eur``, and return the view."""
+    return materialize_view(described(books.lines, LINE_DESCRIPTIONS), LINES_VIEW)
+
+
 def create_catalog_views(source: Source, namespace: str) -> dict[str, DataFrame]:
     """Like :func:`publish_staging_views`, but in a catalog namespace, for all sessions to see."""
     if source.namespace is None:
@@ -44,8 +52,9 @@ def create_catalog_views(source: Source, namespace: str) -> dict[str, DataFrame]
     views = {}
     for table in RAW_TABLES:
         view = f"{namespace}.{STAGING_PREFIX}{table.name}"
+        columns = (f"{name} COMMENT {text!r}" for name, text in STAGING_DESCRIPTIONS[table].items())
         source.spark.sql(
-            f"""CREATE OR REPLACE VIEW {view} AS
+            f"""CREATE OR REPLACE VIEW {view} ({", ".join(columns)}) AS
                 SELECT {", ".join(staged_columns(table))} FROM {source.namespace}.{table.name}"""
         )
         views[table.name] = source.spark.table(view)
@@ -55,13 +64,13 @@ def create_catalog_views(source: Source, namespace: str) -> dict[str, DataFrame]
 def answer_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
     """Run a SQL query over a source's models, and over all that jobs have stored there."""
     tables, books = Source(spark, source), Books.read(spark, source)
+    for name in tables.committed_names:
+        materialize_view(tables.committed(name), name)
     # The target of a build or a stream holds results, but no raw tables.
     with suppress(FileNotFoundError):
-        materialize_view(books.lines, LINES_VIEW)
+        publish_lines_view(books)
         materialize_view(books.mart, MART_TABLE)
         publish_staging_views(books)
-    for name in tables.committed_names:
-        materialize_view(tables.committed(name), name)
     return spark.sql(statement)
 
 
@@ -119,15 +128,15 @@ def run_match_crm_customer(spark: SparkSession, source: str) -> DataFrame:
     return match_crm_customer(books.ledger, books.crm)
 
 
-def run_convert_to_eur(spark: SparkSession, source: str, quote: Quote = "multiplier") -> DataFrame:
+def run_convert_to_eur(spark: SparkSession, source: str, quote: Quote | None = None) -> DataFrame:
     """Every ledger row, posted or not, at each exchange rate that its month has."""
-    books = Books.read(spark, source)
-    return convert_to_eur(attach_fx_rate(books.ledger, books.rates), quote)
+    books = Books.read(spark, source, quote)
+    return convert_to_eur(attach_fx_rate(books.ledger, books.rates), books.quote)
 
 
 def run_ledger_posted_eur(spark: SparkSession, source: str) -> DataFrame:
     """Publish the line-level fact as a view, and return it."""
-    return materialize_view(Books.read(spark, source).lines, LINES_VIEW)
+    return publish_lines_view(Books.read(spark, source))
 
 
 def run_pnl_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.money import exact_sum, rounding_noise
-from closebook.operators.lines import pnl_lines, posted_lines
+from closebook.operators.lines import posted_lines
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,22 +66,35 @@ def check_no_fanout(posted: DataFrame, built: DataFrame) -> DataFrame:
     ).withColumn("passed", F.expr("expected_row_count = actual_row_count"))
 
 
-def check_reconciliation(lines: DataFrame, mart: DataFrame) -> DataFrame:
+def check_reconciliation(cells: DataFrame, mart: DataFrame) -> DataFrame:
     """One row that compares the P&L lines' EUR with the mart's revenue plus expense, in cents.
 
-    It fails only if both totals exist and differ. They are added exactly, and a gap that the
-    mart's doubles cannot even express is not a difference, so equal totals never round apart.
+    It fails only if both totals exist and differ. The lines come as the subtotals of
+    :func:`~closebook.operators.mart.mart_cells`, rounded to doubles just as the mart's are. Both
+    sides are then added as decimals, so equal data gives equal totals and needs no tolerance.
     """
-    booked = pnl_lines(lines).selectExpr("amount_eur AS booked")
+    booked = cells.where("converted_line_count > 0").selectExpr(
+        "true AS is_booked", "explode(array(revenue_eur, expense_eur, other_eur)) AS eur"
+    )
     reported = mart.where("revenue_eur IS NOT NULL AND expense_eur IS NOT NULL").selectExpr(
-        "explode(array(revenue_eur, expense_eur)) AS reported"
+        "false AS is_booked", "explode(array(revenue_eur, expense_eur)) AS eur"
     )
-    totals = booked.unionByName(reported, allowMissingColumns=True).agg(
-        exact_sum("booked").alias("expected"),
-        exact_sum("reported").alias("actual"),
-        rounding_noise(F.sum(F.abs("reported"))).alias("noise"),
+    # An amount too long for a decimal is added to those of its own magnitude, in a larger unit.
+    unit = F.expr("if(abs(eur) < 1e20, 1, pow(10, floor(log10(abs(eur))) - 19))")
+    term = "cast(eur / unit AS decimal(30, 9))"
+    sums = (
+        booked.union(reported)
+        .where("eur IS NOT NULL")
+        .withColumn("unit", unit)
+        .groupBy("is_booked", "unit")
+        .agg(F.expr(f"round(sum({term}), 2) * unit AS eur"))
     )
-    return totals.selectExpr(
-        "round(expected, 2) AS expected_total_eur",
-        "round(if(abs(actual - expected) <= noise, expected, actual), 2) AS actual_total_eur",
+
+    def total(side: str) -> str:
+        parts = f"sort_array(collect_list(eur) FILTER (WHERE {side}))"
+        return f"aggregate({parts}, double(NULL), (so_far, part) -> coalesce(so_far, 0) + part)"
+
+    return sums.selectExpr(
+        f"{total('is_booked')} AS expected_total_eur",
+        f"{total('NOT is_booked')} AS actual_total_eur",
     ).withColumn("passed", F.expr("coalesce(expected_total_eur = actual_total_eur, true)"))

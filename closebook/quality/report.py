@@ -1,8 +1,8 @@
 """Declaring checks, and running any number of them as one query.
 
-Run one by one, each check would read its model again. Here every model is read once for all the
-checks on its columns, and they all share one shuffle. That shuffle counts rows per check and
-value, so a value that a third of the ledger carries is reduced to a count before it travels.
+Conditions on single rows, such as null checks, are one filter per model. Codes are looked up in
+broadcast tables as they are scanned. Only ids, journals and customers are shuffled, each column by
+itself and counted first, so a value that a third of the ledger carries travels as one number.
 """
 
 import logging
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import code_slots
+from closebook.operators.joins import is_small
 from closebook.operators.merge import union_all
+from closebook.quality.checks import check_relationship
 from closebook.sources.schemas import Table
 
 logger = logging.getLogger(__name__)
@@ -34,17 +36,17 @@ class ChecksFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class ColumnCheck:
-    """A check that examines the distinct values of one column.
+    """A check of one column in the rows that the SQL condition ``looks_at`` picks.
 
-    ``looks_at`` is a SQL condition that picks rows. ``failures`` is SQL for what each of their
-    values adds to the result, given its ``row_count`` and whether it is a key ``in_parent``.
+    Each of those rows is a failure, or with a ``parent`` each whose value is not a key there. With
+    ``bad_values``, a condition on a value's ``row_count``, distinct values fail instead of rows.
     """
 
     model: str
     name: str
     column: str
     looks_at: str
-    failures: str = "row_count"
+    bad_values: str | None = None
     parent: Table | None = None
 
 
@@ -68,32 +70,36 @@ def not_null(model: str, column: str) -> Check:
 
 def unique(model: str, column: str) -> Check:
     """Fails once for each non-null value that is on several rows."""
-    return ColumnCheck(model, "unique", column, f"{column} IS NOT NULL", "if(row_count > 1, 1, 0)")
+    return ColumnCheck(model, "unique", column, f"{column} IS NOT NULL", "row_count > 1")
 
 
 def relationship(model: str, column: str, parent: Table) -> Check:
     """Fails once for each row whose non-null value is not a key of the parent table."""
-    orphans = "if(in_parent, 0, row_count)"
-    return ColumnCheck(model, "relationships", column, f"{column} IS NOT NULL", orphans, parent)
+    return ColumnCheck(model, "relationships", column, f"{column} IS NOT NULL", parent=parent)
 
 
 def accepted_values(model: str, column: str, allowed: Sequence[str]) -> Check:
     """Fails once for each non-null value outside the list."""
     is_other = f"{column} NOT IN ({', '.join(map(repr, allowed))})"
-    return ColumnCheck(model, "accepted_values", column, is_other, failures="1")
+    return ColumnCheck(model, "accepted_values", column, is_other, bad_values="true")
 
 
 def quality_report(models: Models, suite: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of ``failures`` and whether it ``passed``."""
-    counts, on_columns = [], {}
+    counts, on_rows, on_values = [], defaultdict(dict), defaultdict(dict)
     for check_id, check in enumerate(suite):
-        if isinstance(check, ColumnCheck):
-            on_columns[check_id] = check
-        else:
+        if isinstance(check, QueryCheck):
             violations = check.violations(models)
             counts.append(violations.selectExpr(f"{check_id} AS check_id", "1L AS failures"))
-    if on_columns:
-        counts.append(_failures_per_value(models, on_columns))
+        elif check.parent:
+            counts.append(_orphans(models, check_id, check))
+        elif check.bad_values:
+            # Small models share one shuffle.
+            on_values[None if is_small(models[check.model]) else check_id][check_id] = check
+        else:
+            on_rows[check.model][check_id] = check
+    counts += [_failing_rows(models[model], checks) for model, checks in on_rows.items()]
+    counts += [_failing_values(models, checks) for checks in on_values.values()]
     totals = union_all(counts).groupBy("check_id").agg(F.sum("failures").alias("found"))
 
     labels = pa.table(
@@ -124,33 +130,37 @@ def signal_failures(report: DataFrame, strict: bool) -> None:
     logger.warning(message)
 
 
-def _failures_per_value(models: Models, checks: Mapping[int, ColumnCheck]) -> DataFrame:
-    """The ``failures`` of each ``check_id``, in one row per value that it looks at."""
-    cells = defaultdict(list)
+def _failing_rows(rows: DataFrame, checks: Mapping[int, ColumnCheck]) -> DataFrame:
+    """A ``check_id`` for each condition that a row meets. Sound rows end at the scan."""
+    ids = ", ".join(f"if({check.looks_at}, {check_id}, -1)" for check_id, check in checks.items())
+    failing = rows.where(" OR ".join(f"({check.looks_at})" for check in checks.values()))
+    return failing.selectExpr(
+        f"explode(array_remove(array({ids}), -1)) AS check_id", "1L AS failures"
+    )
+
 
-    def add_cell(model: str, column: str, condition: str, check_id: int, is_key: bool) -> None:
-        value = ", ".join(code_slots(models[model], column))
-        cell = f"struct({check_id} AS check_id, {value}, {is_key} AS is_key)"
-        cells[model].append(f"if({condition}, {cell}, NULL)")
+def _orphans(models: Models, check_id: int, check: ColumnCheck) -> DataFrame:
+    rows, parent = models[check.model].where(check.looks_at), models[check.parent.name]
+    if is_small(parent):
+        parent, failures = F.broadcast(parent), "1L"
+    else:
+        rows, failures = rows.groupBy(check.column).count(), "count"
+    orphans = check_relationship(rows, check.column, parent, check.parent.key)
+    return orphans.selectExpr(f"{check_id} AS check_id", f"{failures} AS failures")
 
-    for check_id, check in checks.items():
-        add_cell(check.model, check.column, check.looks_at, check_id, is_key=False)
-        if check.parent:
-            # The parent's keys go through the same shuffle, which takes the place of a join.
-            add_cell(check.parent.name, check.parent.key, "true", check_id, is_key=True)
 
+def _failing_values(models: Models, checks: Mapping[int, ColumnCheck]) -> DataFrame:
     values = union_all(
-        models[model].selectExpr(f"inline(array({', '.join(of_model)}))")
-        for model, of_model in cells.items()
+        models[check.model]
+        .where(check.looks_at)
+        .selectExpr(*code_slots(models[check.model], check.column), f"{check_id} AS check_id")
+        for check_id, check in checks.items()
     )
-    rules = defaultdict(list)
-    for check_id, check in checks.items():
-        rules[check.failures].append(str(check_id))
-    cases = (f"WHEN check_id IN ({', '.join(ids)}) THEN {rule}" for rule, ids in rules.items())
+    cases = (f"WHEN {check_id} THEN {check.bad_values}" for check_id, check in checks.items())
     # An aggregate that spills sorts by its keys, and much faster if the first tells rows apart.
     return (
-        values.where("check_id IS NOT NULL")
-        .groupBy("code", "number", "check_id")
-        .agg(F.expr("count_if(NOT is_key) AS row_count"), F.expr("bool_or(is_key) AS in_parent"))
-        .selectExpr("check_id", f"CASE {' '.join(cases)} END AS failures")
+        values.groupBy("code", "number", "check_id")
+        .agg(F.count("*").alias("row_count"))
+        .where(f"CASE check_id {' '.join(cases)} END")
+        .selectExpr("check_id", "1L AS failures")
     )

@@ -26,8 +26,9 @@ from closebook.sources.schemas import (
     Table,
 )
 
-# The model names of the line-level fact and the mart.
+# The model names of the line-level fact, of its subtotals per mart row, and of the mart.
 LINES = "lines"
+CELLS = "cells"
 MART = "mart"
 
 # The only values that a journal's status and an account's type may have.
@@ -77,7 +78,7 @@ def _fanout(models: Models) -> DataFrame:
 
 
 def _unreconciled(models: Models) -> DataFrame:
-    return checks.check_reconciliation(models[LINES], models[MART]).where("NOT passed")
+    return checks.check_reconciliation(models[CELLS], models[MART]).where("NOT passed")
 
 
 TABLE_CHECKS = (

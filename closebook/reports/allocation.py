@@ -1,4 +1,4 @@
-"""Moving cost to where it belongs: onto customers, between units, and out of a group's result."""
+"""Moving cost to where it belongs: onto customers, and between business units."""
 
 import numpy as np
 import pandas as pd
@@ -9,7 +9,7 @@ from closebook.books import Books
 from closebook.functions.money import HALF_CENT, total
 from closebook.operators.joins import broadcast_if_small
 from closebook.operators.mart import pnl_by
-from closebook.sources.schemas import BUSINESS_UNITS, CONSOLIDATION_GROUPS, IX_CODES
+from closebook.sources.schemas import BUSINESS_UNITS
 from closebook.sources.scratch import materialize
 
 SUPPORT_UNIT_TYPES = ("Service", "Admin")
@@ -116,47 +116,6 @@ def _unit_overlaps(weighted: DataFrame, business_units: DataFrame) -> DataFrame:
     )
 
 
-def intercompany_elimination(facts: DataFrame, ix_codes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each consolidation group's monthly result without what its entities charged one another.
-
-    Lines name no counterparty, so both sides of a recharge are found by their intercompany code.
-    Within a known group, a known code and a month, as much revenue as possible is matched to the
-    expense of *other* entities. That amount leaves both revenue and expense, so net is unchanged.
-    Lines that lack one of these keys or an entity are never eliminated, and stay in the totals.
-    """
-    period = ["consolidation_group_id", "pnl_month"]
-    sides = (
-        pnl_by(facts, [*period, "ix_code_id", "entity_id"])
-        .join(groups.selectExpr(period[0], "true AS known_group"), period[0], "left")
-        .join(ix_codes.selectExpr("ix_code_id", "true AS known_code"), "ix_code_id", "left")
-        .selectExpr(
-            "*",
-            """known_group AND known_code AND entity_id IS NOT NULL AND pnl_month IS NOT NULL
-               AS eligible""",
-            "if(eligible, greatest(revenue_eur, 0), 0) AS charged",
-            "if(eligible, greatest(expense_eur, 0), 0) AS borne",
-        )
-    )
-    codes = pnl_by(
-        sides,
-        [*period, "ix_code_id"],
-        total("charged").alias("charged"),
-        total("borne").alias("borne"),
-        F.expr("max(charged + borne) AS busiest_entity"),
-    )
-    # Every matched euro has at least one side outside the busiest entity, hence the third limit.
-    matched = F.expr("greatest(least(charged, borne, charged + borne - busiest_entity), 0)")
-    return pnl_by(codes, period, total(matched).alias("eliminated_eur")).selectExpr(
-        *period,
-        "revenue_eur AS gross_revenue_eur",
-        "expense_eur AS gross_expense_eur",
-        "eliminated_eur",
-        "revenue_eur - eliminated_eur AS consolidated_revenue_eur",
-        "expense_eur - eliminated_eur AS consolidated_expense_eur",
-        "net_eur",
-    )
-
-
 def run_customer_overhead_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Customer profitability after overheads are shared out by revenue."""
     return customer_overhead_allocation(Books.read(spark, source).weighted_pnl_lines)
@@ -166,11 +125,3 @@ def run_reciprocal_cost_allocation(spark: SparkSession, source: str) -> DataFram
     """Each business unit's cost after service and admin units have charged theirs on."""
     books = Books.read(spark, source)
     return reciprocal_cost_allocation(books.weighted_pnl_lines, books.staged(BUSINESS_UNITS))
-
-
-def run_intercompany_elimination(spark: SparkSession, source: str) -> DataFrame:
-    """Each group's monthly result with recharges between its entities taken out."""
-    books = Books.read(spark, source)
-    return intercompany_elimination(
-        books.facts, books.staged(IX_CODES), books.staged(CONSOLIDATION_GROUPS)
-    )

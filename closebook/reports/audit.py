@@ -58,7 +58,7 @@ def retired_master_data_usage(books: Books) -> DataFrame:
     notable = crm_record_counts(books.crm, having="crm_records > 1 OR deleted_crm_records > 0")
     entities, ix_codes = (broadcast_if_small(books.staged(table)) for table in (ENTITIES, IX_CODES))
     lines = (
-        weigh_lines(rows, books.rates, notable, books.ledger)
+        weigh_lines(rows, books.multipliers, notable, books.ledger)
         .transform(attach_dimension, entities, "entity_id", ["entity_created_date"])
         .transform(attach_dimension, ix_codes, "ix_code_id", ["is_active", "ix_code_created_date"])
     )

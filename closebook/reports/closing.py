@@ -25,7 +25,9 @@ def weigh_whole_ledger(books: Books) -> DataFrame:
     )
     headers = books.journals.selectExpr("journal_id", "journal_status", "true AS has_journal")
     classified = books.ledger.join(broadcast_if_small(accounts), "gl_account_id", "left")
-    return books.weigh(join_lookup(classified, headers, "journal_id"))
+    return books.weigh(
+        join_lookup(classified, headers, "journal_id", spread_by="ledger_id", origin=books.ledger)
+    )
 
 
 def in_flight_activity(whole_ledger: DataFrame) -> DataFrame:
@@ -167,4 +169,4 @@ def run_posting_timeliness(spark: SparkSession, source: str) -> DataFrame:
 def run_journal_control_totals(spark: SparkSession, source: str) -> DataFrame:
     """The rows, total and dates of every journal."""
     books = Books.read(spark, source)
-    return journal_control_totals(books.ledger, books.journals, books.rates)
+    return journal_control_totals(books.ledger, books.journals, books.multipliers)

@@ -152,4 +152,4 @@ def run_fx_direction_impact(spark: SparkSession, source: str) -> DataFrame:
 def run_constant_currency_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Revenue with the last year's currency movement taken out."""
     books = Books.read(spark, source)
-    return constant_currency_revenue(books.weighted_pnl_lines, books.rates)
+    return constant_currency_revenue(books.weighted_pnl_lines, books.multipliers)

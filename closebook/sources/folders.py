@@ -17,6 +17,11 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._make_path(self._path, name))
 
+    @property
+    def uri(self) -> str:
+        """The location in full, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones."""
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))

@@ -192,8 +192,24 @@ LEDGER_PARENTS = (JOURNALS, ACCOUNTS, *CODE_TABLES)
 # These keep their size however long the ledger gets.
 LOOKUP_TABLES = (FX_RATES, ACCOUNTS, *CODE_TABLES)
 
+# The tables that the line-level fact, and so the mart, is built from.
+LINE_INPUTS = (LEDGER, JOURNALS, FX_RATES, ACCOUNTS, CRM_CUSTOMERS)
+
 RAW_TABLES = (LEDGER, JOURNALS, FX_RATES, ACCOUNTS, CRM_CUSTOMERS, ERP_CUSTOMERS, *CODE_TABLES)
 
+# Says which other entity a ledger line was traded with. It is never delivered in a bundle.
+INTERCOMPANY_TAGS = Table(
+    name="intercompany_tags",
+    section="",
+    key="tag_id",
+    fields=(
+        Field("tag_id", "bigint"),
+        Field("ledger_id", "string", 64),
+        Field("counterparty_entity", "string", 16),
+        Field("invoice_number", "bigint"),
+    ),
+)
+
 BUNDLES = Table(
     name="json_bundles",
     section="",

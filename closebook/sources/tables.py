@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from closebook.operators.joins import is_small
 from closebook.sources.bundles import read_bundle_files
 from closebook.sources.folders import Folder
-from closebook.sources.schemas import BUNDLES, Field, Table
+from closebook.sources.schemas import BUNDLES, LOOKUP_TABLES, Field, Table
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 
 CATALOG_PREFIX = "catalog:"
@@ -71,12 +73,34 @@ class Source:
         """The table of this name, if a job has committed one at this location."""
         return self._warehouse.read(name) if name in self.committed_names else None
 
+    @property
+    def marks(self) -> dict:
+        """The marks that jobs have committed at this location."""
+        return {} if self._warehouse is None else self._warehouse.marks
+
+    def is_at(self, location: str) -> bool:
+        """Whether this source is that folder, however either is spelled."""
+        return self._folder is not None and self._folder.uri == Folder(self.spark, location).uri
+
+    def version(self, table: Table) -> str | None:
+        """A text that changes whenever a table of this folder does, or None if it is absent."""
+        if table.name in self.committed_names:
+            return self._warehouse.table_version(table.name)
+        if (suffix := self._format_of(table)) is None:
+            return None
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = listing.load(f"{self.location}/{table.name}.{suffix}")
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
     def scan(self, table: Table) -> DataFrame:
         """Read one declared table."""
         if table == BUNDLES and self._delivery_files:
             return read_bundle_files(self.spark.read, self._delivery_files)
         if self.namespace:
-            return conform_schema(self.spark.table(f"{self.namespace}.{table.name}"), table.fields)
+            rows = conform_schema(self.spark.table(f"{self.namespace}.{table.name}"), table.fields)
+            # Without statistics a table counts as huge. A copy shows whether it can be broadcast.
+            is_unmeasured = table in LOOKUP_TABLES and not is_small(rows)
+            return materialize(rows, lasting=True) if is_unmeasured else rows
         if (loaded := self.committed(table.name)) is not None:
             return loaded.selectExpr(*table.columns)
         return self._read_files(self.spark.read, table)
@@ -92,11 +116,14 @@ class Source:
             raise ValueError(f"{self.location} is not a folder in which files land")
         return self._read_files(reader, table)
 
+    def _format_of(self, table: Table) -> str | None:
+        found = (suffix for suffix in FILE_FORMATS if f"{table.name}.{suffix}" in self._folder)
+        return next(found, None)
+
     def _read_files(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
         if self.only_deliveries:
             raise FileNotFoundError(f"No table {table.name} in a source of deliveries only")
-        found = (suffix for suffix in FILE_FORMATS if f"{table.name}.{suffix}" in self._folder)
-        if (suffix := next(found, None)) is None:
+        if (suffix := self._format_of(table)) is None:
             raise FileNotFoundError(f"No table {table.name} in {self.location}")
         name = f"{table.name}.{suffix}"
         if isinstance(reader, DataStreamReader):

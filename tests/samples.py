@@ -9,11 +9,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from closebook.sources.schemas import BUNDLES, RAW_TABLES, Table
+from closebook.sources.schemas import BUNDLES, INTERCOMPANY_TAGS, RAW_TABLES, Table
 
 Tables = dict[str, list[dict]]
 
-TABLES = {table.name: table for table in (*RAW_TABLES, BUNDLES)}
+TABLES = {table.name: table for table in (*RAW_TABLES, BUNDLES, INTERCOMPANY_TAGS)}
 ERP = "business_central_global_customers"
 
 _ARROW_TYPES = {
@@ -201,6 +201,13 @@ def awkward_tables(seed: int = 7, size: int = 1500) -> Tables:
         tables[name] = [pick.row(TABLES[name], number) for number in range(count)]
     tables["journal_entries"][0]["status"] = "posted"
     tables["json_bundles"] = _awkward_bundles(pick, tables)
+    pools = [
+        [None, *(f"L{number}" for number in range(size + 9))],
+        ["E1", "E2"] * 4 + ["e1", "", None],
+        [None, *range(40)],
+    ]
+    tags = [(number, *map(pick.random.choice, pools)) for number in range(2 * size)]
+    tables["intercompany_tags"] = rows("intercompany_tags", *tags)
     return tables
 
 

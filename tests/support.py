@@ -11,13 +11,14 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from closebook.definitions import definition
-from closebook.sources.schemas import BUNDLES, RAW_TABLES
 
 Rows = list[dict]
 
 
 def shared_tables(scale: str) -> str:
     """The folder of the generated tables at one scale, such as 'sf0.01'."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -36,10 +37,9 @@ def executed_plan(frame: DataFrame) -> str:
 def query(source: str, sql: str) -> Rows:
     """Run SQL in DuckDB over the tables of a source folder."""
     with duckdb.connect() as database:
-        for table in (*RAW_TABLES, BUNDLES):
-            path = Path(source) / f"{table.name}.parquet"
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(sql)
         names = result.columns
         return [dict(zip(names, row)) for row in result.fetchall()]

@@ -1,7 +1,6 @@
 """Allocations, eliminations and customer clusters, against slow and obvious versions."""
 
 from collections import Counter, defaultdict
-from datetime import date
 
 import pytest
 
@@ -76,17 +75,6 @@ def test_cost_passes_along_a_chain_but_stays_in_a_closed_circle(spark, make_sour
     )
 
 
-def test_only_charges_between_different_entities_are_eliminated(spark, make_source):
-    ledger = [
-        line("charged", 100.0),
-        line("own cost", 80.0, account_code="5000"),
-        line("borne by a sister", 30.0, account_code="5000", entity_code="E2"),
-        line("under no code", 50.0, account_code="5000", entity_code="E2", ix_code=None),
-    ]
-    result = allocation.run_intercompany_elimination(spark, make_source(ledger=ledger))
-    assert result.collect() == [("G1", date(2026, 2, 1), 100, 160, 30, 70, 130, -60)]
-
-
 def test_customer_clusters(spark, sample):
     held = defaultdict(set)
     for table in (CRM_CUSTOMERS, ERP_CUSTOMERS):

@@ -35,11 +35,21 @@ def test_a_point_between_two_lines_draws_the_first(spark, with_amounts):
     assert sorted(drawn) == [(f"L{2 * n:04d}", 0.1, 1, n + 1) for n in range(500)]
 
 
+def test_an_amount_too_large_to_weigh_is_named(spark, with_amounts):
+    with pytest.raises(Exception, match="value_eur of 9.0E300 is too large"):
+        run_monetary_unit_sample(spark, with_amounts(9e300, 5.0)).collect()
+
+
+def test_a_millionth_still_moves_a_boundary_between_huge_amounts(spark, with_amounts):
+    customers = run_customer_abc_classes(spark, with_amounts(8e17, 2e17, 1e-6)).collect()
+    assert [row.abc_class for row in sorted(customers)] == ["A", "A", "C"]
+
+
 def test_absurd_amounts_are_sampled_and_classed_like_any_other(spark, with_amounts):
-    source = with_amounts(9e300, 5.0, 1e300)
+    source = with_amounts(9e17, 5.0, 1e17)
     assert sorted(run_monetary_unit_sample(spark, source).collect()) == [
-        ("L0000", 9e300, 450, 1),
-        ("L0002", 1e300, 50, 451),
+        ("L0000", 9e17, 450, 1),
+        ("L0002", 1e17, 50, 451),
     ]
     customers = sorted(run_customer_abc_classes(spark, source).collect())
     assert [row.abc_class for row in customers] == ["A", "C", "B"]

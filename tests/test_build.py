@@ -4,12 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
-from closebook import Warehouse
+from closebook import Books, Warehouse
 from closebook.books import MART_TABLE
 from closebook.jobs import all_jobs
-from closebook.plans import build, quarantine, refresh
+from closebook.plans import build, catalog, load, quarantine, refresh
 from closebook.quality.report import ChecksFailed
-from tests.samples import clean_tables, line, rows, write_source
+from tests.samples import bundle, clean_tables, document, land, line, rows
 from tests.support import assert_same_rows, defined_rows, rows_of
 
 CLEAN = clean_tables()
@@ -145,28 +145,40 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, make_source, targe
     build.run_pnl_monthly(spark, make_source(), target)
     _, march_folder = Warehouse(spark, target).folders(MART_TABLE)
 
-    for _ in range(2):
-        summary = refresh.run_incremental_pnl_refresh(spark, source, target, since)
+    for is_first in (True, False):
+        summary = refresh.run_incremental_pnl_refresh(spark, source, target)
         replaced = dict(summary.select("pnl_month", "replaced").collect())
-        assert replaced == {FEBRUARY: True, MARCH: False}
+        assert replaced == {FEBRUARY: is_first, MARCH: False}
         assert stored_mart(spark, target) == CLEAN_MART | {("S1", FEBRUARY): (160, 30, 130, 4)}
         assert march_folder in Warehouse(spark, target).folders(MART_TABLE)
 
 
-def test_a_refresh_goes_on_where_the_last_one_ended(spark, make_source, target):
-    def replaced_months(days: list[date]) -> list[date]:
-        headers = [(str(day), "ERP", "", "posted", datetime(2025, 12, day.month)) for day in days]
-        source = make_source(
-            ledger=[line(str(day), journal_id=str(day), date=day) for day in days],
-            journal_entries=rows("journal_entries", *headers),
-        )
-        summary = refresh.run_incremental_pnl_refresh(spark, source, target)
-        return sorted(row.pnl_month for row in summary.collect() if row.replaced)
-
+def test_every_refresh_equals_a_rebuild(spark, make_source, target):
     january = date(2026, 1, 1)
-    assert replaced_months([january, FEBRUARY]) == [january, FEBRUARY]
-    # The latest posting is taken in again, since another may have followed in the same instant.
-    assert replaced_months([january, FEBRUARY, MARCH]) == [FEBRUARY, MARCH]
+
+    def headers(**statuses: str) -> dict:
+        more = rows("journal_entries", *((id, "", "", status) for id, status in statuses.items()))
+        return {"journal_entries": CLEAN["journal_entries"] + more}
+
+    ledger = CLEAN["ledger"] + [line("x", journal_id="X")]
+    ledger += [line(f"y{day}", journal_id="Y", date=day) for day in (january, None)]
+    other_customers = {"salesforce_customers": CLEAN["salesforce_customers"][:1]}
+    tables, folders = {}, set()
+    for change, expected in [
+        ({"ledger": ledger} | headers(X="unposted", Y="posted"), {FEBRUARY, MARCH}),
+        (headers(X="posted", Y="error"), {january, FEBRUARY, None}),
+        ({"ledger": [*ledger, line("late")]} | other_customers, {FEBRUARY, MARCH}),
+        ({"fx_rates": CLEAN["fx_rates"][:3]}, {MARCH}),
+    ]:
+        tables |= change
+        source = make_source(**tables)
+        refresh.run_incremental_pnl_refresh(spark, source, target)
+        warehouse = Warehouse(spark, target)
+        assert_same_rows(rows_of(warehouse.read(MART_TABLE)), defined_rows("pnl_monthly", source))
+        rewritten = {name.split("=")[-1] for name in folders - set(warehouse.folders(MART_TABLE))}
+        if folders:
+            assert rewritten == {str(month or "__HIVE_DEFAULT_PARTITION__") for month in expected}
+        folders = set(warehouse.folders(MART_TABLE))
 
 
 def test_a_refresh_takes_in_undated_and_ancient_lines(spark, make_source):
@@ -178,7 +190,9 @@ def test_a_refresh_takes_in_undated_and_ancient_lines(spark, make_source):
 
 @pytest.fixture(scope="module")
 def mart_without_ledger(spark, awkward, tmp_path_factory) -> str:
-    source = write_source(tmp_path_factory.mktemp("published"), awkward.tables | {"ledger": []})
+    source = str(tmp_path_factory.mktemp("published"))
+    for name in awkward.tables.keys() - {"ledger"}:
+        land(source, name, awkward.tables[name])
     build.run_pnl_monthly(spark, awkward.source, target=source)
     return source
 
@@ -199,3 +213,45 @@ def mart_without_ledger(spark, awkward, tmp_path_factory) -> str:
 def test_reports_read_a_stored_mart(spark, awkward, mart_without_ledger, report):
     actual = all_jobs()[report](spark, mart_without_ledger)
     assert_same_rows(rows_of(actual), defined_rows(report, awkward.source))
+
+
+def reported_revenues(spark, source: str) -> list[float]:
+    """The revenue according to a report that can read the mart, and to one that cannot."""
+    reports = (all_jobs()[name] for name in ("pnl_by_entity", "revenue_by_entity_territory_month"))
+    return [sum(row.revenue_eur for row in report(spark, source).collect()) for report in reports]
+
+
+def test_reports_leave_a_stored_mart_once_its_inputs_change(spark, make_source):
+    delivery = bundle(1, document(ledger=[line("delivered", 43.0)]))
+    source = make_source(ledger=[line("stored", 100.0)], json_bundles=[delivery])
+    build.run_pnl_monthly(spark, source, f"file://{source}/")
+    assert Books.read(spark, source).has_current_mart
+
+    land(source, "ledger", [line("landed", 7.0)])
+    assert reported_revenues(spark, source) == [107, 107]
+    build.run_pnl_monthly(spark, source, source)
+    load.run_load_new_keys(spark, source, source)
+    assert reported_revenues(spark, source) == [150, 150]
+    assert all_jobs()["check_reconciliation"](spark, source).collect() == [(150, 107, False)]
+
+
+def test_the_quote_is_stored_with_the_mart(spark, make_source):
+    source = make_source(ledger=[line("a", 108.0, currency="USD")])
+    build.run_pnl_monthly(spark, source, source, quote="per_eur")
+    assert reported_revenues(spark, source) == [100, 100]
+    assert all_jobs()["check_reconciliation"](spark, source).collect() == [(100, 100, True)]
+
+
+def test_the_catalog_describes_every_published_column(spark, make_source, target):
+    listed = catalog.run_publish_model_catalog(spark, make_source(territories=[]), target).collect()
+    columns = {row[:2]: row for row in listed}
+    assert len({row.model for row in listed}) == 13
+    assert len({(row.model, row.description) for row in listed if row.description}) == len(listed)
+    assert sum(len(row.checks.split(",")) for row in listed if row.checks) == 71
+    assert columns["ledger", "gl_account_id"][-2:] == ("not_null,relationships", 9)
+    assert columns["fx_rates", "fx_month_date"][2::2] == ("date", "")
+    assert columns["territories", "region"].row_count == 0
+
+    for field in Warehouse(spark.newSession(), target).read(MART_TABLE).schema:
+        assert field.metadata["comment"] == columns["mart", field.name].description
+    assert all(row.comment for row in spark.sql("DESCRIBE ledger_posted_eur").collect())

@@ -1,11 +1,16 @@
 """Checks on input that the other tests' tables cannot hold, and checks of one's own."""
 
+import json
+from collections import Counter
+
 import pytest
 
-from closebook.quality import extended, findings
+from closebook import Warehouse
+from closebook.quality import extended, findings, offenders
 from closebook.quality.report import ColumnCheck, QueryCheck, quality_report, relationship
 from closebook.sources.schemas import IX_CODES
 from tests.samples import ERP, line, rows
+from tests.support import defined_rows
 
 
 def test_own_checks_run_beside_the_built_in_kinds(spark):
@@ -58,3 +63,33 @@ def test_totals_too_large_for_cents_still_reconcile(spark, make_source, many_par
     ledger = [line(f"L{n}", amount, territory=f"T{n % 50}") for n, amount in enumerate(amounts)]
     (result,) = findings.run_check_reconciliation(spark, make_source(ledger=ledger)).collect()
     assert result.passed and result.actual_total_eur == pytest.approx(sum(amounts), rel=1e-12)
+
+
+@pytest.mark.parametrize("huge", [5e15, 5e300])
+def test_huge_amounts_that_cancel_hide_no_gap(spark, make_source, many_partitions, huge):
+    source = make_source(
+        ledger=[
+            line("a", huge), line("b", -huge, territory="DE"), line("c", 5e5, account_code="3")
+        ],
+        accounts=rows("accounts", ("4000", "", "Revenue", "", True), ("3", "", "Equity", "", True)),
+    )
+    assert findings.run_check_reconciliation(spark, source).collect() == [(5e5, 0, False)]
+
+
+def test_stored_failures_add_up_to_the_report_until_they_are_repaired(
+    spark, awkward, make_source, target
+):
+    listed = offenders.run_store_check_failures(spark, awkward.source, target).collect()
+    assert Counter(row[:2] for row in listed) == {
+        (row["check_name"], row["column_name"]): row["failures"]
+        for row in defined_rows("quality_report", awkward.source)
+        if row["model"] == "mart" and row["column_name"] and row["failures"]
+    }
+
+    source = make_source(ledger=[line(None, journal_id="JU", currency="EURO")])
+    assert offenders.run_store_check_failures(spark, source, target).collect() == []
+    raw = sorted(Warehouse(spark, target).read(offenders.CONSTRAINT_FAILURES).collect())
+    assert [row[:3] for row in raw] == [
+        ("ledger", "currency", "too_long"), ("ledger", "id", "null_key")
+    ]
+    assert json.loads(raw[0].record)["currency"] == "EURO"

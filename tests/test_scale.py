@@ -12,6 +12,7 @@ from closebook.operators import joins
 from closebook.operators.merge import unseen_keys
 from closebook.plans.refresh import in_months
 from closebook.reports import drilldowns, rankings
+from closebook.sources import scratch
 from closebook.sources.schemas import LEDGER
 from closebook.sources.scratch import materialize
 from tests.support import assert_same_rows, defined_rows, executed_plan, rows_of
@@ -56,7 +57,7 @@ def test_no_task_gets_a_hot_journal_or_customer(skewed_books, as_if_large, confi
 
 
 def test_skew_that_the_sample_misses_is_split_by_spark(skewed_books, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "hot_keys", lambda rows, key: [])
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, key: {})
     plan = executed_plan(skewed_books.mart)
     split_joins = re.findall(r"Join\(skew=true\) \[(\w+)#", plan)
     assert sorted(split_joins) == ["customer_account_id", "journal_id"]
@@ -73,6 +74,10 @@ def test_skew_that_the_sample_misses_is_split_by_spark(skewed_books, as_if_large
         "duplicate_postings",
         "retired_master_data_usage",
         "stream_posted_lines",
+        "quality_report",
+        "quarantined_pnl_build",
+        "incremental_pnl_refresh",
+        "pnl_star_view",
     ],
 )
 def test_splitting_off_hot_keys_changes_no_result(spark, awkward, monkeypatch, name):
@@ -118,3 +123,20 @@ def test_a_small_batch_shuffles_no_stored_table(spark, generated, as_if_large, m
     unseen = unseen_keys(materialize(spark.createDataFrame(ids, "id string")), stored, "id")
     assert re.search("BroadcastHashJoin.*LeftSemi", executed_plan(unseen))
     assert unseen.collect() == [("new",)]
+
+
+def test_two_hot_keys_cost_one_scan_of_the_ledger(skewed_books, as_if_large, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = executed_plan(skewed_books.mart)
+    assert len(re.findall(r"Join.*\[(?:journal_id|customer_account_id)#\w+, _salt#", plan)) == 2
+    assert len(re.findall(r"ReadSchema: .*amount", plan)) == 1
+    assert len(re.findall(r"ReadSchema: .*status", plan)) == 1
+
+
+def test_reconciling_scans_the_ledger_once(spark, awkward, as_if_large, monkeypatch):
+    written, write = [], scratch._write_table
+    monkeypatch.setattr(
+        scratch, "_write_table", lambda rows, made: written.append(rows) or write(rows, made)
+    )
+    result = all_jobs()["check_reconciliation"](spark, awkward.source)
+    assert sum("ledger.parquet" in str(rows.inputFiles()) for rows in [*written, result]) == 1
