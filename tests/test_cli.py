@@ -74,8 +74,8 @@ def test_two_days_of_deliveries(spark, tmp_path, target):
     def run(job: str, source: str) -> None:
         assert cli.main([job, source, "--target", target], spark) == 0
 
-    def revenue() -> float:
-        return sum(row.revenue_eur for row in Books.read(spark, target).mart.collect())
+    def revenue(mart: str = "stored_mart") -> float:
+        return sum(row.revenue_eur for row in getattr(Books.read(spark, target), mart).collect())
 
     deliver("monday.json", **clean_tables())
     run("bundles_to_pnl", f"json:{inbox}")
@@ -87,6 +87,6 @@ def test_two_days_of_deliveries(spark, tmp_path, target):
     assert sum(row.revenue_change_eur for row in impact.collect()) == 1
     run("load_new_keys", f"json:{inbox}")
     run("upsert_journal_entries", f"json:{inbox}")
-    assert revenue() == 209
+    assert (revenue(), revenue("mart")) == (209, 209 + 1 + 500)
     run("gated_build", target)
     assert revenue() == 209 + 1 + 500
