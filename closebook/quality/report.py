@@ -1,14 +1,17 @@
 """Declaring checks, and running any number of them as one query.
 
-Conditions on single rows, such as null checks, are one filter per model. Codes are looked up in
-broadcast tables as they are scanned. Only ids, journals and customers are shuffled, each column by
-itself and counted first, so a value that a third of the ledger carries travels as one number.
+Conditions on single rows, such as null checks, are one filter per model. A large model's codes are
+looked up in broadcast tables as they are scanned. Only its ids, journals and customers are
+shuffled, each column by itself and counted first, so a value that a third of the ledger carries
+travels as one number. The values of all small models share a single shuffle instead, which saves
+many tiny jobs.
 """
 
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -86,20 +89,23 @@ def accepted_values(model: str, column: str, allowed: Sequence[str]) -> Check:
 
 def quality_report(models: Models, suite: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of ``failures`` and whether it ``passed``."""
-    counts, on_rows, on_values = [], defaultdict(dict), defaultdict(dict)
+    is_large = cache(lambda model: not is_small(models[model]))
+    counts, on_rows, together = [], defaultdict(dict), {}
     for check_id, check in enumerate(suite):
         if isinstance(check, QueryCheck):
             violations = check.violations(models)
             counts.append(violations.selectExpr(f"{check_id} AS check_id", "1L AS failures"))
+        elif not (check.parent or check.bad_values):
+            on_rows[check.model][check_id] = check
+        elif not is_large(check.model):
+            together[check_id] = check
         elif check.parent:
             counts.append(_orphans(models, check_id, check))
-        elif check.bad_values:
-            # Small models share one shuffle.
-            on_values[None if is_small(models[check.model]) else check_id][check_id] = check
         else:
-            on_rows[check.model][check_id] = check
+            counts.append(_failures_per_value(models, {check_id: check}))
     counts += [_failing_rows(models[model], checks) for model, checks in on_rows.items()]
-    counts += [_failing_values(models, checks) for checks in on_values.values()]
+    if together:
+        counts.append(_failures_per_value(models, together))
     totals = union_all(counts).groupBy("check_id").agg(F.sum("failures").alias("found"))
 
     labels = pa.table(
@@ -149,18 +155,32 @@ def _orphans(models: Models, check_id: int, check: ColumnCheck) -> DataFrame:
     return orphans.selectExpr(f"{check_id} AS check_id", f"{failures} AS failures")
 
 
-def _failing_values(models: Models, checks: Mapping[int, ColumnCheck]) -> DataFrame:
+def _failures_per_value(models: Models, checks: Mapping[int, ColumnCheck]) -> DataFrame:
+    """The ``failures`` of each ``check_id``, in one row per value that it looks at."""
+    cells, rules = defaultdict(list), defaultdict(list)
+
+    def add_cell(model: str, column: str, condition: str, check_id: int, is_key: bool) -> None:
+        value = ", ".join(code_slots(models[model], column))
+        cell = f"struct({check_id} AS check_id, {value}, {is_key} AS is_key)"
+        cells[model].append(f"if({condition}, {cell}, NULL)")
+
+    for check_id, check in checks.items():
+        add_cell(check.model, check.column, check.looks_at, check_id, is_key=False)
+        if check.parent:
+            # The parent's keys go through the same shuffle, which takes the place of a join.
+            add_cell(check.parent.name, check.parent.key, "true", check_id, is_key=True)
+        rule = "if(in_parent, 0, row_count)" if check.parent else f"if({check.bad_values}, 1L, 0L)"
+        rules[rule].append(str(check_id))
+
     values = union_all(
-        models[check.model]
-        .where(check.looks_at)
-        .selectExpr(*code_slots(models[check.model], check.column), f"{check_id} AS check_id")
-        for check_id, check in checks.items()
+        models[model].selectExpr(f"inline(array({', '.join(of_model)}))")
+        for model, of_model in cells.items()
     )
-    cases = (f"WHEN {check_id} THEN {check.bad_values}" for check_id, check in checks.items())
+    cases = (f"WHEN check_id IN ({', '.join(ids)}) THEN {rule}" for rule, ids in rules.items())
     # An aggregate that spills sorts by its keys, and much faster if the first tells rows apart.
     return (
-        values.groupBy("code", "number", "check_id")
-        .agg(F.count("*").alias("row_count"))
-        .where(f"CASE check_id {' '.join(cases)} END")
-        .selectExpr("check_id", "1L AS failures")
+        values.where("check_id IS NOT NULL")
+        .groupBy("code", "number", "check_id")
+        .agg(F.expr("count_if(NOT is_key) AS row_count"), F.expr("bool_or(is_key) AS in_parent"))
+        .selectExpr("check_id", f"CASE {' '.join(cases)} END AS failures")
     )
