@@ -1,10 +1,10 @@
 """Document fingerprints by winnowing, in built-in Spark functions only.
 
-Every run of ``gram_words`` words gets a rolling hash. Of each ``window`` consecutive hashes the
-least is kept, the rightmost if several are equal, together with its position. Two texts that share
-``gram_words + window - 1`` words in a row therefore share a hash, and its positions say where;
-fewer than ``gram_words`` words never match. See Schleimer, Wilkerson and Aiken, "Winnowing: Local
-Algorithms for Document Fingerprinting", SIGMOD 2003.
+Every run of ``gram_words`` words gets a 56-bit rolling hash. Of each ``window`` consecutive hashes
+the least is kept, the rightmost if several are equal, together with its position. Two texts that
+share ``gram_words + window - 1`` words in a row therefore share a hash, and its positions say
+where; fewer than ``gram_words`` words never match. See Schleimer, Wilkerson and Aiken, "Winnowing:
+Local Algorithms for Document Fingerprinting", SIGMOD 2003.
 
 A fingerprint is an expression of one row, and takes time in proportion to the text.
 """
@@ -27,8 +27,8 @@ def winnow(text: Column | str, gram_words: int = 5, window: int = 8) -> Column:
     words has an empty fingerprint. A text shorter than a gram is one gram, and one shorter than a
     window is one window.
     """
-    if not (0 < gram_words < 64 and window > 0):
-        raise ValueError("gram_words must lie between 1 and 63, and window must be positive.")
+    if not (0 < gram_words < 64 and 0 < window <= 256):
+        raise ValueError("gram_words must lie between 1 and 63, and window between 1 and 256.")
     words = F.regexp_extract_all(text_or_empty(text), F.lit(f"{WORD_CHARACTER}+"), 0)
 
     def of_words(hashes: Column) -> Column:
@@ -88,18 +88,29 @@ def _gram_hashes(words: Column, width: int) -> Column:
 
 
 def _window_minima(grams: Column, window: int) -> Column:
-    count = F.size(grams)
-    starts = F.sequence(F.greatest(count - window + 1, F.lit(1)), F.lit(1), F.lit(-1))
+    """Windows double in each pass. A hash's last byte counts down its offset, so ties go right."""
 
-    # The first minimum in a window of the reversed hashes is the rightmost one in the text.
-    def positions(backwards: Column) -> Column:
-        def choose(start: Column) -> Column:
-            seen = F.slice(backwards, start, window)
-            return count + 1 - start - F.array_position(seen, F.array_min(seen))
+    def widened(least: Column, step: int) -> Column:
+        def with_later(own: Column) -> Column:
+            later = F.slice(own, step + 1, F.size(own))
+            return F.zip_with(own, later, lambda left, right: F.least(left, right - _long(step)))
 
-        return F.array_distinct(F.transform(starts, choose))
+        return let(least, with_later)
 
-    return F.transform(
-        let(F.reverse(grams), positions),
-        lambda position: F.struct(position.alias("position"), grams[position].alias("hash")),
-    )
+    def position(least: Column, start: Column) -> Column:
+        return start + F.bitwise_not(least).bitwiseAND(offset_bits).cast("int")
+
+    def mark(place: Column) -> Column:
+        return F.struct(place.alias("position"), F.shiftright(grams[place], 8).alias("hash"))
+
+    offset_bits = _long(255)
+    minima, covered = F.transform(grams, lambda gram: gram.bitwiseOR(offset_bits)), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        minima, covered = widened(minima, step), covered + step
+    whole_windows = F.slice(minima, 1, F.greatest(F.size(grams) - window + 1, F.lit(1)))
+    return F.transform(F.array_distinct(F.transform(whole_windows, position)), mark)
+
+
+def _long(value: int) -> Column:
+    return F.lit(value).cast("bigint")

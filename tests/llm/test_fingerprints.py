@@ -21,7 +21,7 @@ def plain_fingerprint(text: str | None, width: int, window: int) -> list[tuple[i
         for place, word in enumerate(words[start : start + width]):
             high, low = divmod(word << (width - 1 - place), 2**64)
             value ^= high | low
-        grams.append(value - 2**64 * (value >> 63))
+        grams.append((value - 2**64 * (value >> 63)) >> 8)
     windows = [range(len(grams))[at : at + window] for at in range(max(len(grams) - window, 0) + 1)]
     chosen = {min(reversed(places), key=grams.__getitem__) for places in windows}
     return [(place, grams[place]) for place in sorted(chosen) if words]
