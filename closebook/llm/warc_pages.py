@@ -1,7 +1,6 @@
 """Web pages as WARC archives in which each distinct payload is stored once."""
 
 import base64
-import hashlib
 import re
 import uuid
 import zlib
