@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import code_slots
-from closebook.operators.joins import broadcast_if_small, is_small, join_lookup
+from closebook.operators.joins import is_small, join_lookup
 from closebook.operators.merge import dedupe_first_wins
 from closebook.operators.staging import staged_key
 from closebook.sources import schemas

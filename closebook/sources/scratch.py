@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closebook-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).location)
     return context.getCheckpointDir()
 
 
