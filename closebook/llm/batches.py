@@ -1,5 +1,7 @@
 """Whole-array helpers for the Arrow batches that a task sees: words, hashes and runs."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,6 +23,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = offsets_of(sizes)[:-1] * -(-total // CHUNK_BYTES) // total
         for start, stop in pairwise([*np.flatnonzero(opens_run(chunk)), len(chunk)]):
             yield batch.slice(start, stop - start)
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and would hold its peak against the executor's memory limit."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from closebook.llm.batches import Words, bytes_of, offsets_of, split_words
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # A worker process remembers the ids of about this many words.
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 600_000
 
 # The Latin, Greek and Cyrillic letters, and the marks that commonly follow a word.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
