@@ -10,13 +10,14 @@ same anchor, their least short window, are hashed as one stretch. Equal passages
 so a stretch is taken apart only if its anchor also occurs in a different stretch.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.batches import (
@@ -31,7 +32,15 @@ from closebook.llm.batches import (
     window_hashes,
     window_minima,
 )
-from closebook.llm.corpus import DOCUMENT_KEY, keyed, unkeyed, with_notes, working_tables
+from closebook.llm.corpus import (
+    DOCUMENT_KEY,
+    WORD_CHARACTER,
+    keyed,
+    let,
+    unkeyed,
+    with_notes,
+    working_tables,
+)
 from closebook.operators.joins import salted_join
 from closebook.sources.scratch import materialize
 
@@ -41,7 +50,6 @@ _LINE_FEEDS = {"line": 1, "paragraph": 2}
 _PLACE = [*DOCUMENT_KEY, "start", "end"]
 _DIGEST = ["anchor", "digest"]
 _UNITS = ", ".join(f"{name} bigint" for name in _PLACE + _DIGEST)
-_CUT = "text string, removed_spans array<struct<start: bigint, end: bigint>>"
 
 
 def remove_repeats(
@@ -67,9 +75,10 @@ def remove_repeats(
         recurring = _recurring(_units(texts, _LINE_FEEDS[unit], min_words, passage_words))
         to_take_apart = _spans(_earliest(recurring.where("has_variants")))
         passages = materialize(_passages(with_notes(texts, to_take_apart, "inner"), passage_words))
-        spans = keep(_spans(_repeats(recurring).union(_repeats(passages))))
+        spans = keep(_merged_spans(_repeats(recurring).union(_repeats(passages))))
 
-    cut = F.udf(_cut_out, _CUT, useArrow=True)("row.text", "starts", "ends")
+    whole = F.struct("row.text", F.array().alias("removed_spans"))
+    cut = F.when(F.isnull("starts"), whole).otherwise(_cut_out(F.col("row.text")))
     edited = with_notes(documents, spans).select("row", F.inline(F.array(cut)))
     return unkeyed(edited, text=F.col("text"), removed_spans=F.col("removed_spans"))
 
@@ -101,6 +110,50 @@ def _spans(places: DataFrame) -> DataFrame:
     return spans.selectExpr(*DOCUMENT_KEY, "spans.start AS starts", "spans.end AS ends")
 
 
+def _merged_spans(places: DataFrame) -> DataFrame:
+    """Each document's ``starts`` and ``ends`` in order, with overlapping spans made one."""
+    in_order = Window.partitionBy(DOCUMENT_KEY).orderBy("start")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.col("start") > F.col("covered")
+    starts = F.array_append(F.collect_list(F.when(after_gap, F.col("start"))), F.min("start"))
+    ends = F.array_append(F.collect_list(F.when(after_gap, F.col("covered"))), F.max("end"))
+    return (
+        places.withColumn("covered", covered)
+        .groupBy(DOCUMENT_KEY)
+        .agg(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends"))
+    )
+
+
+def _cut_out(text: Column) -> Column:
+    """The ``text`` around the spans, and the ``removed_spans``, joined across white space."""
+    starts, ends, last = F.col("starts"), F.col("ends"), F.size("starts")
+
+    # At four bytes per code point, a piece is found without reading the text before it.
+    def pieces(letters: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            found = F.substring(letters, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), found), "UTF-32")
+
+        return F.zip_with(F.array_prepend(ends, 0), F.array_append(starts, F.length(text)), piece)
+
+    def joined(around: Column) -> Column:
+        def stays(number: Column) -> Column:
+            return (number == 0) | (number == last) | around[number].rlike(WORD_CHARACTER)
+
+        def result(staying: Column) -> Column:
+            def span(after: Column, place: Column) -> Column:
+                return F.struct(starts[staying[place]].alias("start"), ends[after - 1].alias("end"))
+
+            return F.struct(
+                F.array_join(F.transform(staying, lambda number: around[number]), "").alias("text"),
+                F.transform(F.slice(staying, 2, last), span).alias("removed_spans"),
+            )
+
+        return let(F.filter(F.sequence(F.lit(0), last), stays), result)
+
+    return let(let(F.encode(text, "UTF-32"), pieces), joined)
+
+
 class _Reading(NamedTuple):
     """Texts as normalised words. Each array has a value per word."""
 
@@ -194,17 +247,3 @@ def _passages(stretches: DataFrame, passage_words: int) -> DataFrame:
                 yield _unit_rows(part, reading, firsts, passage_words, anchors, digests)
 
     return stretches.mapInArrow(hash_passages, _UNITS)
-
-
-def _cut_out(text: str | None, starts: list[int] | None, ends: list[int] | None) -> tuple:
-    """Merge spans that overlap or have only white space between them, and remove them."""
-    if not starts:
-        return text, []
-    spans: list[tuple[int, int]] = []
-    for start, end in sorted(zip(starts, ends)):
-        if spans and not text[spans[-1][1] : start].strip(" \t\n\v\f\r"):
-            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
-        else:
-            spans.append((start, end))
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), spans

@@ -68,7 +68,7 @@ def test_exactly_the_later_units_go(spark, monkeypatch, unit, min_words, width):
 
 def test_generated_and_very_long_documents(spark):
     long_text = prose(random.Random(1), 40_000)
-    docs = corpora.generated_texts() + [(-1, long_text), (10**6, f"Éa {long_text} 🧾")]
+    docs = corpora.generated_texts() + [(-1, long_text), (10**6, f"\ufeffÉa {long_text} 🧾")]
     assert sorted(remove_repeats(frame(spark, docs)).collect()) == plain_removal(docs, 1, 20, 50)
 
 
