@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.batches import (
@@ -123,18 +123,15 @@ def merge_sketches(sketches: DataFrame, by: list[str] = _GROUP) -> DataFrame:
 
 def sketch_quartiles(sketches: DataFrame, by: list[str] = _GROUP) -> DataFrame:
     """Per group and ``rule``: ``documents``, ``lower_quartile`` and ``upper_quartile``."""
-    whole = Window.partitionBy(*by, "rule")
-    share = F.sum("documents").over(whole.orderBy("bucket")) / F.sum("documents").over(whole)
-    value = _SMALLEST_VALUE * F.pow(F.lit(_BUCKET_GROWTH), "bucket")
-    return (
-        merge_sketches(sketches, by)
-        .withColumn("share", share)
-        .groupBy(*by, "rule")
-        .agg(
-            F.sum("documents").alias("documents"),
-            F.min(F.when(F.col("share") >= 0.25, value)).alias("lower_quartile"),
-            F.min(F.when(F.col("share") >= 0.75, value)).alias("upper_quartile"),
-        )
+
+    def quantile(share: float) -> Column:
+        bucket = F.percentile("bucket", share, F.col("documents"))
+        return _SMALLEST_VALUE * F.pow(F.lit(_BUCKET_GROWTH), bucket)
+
+    return sketches.groupBy(*by, "rule").agg(
+        quantile(0.25).alias("lower_quartile"),
+        quantile(0.75).alias("upper_quartile"),
+        F.sum("documents").alias("documents"),
     )
 
 

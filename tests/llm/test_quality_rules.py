@@ -70,7 +70,7 @@ def test_sketches_merge_exactly_and_bound_the_error(spark):
         "rule = 'word_length'"
     ).collect():
         lengths = sound.eval(quality_rules.RULES[row.rule].signal)[sound.lang == row.lang]
-        exact = np.quantile(lengths, [0.25, 0.75], method="inverted_cdf")
+        exact = np.quantile(lengths, [0.25, 0.75])
         assert [row.lower_quartile, row.upper_quartile] == pytest.approx(exact, rel=0.01)
 
 
