@@ -9,15 +9,20 @@ last steps, in which few links are left.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import join_lookup
+from closebook.operators.joins import join_lookup, scanned_bytes
 from closebook.sources.scratch import materialize
 
+# A task gets about this much of the stored links, and unites those of this many batches at a time.
+_TASK_BYTES = 8 * 2**20
+_UNITED_BATCHES = 50
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` that is linked to another onto a ``component``, one of its members.
@@ -50,7 +55,7 @@ def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
 
     # Nested, so that it travels to the executors by value and they need no copy of this package.
     def offer_targets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in map(pd.concat, batched(batches, _UNITED_BATCHES)):
             ends = np.concatenate([batch["node"], batch["other"]])
             hashes = np.concatenate([batch["node_hash"], batch["other_hash"]])
             nodes = pd.Index(ends[np.argsort(hashes)]).unique()
@@ -64,7 +69,7 @@ def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
                     root = root[root]
             yield pd.DataFrame({"node": nodes, "target": nodes[root]})
 
-    hashed = links.selectExpr(
+    hashed = links.coalesce(scanned_bytes(links) // _TASK_BYTES + 1).selectExpr(
         "*", f"xxhash64({seed}, node) AS node_hash", f"xxhash64({seed}, other) AS other_hash"
     )
     offers = hashed.mapInPandas(offer_targets, "node bigint, target bigint")

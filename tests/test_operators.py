@@ -71,7 +71,8 @@ def test_one_keys_history_may_span_every_partition(spark, many_partitions):
     ]
 
 
-def test_components_that_no_task_sees_whole(spark, chance, configure, many_partitions):
+def test_components_that_no_task_sees_whole(spark, chance, configure, many_partitions, monkeypatch):
+    monkeypatch.setattr("closebook.operators.components._UNITED_BATCHES", 1)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     nodes = [chance.randrange(-(2**63), 2**63) for _ in range(500)]
     chain, star, loose = nodes[:150], nodes[150:400], nodes[400:]
