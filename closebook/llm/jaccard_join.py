@@ -5,14 +5,13 @@
 2. An index list is cut into blocks of sets of one size, each led by the entry with the earliest
    position. If too little of the leader follows that position to make up the overlap, the whole
    block is skipped. Each entry is tied to just one leader, which connects all candidates.
-3. The sets of a connected family are joined exactly, tile by tile, each deriving its answers from
-   those of a highly similar set (:func:`~closebook.llm.shingles.similar_sets`).
+3. The sets of a connected family are joined exactly (:mod:`~closebook.llm.families`), each deriving
+   its answers from those of a highly similar set.
 
 See Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join", VLDB
 2017. Equal sets are joined once, and no step makes a row per pair.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.batches import mix, ranges, run_sums, text_chunks
 from closebook.llm.corpus import DOCUMENT_KEY, keyed, unkeyed, with_notes, working_tables
+from closebook.llm.families import join_families
 from closebook.llm.sharded_tables import rows_in
 from closebook.llm.shards import (
     compress,
@@ -34,18 +34,11 @@ from closebook.llm.shards import (
     sort_key,
     to_cells,
 )
-from closebook.llm.shingles import shingle_sets, similar_sets
+from closebook.llm.shingles import shingle_sets
 from closebook.operators.components import connected_components
-from closebook.operators.joins import salted_join, scanned_bytes, shuffle_partitions
+from closebook.operators.joins import salted_join, scanned_bytes
 from closebook.sources.scratch import materialize
 
-# A tile of a family holds at most about this many sets, and this many shingles.
-TILE_SETS = 4096
-TILE_SHINGLES = 500_000
-
-# To keep all tasks busy a family is cut further, down to tiles of this many sets.
-SMALLEST_TILE = 64
-
 _CELLS = "shard bigint, cell binary, block bigint"
 
 
@@ -99,7 +92,10 @@ def _components(documents: DataFrame, shingle_words: int, percent: int) -> DataF
     )
     families = connected_components(_candidate_ties(entries))
     candidates = sets.join(families.selectExpr("node AS set_id", "component AS family"), "set_id")
-    found = materialize(_join_families(materialize(candidates), documents, shingle_words, percent))
+    with working_tables(documents.sparkSession) as keep:
+        candidates = materialize(candidates)
+        texts = materialize(_first_texts(candidates, documents))
+        found = keep(join_families(candidates.drop("first"), texts, shingle_words, percent))
 
     roots = connected_components(found.selectExpr("set_id AS node", "root AS other"))
     linked = materialize(
@@ -238,54 +234,8 @@ def _candidate_ties(entries: DataFrame) -> DataFrame:
     )
 
 
-def _join_families(
-    candidates: DataFrame, documents: DataFrame, shingle_words: int, percent: int
-) -> DataFrame:
-    """For each pair of tiles, a set's ``links`` there and a ``root`` that it is connected to."""
-    busy_tiles = math.isqrt(2 * shuffle_partitions(candidates))
-    tiles = F.greatest(
-        F.ceil(F.count("*") / TILE_SETS),
-        F.ceil(F.sum("n_shingles") / TILE_SHINGLES),
-        F.least(F.ceil(F.count("*") / SMALLEST_TILE), F.lit(busy_tiles)),
-    )
-    families = candidates.groupBy("family").agg(tiles.alias("tiles"))
-    wanted = salted_join(candidates, families, "family", "inner", "set_id").selectExpr(
-        "first.*", "set_id", "copies", "family", "tiles", "pmod(set_id, tiles) AS tile"
-    )
-    dealt = (
-        with_notes(documents.select(*DOCUMENT_KEY, "row.text"), wanted, "inner")
-        .dropDuplicates(DOCUMENT_KEY)
-        .withColumn("partner", F.explode(F.expr("sequence(0, tiles - 1)")))
-        .selectExpr(
-            "family",
-            "least(tile, partner) AS lower_tile",
-            "greatest(tile, partner) AS upper_tile",
-            "tile <= partner AS is_probe",
-            "tile >= partner AS is_indexed",
-            "set_id",
-            "copies",
-            "text",
-        )
-    )
-
-    def join_tiles(rows: pa.Table) -> pa.Table:
-        sets = shingle_sets(rows["text"].combine_chunks(), shingle_words)
-        probes, indexed = (np.flatnonzero(rows[name]) for name in ("is_probe", "is_indexed"))
-        set_ids, copies = rows["set_id"].to_numpy(), rows["copies"].to_numpy()
-        roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        if len(probes) and len(indexed):
-            sides = [[sets[place] for place in side] for side in (probes, indexed)]
-            for number, similar in similar_sets(*sides, percent):
-                own, partners = probes[number], indexed[similar]
-                if len(probes) == len(rows):
-                    partners = partners[partners > own]
-                links[own] += copies[partners].sum()
-                links[partners] += copies[own]
-                is_joined = np.zeros(len(rows), bool)
-                is_joined[roots[partners]] = True
-                roots[is_joined[roots]] = roots[own]
-        found = pa.table({"set_id": set_ids, "root": set_ids[roots], "links": links})
-        return found.filter(links > 0)
-
-    pairs = dealt.groupBy("family", "lower_tile", "upper_tile")
-    return pairs.applyInArrow(join_tiles, "set_id bigint, root bigint, links bigint")
+def _first_texts(sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each ``set_id`` with the ``text`` of its first document."""
+    texts = documents.select(*DOCUMENT_KEY, "row.text")
+    found = with_notes(texts, sets.select("first.*", "set_id"), "inner")
+    return found.dropDuplicates(DOCUMENT_KEY).select("set_id", "text")

@@ -78,6 +78,23 @@ def similar_sets(
         yield number, np.flatnonzero(100 * overlaps >= percent * unions)
 
 
+def majority(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that more than half of the sets hold, sorted."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
+def is_near_centre(shingles: np.ndarray, centre: np.ndarray, percent: int) -> bool:
+    """Whether a set is so like the centre that any two such sets are ``percent`` similar.
+
+    Two sets share at least the centre less what either lost of it, and hold at most the centre and
+    what either gained. So each may use up half of the slack that the threshold leaves.
+    """
+    gained = len(_lacking(shingles, centre))
+    lost = len(centre) - (len(shingles) - gained)
+    return 2 * (100 * lost + percent * gained) <= (100 - percent) * len(centre)
+
+
 def _lacking(shingles: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Those of one sorted set that another lacks."""
     if not len(other):

@@ -2,14 +2,15 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from closebook.llm import batches, jaccard_join
+from closebook.llm import batches, families
 from closebook.llm.jaccard_join import drop_near_duplicates, link_similar
 from closebook.llm.queries import run_jaccard_join
-from closebook.llm.shingles import InvertedIndex, similar_sets
+from closebook.llm.shingles import InvertedIndex, is_near_centre, similar_sets
 from tests.brute_force import merge_overlapping
 from tests.llm import corpora
 from tests.llm.corpora import frame, prose, reworded
@@ -42,7 +43,8 @@ def plain_join(docs: corpora.Docs, width: int, percent: int) -> list[tuple]:
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 60)])
 def test_links_and_components_are_exact(spark, monkeypatch, width, percent):
     monkeypatch.setattr(batches, "CHUNK_BYTES", 20_000)
-    monkeypatch.setattr(jaccard_join, "TILE_SETS", 20)
+    monkeypatch.setattr(families, "TILE_SETS", 20)
+    monkeypatch.setattr(families, "CROWD_SETS", 25)
     chance = random.Random(percent)
     crowd, chain = prose(chance, 120), [prose(chance, 100)]
     for _ in range(30):
@@ -60,6 +62,34 @@ def test_links_and_components_are_exact(spark, monkeypatch, width, percent):
     ) == Counter(plain_join(docs, width, percent))
 
 
+def test_only_the_rim_of_a_crowd_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(families, "TILE_SETS", 20)
+    visits, join_tiles = [], families._join_tiles
+
+    def counting(tiled, *settings):
+        visits.extend(row.partners for row in tiled.select("partners").collect())
+        return join_tiles(tiled, *settings)
+
+    monkeypatch.setattr(families, "_join_tiles", counting)
+    chance = random.Random(2)
+    page = prose(chance, 200)
+    texts = [f"{reworded(chance, page, 1)} visitor{number}" for number in range(400)]
+    texts += [reworded(chance, page, 3) for _ in range(12)] + texts[:5]
+    docs = corpora.numbered(texts)
+    linked = link_similar(frame(spark, docs), 3, 90).collect()
+    assert Counter(linked) == Counter(plain_join(docs, 3, 90))
+    # Joining every pair of the 21 tiles would send each text to 21 tasks.
+    assert 0 < sum(visits) < 2 * len(docs)
+
+
+@pytest.mark.parametrize("percent", [1, 30, 50, 60, 75, 100])
+def test_any_two_sets_near_a_centre_are_similar(percent):
+    every_set = (each for size in range(1, 12) for each in combinations(range(11), size))
+    near = [set(s) for s in every_set if is_near_centre(np.array(s), np.arange(8), percent)]
+    assert set(range(8)) in near
+    assert all(100 * len(a & b) >= percent * len(a | b) for a, b in combinations(near, 2))
+
+
 def test_generated_documents(spark):
     linked = run_jaccard_join(spark, shared_tables("sf0.01"))
     assert_same_rows(rows_of(linked), corpora.defined_rows("shingle_components"))
