@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import cache
+from itertools import batched
 
 import pytest
 
@@ -9,6 +10,7 @@ from closebook.jobs import all_jobs
 from tests.samples import clean_tables, write_source
 
 FEBRUARY, MARCH = date(2026, 2, 1), date(2026, 3, 1)
+MEASURES = ("revenue_eur", "expense_eur", "net_eur")
 
 # Of the nine clean rows, seven are posted and six of those are on P&L accounts. February has
 # revenue of 108 + 50 and expense of 30, all for S1. March has expense of 220 for S2, and revenue
@@ -56,6 +58,14 @@ def added_up(rows: list, column: str) -> float:
     return pytest.approx(sum(row[column] or 0 for row in rows), abs=1e-6)
 
 
+def grouped(rows: list, *columns: str) -> dict[tuple, list]:
+    assert rows
+    groups: dict[tuple, list] = {}
+    for row in rows:
+        groups.setdefault(tuple(row[column] for column in columns), []).append(row)
+    return groups
+
+
 @pytest.mark.parametrize("name", BY_HAND)
 def test_report_on_the_nine_clean_rows(spark, clean, name):
     assert sorted(all_jobs()[name](spark, clean).collect()) == BY_HAND[name]
@@ -64,7 +74,7 @@ def test_report_on_the_nine_clean_rows(spark, clean, name):
 @pytest.mark.parametrize("name", ["pnl_monthly_trend", *(n for n in BY_HAND if "_by_" in n)])
 def test_a_breakdown_adds_up_to_the_headline(report, name):
     (headline,) = report("pnl_headline")
-    for measure in ("revenue_eur", "expense_eur", "net_eur"):
+    for measure in MEASURES:
         assert headline[measure] == added_up(report(name), measure)
 
 
@@ -104,3 +114,59 @@ def test_the_audit_sample_has_500_points_and_the_revenue_curve_ends_at_one(repor
     assert 500 == added_up(report("monetary_unit_sample"), "hits")
     curve = sorted(row[2:4] for row in report("customer_abc_classes"))
     assert [rank for rank, _ in curve] == list(range(1, len(curve) + 1)) and curve[-1][1] == 1
+
+
+def test_each_subtotal_of_the_consolidation_is_the_sum_of_its_children(report):
+    levels = ["pnl_month", "consolidation_group_id", "entity_id"]
+    rows = grouped(report("consolidated_pnl_rollup"), "depth")
+    for depth in range(len(levels)):
+        parents, children = (grouped(rows[(n,)], *levels[: depth + 1]) for n in (depth, depth + 1))
+        assert parents.keys() == children.keys()
+        for key, (parent,) in parents.items():
+            assert all(parent[name] == added_up(children[key], name) for name in MEASURES)
+
+
+def test_a_territorys_units_add_up_to_its_result(report):
+    units = grouped(report("territory_cost_structure"), "territory_id")
+    for whole in report("pnl_by_territory"):
+        assert all(whole[name] == added_up(units[(whole.territory_id,)], name) for name in MEASURES)
+
+
+def test_the_bridge_accounts_for_the_whole_ledger_and_mart(report, awkward):
+    bridge, (headline,) = report("ledger_to_mart_bridge"), report("pnl_headline")
+    assert len(awkward.tables["ledger"]) == added_up(bridge, "ledger_rows")
+    assert headline.revenue_eur + headline.expense_eur == added_up(bridge, "reported_eur")
+
+
+def test_the_star_view_neither_loses_nor_repeats_a_mart_row(report):
+    star, (headline,) = report("pnl_star_view"), report("pnl_headline")
+    assert (headline.mart_rows, headline.net_eur) == (len(star), added_up(star, "net_eur"))
+
+
+def test_mix_and_rate_effects_explain_the_change_in_margin(report):
+    for rows in grouped(report("margin_mix_bridge"), "pnl_month").values():
+        now = sum(row.revenue_share * row.net_margin for row in rows)
+        before = sum(row.prior_share * row.prior_margin for row in rows)
+        assert now - before == pytest.approx(sum(row.mix_effect + row.rate_effect for row in rows))
+
+
+def test_customer_movements_lead_from_each_quarter_to_the_next(report):
+    closing = 0
+    for _, (row,) in sorted(grouped(report("customer_revenue_movement"), "quarter_start").items()):
+        assert row.opening_eur == pytest.approx(closing, abs=1e-6)
+        closing += row.new_eur + row.returning_eur + row.expansion_eur
+        closing -= abs(row.contraction_eur) + abs(row.lost_eur)
+        assert row.closing_eur == pytest.approx(closing, abs=1e-6)
+
+
+def test_decembers_year_to_date_is_the_years_total(report):
+    statement = report("pnl_statement_ytd")
+    for series in grouped(statement, "entity_id", "account_type", "reporting_group").values():
+        for year in batched(sorted(series, key=lambda row: row.pnl_month), 12):
+            assert [row.pnl_month.month for row in year] == list(range(1, 13))
+            assert year[-1].year_to_date_eur == added_up(year, "month_eur")
+
+
+def test_restating_at_last_years_rates_keeps_every_line_once(report):
+    (headline,) = report("pnl_headline")
+    assert headline.revenue_eur == added_up(report("constant_currency_revenue"), "revenue_eur")
