@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import shuffle_partitions
 from closebook.sources.scratch import scratch_scope
 
 # A word is a run of anything but ASCII white space.
@@ -57,6 +58,14 @@ def unkeyed(documents: DataFrame, **changes: Column) -> DataFrame:
     return documents.select(row.alias("row")).select("row.*")
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all shuffle partitions.
+
+    Similar texts compress to almost nothing, so by their size they would get too few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once.
 

@@ -7,7 +7,8 @@ Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins", VLDB
 
 Equal lines are merged first, by an aggregate, and the index holds only hashes. Texts are fetched
 just for the lines that meet another there. Since one earlier partner settles a line, the join is a
-semi join and never produces pairs.
+semi join and never produces pairs. Lines that crowd into one list are indexed once more, by their
+rarest segments (:mod:`~closebook.llm.segments`).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from closebook.llm.corpus import (
     DOCUMENT_KEY,
     WORD_CHARACTER,
+    dealt_out,
     keyed,
     let,
     text_or_empty,
@@ -24,12 +26,16 @@ from closebook.llm.corpus import (
     working_tables,
 )
 from closebook.llm.edit_distance import MOST_EDITS, bounded_distance, letter_parities
+from closebook.llm.segments import even_probes, rare_probes, rare_segments
 from closebook.operators.joins import salted_join
 from closebook.sources.scratch import materialize
 
 # The lines that share a segment are dealt into tiles of about this many.
 TILE_LINES = 128
 
+# A list of more tiles than this is a crowd: visiting them all costs more than a second index.
+CROWD_TILES = 8
+
 _PLACE = [*DOCUMENT_KEY, "line_number"]
 
 
@@ -50,7 +56,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Da
     with working_tables(docs.sparkSession) as keep:
         firsts = materialize(_first_lines(documents, max_edits, min_chars))
         suspects = materialize(_with_texts(_sharing_a_segment(firsts), documents))
-        survivors = firsts.join(_near_repeats(suspects, max_edits), "line_id", "left_anti")
+        repeats = _near_repeats(suspects, max_edits, min_chars)
+        survivors = firsts.join(repeats, "line_id", "left_anti")
         kept = keep(
             survivors.groupBy(DOCUMENT_KEY).agg(F.collect_list("line_number").alias("kept"))
         )
@@ -61,47 +68,16 @@ def _lines() -> Column:
     return F.split(text_or_empty("row.text"), "\n")
 
 
-def _length_class(length: Column) -> Column:
-    """A length rounded down to its three leading binary digits."""
-    dropped = F.greatest(F.length(F.bin(length)) - 3, F.lit(0))
-    return F.call_function("shiftleft", F.call_function("shiftright", length, dropped), dropped)
-
-
-def _probes(line: Column, length: Column, max_edits: int, min_chars: int) -> Column:
-    """A line's probes as (``key``, ``is_segment``). Those marked are also its own index entries.
-
-    Some segment i survives with at most i edits before it and ``max_edits - i`` after it. So a
-    segment is placed from the nearer end of the line, and can move only by the lesser number.
-    """
-
-    def for_class(length_class: Column) -> Column:
-        width = (length_class / (max_edits + 1)).cast("int")
-        is_own = length_class == _length_class(length)
-        probes = []
-        for before in range(max_edits + 1):
-            after = max_edits - before
-            start = before * width if before <= after else length - (after + 1) * width
-            for shift in range(-min(before, after), min(before, after) + 1):
-                part = F.substring(line, start + (shift + 1), width)
-                key = F.xxhash64(length_class, F.lit(before), part)
-                is_segment = F.lit(False) if shift else is_own
-                probes.append(F.struct(key.alias("key"), is_segment.alias("is_segment")))
-        return F.array(*probes)
-
-    lengths = F.sequence(F.greatest(length - max_edits, F.lit(min_chars)), length + max_edits)
-    classes = F.array_distinct(F.transform(lengths, _length_class))
-    return F.when(length >= min_chars, F.flatten(F.transform(classes, for_class)))
-
-
 def _first_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The first place of each distinct line, with a ``line_id`` and its ``probes``."""
     line = F.col("line")
     lines = documents.select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_number", "line"))
+    probes = let(F.length(line), lambda size: even_probes(line, size, max_edits, min_chars))
     hashed = lines.where(line.rlike(WORD_CHARACTER)).select(
         F.xxhash64(line).alias("digest"),
         F.xxhash64(F.lit(1), line).alias("second_digest"),
         F.struct(*_PLACE).alias("place"),
-        let(F.length(line), lambda size: _probes(line, size, max_edits, min_chars)).alias("probes"),
+        probes.alias("probes"),
     )
     return (
         hashed.groupBy("digest", "second_digest")
@@ -110,13 +86,17 @@ def _first_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFr
     )
 
 
+def _tile_count() -> Column:
+    return F.ceil(F.count("*") / TILE_LINES).alias("tiles")
+
+
 def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
     """The lines that find or are found by another, with those ``hits`` and their lists' tiles."""
     probes = firsts.select("line_id", F.inline("probes"))
     index = (
         probes.where("is_segment")
         .groupBy("key")
-        .agg(F.min("line_id").alias("member"), F.ceil(F.count("*") / TILE_LINES).alias("tiles"))
+        .agg(F.min("line_id").alias("member"), _tile_count())
     )
     hits = salted_join(probes, index.hint("shuffle_hash"), "key", "inner", "line_id")
     # Every other member of a list finds its named member, so both sides are covered.
@@ -153,29 +133,62 @@ def _with_texts(lines: DataFrame, documents: DataFrame) -> DataFrame:
     return fetched.dropDuplicates(["line_id"]).select("line_id", "hits", features.alias("line"))
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(suspects: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The ``line_id`` of each line with an earlier line in reach.
 
     A line is first compared with the earliest line of each list, which settles a crowd of near
     copies in linear time. Only the others visit all tiles of their lists, each in a task of its
-    own.
+    own, or go around a crowd by way of its rare segments.
     """
     own_tile = F.pmod(F.xxhash64("line_id"), "tiles").alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     probes = suspects.select("line_id", "line", F.inline("hits"))
-    index = probes.where("is_segment")
+    index = probes.where("is_segment").drop("is_segment")
 
     leaders = index.groupBy("key", "tiles").agg(F.min("line").alias("line"))
     settled = materialize(
         _matching(probes.select("*", own_tile), leaders.select("*", every_tile), max_edits)
     )
     unsettled = suspects.join(settled, "line_id", "left_anti")
-    rest = unsettled.select("line_id", "line", F.inline("hits"))
+    if not _in_crowds(suspects).isEmpty():
+        segments = materialize(rare_segments(_in_crowds(suspects), max_edits, min_chars))
+        lists = materialize(segments.groupBy("key").agg(_tile_count())).hint("shuffle_hash")
+        entries = salted_join(segments.drop("slot"), lists, "key", "inner", "line_id")
+        index = index.unionByName(entries.join(suspects.drop("hits"), "line_id"))
+        asked = rare_probes(_in_crowds(unsettled), segments, max_edits, min_chars)
+        unsettled = _rerouted(unsettled, salted_join(asked, lists, "key", "inner", "line_id"))
+
+    visits = unsettled.select("line_id", "line", F.inline("hits")).select("*", every_tile)
     return settled.union(
-        _matching(rest.select("*", every_tile), index.select("*", own_tile), max_edits)
+        _matching(dealt_out(visits, "key", "tile"), index.select("*", own_tile), max_edits)
     )
 
 
+def _is_crowd(hit: Column) -> Column:
+    return hit.tiles > CROWD_TILES
+
+
+def _in_crowds(lines: DataFrame) -> DataFrame:
+    return lines.where(F.exists("hits", _is_crowd)).select("line_id", "line.text")
+
+
+def _rerouted(lines: DataFrame, rare_hits: DataFrame) -> DataFrame:
+    """Trade each line's crowds for its hits on rare segments, if those have fewer tiles.
+
+    Every member of a crowd is in both indexes, so either way leads to all partners among them.
+    """
+
+    def visits(hits: Column) -> Column:
+        return F.aggregate(hits, F.lit(0).cast("bigint"), lambda total, hit: total + hit.tiles)
+
+    rare_hit = F.struct("key", "tiles", F.lit(False).alias("is_segment"))
+    detours = materialize(rare_hits.groupBy("line_id").agg(F.collect_set(rare_hit).alias("detour")))
+    crowds, detour = F.filter("hits", _is_crowd), F.col("detour")
+    traded = F.concat(F.array_except("hits", crowds), detour)
+    hits = F.when(visits(detour) < visits(crowds), traded).otherwise(F.col("hits"))
+    return lines.join(detours, "line_id", "left").select("line_id", "line", hits.alias("hits"))
+
+
 def _matching(probes: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
     index = index.selectExpr("key AS index_key", "tile AS index_tile", "line AS earlier")
     line, earlier = F.col("line"), F.col("earlier")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from closebook.llm import line_dedup
 from closebook.llm.edit_distance import bounded_distance
 from closebook.llm.line_dedup import dedupe_lines
+from closebook.llm.segments import rare_probes, rare_segments
+from closebook.sources.scratch import materialize
 from tests.llm import corpora
 from tests.llm.corpora import frame, words_of
 from tests.support import executed_plan
@@ -82,6 +84,41 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, monkeypatch, max_edits,
     assert sorted(actual.collect()) == plain_dedup(docs, max_edits, min_chars)
 
 
+@pytest.mark.parametrize("max_edits, min_chars", [(1, 2), (2, 20), (3, 6)])
+def test_a_mistyped_line_finds_a_rare_segment_of_its_original(spark, max_edits, min_chars):
+    chance = random.Random(max_edits)
+    lengths = chance.choices([2, 6, 7, 20, 23, 24, 63, 64, 250], k=900)
+    originals = ["".join(chance.choices("abé🧾", k=length)) for length in lengths]
+    rows = [(n, line, mistyped(chance, line, max_edits)) for n, line in enumerate(originals)]
+    rows = [row for row in rows if min(map(len, row[1:])) >= min_chars]
+    lines = frame(spark, rows, "line_id bigint, text string, typed string")
+    segments = materialize(rare_segments(lines.drop("typed"), max_edits, min_chars))
+    typed = lines.selectExpr("line_id", "typed AS text")
+    found = segments.join(rare_probes(typed, segments, max_edits, min_chars), ["line_id", "key"])
+    assert segments.distinct().count() == (max_edits + 1) * len(rows)
+    assert {row.line_id for row in found.collect()} == {row[0] for row in rows}
+
+
+def test_lines_from_one_template_do_not_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 4)
+    monkeypatch.setattr(line_dedup, "CROWD_TILES", 2)
+    visits, matching = [], line_dedup._matching
+
+    def counting(probes, *others):
+        visits.append(probes.count())
+        return matching(probes, *others)
+
+    monkeypatch.setattr(line_dedup, "_matching", counting)
+    chance = random.Random(3)
+    start, end, other = (corpora.prose(chance, 40)[:length] for length in (60, 19, 45))
+    lines = [f"{start}{chance.getrandbits(64):016x}{end}" for _ in range(400)]
+    lines += [mistyped(chance, line, chance.randint(1, 4)) for line in lines[:200] + [other] * 40]
+    docs = corpora.numbered(lines + corpora.ODD_TEXTS)
+    assert sorted(dedupe_lines(frame(spark, docs)).collect()) == plain_dedup(docs, 2, 20)
+    # The template's first segment alone has a list of over a hundred tiles.
+    assert sum(visits) < 15 * len(lines)
+
+
 def test_null_ids_repeated_rows_and_other_columns(spark):
     docs = frame(spark, [(None, "shared\nlast"), (5, "shared\nshared"), (5, "shared\nshared")])
     docs = corpora.with_clashing_columns(docs, "line", "kept", "removed", "removed_lines")
