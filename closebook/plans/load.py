@@ -21,8 +21,9 @@ from closebook.sources.bundles import (
     ARRIVAL_ORDER,
     LOADED,
     OUTCOME_COLUMNS,
+    file_key,
     is_empty_record,
-    list_files,
+    packing_small_files,
     read_bundle_files,
     screen_bundles,
     section_records,
@@ -52,7 +53,7 @@ def load_deliveries(warehouse: Warehouse, bundles: DataFrame) -> None:
     A large backlog is committed part by part in arrival order, so a stop loses only the last part.
     """
     parts = min(math.ceil(scanned_bytes(bundles) / COMMIT_BYTES), _MOST_COMMITS)
-    with scratch_scope():
+    with scratch_scope(), packing_small_files(bundles):
         if LOAD_LOG in warehouse:
             bundles = waiting_bundles(bundles, warehouse.read(LOAD_LOG))
             if bundles.isEmpty():
@@ -62,6 +63,7 @@ def load_deliveries(warehouse: Warehouse, bundles: DataFrame) -> None:
             _load_and_commit(warehouse, part)
 
 
+@scratch_scope()
 def reload_files(spark: SparkSession, files: str, target: str | None = None) -> DataFrame:
     """Load a file or folder that is regenerated in place, and return the log of all its loads.
 
@@ -70,11 +72,11 @@ def reload_files(spark: SparkSession, files: str, target: str | None = None) ->
     """
     warehouse = Warehouse(spark, target)
     run = warehouse.marks[_LAST_RUN] = warehouse.marks.get(_LAST_RUN, 0) + 1
-    listing = list_files(spark.read.text(str(files)))
-    bundles = join_lookup(read_bundle_files(spark.read, files), listing, "file_path")
+    bundles = read_bundle_files(spark.read, files, numbered=True)
     bundle_id = (F.lit(run << 40) + F.col("position")).alias("bundle_id")
     now = wall_clock(datetime.now()).alias("received_at")
-    _load_and_commit(warehouse, bundles.select(bundle_id, now, "file_path", "body"))
+    with packing_small_files(bundles):
+        _load_and_commit(warehouse, bundles.select(bundle_id, now, "file_path", "body"))
     return warehouse.read(LOAD_LOG)
 
 
@@ -112,9 +114,11 @@ def _load_and_commit(warehouse: Warehouse, bundles: DataFrame) -> None:
 def _marking_unchanged(screened: DataFrame, log: DataFrame) -> DataFrame:
     """Keep a file that was merely written again from adding its rates a second time."""
     last_digest = F.max_by("file_digest", "load_run").alias("last_digest")
-    loaded = log.dropna(subset=["file_path"]).groupBy("file_path").agg(last_digest)
+    loaded = log.dropna(subset=["file_path"]).groupBy(file_key()).agg(last_digest)
+    keyed = screened.select("*", file_key())
     is_unchanged = F.expr("file_digest <=> last_digest")
-    return screened.join(broadcast_if_small(materialize(loaded)), "file_path", "left").withColumns(
+    compared = keyed.join(broadcast_if_small(materialize(loaded)), "file_key", "left")
+    return compared.drop("file_key").withColumns(
         {
             "outcome": F.when(is_unchanged, UNCHANGED).otherwise(F.col("outcome")),
             "reason": F.when(~is_unchanged, F.col("reason")),

@@ -8,15 +8,15 @@ Quotes around a value make no difference: "12.5" is a number, and 17 is a text.
 fits no column.
 """
 
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from closebook.operators.joins import join_lookup
+from closebook.operators.ordered import cut_into_slices, with_running_total
 from closebook.sources.constraints import constraint_rules, first_violation
 from closebook.sources.schemas import RAW_TABLES, Field, Table
 from closebook.sources.scratch import materialize
@@ -47,44 +47,104 @@ _NESTED = "string(X'FF')"
 # A variant holds 128 MiB, and can be a few times as large as its text.
 _SURELY_FITTING_BYTES = 16 * 2**20
 
+# Opening a bundle's file takes no longer than parsing this much of its text.
+_OPEN_COST_BYTES = 16 * 2**10
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 
-def read_bundle_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+_PATHS_PER_TASK = 5_000
+
+
+def read_bundle_files(
+    reader: DataFrameReader | DataStreamReader, path: str, numbered: bool = False
+) -> DataFrame:
     """Files of one document each, as a table or stream of bundles with their ``file_path``.
 
     A file counts as received when it was last modified. Its id is a hash of its path, length and
     that time, so a file that is written again is a new bundle. An empty file counts as received
-    now. A stream sees each path once, and only when it is no longer empty.
+    now. A stream sees each path once, and only when it is no longer empty. A ``numbered`` table
+    also has each file's ``position``, as :func:`number_files` gives it.
     """
-    files = reader.text(str(path), wholetext=True)
-    bundles = files.selectExpr(
+    if isinstance(reader, DataStreamReader):
+        return _as_bundles(reader.text(str(path), wholetext=True), "value")
+    files = reader.format("binaryFile").load(str(path))
+    listing = list_files(files)
+    # Only the text source unpacks compressed files, but it sets up a Hadoop reader for each file.
+    if listing.where("file_path NOT LIKE '%.json'").isEmpty():
+        bundles = _as_bundles(files, "string(content)")
+    else:
+        bundles = _as_bundles(reader.text(str(path), wholetext=True), "value")
+    # Spark lists empty files but never reads them. The binary source names the others unread.
+    empty = listing.join(files.select("_metadata.file_path"), "file_path", "left_anti")
+    empty = empty.selectExpr("xxhash64(file_path)", "localtimestamp()", "file_path", "''")
+    with packing_small_files(bundles):
+        bundles = bundles.union(materialize(empty.toDF(*bundles.columns), lasting=True))
+    if not numbered:
+        return bundles
+    positions = materialize(number_files(listing).select(file_key(), "position"))
+    keyed = bundles.select("*", file_key())
+    return join_lookup(keyed, positions, "file_key", origin=positions).drop("file_key")
+
+
+def _as_bundles(files: DataFrame, body: str) -> DataFrame:
+    return files.selectExpr(
         """xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)
            AS bundle_id""",
         "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
         "_metadata.file_path",
-        "value AS body",
+        f"{body} AS body",
     )
-    if files.isStreaming:
-        return bundles
-    # Spark lists empty files but never reads them. The binary source names the others unread.
-    filled = files.sparkSession.read.format("binaryFile").load(str(path))
-    empty = list_files(files).join(filled.select("_metadata.file_path"), "file_path", "left_anti")
-    empty = empty.selectExpr("xxhash64(file_path)", "localtimestamp()", "file_path", "''")
-    return bundles.union(materialize(empty.toDF(*bundles.columns), lasting=True))
 
 
-def list_files(rows: DataFrame) -> DataFrame:
-    """Each ``file_path`` that Spark has listed for a scan, with its ``position`` from 1.
+@contextmanager
+def packing_small_files(bundles: DataFrame) -> Iterator[None]:
+    """A block in which bundles that are files are dealt out to tasks by size, not by number.
 
-    Paths are ordered by name, with numbers by their value, so that 9.json precedes 10.json.
+    Spark counts each file as 4 MiB more than it holds, so a task gets at most 32 however small they
+    are. That is a setting of the session, which is lowered until the block ends.
     """
+    if "file_path" not in bundles.columns:
+        yield
+        return
+    settings = bundles.sparkSession.conf
+    before = settings.get(_OPEN_COST_SETTING)
+    settings.set(_OPEN_COST_SETTING, _OPEN_COST_BYTES)
+    try:
+        yield
+    finally:
+        settings.set(_OPEN_COST_SETTING, before)
 
-    def by_name(path: str) -> tuple:
-        parts = re.split("([0-9]+)", path)
-        return [int(part) if place % 2 else part for place, part in enumerate(parts)], path
 
-    paths = sorted((path.replace(":///", ":/", 1) for path in rows.inputFiles()), key=by_name)
-    listing = {"file_path": pa.array(paths, pa.string()), "position": np.arange(len(paths)) + 1}
-    return rows.sparkSession.createDataFrame(pa.table(listing))
+def file_key() -> Column:
+    """What to join files by. Paths compress so well that far too many would pass for small."""
+    return F.unhex(F.sha2("file_path", 256)).alias("file_key")
+
+
+def list_files(rows: DataFrame) -> DataFrame:
+    """Each ``file_path`` that Spark has listed for a scan."""
+    # The listing goes from the JVM straight to tasks. Python would fetch it path by path.
+    spark, paths = rows.sparkSession, rows._jdf.inputFiles()
+    wrapped = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(wrapped)
+    dealt = spark._jsc.parallelize(as_list, len(paths) // _PATHS_PER_TASK + 1)
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(dealt.rdd(), as_text).toDF(), spark)
+    return listing.select(F.regexp_replace("value", "^([^:]*):///", "$1:/").alias("file_path"))
+
+
+def number_files(listing: DataFrame) -> DataFrame:
+    """Each ``file_path`` with its ``position`` from 1.
+
+    Paths are ordered by name, with numbers by their value, so that 9.json precedes 10.json.
+    """
+    # A number sorts before any other character, and then by how many digits it needs.
+    digits = "trim(LEADING '0' FROM part)"
+    number = f"concat(char(0), lpad(length({digits}), 5, '0'), {digits})"
+    parts = f"""transform(regexp_extract_all(file_path, '[0-9]+|[^0-9]+', 0),
+                          part -> if(left(part, 1) BETWEEN '0' AND '9', {number}, part))"""
+    named = listing.selectExpr("file_path", f"array_join({parts}, '') AS name", "1 AS files")
+    order = ["name", "file_path"]
+    numbered = with_running_total(cut_into_slices(named, order), order, "files")
+    return numbered.select("file_path", "position")
 
 
 def split_sections(

@@ -1,5 +1,6 @@
 """Loading bundles: what goes in, and what happens when a load is repeated or stopped."""
 
+import gzip
 import json
 import os
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ from closebook import Warehouse
 from closebook.plans import load
 from closebook.plans.build import REPORT_TABLE, run_bundles_to_pnl
 from closebook.plans.preview import run_delivery_impact
+from closebook.sources.bundles import read_bundle_files
 from closebook.sources.schemas import RAW_TABLES
 from tests import brute_force
 from tests.samples import bundle, clean_tables, document, land, line, write_source
@@ -193,3 +195,50 @@ def test_a_stopped_backlog_keeps_its_finished_parts(
     assert 0 < Warehouse(spark, target).read(load.LOAD_LOG).count() < len(bundles)
     load.run_load_bundles(spark, awkward.source, target)
     assert_same_tables(Warehouse(spark, target), brute_force.load(bundles))
+
+
+@pytest.mark.parametrize("job, prefix", [(load.reload_files, ""), (load.run_load_bundles, "json:")])
+def test_small_files_share_their_tasks(
+    spark, tmp_path, target, configure, monkeypatch, job, prefix
+):
+    open_cost = "spark.sql.files.openCostInBytes"
+    configure({open_cost: "32m", "spark.sql.files.minPartitionNum": "2"})
+    for number in range(100):
+        (tmp_path / f"{number}.json").write_text(json.dumps(document(ledger=[{"id": number}])))
+    tasks, materialize = [], load.materialize
+
+    def counting_tasks(rows, **options):
+        stored = materialize(rows, **options)
+        tasks.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(load, "materialize", counting_tasks)
+    job(spark, f"{prefix}{tmp_path}/*.json", target)
+    assert Warehouse(spark, target).read("ledger").count() == 100
+    assert max(tasks) <= 3
+    assert spark.conf.get(open_cost) == "32m"
+
+
+def test_files_are_numbered_without_their_paths_reaching_python(spark, tmp_path, monkeypatch):
+    names = ["0", "00", "007", "7", "7a", "10", "9" * 30, "a", "a2b9", "a2b10", "a10", "a-1", "é"]
+    for name in names:
+        (tmp_path / name).write_text("" if name == "10" else name)
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    files = read_bundle_files(spark.read, tmp_path, numbered=True).select("position", "body")
+    assert sorted(files.collect()) == [
+        (position, "" if name == "10" else name) for position, name in enumerate(names, 1)
+    ]
+
+
+def test_a_compressed_file_is_unpacked_and_changes_no_other_bundle(spark, tmp_path):
+    # The byte order mark and the broken character are made up for the test.
+    (tmp_path / "1.json").write_bytes(b"\xef\xbb\xbf{}\r\n\xff")
+
+    def read() -> list[tuple]:
+        files = read_bundle_files(spark.read, tmp_path, numbered=True)
+        return sorted(files.selectExpr("position", "hex(body)", "bundle_id").collect())
+
+    (plain,) = read()
+    (tmp_path / "2.json.gz").write_bytes(gzip.compress(b"{}"))
+    beside, unpacked = read()
+    assert (beside, plain[1], unpacked[1]) == (plain, "EFBBBF7B7D0D0AFF", "7B7D")
