@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import broadcast_if_small, join_lookup
+from closebook.operators.sieve import sifted_join
 from closebook.operators.staging import DIMENSION_IDS
 
 POSTED = "posted"
@@ -46,10 +47,20 @@ def _spread(rows: DataFrame) -> str | None:
 
 
 def posted_lines(
-    rows: DataFrame, journals: DataFrame, *header_columns: str, ledger: DataFrame | None = None
+    rows: DataFrame,
+    journals: DataFrame,
+    *header_columns: str,
+    ledger: DataFrame | None = None,
+    sifted: bool = False,
 ) -> DataFrame:
-    """The rows whose journal has the status 'posted' exactly, with any header columns asked for."""
+    """The rows whose journal has the status 'posted' exactly, with any header columns asked for.
+
+    If none are, ``sifted`` spares a large ledger its shuffle, at the price of two small working
+    tables that are written at once and hold only for the ledger and journals as they are now.
+    """
     posted = journals.where(F.col("journal_status") == POSTED).select("journal_id", *header_columns)
+    if sifted and not header_columns:
+        return sifted_join(rows, posted, _spread(rows), ledger)
     joined = join_lookup(rows, posted, "journal_id", "inner", _spread(rows), ledger)
     return joined.selectExpr(*rows.columns, *header_columns)
 
@@ -101,6 +112,7 @@ def ledger_posted_eur(
     accounts: DataFrame,
     crm: DataFrame,
     quote: Quote = "multiplier",
+    sifted: bool = False,
 ) -> DataFrame:
     """The line-level fact: every posted line in EUR, with its account class and CRM customer."""
     # The small lookups come first, so that a filter on them drops rows before the large joins.
@@ -108,7 +120,7 @@ def ledger_posted_eur(
         ledger.transform(classify_accounts, accounts)
         .transform(attach_fx_rate, rates)
         .transform(convert_to_eur, quote)
-        .transform(posted_lines, journals, ledger=ledger)
+        .transform(posted_lines, journals, ledger=ledger, sifted=sifted)
         .transform(match_crm_customer, crm, ledger=ledger)
         .selectExpr(*LINE_COLUMNS)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.books import MART_TABLE, QUOTE_MARK, Books
 from closebook.descriptions import MART_DESCRIPTIONS, described
-from closebook.operators.lines import Quote
+from closebook.operators.lines import Quote, ledger_posted_eur
 from closebook.operators.mart import MART_INPUTS, mart_cells, mart_of, pnl_monthly
 from closebook.operators.merge import union_all
 from closebook.plans.load import load_onto_stored_tables
@@ -18,7 +18,7 @@ from closebook.quality.suite import CELLS, LINES, MART, STANDARD_CHECKS, raw_mod
 from closebook.sources import schemas
 from closebook.sources.scratch import materialize, scratch_scope
 from closebook.sources.tables import Source
-from closebook.sources.warehouse import Warehouse
+from closebook.sources.warehouse import COMPRESSION, Warehouse
 
 REPORT_TABLE = "quality_report"
 RESULTS_TABLE = "build_results"
@@ -45,7 +45,9 @@ def store_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
 def lines_to_check(books: Books) -> DataFrame:
     """Build the line-level fact once, keeping the columns that its checks and the mart read."""
     columns = dict.fromkeys(["ledger_id", *suite.REQUIRED_LINE_COLUMNS, *MART_INPUTS])
-    return materialize(books.lines.selectExpr(*columns))
+    inputs = (books.ledger, books.journals, books.rates, books.accounts, books.crm)
+    lines = ledger_posted_eur(*inputs, books.quote, sifted=True)
+    return materialize(lines.selectExpr(*columns), compression=COMPRESSION)
 
 
 def gated_build(books: Books, warehouse: Warehouse) -> DataFrame:

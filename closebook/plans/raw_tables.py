@@ -6,7 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.operators.joins import is_small
 from closebook.operators.merge import unseen_keys
+from closebook.operators.sieve import sieve_of, sift
 from closebook.sources.schemas import RAW_TABLES, Field, Table
 from closebook.sources.tables import Source, conform_schema
 from closebook.sources.warehouse import Warehouse
@@ -47,5 +49,9 @@ def append_new_keys(warehouse: Warehouse, table: Table, rows: DataFrame) -> Data
     The table is created if absent. No key may occur twice in ``rows``.
     """
     if table.key and table.name in warehouse:
-        rows = unseen_keys(rows, warehouse.read(table.name), table.key)
+        stored = warehouse.read(table.name)
+        if not (is_small(stored) or is_small(rows)):
+            # Few stored keys are sent again, and the others need not be shuffled.
+            stored = sift(stored, table.key, sieve_of(as_stored(rows, table), table.key))
+        rows = unseen_keys(rows, stored, table.key)
     return warehouse.append(table.name, as_stored(rows, table))

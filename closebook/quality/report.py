@@ -3,8 +3,8 @@
 Conditions on single rows, such as null checks, are one filter per model. A large model's codes are
 looked up in broadcast tables as they are scanned. Only its ids, journals and customers are
 shuffled, each column by itself and counted first, so a value that a third of the ledger carries
-travels as one number. The values of all small models share a single shuffle instead, which saves
-many tiny jobs.
+travels as one number. Ids that must be unique travel as hashes, and in full only where those
+repeat. The values of all small models share a single shuffle instead, which saves many tiny jobs.
 """
 
 import logging
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from closebook.functions.codes import code_slots
 from closebook.operators.joins import is_small
 from closebook.operators.merge import union_all
+from closebook.operators.sieve import possible_repeats
 from closebook.quality.checks import check_relationship
 from closebook.sources.schemas import Table
 
@@ -28,6 +29,8 @@ logger = logging.getLogger(__name__)
 # The frames to check, by model name. A raw table goes by its own name.
 Models = Mapping[str, DataFrame]
 
+_IS_REPEATED = "row_count > 1"
+
 
 class ChecksFailed(RuntimeError):
     """Some checks found failures. ``report`` holds the results of all that ran."""
@@ -73,7 +76,7 @@ def not_null(model: str, column: str) -> Check:
 
 def unique(model: str, column: str) -> Check:
     """Fails once for each non-null value that is on several rows."""
-    return ColumnCheck(model, "unique", column, f"{column} IS NOT NULL", "row_count > 1")
+    return ColumnCheck(model, "unique", column, f"{column} IS NOT NULL", _IS_REPEATED)
 
 
 def relationship(model: str, column: str, parent: Table) -> Check:
@@ -101,6 +104,9 @@ def quality_report(models: Models, suite: Sequence[Check]) -> DataFrame:
             together[check_id] = check
         elif check.parent:
             counts.append(_orphans(models, check_id, check))
+        elif check.bad_values == _IS_REPEATED:
+            suspects = possible_repeats(models[check.model].where(check.looks_at), check.column)
+            counts.append(_failures_per_value({check.model: suspects}, {check_id: check}))
         else:
             counts.append(_failures_per_value(models, {check_id: check}))
     counts += [_failing_rows(models[model], checks) for model, checks in on_rows.items()]

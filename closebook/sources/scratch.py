@@ -31,21 +31,21 @@ def new_location(spark: SparkSession) -> str:
     return f"{TemporaryFolder(spark, shared_folder(spark)).location}/data"
 
 
-def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False, **options: str) -> DataFrame:
     """Compute the rows once, into a table that lasts as long as the application or scratch scope.
 
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage, lets each
     reader prune columns, and shows the true size when a join is chosen. A ``lasting`` table
-    outlives every scratch scope.
+    outlives every scratch scope. The ``options`` are those of Spark's Parquet writer.
     """
-    return _write_table(rows, [] if lasting else _made_in_scope.get([]))
+    return _write_table(rows, [] if lasting else _made_in_scope.get([]), **options)
 
 
-def _write_table(rows: DataFrame, made: list[TemporaryFolder]) -> DataFrame:
+def _write_table(rows: DataFrame, made: list[TemporaryFolder], **options: str) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     made.append(folder)
-    rows.write.mode("append").parquet(folder.location)
+    rows.write.mode("append").options(**options).parquet(folder.location)
     return spark.read.schema(rows.schema).parquet(folder.location)
 
 

@@ -28,6 +28,9 @@ from closebook.operators.joins import broadcast_if_small
 from closebook.sources.folders import Folder
 from closebook.sources.scratch import new_location
 
+# Most of a ledger's bytes are hexadecimal ids, which Spark's default codec cannot shorten.
+COMPRESSION = "zstd"
+
 _WRITE = "_write"
 _FILE = "_file"
 
@@ -154,10 +157,11 @@ class Warehouse:
         folder = f"{_WRITE}={uuid.uuid4().hex}"
         path = f"{self.location}/{name}/{folder}"
         if partition_by is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION)
             return [folder]
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        balanced = rows.hint("rebalance", partition_by)
+        balanced.write.partitionBy(partition_by).parquet(path, compression=COMPRESSION)
         return [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
 
     def _record(self, name: str, rows: DataFrame, kept: list[str], added: list[str]) -> DataFrame:
